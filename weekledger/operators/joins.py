@@ -56,7 +56,7 @@ def lookup(
     how: str = "inner",
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """``rows.join(table, on, how)`` for a table with few rows per key; ``how`` is inner or left.
+    """``rows.join(table, on, how)`` for a table with few rows per key; ``how`` is inner or a left join.
 
     If the table is too large to broadcast, the hot keys of ``rows`` are salted. Finding them takes
     a pass over the key columns; where ``rows`` is costly to compute, ``keys_from`` names the

@@ -33,14 +33,19 @@ def weekly_business_report(
     Writes ``report_<cutoff>.csv``, replacing that day's earlier file, records the mail that should
     carry it, and returns the rows of the file.
     """
-    columns = weekly.report_columns(as_of.last_year)
-    report = weekly.lay_out(segment_weeks(spark, source, segment, as_of), "cutoff", as_of.last_year)
     folder = output_folder(spark, output, "weekly_business_report")
-    report_files.write_report_files(report_files.with_attachment(report), columns, folder, tasks=1)
-    report_files.record_mail(spark, folder, as_of.cutoff, recipient)
+    publish_report(segment_weeks(spark, source, segment, as_of), folder, as_of, recipient)
+    columns = weekly.report_columns(as_of.last_year)
     return report_files.read_report_files(spark, folder, columns, report_files.report_file_name(as_of.cutoff))
 
 
+def publish_report(padded_weeks: DataFrame, folder: str, as_of: AsOf, recipient: str | None) -> None:
+    """Write the file of a single report, and after it the record of its mail."""
+    report = report_files.with_attachment(weekly.lay_out(padded_weeks, "cutoff", as_of.last_year))
+    report_files.write_report_files(report, weekly.report_columns(as_of.last_year), folder, tasks=1)
+    report_files.record_mail(report.sparkSession, folder, as_of.cutoff, recipient)
+
+
 def all_segments_report(
     spark: SparkSession, source: Source, output: str | None = None, *, as_of: AsOf = DEFAULT_AS_OF
 ) -> DataFrame:

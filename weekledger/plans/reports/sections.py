@@ -18,12 +18,16 @@ from weekledger.sources.tables import FACTS, Source, segment_members
 REVENUE_COLUMNS = ("raw_week", "week", "gross_revenue", "net_revenue", "margin_percentage")
 
 
+def as_single_report(weeks: DataFrame, as_of: AsOf) -> DataFrame:
+    """Pad weekly totals that all belong to one report, whose key is its ``cutoff``."""
+    cutoff = f"DATE'{as_of.cutoff}' AS cutoff"
+    return weekly.pad_week_zero(weeks.selectExpr("*", cutoff), weeks.sparkSession.sql(f"SELECT {cutoff}"), "cutoff")
+
+
 def segment_weeks(spark: SparkSession, source: Source, segment: str, as_of: AsOf) -> DataFrame:
     """The segment's padded weekly totals of both years, from one scan of the facts."""
     facts = FACTS.read(spark, source, *weekly.FACT_COLUMNS).where(as_of.in_either_year())
-    cutoff = f"DATE'{as_of.cutoff}' AS cutoff"
-    weeks = weekly.weekly_totals(facts, segment_members(spark, source, segment)).selectExpr("*", cutoff)
-    return weekly.pad_week_zero(weeks, spark.sql(f"SELECT {cutoff}"), "cutoff")
+    return as_single_report(weekly.weekly_totals(facts, segment_members(spark, source, segment)), as_of)
 
 
 def _figures(spark: SparkSession, source: Source, segment: str, as_of: AsOf) -> DataFrame:

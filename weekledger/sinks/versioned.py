@@ -1,0 +1,135 @@
+"""Parquet tables that are updated all at once, for jobs that merge into their earlier output.
+
+Overwriting a Parquet folder in place would show readers a mix of old and new rows, and a stop could
+lose both. Here every update writes new files and then one small JSON file, ``_versions/<n>.json``,
+that lists the folders which make up the table and says how far the job has got. Until that file
+appears, readers and a restarted job see the version before.
+
+A table has one writer at a time. Nothing is ever deleted; see :meth:`VersionedTable.unused_folders`.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Collection
+from datetime import date, timedelta
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from weekledger.storage import FileSystem
+
+# The session setting for the number of days per partition of newly created tables.
+PARTITION_DAYS_SETTING = "spark.weekledger.partitionDays"
+DEFAULT_PARTITION_DAYS = 56
+
+_PARTITION = "days_from"
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
+_WHOLE_TABLE = "all"
+
+
+class VersionedTable:
+    """The newest version of the table at ``path``.
+
+    A reader needs only the path. A writer gives the DDL ``schema`` and, for a table that grows with
+    time, the date expression ``dated_by``: the rows are then kept in partitions of a fixed number of
+    days, named by their first day, and an update rewrites only the partitions it touches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, dated_by: str | None = None):
+        self._spark, self._path = spark, path
+        self._files = FileSystem(spark, path)
+        self.version = self._newest_version()
+        if self.version:
+            self._state = json.loads(self._files.read_text(self._version_file(self.version)))
+        elif schema is None:
+            raise FileNotFoundError(f"there is no table at {path}")
+        else:
+            days = int(spark.conf.get(PARTITION_DAYS_SETTING, str(DEFAULT_PARTITION_DAYS)))
+            self._state = {"schema": schema, "dated_by": dated_by, "days": days, "folders": {}, "progress": None}
+
+    @property
+    def progress(self) -> Any:
+        """What the last update recorded about how far its job had got."""
+        return self._state["progress"]
+
+    def partition_of(self, day: str | None = None) -> Column:
+        """The first day of the partition that holds ``day``, by default the row's own."""
+        day = f"date({day or self._state['dated_by']})"
+        return F.expr(f"date_sub({day}, pmod(unix_date({day}), {self._state['days']})) AS {_PARTITION}")
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` fall into; the calendar bounds their number."""
+        found = rows.select(self.partition_of()).distinct().selectExpr(f"string({_PARTITION})").collect()
+        return [name or _UNDATED for (name,) in found]
+
+    def partitions_between(self, first: date, last: date = date.max) -> list[str]:
+        """The stored partitions that overlap the days from ``first`` through ``last``."""
+        earliest = first - timedelta(days=min(self._state["days"], first.toordinal()) - 1)
+        return [name for name in self._state["folders"] if str(earliest) <= name <= str(last)]
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of the given partitions, or of all. Later updates do not change the result."""
+        stored, schema = self._state["folders"], self._state["schema"]
+        wanted = stored if partitions is None else [name for name in stored if name in partitions]
+        folders = [f"{self._path}/{folder}" for name in wanted for folder in stored[name]]
+        if not folders:
+            return self._spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>))").limit(0)
+        return self._spark.read.schema(schema).parquet(*folders)
+
+    def overwrite(self, rows: DataFrame, progress: Any = None) -> None:
+        """Make ``rows`` the whole table."""
+        self.replace(list(self._state["folders"]), rows, progress)
+
+    def append(self, rows: DataFrame, progress: Any = None) -> None:
+        """Add ``rows`` to the table."""
+        self.replace([], rows, progress)
+
+    def replace(self, partitions: Collection[str], rows: DataFrame, progress: Any = None) -> None:
+        """In one step, leave out ``partitions``, add ``rows`` and record ``progress``."""
+        folders = {name: list(kept) for name, kept in self._state["folders"].items() if name not in partitions}
+        for name, folder in self._write(rows).items():
+            folders.setdefault(name, []).append(folder)
+        state = {**self._state, "folders": folders, "progress": progress}
+        version_file = self._version_file(self.version + 1)
+        if self._files.exists(version_file):
+            raise RuntimeError(f"another writer has updated {self._path}")
+        self._files.write_text(version_file, json.dumps(state))
+        self.version, self._state = self.version + 1, state
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that this version does not use, for a retention policy to expire."""
+        used = {folder for folders in self._state["folders"].values() for folder in folders}
+        updates = [f"data/{name}" for name in self._files.names(f"{self._path}/data")]
+        written = [folder for update in updates for folder in self._partition_folders(update).values()]
+        return [f"{self._path}/{folder}" for folder in written if folder not in used]
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        update = f"data/{self.version + 1:08d}-{uuid.uuid4().hex}"
+        if self._state["dated_by"]:
+            grouped = rows.select("*", self.partition_of()).hint("rebalance", _PARTITION)
+            grouped.write.partitionBy(_PARTITION).parquet(f"{self._path}/{update}")
+        else:
+            rows.write.parquet(f"{self._path}/{update}")
+        return self._partition_folders(update)
+
+    def _partition_folders(self, update: str) -> dict[str, str]:
+        if not self._state["dated_by"]:
+            return {_WHOLE_TABLE: update}
+        entries = self._files.names(f"{self._path}/{update}")
+        return {entry.removeprefix(f"{_PARTITION}="): f"{update}/{entry}" for entry in entries}
+
+    def _version_file(self, version: int) -> str:
+        return f"{self._path}/_versions/{version:08d}.json"
+
+    def _newest_version(self) -> int:
+        """Versions count up from 1 without gaps, so a few probes find the last of many."""
+        version, step = 0, 1
+        while step:
+            if self._files.exists(self._version_file(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return version
