@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The commonest keys of a sample are salted. Any other key holds at most 1/HOT_KEYS of the rows,
@@ -18,10 +18,15 @@ HOT_KEYS = 200
 HOT_KEY_SAMPLE = 0.01
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are turned off."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_in_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is known to be within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    """Whether the table's size is known to be within the session's broadcast limit."""
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= broadcast_limit(table.sparkSession)
 
 
 def totals_through(
@@ -31,22 +36,26 @@ def totals_through(
     keys: Sequence[str],
     measures: Sequence[Column],
     merge: Mapping[str, Callable[[str], Column]] | None = None,
+    how: str = "inner",
+    salted: bool = False,
 ) -> DataFrame:
-    """``rows.join(dimension, on).groupBy(keys).agg(measures)`` without shuffling single rows.
+    """``rows.join(dimension, on, how).groupBy(keys).agg(measures)`` without shuffling single rows.
 
     If the dimension is too large to broadcast, the measures are first taken per join key and those
     ``keys`` that ``rows`` has itself, which leaves even the busiest join key with a handful of
     rows. The subtotals are then added up, or combined by the function that ``merge`` names.
+    Where ``keys`` include another id, a join key may keep many subtotals: ask for a ``salted`` join.
     """
     if fits_in_broadcast(dimension):
-        return rows.join(F.broadcast(dimension), on).groupBy(*keys).agg(*measures)
+        return rows.join(F.broadcast(dimension), on, how).groupBy(*keys).agg(*measures)
     own_keys = [on, *(key for key in keys if key != on and key in rows.columns)]
     subtotals = rows.groupBy(*own_keys).agg(*measures)
     merged = [
         (merge or {}).get(measure.name, F.sum)(measure.name).cast(measure.dataType).alias(measure.name)
         for measure in subtotals.schema.fields[len(own_keys) :]
     ]
-    return subtotals.join(dimension, on).groupBy(*keys).agg(*merged)
+    joined = lookup(subtotals, dimension, on, how, keys_from=rows) if salted else subtotals.join(dimension, on, how)
+    return joined.groupBy(*keys).agg(*merged)
 
 
 def lookup(

@@ -42,16 +42,35 @@ def week_nets(facts: DataFrame, period: Period) -> DataFrame:
 
 
 def week_series(facts: DataFrame, period: Period) -> DataFrame:
-    """One row per customer: ``nets`` is an array with every week of the period, 0 for idle ones.
+    """``customer_id`` and ``series``: its weekly nets from its first week to the period's end.
 
-    ``first_week`` is the place of the first week with facts, and ``active_weeks`` their number.
+    The series is an array of doubles with 0 for idle weeks.
     """
     active = week_nets(facts, period).groupBy("customer_id")
     idle_after = f"coalesce(get(weeks, place + 1).week, {period.weeks}) - entry.week - 1"
-    stretches = f"transform(weeks, (entry, place) -> concat(array(entry.net), array_repeat(0.00, {idle_after})))"
-    return active.agg(F.expr("sort_array(collect_list(struct(week, net))) AS weeks")).selectExpr(
-        "customer_id",
-        "weeks[0].week AS first_week",
-        "size(weeks) AS active_weeks",
-        f"concat(array_repeat(0.00, weeks[0].week), flatten({stretches})) AS nets",
+    stretches = f"transform(weeks, (entry, place) -> array_prepend(array_repeat(0D, {idle_after}), entry.net))"
+    listed = active.agg(F.expr("sort_array(collect_list(struct(week, double(net) AS net))) AS weeks"))
+    return listed.selectExpr("customer_id", f"flatten({stretches}) AS series")
+
+
+def campaign_blocks(facts: DataFrame, period: Period, block_days: int) -> DataFrame:
+    """What each campaign of a customer did in each ``block`` of up to 63 days of the period.
+
+    Besides ``first_date``, ``last_date`` and ``net`` there are ``day_bits``, with one bit set per day
+    with facts, and ``previous``, the ``block`` and ``last_date`` of the campaign's activity before.
+    Distinct campaigns can be counted from these without gathering a customer's campaigns anywhere.
+    """
+    offset, length = f"datediff(date, DATE'{period.first}')", min(block_days, 63)
+    by_block = "OVER (PARTITION BY customer_id, campaign_id ORDER BY block)"
+    return (
+        facts.where(period.holds())
+        .where("customer_id IS NOT NULL")
+        .groupBy("customer_id", "campaign_id", F.expr(f"int({offset} div {length}) AS block"))
+        .agg(
+            F.expr("min(date) AS first_date"),
+            F.expr("max(date) AS last_date"),
+            F.expr(f"bit_or(shiftleft(1L, {offset} % {length})) AS day_bits"),
+            sum_or_zero("revenue").alias("net"),
+        )
+        .selectExpr("*", f"lag(struct(block, last_date)) {by_block} AS previous")
     )
