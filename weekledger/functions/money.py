@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 AMOUNTS = ("revenue", "cost", "datacost")
 AMOUNT_TYPE = "decimal(12,2)"
 TOTAL_TYPE = "decimal(22,2)"
+TOTALS_SCHEMA = ", ".join(f"{amount} {TOTAL_TYPE}" for amount in AMOUNTS)
 
 # The gross amount of one fact, for the jobs in which a missing amount counts as 0.
 ROW_GROSS = "coalesce(revenue, 0) + coalesce(cost, 0) + coalesce(datacost, 0)"

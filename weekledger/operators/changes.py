@@ -11,6 +11,8 @@ from weekledger.functions.money import AMOUNTS
 from weekledger.operators.joins import lookup
 from weekledger.sources.tables import FACT_KEY
 
+CORRECTION_COLUMNS = (*FACT_KEY, "changed_at", "change_id", "change_type", *AMOUNTS)
+
 # Why a correction cannot be applied; null for one that can.
 CORRECTION_FAULT = """
     CASE WHEN date IS NULL OR customer_id IS NULL OR campaign_id IS NULL THEN 'incomplete_key'
@@ -33,8 +35,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 def winning_corrections(corrections: DataFrame) -> DataFrame:
     """The latest applicable correction of each fact key."""
     applicable = corrections.where(f"({CORRECTION_FAULT}) IS NULL")
-    needed = applicable.selectExpr(*FACT_KEY, "changed_at", "change_id", "change_type", *AMOUNTS)
-    return latest_per_key(needed, FACT_KEY, ["changed_at", "change_id"])
+    return latest_per_key(applicable.selectExpr(*CORRECTION_COLUMNS), FACT_KEY, ["changed_at", "change_id"])
 
 
 def apply_corrections(facts: DataFrame, winners: DataFrame) -> DataFrame:

@@ -48,6 +48,11 @@ def in_sorted_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
 
 
+def in_time_blocks(rows: DataFrame, instant: str, days: int = 16) -> DataFrame:
+    """Add ``block``, which cuts the rows into stretches of ``days`` days by the column ``instant``."""
+    return rows.selectExpr("*", f"unix_date(date({instant})) div {days} AS block")
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -61,7 +66,7 @@ def with_running(
     The column ``block`` cuts a key's rows into stretches and must rise along with ``order``. Each
     block is sorted on its own, after an opening row that sums up the blocks before it; only one row
     per block ever meets the other blocks. ``sums`` and ``maxima`` map new column names to
-    expressions, and ``<name>_overall`` is the value over all the key's rows.
+    expressions, and ``<name>_overall`` is the value over all the key's rows. Ties count together.
     """
     functions = {**dict.fromkeys(sums, "sum"), **dict.fromkeys(maxima or {}, "max")}
     values = rows.selectExpr("*", *(f"{value} AS {name}" for name, value in {**sums, **(maxima or {})}.items()))
@@ -78,7 +83,7 @@ def with_running(
             *(f"{function}({name}) {earlier} AS {name}" for name, function in functions.items()),
         )
     )
-    so_far = _over([*keys, block], ["_opening NULLS LAST", *order], "ROWS UNBOUNDED PRECEDING")
+    so_far = _over([*keys, block], ["_opening NULLS LAST", *order])
     return (
         values.unionByName(openings, allowMissingColumns=True)
         .selectExpr(

@@ -31,6 +31,8 @@ COMPARISON_COLUMNS = ("gross_percentage_year_over_year_growth", "net_percentage_
 
 WEEK_GROWTH_COLUMNS = YEAR_COLUMNS[-2:]
 FACT_COLUMNS = ("date", "customer_id", *AMOUNTS)
+# The ending of last year's columns where reports of different years share a table.
+LAST_YEAR_SUFFIX = "ly"
 
 
 def report_columns(suffix: int | str) -> list[str]:

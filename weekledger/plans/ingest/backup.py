@@ -32,7 +32,7 @@ def dump_load_facts(spark: SparkSession, source: Source, output: str | None = No
     folder = output_folder(spark, output, "dump_load_facts")
     write_table(tuples.where("reason IS NOT NULL").selectExpr(*_REJECT_COLUMNS), folder, "quarantine/facts")
     loaded = tuples.where("reason IS NULL").selectExpr("line_id", "tuple_no", *sql_dump.FACT_FIELDS)
-    return write_table(loaded, folder, f"{FACTS.name}.parquet")
+    return write_table(loaded, folder, FACTS.name)
 
 
 def dump_load_customers(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -50,7 +50,7 @@ def dump_load_customers(spark: SparkSession, source: Source, output: str | None
     )
     folder = output_folder(spark, output, "dump_load_customers")
     write_table(sql_dump.unread_customer_text(lines), folder, "quarantine/customers")
-    return write_table(customers, folder, f"{CUSTOMERS.name}.parquet")
+    return write_table(customers, folder, CUSTOMERS.name)
 
 
 def report_from_sql_dump(

@@ -11,8 +11,7 @@ from weekledger.functions.money import AMOUNTS, amount_sums, as_total, sum_or_ze
 from weekledger.functions.weeks import year_and_week
 from weekledger.operators.changes import CORRECTION_FAULT, apply_corrections, winning_corrections
 from weekledger.operators.joins import lookup
-from weekledger.sinks.tables import write_table
-from weekledger.sinks.versioned import VersionedTable
+from weekledger.sinks.tables import StoredTable, write_table
 from weekledger.sources.tables import CORRECTIONS, CUSTOMERS, FACT_KEY, FACTS, Source
 from weekledger.storage import materialize, output_folder
 
@@ -32,9 +31,9 @@ _STATUS = f"""
 def fact_validate_publish(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish the sound facts by year and week, and quarantine the others with their status.
 
-    One write fills both ``facts/zone=published/year=.../raw_week=...`` and ``facts/zone=quarantine``,
-    so every fact is in exactly one of them, unchanged. Returns the counts and sums of what was
-    written, which add up to those of the input.
+    One write fills the folders ``zone=published/year=.../raw_week=...`` and ``zone=quarantine`` of the
+    table ``validated_facts``, so every fact is in exactly one of them, unchanged. Returns the counts
+    and sums of what was written, which add up to those of the input.
     """
     listed = CUSTOMERS.read(spark, source, "customer_id").selectExpr("customer_id", "true AS listed")
     judged = (
@@ -44,7 +43,7 @@ def fact_validate_publish(spark: SparkSession, source: Source, output: str | Non
         .withColumns(year_and_week("if(status = 'published', date, NULL)"))
     )
     folder = output_folder(spark, output, "fact_validate_publish")
-    written = write_table(judged, folder, "facts", partition_by=["zone", "year", "raw_week"])
+    written = write_table(judged, folder, "validated_facts", folders_by=["zone", "year", "raw_week"])
     return written.groupBy("status", "year", "raw_week").agg(F.expr("count(*) AS row_count"), *amount_sums())
 
 
@@ -91,7 +90,7 @@ def fact_corrections_merge(spark: SparkSession, source: Source, output: str | No
     write_table(faulty, folder, "quarantine/corrections")
 
     winners = materialize(winning_corrections(corrections))
-    stored = VersionedTable(spark, f"{folder}/merged_facts", f"{FACTS.schema}, change_id bigint", dated_by="date")
+    stored = StoredTable(spark, f"{folder}/merged_facts", f"{FACTS.schema}, change_id bigint", dated_by="date")
     if stored.version:
         touched = stored.partitions_of(winners)
         stored.replace(touched, apply_corrections(stored.read(touched), winners))

@@ -10,8 +10,7 @@ from weekledger.functions.weeks import year_and_week
 from weekledger.operators.changes import daily_segment_changes, latest_per_key
 from weekledger.operators.weekly import FACT_COLUMNS
 from weekledger.periods import DEFAULT_AS_OF, AsOf
-from weekledger.sinks.tables import write_table
-from weekledger.sinks.versioned import VersionedTable
+from weekledger.sinks.tables import StoredTable, write_table
 from weekledger.sources.tables import CUSTOMERS, FACTS, SEGMENT_CHANGES, Source
 from weekledger.storage import output_folder
 
@@ -19,13 +18,13 @@ from weekledger.storage import output_folder
 def customer_dimension_upsert(
     spark: SparkSession, source: Source, output: str | None = None, *, as_of: AsOf = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Give each customer of the stored dimension, ``customers``, the segment in force at the cutoff.
+    """Give each customer of the stored ``dim_customer`` the segment in force at the cutoff.
 
     The first run starts from the source's customers. Customers known only to the log are added.
     ``old_segment`` and ``outcome`` tell what this run did to each row.
     """
     folder = output_folder(spark, output, "customer_dimension_upsert")
-    stored = VersionedTable(spark, f"{folder}/customers", f"{CUSTOMERS.schema}, old_segment string, outcome string")
+    stored = StoredTable(spark, f"{folder}/{CUSTOMERS.name}", f"{CUSTOMERS.schema}, old_segment string, outcome string")
     before = stored.read().select(*CUSTOMERS.types) if stored.version else CUSTOMERS.read(spark, source)
     in_force = SEGMENT_CHANGES.read(spark, source).where(f"effective_date <= DATE'{as_of.cutoff}'")
     winners = latest_per_key(in_force, ["customer_id"], ["effective_date", "recorded_at", "change_id"])

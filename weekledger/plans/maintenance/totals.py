@@ -8,28 +8,26 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekledger.functions.money import AMOUNTS, TOTAL_TYPE, amount_totals
+from weekledger.functions.money import TOTALS_SCHEMA, amount_totals
 from weekledger.functions.weeks import year_and_week
 from weekledger.operators import weekly
-from weekledger.sinks.versioned import VersionedTable
+from weekledger.sinks.tables import StoredTable
 from weekledger.sources.tables import FACTS, Source
 from weekledger.storage import materialize_with, output_folder
 
 DEFAULT_BATCH_ENDS = (datetime(2018, 9, 1), datetime(2018, 9, 16))
 
 _KEY = ("customer_id", "year", "raw_week")
-_SCHEMA = "customer_id bigint, year int, raw_week int, row_count bigint, first_date date, " + ", ".join(
-    f"{amount} {TOTAL_TYPE}" for amount in AMOUNTS
-)
+_SCHEMA = f"customer_id bigint, year int, raw_week int, row_count bigint, first_date date, {TOTALS_SCHEMA}"
 
 
-def weekly_totals_table(spark: SparkSession, folder: str) -> VersionedTable:
+def weekly_totals_table(spark: SparkSession, folder: str) -> StoredTable:
     """The stored totals in ``folder``. A week stays in the partition of its Sunday."""
     sunday = "date_sub(first_date, dayofweek(first_date) - 1)"
-    return VersionedTable(spark, f"{folder}/weekly_totals", _SCHEMA, dated_by=sunday)
+    return StoredTable(spark, f"{folder}/weekly_totals", _SCHEMA, dated_by=sunday)
 
 
-def add_loads(totals: VersionedTable, facts: DataFrame, loaded_before: datetime | None = None) -> None:
+def add_loads(totals: StoredTable, facts: DataFrame, loaded_before: datetime | None = None) -> None:
     """Add the facts loaded since the last batch, up to ``loaded_before`` if given.
 
     The time of the newest load is recorded in the same step as the totals, so a batch that comes

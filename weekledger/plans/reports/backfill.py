@@ -13,7 +13,6 @@ from weekledger.functions.money import AMOUNTS, TOTAL_TYPE
 from weekledger.functions.weeks import same_day_in
 from weekledger.operators import weekly
 from weekledger.periods import DAY, DEFAULT_AS_OF, DEFAULT_SEGMENT, AsOf, Period
-from weekledger.plans.reports.requests import LAST_YEAR_SUFFIX
 from weekledger.sinks import report_files
 from weekledger.sources.tables import FACTS, Source, segment_members
 from weekledger.storage import FileSystem, output_folder
@@ -80,7 +79,7 @@ def _editions(spark: SparkSession, source: Source, segment: str, cutoffs: Sequen
 
 
 def _published_editions(spark: SparkSession, folder: str, span: Period) -> DataFrame:
-    suffix = span.first.year - 1 if span.first.year == span.last.year else LAST_YEAR_SUFFIX
+    suffix = span.first.year - 1 if span.first.year == span.last.year else weekly.LAST_YEAR_SUFFIX
     prefix = report_files.FILE_PREFIX
     rows = report_files.read_report_files(
         spark, folder, weekly.report_columns(suffix), f"{prefix}????-??-??{report_files.FILE_EXTENSION}"

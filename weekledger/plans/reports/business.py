@@ -10,7 +10,7 @@ from weekledger.operators import weekly
 from weekledger.periods import DEFAULT_AS_OF, DEFAULT_SEGMENT, AsOf
 from weekledger.plans.reports.sections import segment_weeks
 from weekledger.sinks import report_files
-from weekledger.sinks.tables import write_table
+from weekledger.sinks.tables import StoredTable
 from weekledger.sources.tables import CUSTOMERS, FACTS, Source, segmented_customers
 from weekledger.storage import materialize, output_folder
 
@@ -70,7 +70,7 @@ def customer_weekly_report(
 ) -> DataFrame:
     """The report of every listed customer with facts in either year, as one table.
 
-    The rows are stored in ``customer_reports/cutoff=<cutoff>``; other cutoffs are left as they are.
+    The table ``customer_reports`` has a partition per cutoff, and a run replaces only its own.
     """
     facts = FACTS.read(spark, source, *weekly.FACT_COLUMNS).where(as_of.in_either_year())
     customers = CUSTOMERS.read(spark, source, "customer_id", "segment")
@@ -87,9 +87,10 @@ def customer_weekly_report(
         .where("weeks_with_facts > 0")
     )
     # The reports are partitioned by customer already, so this join does not shuffle them again.
-    reports = weekly.lay_out(with_facts, "customer_id", as_of.last_year).join(customers, "customer_id")
-    return write_table(
-        reports.selectExpr("customer_id", "segment", *weekly.report_columns(as_of.last_year)),
-        output_folder(spark, output, "customer_weekly_report"),
-        f"customer_reports/cutoff={as_of.cutoff}",
-    )
+    reports = weekly.lay_out(with_facts, "customer_id", weekly.LAST_YEAR_SUFFIX).join(customers, "customer_id")
+    rows = reports.selectExpr("cutoff", "customer_id", "segment", *weekly.report_columns(weekly.LAST_YEAR_SUFFIX))
+
+    folder, edition = output_folder(spark, output, "customer_weekly_report"), [str(as_of.cutoff)]
+    table = StoredTable(spark, f"{folder}/customer_reports", rows.schema.toDDL(), dated_by="cutoff", days=1)
+    table.replace(edition, rows)
+    return table.read(edition).drop("cutoff").toDF("customer_id", "segment", *weekly.report_columns(as_of.last_year))

@@ -17,8 +17,6 @@ from weekledger.sinks.tables import write_table
 from weekledger.sources.tables import FACTS, REPORT_REQUESTS, Source, segmented_customers
 from weekledger.storage import materialize, output_folder
 
-LAST_YEAR_SUFFIX = "ly"
-
 
 def requested_reports(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Serve every report request from one scan of the facts.
@@ -33,11 +31,11 @@ def requested_reports(spark: SparkSession, source: Source, output: str | None =
     )
     accepted = requests.where("reason IS NULL").select("request_id", "segment", "cutoff", "recipient")
     padded = weekly.pad_week_zero(_requested_weeks(spark, source, accepted), accepted, "request_id")
-    reports = materialize(weekly.lay_out(padded, "request_id", LAST_YEAR_SUFFIX))
+    reports = materialize(weekly.lay_out(padded, "request_id", weekly.LAST_YEAR_SUFFIX))
 
     folder = output_folder(spark, output, "requested_reports")
     tag = "concat('request_', string(request_id))"
-    columns = weekly.report_columns(LAST_YEAR_SUFFIX)
+    columns = weekly.report_columns(weekly.LAST_YEAR_SUFFIX)
     report_files.write_report_files(report_files.with_attachment(reports, tag), columns, folder)
     report_files.record_mails(report_files.with_attachment(accepted, tag), folder, "requests")
     write_table(requests.where("reason IS NOT NULL").drop("cutoff"), folder, "rejected_requests")

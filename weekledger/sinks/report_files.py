@@ -1,6 +1,6 @@
 """Reports as files that a spreadsheet opens, and a record of the mail that should carry them.
 
-Nothing is sent. A mailer reads the JSON records under ``outbox/`` and attaches the named files.
+Nothing is sent. A mailer reads the records under ``outbox/`` and attaches the named files.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekledger.sinks.tables import write_table
 from weekledger.storage import FileSystem
 
 # How the file name and the mail subject begin; the cutoff follows as yyyy-mm-dd.
@@ -73,6 +74,6 @@ def record_mail(spark: SparkSession, folder: str, cutoff: date, recipient: str |
 
 
 def record_mails(mails: DataFrame, folder: str, name: str) -> None:
-    """Record one mail per row of ``mails``, which has ``cutoff`` and ``attachment``, under ``name``."""
+    """Record one mail per row of ``mails``, which has ``cutoff`` and ``attachment``, in the table ``name``."""
     with_subject = mails.withColumn("subject", F.expr(f"concat('{SUBJECT_PREFIX}', string(cutoff))"))
-    with_subject.write.mode("overwrite").option("ignoreNullFields", False).json(f"{folder}/{OUTBOX}/{name}")
+    write_table(with_subject, f"{folder}/{OUTBOX}", name)

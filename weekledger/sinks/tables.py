@@ -1,21 +1,166 @@
-"""Plain Parquet tables inside a job's output folder."""
+"""Parquet tables that are updated all at once.
+
+Overwriting a Parquet folder in place would show readers a mix of old and new rows, and a stop could
+lose both. Here Spark writes every update to a new folder under ``data/``. Then one small JSON file,
+``_versions/<n>.json``, lists the folders that make up the table and says how far the job has got.
+Until that file appears, readers and a restarted job see the version before.
+
+A table has one writer at a time. Nothing is ever deleted; see :meth:`StoredTable.unused_folders`.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Collection, Sequence
+from datetime import date, timedelta
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from weekledger.storage import FileSystem
+
+# The session setting for the number of days per partition of newly created tables.
+PARTITION_DAYS_SETTING = "spark.weekledger.partitionDays"
+DEFAULT_PARTITION_DAYS = 56
+# A partition that appends have spread over this many folders is rewritten as one.
+MAX_FOLDERS = 32
+
+_PARTITION = "days_from"
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
+_WHOLE_TABLE = "all"
 
-from pyspark.sql import DataFrame
 
+def write_table(rows: DataFrame, folder: str, name: str, folders_by: Sequence[str] = ()) -> DataFrame:
+    """Make ``rows`` the table ``name``, in place of earlier rows, and return them as stored."""
+    schema = ", ".join(f"{column} {data_type}" for column, data_type in rows.dtypes)
+    table = StoredTable(rows.sparkSession, f"{folder}/{name}", schema, folders_by=folders_by)
+    table.overwrite(rows)
+    return table.read().selectExpr(*rows.columns)
 
-def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store ``rows`` as the table ``name``, in place of an earlier one, and return it as stored.
 
-    Rows are grouped by partition first, so that each gets a few large files and not one from every
-    task; adaptive execution divides a crowded partition among several writers.
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the newest version of a table that a job has stored."""
+    return StoredTable(spark, path).read()
+
+
+class StoredTable:
+    """The newest version of the table at ``path``.
+
+    A reader needs only the path; a writer gives the DDL ``schema``. A table that grows with time
+    names a date expression, ``dated_by``: its rows are kept in partitions of ``days`` days, named by
+    their first day, and an update rewrites only the partitions it touches. Any other table is
+    written whole, in Hive-style folders if ``folders_by`` names columns.
     """
-    path = f"{folder}/{name}"
-    grouped = rows.hint("rebalance", *partition_by) if partition_by else rows
-    grouped.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-        path, partitionBy=list(partition_by) or None
-    )
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        *,
+        dated_by: str | None = None,
+        days: int | None = None,
+        folders_by: Sequence[str] = (),
+    ):
+        self.path = path
+        self._spark, self._files, self._folders_by = spark, FileSystem(spark, path), folders_by
+        self.version = self._newest_version()
+        if self.version:
+            self._state = json.loads(self._files.read_text(self._version_file(self.version)))
+        elif schema is None:
+            raise FileNotFoundError(f"there is no table at {path}")
+        else:
+            days = days or int(spark.conf.get(PARTITION_DAYS_SETTING, str(DEFAULT_PARTITION_DAYS)))
+            self._state = {"dated_by": dated_by, "days": days, "folders": {}, "progress": None}
+        self._state["schema"] = schema or self._state["schema"]
+
+    @property
+    def progress(self) -> Any:
+        """What the last update recorded about how far its job had got."""
+        return self._state["progress"]
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The stored partitions that ``rows`` fall into; the calendar bounds their number."""
+        if not self._state["folders"]:
+            return []
+        found = rows.select(self._partition()).distinct().selectExpr(f"string({_PARTITION})").collect()
+        return sorted({name or _UNDATED for (name,) in found} & self._state["folders"].keys())
+
+    def partitions_between(self, first: date, last: date = date.max) -> list[str]:
+        """The stored partitions that overlap the days from ``first`` through ``last``."""
+        before = str(first - timedelta(self._state["days"])) if first.toordinal() > self._state["days"] else ""
+        return [name for name in self._state["folders"] if before < name <= str(last)]
+
+    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The Parquet folders of the given partitions, or of all; any Parquet reader can open them."""
+        stored = self._state["folders"]
+        wanted = stored if partitions is None else [name for name in stored if name in partitions]
+        return [f"{self.path}/{folder}" for name in wanted for folder in stored[name]]
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that this version does not use, for a retention policy to expire."""
+        used = set(self.folders())
+        updates = [f"data/{name}" for name in self._files.names(f"{self.path}/data")]
+        written = [f"{self.path}/{folder}" for update in updates for folder in self._partitions_in(update).values()]
+        return [folder for folder in written if folder not in used]
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of the given partitions, or of all. Later updates do not change the result."""
+        if folders := self.folders(partitions):
+            return self._spark.read.schema(self._state["schema"]).parquet(*folders)
+        return self._spark.sql(f"SELECT inline(CAST(array() AS array<struct<{self._state['schema']}>>))").limit(0)
+
+    def overwrite(self, rows: DataFrame, progress: Any = None) -> None:
+        """Make ``rows`` the whole table."""
+        self.replace(list(self._state["folders"]), rows, progress)
+
+    def append(self, rows: DataFrame, progress: Any = None) -> None:
+        """Add ``rows`` to the table."""
+        scattered = [name for name, folders in self._state["folders"].items() if len(folders) >= MAX_FOLDERS]
+        self.replace(scattered, rows.unionByName(self.read(scattered)) if scattered else rows, progress)
+
+    def replace(self, partitions: Collection[str], rows: DataFrame, progress: Any = None) -> None:
+        """In one step, leave out ``partitions``, add ``rows`` and record ``progress``."""
+        folders = {name: list(kept) for name, kept in self._state["folders"].items() if name not in partitions}
+        for name, folder in self._write(rows).items():
+            folders.setdefault(name, []).append(folder)
+        state = {**self._state, "folders": folders, "progress": progress}
+        version_file = self._version_file(self.version + 1)
+        if self._files.exists(version_file):
+            raise RuntimeError(f"another writer has updated {self.path}")
+        self._files.write_text(version_file, json.dumps(state))
+        self.version, self._state = self.version + 1, state
+
+    def _partition(self) -> Column:
+        day = f"date({self._state['dated_by']})"
+        return F.expr(f"date_sub({day}, pmod(unix_date({day}), {self._state['days']})) AS {_PARTITION}")
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Rebalancing gives each folder a few large files, and a crowded one several writers."""
+        update, columns = f"data/{self.version + 1:08d}-{uuid.uuid4().hex}", list(self._folders_by)
+        if self._state["dated_by"]:
+            rows, columns = rows.select("*", self._partition()), [_PARTITION]
+        grouped = rows.hint("rebalance", *columns) if columns else rows
+        grouped.write.parquet(f"{self.path}/{update}", partitionBy=columns or None)
+        return self._partitions_in(update)
+
+    def _partitions_in(self, update: str) -> dict[str, str]:
+        if not self._state["dated_by"]:
+            return {_WHOLE_TABLE: update}
+        entries = self._files.names(f"{self.path}/{update}")
+        return {entry.removeprefix(f"{_PARTITION}="): f"{update}/{entry}" for entry in entries}
+
+    def _version_file(self, version: int) -> str:
+        return f"{self.path}/_versions/{version:08d}.json"
+
+    def _newest_version(self) -> int:
+        """Versions count up from 1 without gaps, so a few probes find the last of many."""
+        version, step = 0, 1
+        while step:
+            if self._files.exists(self._version_file(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return version

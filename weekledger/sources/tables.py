@@ -8,9 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from weekledger.functions.money import AMOUNT_TYPE, AMOUNTS
+from weekledger.sinks.tables import read_table
 from weekledger.sources.database import Database
+from weekledger.storage import FileSystem
 
-# Where tables come from: a folder of ``<table>.parquet``, a database, or DataFrames by table name.
+# Where tables come from: a folder that holds ``<table>.parquet`` or tables stored by earlier jobs,
+# a database, or DataFrames by table name.
 Source = str | Database | Mapping[str, DataFrame]
 
 FACT_KEY = ["date", "customer_id", "campaign_id"]
@@ -31,12 +34,32 @@ class Table:
 
     @property
     def schema(self) -> str:
-        """The columns in DDL form."""
-        return ", ".join(f"{column} {data_type}" for column, data_type in self.types.items())
+        """All columns in DDL form."""
+        return self.schema_of(*self.types)
+
+    def schema_of(self, *columns: str) -> str:
+        """The named columns in DDL form."""
+        return ", ".join(f"{column} {self.types[column]}" for column in columns)
 
     def read(self, spark: SparkSession, source: Source, *columns: str) -> DataFrame:
         """The named columns, or all, in their declared types. Stops if one of them is missing."""
-        rows = self._stored_in(spark, source)
+        return self._typed(self._stored_in(spark, source), columns)
+
+    def read_stream(self, spark: SparkSession, source: Source, *columns: str, files_per_batch: int) -> DataFrame:
+        """Like :meth:`read`, but as a stream of the Parquet files that are or arrive in the table's folder."""
+        if isinstance(source, Database):
+            raise ValueError(f"{self.name} can be streamed from files, but not from a database")
+        if isinstance(source, Mapping):
+            return self._typed(source[self.name], columns)
+        path = f"{source}/{self.name}.parquet"
+        if FileSystem(spark, path).is_file(path):
+            # A file stream wants a folder or a pattern, so a single file is named by a pattern.
+            path = f"{source}/{{{self.name}.parquet}}"
+        files = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
+        # Spark would otherwise skip a file whose time stamp is a week older than the newest one's.
+        return self._typed(files.option("maxFileAge", "36500d").parquet(path), columns)
+
+    def _typed(self, rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
         wanted = columns or tuple(self.types)
         present = {column.lower() for column in rows.columns}
         if missing := [column for column in wanted if column not in present]:
@@ -47,7 +70,9 @@ class Table:
         if isinstance(source, Mapping):
             return source[self.name]
         if not isinstance(source, Database):
-            return spark.read.parquet(f"{source}/{self.name}.parquet")
+            path = f"{source}/{self.name}"
+            plain = FileSystem(spark, path).exists(f"{path}.parquet")
+            return spark.read.parquet(f"{path}.parquet") if plain else read_table(spark, path)
         if self.date_column:
             return source.read_by_date(spark, self.name, self.date_column, self.id_column)
         return source.read_by_id(spark, self.name, self.id_column)

@@ -27,6 +27,10 @@ class FileSystem:
         """Whether there is a file or folder at ``path``."""
         return self._fs.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether there is a file, as opposed to a folder, at ``path``."""
+        return self._fs.isFile(self._path(path))
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path(path))

@@ -1 +1,6 @@
-"""Structured Streaming jobs that keep stored results current as rows arrive."""
+"""Structured Streaming jobs that keep stored results current as rows arrive.
+
+No job drops a row for being late, so none uses a watermark, and no result depends on the order of
+arrival. What has to be remembered for good is kept in stored tables partitioned by date, of which a
+batch reads only the part it needs. Run again on the same output folder, a job resumes.
+"""
