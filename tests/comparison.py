@@ -24,6 +24,12 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(folder: str, statement: str) -> list[tuple]:
+    """The rows that a statement gives on the folder's tables."""
+    with connect(folder) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = tuple((value is not None, value) for value in row if not isinstance(value, float) and value is not None)
     return tuple(value is None for value in row), exact, tuple(value for value in row if isinstance(value, float))

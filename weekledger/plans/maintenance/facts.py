@@ -52,7 +52,7 @@ def fact_latest_load(spark: SparkSession, source: Source, output: str | None = N
 
     Within one load the greatest amounts win, so row order never matters. ``versions`` and
     ``dropped_revenue`` tell what was discarded. Facts with an incomplete key go to
-    ``quarantine/facts``.
+    ``quarantine/keyless_facts``.
     """
     facts = FACTS.read(spark, source)
     has_key = " AND ".join(f"{column} IS NOT NULL" for column in FACT_KEY)
@@ -72,7 +72,7 @@ def fact_latest_load(spark: SparkSession, source: Source, output: str | None = N
         )
     )
     folder = output_folder(spark, output, "fact_latest_load")
-    write_table(facts.where(f"NOT ({has_key})"), folder, "quarantine/facts")
+    write_table(facts.where(f"NOT ({has_key})"), folder, "quarantine/keyless_facts")
     return write_table(latest, folder, "latest_facts")
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, timedelta
 from typing import Any
 
@@ -51,7 +51,8 @@ class StoredTable:
     A reader needs only the path; a writer gives the DDL ``schema``. A table that grows with time
     names a date expression, ``dated_by``: its rows are kept in partitions of ``days`` days, named by
     their first day, and an update rewrites only the partitions it touches. Any other table is
-    written whole, in Hive-style folders if ``folders_by`` names columns.
+    written whole, in Hive-style folders if ``folders_by`` names columns. ``check`` is shown the rows
+    of each update as written, and keeps them from being published by raising.
     """
 
     def __init__(
@@ -63,9 +64,10 @@ class StoredTable:
         dated_by: str | None = None,
         days: int | None = None,
         folders_by: Sequence[str] = (),
+        check: Callable[[DataFrame], None] | None = None,
     ):
         self.path = path
-        self._spark, self._files, self._folders_by = spark, FileSystem(spark, path), folders_by
+        self._spark, self._files, self._folders_by, self._check = spark, FileSystem(spark, path), folders_by, check
         self.version = self._newest_version()
         if self.version:
             self._state = json.loads(self._files.read_text(self._version_file(self.version)))
@@ -144,6 +146,8 @@ class StoredTable:
             rows, columns = rows.select("*", self._partition()), [_PARTITION]
         grouped = rows.hint("rebalance", *columns) if columns else rows
         grouped.write.parquet(f"{self.path}/{update}", partitionBy=columns or None)
+        if self._check:
+            self._check(self._spark.read.schema(self._state["schema"]).parquet(f"{self.path}/{update}"))
         return self._partitions_in(update)
 
     def _partitions_in(self, update: str) -> dict[str, str]:

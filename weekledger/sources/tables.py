@@ -166,4 +166,7 @@ def segmented_customers(spark: SparkSession, source: Source) -> DataFrame:
 def segment_members(spark: SparkSession, source: Source, segment: str) -> DataFrame:
     """``customer_id`` of the customers in exactly this segment; case and white space matter."""
     customers = CUSTOMERS.read(spark, source, "customer_id", "segment")
+    if isinstance(source, Database):
+        # Spark compares bytes itself. A database would compare text by its own, looser collation.
+        return customers.where(customers["segment"].cast("binary") == segment.encode()).select("customer_id")
     return customers.where(customers["segment"] == segment).select("customer_id")
