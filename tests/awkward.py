@@ -14,7 +14,7 @@ from random import Random
 
 from tests.warehouse import correction, customer, fact, numbered_lines, write_warehouse
 
-SEGMENTS = ["Segment A"] * 5 + ["Segment B"] * 3 + ["Segment C", "segment a", "Segment A", "Segment A ", "", None]
+SEGMENTS = ["Segment A"] * 5 + ["Segment B"] * 3 + ["Segment C", "segment a", "Segment\xa0A", "Segment A ", "", None]
 CUSTOMER_IDS = [*range(-1, 40), 2**63 - 1]
 CAMPAIGN_IDS = list(range(120))
 EDGE_DATES = [
@@ -68,7 +68,8 @@ def _facts(chance: Random) -> list[dict]:
     keys = [(date(2018, 3, 4), 1, 1)] * 300
     keys += [(_day(chance), 1, 1) for _ in range(600)]
     for campaign_id in (*CAMPAIGN_IDS[:100], 999):
-        owner, start, step = chance.choice([*CUSTOMER_IDS[:30], 999, 2**63 - 1]), _day(chance), chance.choice([1, 1, 7, 28, 29])
+        owner = chance.choice([*CUSTOMER_IDS[:30], 999, 2**63 - 1])
+        start, step = _day(chance), chance.choice([1, 1, 7, 28, 29])
         keys += [(start + timedelta(step * number), owner, campaign_id) for number in range(chance.randrange(36))]
     rows = []
     for day, customer_id, campaign_id in keys:
@@ -174,7 +175,8 @@ def _dump_lines(facts: list[dict]) -> list[dict]:
         *statements,
         statements[1][:-9],
         statements[2].replace("campaign`", "campaign_old`"),
-        FACT_INSERT + "('2018-02-30',1,1,1,1,1),('2018-02-03',1,1,1e3,1,1),('2018-02-03',1,1,1,1,1,1),(),('2018-02-03',1,1,1,1,1);",
+        FACT_INSERT + "('2018-02-30',1,1,1,1,1),('2018-02-03',1,1,1e3,1,1);",
+        FACT_INSERT + "('2018-02-03',1,1,1,1,1,1),(),('2018-02-03',1,1,1,1,1);",
     )
 
 

@@ -9,17 +9,22 @@ from tests.comparison import fetch
 from weekledger.plans.estimates import sampling
 from weekledger.plans.estimates.sketches import active_in, approx_active_customers, approx_revenue_quantiles
 from weekledger.sinks.tables import read_table
+from weekledger.sources.tables import CUSTOMERS, FACTS
 
-COMPARED = """(
+COMPARED_FACTS = """
     SELECT *, year(date) AS year, CAST(strftime(date, '%U') AS INTEGER) AS raw_week
     FROM fact_date_customer_campaign JOIN dim_customer USING (customer_id)
     WHERE segment IS NOT NULL AND year(date) IN (2017, 2018) AND strftime(date, '%m-%d') <= '09-23'
-)"""
+"""
+
+
+def exactly(folder: str, columns: str, where: str = "true") -> list[tuple]:
+    return fetch(folder, f"SELECT {columns} FROM ({COMPARED_FACTS}) WHERE {where} GROUP BY ALL ORDER BY ALL")
 
 
 def test_active_counts_are_within_five_percent(spark, varied_tables, tmp_path):
     ids = "list(DISTINCT customer_id), list(DISTINCT campaign_id)"
-    weeks = fetch(varied_tables, f"SELECT segment, year, raw_week, count(*), {ids} FROM {COMPARED} GROUP BY ALL ORDER BY 3")
+    weeks = exactly(varied_tables, f"segment, year, raw_week, count(*), {ids}")
     estimates = {row[:3]: row for row in approx_active_customers(spark, varied_tables, tmp_path).collect()}
     assert len(estimates) == len(weeks)
 
@@ -39,7 +44,7 @@ def test_active_counts_are_within_five_percent(spark, varied_tables, tmp_path):
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, varied_tables):
-    groups = fetch(varied_tables, f"SELECT segment, year, list(revenue) FROM {COMPARED} WHERE revenue NOT NULL GROUP BY ALL")
+    groups = exactly(varied_tables, "segment, year, list(revenue)", where="revenue IS NOT NULL")
     estimates = {row[:2]: row for row in approx_revenue_quantiles(spark, varied_tables).collect()}
     assert len(estimates) == len(groups)
     for segment, year, values in groups:
@@ -53,7 +58,7 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, varied_tables):
 
 def test_the_sampled_preview_is_within_four_standard_errors(spark, varied_tables):
     figures = "count(*), coalesce(sum(revenue::DOUBLE), 0), coalesce(sum(revenue ^ 2), 0)"
-    weeks = fetch(varied_tables, f"SELECT year, raw_week, {figures} FROM {COMPARED} WHERE segment = 'Segment A' GROUP BY ALL")
+    weeks = exactly(varied_tables, f"year, raw_week, {figures}", where="segment = 'Segment A'")
     preview = {row[:2]: row for row in sampling.sampled_weekly_revenue(spark, varied_tables).collect()}
     assert preview.keys() == {(year, week) for year in (2017, 2018) for week in range(39)} - {(2017, 0)}
 
@@ -81,18 +86,19 @@ def assert_like_a_long_bootstrap(interval, old: np.ndarray, new: np.ndarray) ->
 
 def test_growth_intervals_agree_with_a_long_bootstrap(spark, varied_tables):
     cents = ", ".join(f"coalesce(sum(100 * revenue) FILTER (year = {year}), 0)::BIGINT" for year in (2017, 2018))
-    customers = fetch(varied_tables, f"SELECT segment, {cents} FROM {COMPARED} GROUP BY segment, customer_id ORDER BY ALL")
+    customers = exactly(varied_tables, f"segment, {cents}, customer_id")
     intervals = sampling.yoy_growth_interval(spark, varied_tables).collect()
     assert {row.segment for row in intervals} == {row[0] for row in customers}
     for interval in intervals:
-        assert_like_a_long_bootstrap(interval, *np.array([row[1:] for row in customers if row[0] == interval.segment]).T)
+        old, new = np.array([row[1:3] for row in customers if row[0] == interval.segment]).T
+        assert_like_a_long_bootstrap(interval, old, new)
 
 
 def test_growth_intervals_of_a_large_segment_with_one_dominant_customer(spark):
     ids = spark.range(3 * sampling.MAX_UNITS).selectExpr("id AS customer_id", "'S' AS segment")
-    facts = ids.selectExpr("customer_id", "explode(array(DATE'2017-02-01', DATE'2018-02-01')) AS date").selectExpr(
-        "*", "int(pow(1.07, pmod(hash(customer_id, date), 100))) + if(customer_id = 0, 200 * (2400 - year(date)), 0) AS revenue"
-    )
-    (interval,) = sampling.yoy_growth_interval(spark, {"fact_date_customer_campaign": facts, "dim_customer": ids}).collect()
+    ordinary, dominant = "int(pow(1.07, pmod(hash(customer_id, date), 100)))", "200 * (2400 - year(date))"
+    days = ids.selectExpr("customer_id", "explode(array(DATE'2017-02-01', DATE'2018-02-01')) AS date")
+    facts = days.selectExpr("*", f"{ordinary} + if(customer_id = 0, {dominant}, 0) AS revenue")
+    (interval,) = sampling.yoy_growth_interval(spark, {FACTS.name: facts, CUSTOMERS.name: ids}).collect()
     revenues = np.array([row.revenue for row in facts.orderBy("date", "customer_id").collect()])
     assert_like_a_long_bootstrap(interval, *revenues.reshape(2, -1))

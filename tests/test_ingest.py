@@ -2,10 +2,12 @@
 
 import gzip
 import uuid
+from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from tests.awkward import CUSTOMER_INSERT, FACT_INSERT
@@ -122,9 +124,9 @@ class TestDatabase:
     def test_slices_are_disjoint_complete_and_even_despite_a_crowded_day(self):
         days = [None, date(1970, 1, 1), date(2099, 12, 31), *[date(2018, 2, 1)] * 100]
         days += [date(2018, 1, 1) + timedelta(number) for number in range(200)]
+        conditions = slice_conditions(list(Counter(days).items()), 10, "day", "id")
         with duckdb.connect() as connection:
-            connection.execute("CREATE TABLE t AS SELECT unnest($1) AS day, generate_subscripts($1, 1) - 50 AS id", [days])
-            conditions = slice_conditions(connection.sql("SELECT day, count(*) FROM t GROUP BY 1").fetchall(), 10, "day", "id")
+            connection.register("t", pa.table({"day": days, "id": range(-49, len(days) - 49)}))
             slices = [connection.sql(f"SELECT id FROM t WHERE {condition}").fetchall() for condition in conditions]
         assert sorted(number for rows in slices for (number,) in rows) == list(range(-49, len(days) - 49))
         assert max(map(len, slices)) <= len(days) / 10 + 1

@@ -7,7 +7,12 @@ from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.warehouse import add_file, correction, customer, fact, write_warehouse
 from weekledger.plans.maintenance.facts import fact_corrections_merge, fact_latest_load, fact_validate_publish
 from weekledger.plans.maintenance.segments import customer_dimension_upsert
-from weekledger.plans.maintenance.totals import add_loads, weekly_totals_incremental, weekly_totals_table
+from weekledger.plans.maintenance.totals import (
+    add_loads,
+    report_from_weekly_totals,
+    weekly_totals_incremental,
+    weekly_totals_table,
+)
 from weekledger.sinks.tables import StoredTable, read_table
 from weekledger.sources.tables import CORRECTIONS, FACTS
 from weekledger.sql_text import sql_of
@@ -46,7 +51,8 @@ def test_a_later_merge_rewrites_only_what_its_corrections_touch(spark, tmp_path)
     assert merged_revenues() == [1, 20]
     updates = [Path(folder).parent.name[:8] for folder in StoredTable(spark, f"{output}/merged_facts").folders()]
     assert sorted(map(int, updates)) == [1, 3]
-    assert [row.fault for row in read_table(spark, f"{output}/quarantine/corrections").collect()] == ["unknown_change_type"]
+    (set_aside,) = read_table(spark, f"{output}/quarantine/corrections").collect()
+    assert (set_aside.change_id, set_aside.fault) == (2, "unknown_change_type")
 
 
 def test_weekly_totals_do_not_depend_on_batch_cuts_or_repeats(spark, awkward_tables, tmp_path):
@@ -56,6 +62,15 @@ def test_weekly_totals_do_not_depend_on_batch_cuts_or_repeats(spark, awkward_tab
     assert_matches_sql(totals, sql_of(weekly_totals_incremental), awkward_tables)
 
 
+def test_a_daily_report_from_the_totals_does_not_need_the_old_loads(spark, tmp_path):
+    old_load = [fact("2018-03-04", 10, loaded_at="2018-03-05"), fact("2017-03-05", 5, loaded_at="2018-03-05")]
+    new_load = [fact("2018-03-05", 1), fact("2018-09-23", 7), fact("2018-09-24", 999)]
+    for name, facts in {"old": old_load, "new": new_load}.items():
+        source = write_warehouse(tmp_path / name, facts=facts, customers=[customer()])
+        report = report_from_weekly_totals(spark, source, tmp_path / "out")
+    assert [(row.raw_week, row.net_revenue) for row in report.collect()] == [(0, None), (9, 11), (38, 7)]
+
+
 def test_applying_the_segment_log_again_changes_nothing(spark, awkward_tables, tmp_path):
     first, second = (customer_dimension_upsert(spark, awkward_tables, tmp_path).collect() for _ in range(2))
     assert {row.outcome for row in first} == {"inserted", "updated", "unchanged"}

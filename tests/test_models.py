@@ -128,7 +128,8 @@ class TestAmounts:
         rows = missing_cost_imputation(spark, awkward_tables).collect()
         statement = f"""
             SELECT date, customer_id, campaign_id, revenue, cost FROM {FACTS.name}
-            WHERE revenue NOT NULL AND date BETWEEN '2016-01-01' AND '2018-09-23' AND (cost IS NULL OR date >= '2018-09-01')
+            WHERE revenue NOT NULL AND date BETWEEN '2016-01-01' AND '2018-09-23'
+              AND (cost IS NULL OR date >= '2018-09-01')
         """
         assert_same_rows([row[:5] for row in rows], fetch(awkward_tables, statement))
         assert all(math.isfinite(row.estimated_cost) for row in rows)
@@ -137,12 +138,14 @@ class TestAmounts:
         training = f"{FACTS.name} WHERE revenue + cost NOT NULL AND date BETWEEN '2016-01-01' AND '2018-08-31'"
         ((overall,),) = fetch(medium_tables, f"SELECT sum(cost)::DOUBLE / sum(revenue) FROM {training}")
         estimates = missing_cost_imputation(spark, medium_tables)
-        tested = estimates.where("cost IS NOT NULL").selectExpr("double(revenue)", "double(cost)", "estimated_cost").collect()
+        tested = [tuple(map(float, row[3:])) for row in estimates.where("cost IS NOT NULL").collect()]
         error = median(abs(estimate - cost) for _, cost, estimate in tested)
-        assert len(tested) >= 500 and error <= 0.4 * median(abs(revenue * overall - cost) for revenue, cost, _ in tested)
+        baseline_error = median(abs(revenue * overall - cost) for revenue, cost, _ in tested)
+        assert len(tested) >= 500 and error <= 0.4 * baseline_error
 
         spoiled = altered(spark, medium_tables, FACTS, "cost", "if(date >= '2018-09-01', 9 * cost, cost)")
-        assert_same_rows(missing_cost_imputation(spark, spoiled).drop("cost").collect(), estimates.drop("cost").collect())
+        unmoved = missing_cost_imputation(spark, spoiled)
+        assert_same_rows(unmoved.drop("cost").collect(), estimates.drop("cost").collect())
 
     def test_every_fact_gets_a_finite_score(self, spark, awkward_tables, no_broadcasts):
         rows = fact_anomaly_scores(spark, awkward_tables).collect()
@@ -151,7 +154,7 @@ class TestAmounts:
 
     def test_planted_faults_and_nothing_else_go_to_review(self, spark, tmp_path):
         ordinary = [
-            fact(date(2018, 1, 1) + timedelta(day), size * (90 + day), size * (140 + 2 * day), size * 15, campaign_id=size)
+            fact(date(2018, 1, 1 + day), size * (90 + day), size * (140 + 2 * day), size * 15, campaign_id=size)
             for size in (1, 3, 10, 30, 100, 300, 1000, 3000, 10000, 30000)
             for day in range(30)
         ]

@@ -122,7 +122,7 @@ class TestSingleReport:
 
     def test_segment_and_run_date_can_be_chosen(self, spark, source, output):
         report = weekly_business_report(spark, source, output, segment="segment a", as_of=AsOf(date(2019, 1, 4)))
-        assert [(row.week, row.net_revenue, row.net_revenue_2018) for row in report.collect()] == [("00_2019", None, 999)]
+        assert_same_rows(report.select("week", "net_revenue", "net_revenue_2018").collect(), [("00_2019", None, 999)])
         assert (output / "report_2019-01-03.csv").is_file()
 
     def test_a_missing_column_stops_the_run_before_anything_is_written(self, spark, source, output):
@@ -156,8 +156,8 @@ class TestManyReports:
             customer_weekly_report(spark, source, output, as_of=AsOf(date(2018, 1, run_day)))
         add_file(source, FACTS, [fact("2018-01-02", 7, 0, 0)])
         customer_weekly_report(spark, source, output, as_of=AsOf(date(2018, 1, 4)))
-        stored = read_table(spark, f"{output}/customer_reports").where("customer_id = 1").select("cutoff", "net_revenue")
-        assert_same_rows(stored.collect(), [(date(2018, 1, 2), 70), (date(2018, 1, 3), 77)])
+        stored = read_table(spark, f"{output}/customer_reports").where("customer_id = 1")
+        assert_same_rows(stored.selectExpr("day(cutoff)", "net_revenue").collect(), [(2, 70), (3, 77)])
 
 
 class TestBackfill:

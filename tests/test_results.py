@@ -1,5 +1,7 @@
 """Every job that SQL can state gives the rows and column types of its statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_matches_sql
@@ -7,27 +9,37 @@ from weekledger.jobs import JOBS
 from weekledger.plans.ingest.extract import database_extract
 from weekledger.sql_text import has_sql, sql_of
 
-with_sql = pytest.mark.parametrize("job", [job for job in JOBS if has_sql(job)])
-without_sql = pytest.mark.parametrize("job", [job for job in JOBS if not has_sql(job) and job is not database_extract])
+# The tables to run on, and the session settings to do so under.
+SETTINGS = {
+    "small_tables": {},
+    "awkward_tables": {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "Pacific/Chatham"},
+    "empty_tables": {},
+}
 
 
-@with_sql
-def test_on_the_given_tables(spark, small_tables, job):
-    assert_matches_sql(job(spark, small_tables), sql_of(job), small_tables)
+@pytest.fixture(scope="module", params=SETTINGS)
+def comparisons(request, spark):
+    """The outcome of each selected job. Jobs on such small tables mostly plan, so they run side by side."""
+    folder, session = request.getfixturevalue(request.param), spark.newSession()
+    for name, value in SETTINGS[request.param].items():
+        session.conf.set(name, value)
 
+    def compare(job) -> None:
+        assert_matches_sql(job(session, folder), sql_of(job), folder)
 
-@with_sql
-def test_on_awkward_tables_without_broadcasts_in_another_time_zone(spark, awkward_tables, no_broadcasts, configure, job):
-    configure("spark.sql.session.timeZone", "Pacific/Chatham")
-    assert_matches_sql(job(spark, awkward_tables), sql_of(job), awkward_tables)
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    jobs = [case["job"] for case in selected if case["comparisons"] == request.param]
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(compare, job) for job in jobs}
+        pool.shutdown(cancel_futures=True)
 
 
-@with_sql
-def test_on_empty_tables(spark, empty_tables, job):
-    assert_matches_sql(job(spark, empty_tables), sql_of(job), empty_tables)
+@pytest.mark.parametrize("job", [job for job in JOBS if has_sql(job)])
+def test_the_job_agrees_with_its_sql(comparisons, job):
+    comparisons[job].result()
 
 
-@without_sql
+@pytest.mark.parametrize("job", [job for job in JOBS if not has_sql(job) and job is not database_extract])
 def test_other_jobs_find_nothing_in_empty_tables(spark, empty_tables, job):
     result = job(spark, empty_tables)
     found = result.where("sampled_rows > 0") if "sampled_rows" in result.columns else result

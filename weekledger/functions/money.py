@@ -17,16 +17,19 @@ TOTALS_SCHEMA = ", ".join(f"{amount} {TOTAL_TYPE}" for amount in AMOUNTS)
 ROW_GROSS = "coalesce(revenue, 0) + coalesce(cost, 0) + coalesce(datacost, 0)"
 
 
+def in_cents(amount: str) -> str:
+    """SQL for an amount of up to 15 digits as a whole number of cents; a double holds it without loss."""
+    return f"bigint(rint(double({amount}) * 100))"
+
+
 def _summed_in_cents(amount: str, where: str | None) -> str:
     """SQL that adds up single facts' amounts in 64-bit integers.
 
-    Spark keeps a sum of more than 18 digits as a byte string, which about doubles the time of a
-    scan-and-aggregate stage. An amount of up to 15 digits passes through a double to whole cents
-    without loss, and adding their low 20 bits apart from the rest leaves room for trillions of the
-    largest amounts in one group. 10485.76 is 2**20 cents.
+    Spark keeps a sum of more than 18 digits as a byte string, which makes a scan-and-aggregate stage
+    take about half as long again. Adding the low 20 bits of the cents apart from the rest leaves room
+    for trillions of the largest amounts in one group. 10485.76 is 2**20 cents.
     """
-    value = f"if({where}, {amount}, NULL)" if where else amount
-    cents = f"bigint(rint(double({value}) * 100))"
+    cents = in_cents(f"if({where}, {amount}, NULL)" if where else amount)
     return f"sum(shiftright({cents}, 20)) * 10485.76 + sum({cents} & 1048575) * 0.01"
 
 
@@ -45,6 +48,11 @@ def amount_sums() -> list[Column]:
     return [sum_or_null(amount).alias(amount) for amount in AMOUNTS]
 
 
+def net_and_gross() -> list[Column]:
+    """The sums ``net`` and ``gross`` of single facts, with missing amounts as 0."""
+    return [sum_or_zero("revenue").alias("net"), sum_or_zero(ROW_GROSS).alias("gross")]
+
+
 def as_total(value: str) -> Column:
     """A value in the type of totals, with 0 for null."""
     return F.expr(f"CAST(coalesce({value}, 0) AS {TOTAL_TYPE})")

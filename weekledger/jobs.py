@@ -6,7 +6,7 @@ from weekledger.plans.growth import drilldown, explanations, pace, seasonality
 from weekledger.plans.ingest import backup, extract
 from weekledger.plans.maintenance import facts, segments, totals
 from weekledger.plans.models import amounts, churn, forecast, outlook, segmentation
-from weekledger.plans.quality import audit, lateness
+from weekledger.plans.quality import audit, lateness, reconciliation
 from weekledger.plans.reports import backfill, business, overview, requests, sections
 from weekledger.streaming import budgets, matching, monitor, provisional, weekly
 
@@ -37,6 +37,7 @@ JOBS = (
     facts.fact_latest_load,
     facts.fact_corrections_merge,
     totals.weekly_totals_incremental,
+    totals.report_from_weekly_totals,
     segments.customer_dimension_upsert,
     segments.segment_history,
     segments.point_in_time_segment_revenue,
@@ -45,6 +46,7 @@ JOBS = (
     lateness.report_restatement,
     lateness.load_completeness,
     lateness.campaign_missing_days,
+    reconciliation.feed_reconciliation,
     pace.ytd_running_comparison,
     pace.like_for_like_growth,
     drilldown.revenue_rollup,

@@ -29,7 +29,7 @@ _PEERS = "struct(segment, channel) AS peers"
 
 @dataclass(frozen=True)
 class Norms:
-    """The usual value of some measures per campaign, and how far single facts typically scatter."""
+    """The usual value of some measures per campaign, and the typical scatter of their logarithms."""
 
     per_pair: DataFrame
     spreads: Mapping[str, float]
@@ -40,7 +40,7 @@ class Norms:
 
 
 def learn_norms(facts: DataFrame, customers: DataFrame, campaigns: DataFrame, measures: Mapping[str, str]) -> Norms:
-    """Norms from one scan of ``facts``. A measure is SQL that is null for a fact that must not count.
+    """Norms from one scan of ``facts``, as geometric means; only a measure's positive values count.
 
     ``customers`` supplies ``segment``, and ``campaigns`` supplies ``channel``.
     """
@@ -51,7 +51,8 @@ def learn_norms(facts: DataFrame, customers: DataFrame, campaigns: DataFrame, me
         *(F.expr(f"coalesce(exp(avg(ln({name}_scatter))), 1) AS {name}_spread") for name in measures),
     )
     with_channel = lookup(pairs, campaigns, "campaign_id", "left")
-    placed = materialize(lookup(with_channel, customers, "customer_id", "left", keys_from=pairs).selectExpr("*", _PEERS))
+    with_segment = lookup(with_channel, customers, "customer_id", "left", keys_from=pairs)
+    placed = materialize(with_segment.selectExpr("* EXCEPT (segment, channel, campaign_id)", _PEERS, _PAIR))
 
     usual = placed.selectExpr("*", *(f"{overall[name]:.6f}D AS usual_{name}" for name in measures))
     for group in ("peers", "customer_id"):
@@ -69,7 +70,7 @@ def learn_norms(facts: DataFrame, customers: DataFrame, campaigns: DataFrame, me
 
     def with_own_facts(name: str) -> str:
         own_offset = f"({name}_mean - usual_{name}) * {name}_count / ({name}_count + {PRIOR_FACTS})"
-        return f"round(usual_{name} + coalesce({own_offset}, 0), 6) AS usual_{name}"
+        return f"exp(round(usual_{name} + coalesce({own_offset}, 0), 6)) AS usual_{name}"
 
     per_pair = materialize(usual.selectExpr("pair", *map(with_own_facts, measures)))
     return Norms(per_pair, {name: round(overall[f"{name}_spread"], 6) for name in measures})
@@ -86,5 +87,5 @@ def _per_pair(facts: DataFrame, measures: Mapping[str, str]) -> DataFrame:
             f"if({enough}, {trimmed}, avg({name})) AS {name}_mean",
             f"if({enough}, greatest(stddev_pop({name}), {SMALLEST_SPREAD}), NULL) AS {name}_scatter",
         ]
-    values = facts.selectExpr("customer_id", "campaign_id", *(f"{sql} AS {name}" for name, sql in measures.items()))
-    return values.groupBy("customer_id", "campaign_id").agg(*map(F.expr, summaries)).selectExpr("*", _PAIR)
+    logarithms = facts.selectExpr("*", *(f"ln({measure}) AS {name}" for name, measure in measures.items()))
+    return logarithms.groupBy("customer_id", "campaign_id").agg(*map(F.expr, summaries))

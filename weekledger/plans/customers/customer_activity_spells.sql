@@ -1,5 +1,6 @@
 WITH facts AS (
-    SELECT * FROM fact_date_customer_campaign WHERE customer_id IS NOT NULL AND date BETWEEN '2016-01-01' AND '2018-09-23'
+    SELECT * FROM fact_date_customer_campaign
+    WHERE customer_id IS NOT NULL AND date BETWEEN '2016-01-01' AND '2018-09-23'
 ),
 days AS (
     SELECT customer_id, date, date - lag(date) OVER (PARTITION BY customer_id ORDER BY date) AS gap

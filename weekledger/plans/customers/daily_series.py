@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekledger.functions.money import AMOUNTS, ROW_GROSS, as_total, percent, sum_or_zero
+from weekledger.functions.money import AMOUNTS, as_total, net_and_gross, percent, sum_or_zero
 from weekledger.operators.per_customer import campaign_blocks
 from weekledger.periods import DEFAULT_AS_OF, AsOf
 from weekledger.sources.tables import FACT_KEY, FACTS, Source
@@ -24,6 +24,12 @@ def _days_back(first: int | str, last: int = 0) -> str:
     return f"OVER (PARTITION BY customer_id ORDER BY date RANGE BETWEEN {first} PRECEDING AND {last} PRECEDING)"
 
 
+def _trailing(amount: str, days: int) -> Column:
+    """A difference of two running sums, since Spark adds a sliding frame up anew for every row."""
+    through_today, before = (f"sum({amount}) {_days_back('UNBOUNDED', last)}" for last in (0, days))
+    return as_total(f"{through_today} - coalesce({before}, 0)")
+
+
 def customer_trailing_revenue(spark: SparkSession, source: Source, *, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """For each customer's days with facts: revenue of the last 7 and 28 days, margin and campaigns.
 
@@ -31,7 +37,7 @@ def customer_trailing_revenue(spark: SparkSession, source: Source, *, as_of: AsO
     comes into view and takes it back 28 days after its last fact, so the count is a running sum.
     """
     facts = FACTS.read(spark, source, *FACT_KEY, *AMOUNTS)
-    days = _daily(facts, as_of, sum_or_zero("revenue").alias("net"), sum_or_zero(ROW_GROSS).alias("gross"))
+    days = _daily(facts, as_of, *net_and_gross())
     comes, goes = f"greatest(first_date, previous.last_date + {LONG_DAYS})", f"last_date + {LONG_DAYS}"
     steps = (
         campaign_blocks(facts.where("campaign_id IS NOT NULL"), as_of.history, LONG_DAYS)
@@ -40,16 +46,15 @@ def customer_trailing_revenue(spark: SparkSession, source: Source, *, as_of: AsO
         .agg(F.expr("sum(step) AS step"))
         .where("step != 0")
     )
-    short, long = _days_back(SHORT_DAYS - 1), _days_back(LONG_DAYS - 1)
     return (
         days.unionByName(steps, allowMissingColumns=True)
         .select(
             "customer_id",
             "date",
             "net",
-            as_total(f"sum(net) {short}").alias("net_7d"),
-            as_total(f"sum(net) {long}").alias("net_28d"),
-            as_total(f"sum(gross) {long}").alias("gross_28d"),
+            _trailing("net", SHORT_DAYS).alias("net_7d"),
+            _trailing("net", LONG_DAYS).alias("net_28d"),
+            _trailing("gross", LONG_DAYS).alias("gross_28d"),
             F.expr(f"coalesce(sum(step) {_days_back('UNBOUNDED')}, 0) AS campaigns"),
         )
         .where("net IS NOT NULL")
@@ -71,17 +76,23 @@ def customer_revenue_outliers(
     def middle_two(values: str) -> str:
         return f"{values}[(history_days - 1) div 2] + {values}[history_days div 2]"
 
+    # Any half of the history reaches one of these two places, so the spread is at least the distance
+    # to the nearer. That clears most days without sorting their distances.
+    lower, upper = "history[history_days div 4]", "history[history_days div 4 + (history_days + 1) div 2]"
+    least_spread_x4 = f"2 * least(median_x2 - 2 * {lower}, 2 * {upper} - median_x2)"
     facts = FACTS.read(spark, source, "date", "customer_id", "revenue").where("revenue IS NOT NULL")
     return (
         _daily(facts, as_of, sum_or_zero("revenue").alias("net"))
         .selectExpr("*", "bigint(100 * net) AS cents")
         .selectExpr("*", f"collect_list(cents) {_days_back(LONG_DAYS, 1)} AS recent")
         .where(f"size(recent) >= {MIN_HISTORY_DAYS}")
-        .selectExpr("*", "size(recent) AS history_days", "sort_array(recent) AS history")
+        # Exploding one element keeps later filters from being pushed down with copies of the sort.
+        .selectExpr("*", "size(recent) AS history_days", "explode(array(sort_array(recent))) AS history")
         .selectExpr("*", f"{middle_two('history')} AS median_x2")
-        # Exploding one element keeps the filter below from being pushed down with copies of both sorts.
+        .selectExpr("*", "2 * (2 * cents - median_x2) AS distance_x4")
+        .where(f"abs(distance_x4) > {spreads} * {least_spread_x4}")
         .selectExpr("*", "explode(array(sort_array(transform(history, day -> abs(2 * day - median_x2))))) AS distances")
-        .selectExpr("*", f"{middle_two('distances')} AS spread_x4", "2 * (2 * cents - median_x2) AS distance_x4")
+        .selectExpr("*", f"{middle_two('distances')} AS spread_x4")
         .where(f"spread_x4 > 0 AND abs(distance_x4) > {spreads} * spread_x4")
         .selectExpr(
             "customer_id",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekledger.functions.money import AMOUNTS, ROW_GROSS, as_total, percent, sum_or_zero, total
+from weekledger.functions.money import AMOUNTS, as_total, net_and_gross, percent, total
 from weekledger.operators.hierarchy import find_roots, subtree_totals
 from weekledger.operators.per_customer import year_totals
 from weekledger.periods import DEFAULT_AS_OF, AsOf
@@ -45,12 +45,7 @@ def campaign_renewal_chains(spark: SparkSession, source: Source, *, as_of: AsOf
         FACTS.read(spark, source, "date", "campaign_id", *AMOUNTS)
         .where(as_of.history.holds())
         .groupBy(F.expr("campaign_id AS id"))
-        .agg(
-            F.expr("min(date) AS first_date"),
-            F.expr("max(date) AS last_date"),
-            sum_or_zero("revenue").alias("net"),
-            sum_or_zero(ROW_GROSS).alias("gross"),
-        )
+        .agg(F.expr("min(date) AS first_date"), F.expr("max(date) AS last_date"), *net_and_gross())
     )
     return (
         find_roots(links)

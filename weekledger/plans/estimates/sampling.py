@@ -81,12 +81,12 @@ def yoy_growth_interval(
     segments = (
         lookup(customers, materialize(sizes), "segment")
         .groupBy("segment", "customers", F.expr(f"{unit} AS unit"))
-        .agg(F.expr("sum(net_old) AS old"), F.expr("sum(net_new) AS new"))
+        # Whole cents add up without error, so a resample whose old total is 0 is recognised.
+        .agg(F.expr("100 * sum(net_old) AS old"), F.expr("100 * sum(net_new) AS new"))
         .groupBy("segment", "customers")
         .agg(
             growth_percent("sum(new)", "sum(old)").alias("growth_pct"),
-            # Whole cents add up without error, so a resample whose old total is 0 is recognised.
-            F.expr("sort_array(collect_list(struct(unit, double(100 * old) AS old, double(100 * new) AS new))) AS units"),
+            F.expr("sort_array(collect_list(struct(unit, double(old) AS old, double(new) AS new))) AS units"),
         )
     )
     drawn = f"int(pmod(xxhash64({seed}, resample, draw), size(olds)))"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekledger.functions.money import AMOUNTS, ROW_GROSS, percent, sum_or_zero, total
+from weekledger.functions.money import AMOUNTS, net_and_gross, percent, total
 from weekledger.functions.weeks import year_and_week
 from weekledger.operators.joins import totals_through
 from weekledger.operators.sequences import in_sorted_blocks, with_running
@@ -15,10 +15,6 @@ from weekledger.sources.tables import CAMPAIGNS, CUSTOMERS, FACT_KEY, FACTS, Sou
 MARGIN_PERCENTILES = (10, 50, 90)
 
 
-def _net_and_gross() -> list[Column]:
-    return [sum_or_zero("revenue").alias("net"), sum_or_zero(ROW_GROSS).alias("gross")]
-
-
 def revenue_rollup(spark: SparkSession, source: Source, *, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Revenue, margin and distinct customers by segment, channel and month, with all subtotals.
 
@@ -32,7 +28,7 @@ def revenue_rollup(spark: SparkSession, source: Source, *, as_of: AsOf = DEFAULT
         CAMPAIGNS.read(spark, source, "campaign_id", "channel"),
         on="campaign_id",
         keys=["customer_id", "channel", "month"],
-        measures=_net_and_gross(),
+        measures=net_and_gross(),
         how="left",
         salted=True,
     ).withColumn("year", F.year("month"))
@@ -79,12 +75,13 @@ def weekly_margin_percentiles(spark: SparkSession, source: Source, *, as_of: AsO
         segmented_customers(spark, source),
         on="customer_id",
         keys=[*week, "campaign_id"],
-        measures=_net_and_gross(),
+        measures=net_and_gross(),
         salted=True,
     )
     margins = campaigns.where("gross > 0").withColumn("margin", percent("net", "gross")).drop("net")
     order = ["margin", "campaign_id"]
-    ranked = with_running(in_sorted_blocks(margins, *week, *order), week, "block", order, {"place": "1", "held": "gross"})
+    blocks = in_sorted_blocks(margins, *week, *order)
+    ranked = with_running(blocks, week, "block", order, {"place": "1", "held": "gross"})
     return ranked.groupBy(week).agg(
         F.expr("count(*) AS campaigns"),
         *(_interpolated(percentile).alias(f"margin_p{percentile}") for percentile in MARGIN_PERCENTILES),
@@ -94,6 +91,6 @@ def weekly_margin_percentiles(spark: SparkSession, source: Source, *, as_of: AsO
 
 def _interpolated(percentile: int) -> Column:
     """The margin at a place that may lie between two ranked rows."""
-    place = f"(1 + {percentile} * 0.01 * (place_overall - 1))"
-    below, above = (f"max(if(place = {side}({place}), margin, NULL))" for side in ("floor", "ceil"))
-    return F.expr(f"{below} + double(max({place} % 1)) * ({above} - {below})")
+    hundredths = f"(100 + {percentile} * (place_overall - 1))"
+    below, above = (f"max(if(place = ({hundredths} + {up}) div 100, margin, NULL))" for up in (0, 99))
+    return F.expr(f"{below} + max({hundredths} % 100) / 100 * ({above} - {below})")

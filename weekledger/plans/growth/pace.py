@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekledger.functions.money import ROW_GROSS, as_total, growth_percent, sum_or_zero, total
+from weekledger.functions.money import as_total, growth_percent, net_and_gross, sum_or_zero, total
 from weekledger.functions.weeks import same_day_in, week_number
 from weekledger.operators.joins import totals_through
 from weekledger.operators.sequences import fill_gaps
@@ -25,7 +25,6 @@ def ytd_running_comparison(spark: SparkSession, source: Source, *, as_of: AsOf =
     """
     facts = FACTS.read(spark, source, *FACT_COLUMNS).where(as_of.in_either_year())
     customers = segmented_customers(spark, source)
-    amounts = [sum_or_zero("revenue").alias("net"), sum_or_zero(ROW_GROSS).alias("gross")]
     newcomers = (
         facts.groupBy("customer_id", F.year("date"))
         .agg(F.expr("min(date) AS date"))
@@ -38,7 +37,7 @@ def ytd_running_comparison(spark: SparkSession, source: Source, *, as_of: AsOf =
     years = {"_ytd": as_of.year, f"_ytd_{as_of.last_year}": as_of.last_year}
     figures = {f"{name}{end}": (name, year) for end, year in years.items() for name in ("net", "gross", "customers")}
     days = (
-        totals_through(facts, customers, "customer_id", ["segment", "date"], amounts)
+        totals_through(facts, customers, "customer_id", ["segment", "date"], net_and_gross())
         .unionByName(newcomers, allowMissingColumns=True)
         .repartition("segment")
         .groupBy("segment", F.datediff(same_day_in(as_of.year), F.lit(new_year)).alias("day"))

@@ -12,11 +12,12 @@ from weekledger.operators.joins import broadcast_limit, lookup
 from weekledger.operators.per_customer import week_nets
 from weekledger.periods import DEFAULT_AS_OF, AsOf
 from weekledger.sources.tables import FACTS, Source, segmented_customers
-from weekledger.storage import materialize, materialize_with
+from weekledger.storage import cached, materialize, materialize_with
 
-# Iterations between stored results while the indexes are small enough to broadcast.
-ITERATIONS_PER_PLAN = 5
-BYTES_PER_INDEX = 8
+# The most that one week of one segment takes up as JSON text.
+BYTES_PER_WEEK = 50
+
+_MODEL_TYPE = "map<string, struct<nets: array<double>, indexes: array<double>>>"
 
 
 def seasonal_week_index(
@@ -29,6 +30,7 @@ def seasonal_week_index(
     iteration works them out from a row's own weeks and shuffles one vector per task and segment.
     """
     period = as_of.history.whole_weeks()
+    calendar = f"sequence(0, {period.weeks - 1})"
     customers = materialize(
         week_nets(FACTS.read(spark, source, "date", "customer_id", "revenue"), period)
         .where("net > 0")
@@ -36,39 +38,61 @@ def seasonal_week_index(
         .agg(F.expr("sort_array(collect_list(struct(week, net))) AS cells"), F.expr("sum(net) AS net"))
         .join(segmented_customers(spark, source), "customer_id")
     )
-    # Customers with cells in the same weeks behave like one customer of their joint size.
-    is_active = f"transform(sequence(0, {period.weeks - 1}), week -> double(array_contains(weeks, week)))"
-    patterns = materialize(
-        customers.groupBy("segment", F.expr("cells.week AS weeks"))
-        .agg(F.expr("double(sum(net)) AS net"))
-        .withColumn("is_active", array_to_vector(F.expr(is_active)))
-    )
     segments, counted = materialize_with(
         customers.selectExpr("segment", "inline(cells)")
         .groupBy("segment", "week")
         .agg(F.expr("count(*) AS customers"), total("net").alias("net"))
         .groupBy("segment")
         .agg(F.expr("map_from_entries(collect_list(struct(week, struct(customers, net)))) AS week_totals")),
-        F.expr("count(*) AS segments"),
+        F.expr(f"coalesce(sum(octet_length(segment) + {period.weeks * BYTES_PER_WEEK}), 0) AS bytes"),
+    )
+    # Customers with cells in the same weeks behave like one customer of their joint size.
+    is_active = f"transform({calendar}, week -> double(array_contains(weeks, week)))"
+    patterns = (
+        customers.groupBy("segment", F.expr("cells.week AS weeks"))
+        .agg(F.expr("double(sum(net)) AS net"))
+        .withColumn("is_active", array_to_vector(F.expr(is_active)))
     )
 
-    small = counted["segments"] * period.weeks * BYTES_PER_INDEX <= broadcast_limit(spark)
-    fit = segments.selectExpr("*", f"array_repeat(1D, {period.weeks}) AS indexes")
-    for done in range(1, iterations + 1):
-        fit = _refit(patterns, segments, fit.select("segment", "indexes"), small)
-        if not small or done % ITERATIONS_PER_PLAN == 0:
-            fit = materialize(fit)
+    nets = f"transform({calendar}, week -> coalesce(double(week_totals[week].net), 0D))"
+    ones = f"array_repeat(1D, {period.weeks})"
+    fit = segments.selectExpr("segment", f"struct({nets} AS nets, {ones} AS indexes) AS model")
+    attach = _attach_as_constant if counted["bytes"] <= broadcast_limit(spark) else _attach_by_join
+    with cached(patterns):
+        for _ in range(iterations):
+            fit = _refit(attach(patterns, fit))
+        fit = materialize(fit)
 
-    mean = "aggregate(indexes, 0D, (sum, index) -> sum + index) / size(week_totals)"
-    return fit.selectExpr("segment", "indexes", f"{mean} AS mean", "explode(week_totals) AS (week, cells)").selectExpr(
-        "segment", f"date_add(DATE'{period.first}', 7 * week) AS week_start", "cells.*", "indexes[week] / mean AS week_index"
+    mean = "aggregate(model.indexes, 0D, (sum, index) -> sum + index) / size(week_totals)"
+    return (
+        segments.join(fit, "segment")
+        .selectExpr("segment", "model", f"{mean} AS mean", "explode(week_totals) AS (week, cells)")
+        .selectExpr(
+            "segment",
+            f"date_add(DATE'{period.first}', 7 * week) AS week_start",
+            "cells.*",
+            "model.indexes[week] / mean AS week_index",
+        )
     )
 
 
-def _refit(patterns: DataFrame, segments: DataFrame, indexes: DataFrame, small: bool) -> DataFrame:
-    """One iteration: sizes from the given indexes, then ``segments`` with indexes from those sizes."""
-    indexed = patterns.join(F.broadcast(indexes), "segment") if small else lookup(patterns, indexes, "segment")
-    size = F.expr("net / aggregate(weeks, 0D, (sum, week) -> sum + indexes[week])")
-    sizes = indexed.groupBy("segment").agg(vector_to_array(Summarizer.sum(F.col("is_active"), size)).alias("sizes"))
-    refitted = "transform(sizes, (size, week) -> coalesce(try_divide(double(week_totals[week].net), size), 0D))"
-    return sizes.join(segments, "segment").selectExpr("segment", "week_totals", f"{refitted} AS indexes")
+def _attach_as_constant(patterns: DataFrame, fit: DataFrame) -> DataFrame:
+    """Hand each pattern its segment's model without a join; for models within the broadcast limit."""
+    members = (text[1:-1] for (text,) in fit.selectExpr("to_json(map(segment, model))").collect())
+    return patterns.withColumn("model", F.from_json(F.lit(f"{{{','.join(members)}}}"), _MODEL_TYPE)[F.col("segment")])
+
+
+def _attach_by_join(patterns: DataFrame, fit: DataFrame) -> DataFrame:
+    return lookup(patterns, materialize(fit), "segment")
+
+
+def _refit(patterns: DataFrame) -> DataFrame:
+    """One iteration: sizes from each pattern's ``model``, then a new model per segment from the sizes."""
+    size = F.expr("net / aggregate(weeks, 0D, (sum, week) -> sum + model.indexes[week])")
+    sizes = vector_to_array(Summarizer.sum(F.col("is_active"), size))
+    indexes = "zip_with(nets, sizes, (net, size) -> if(net > 0, net / size, 0D))"
+    return (
+        patterns.groupBy("segment")
+        .agg(sizes.alias("sizes"), F.expr("first(model.nets) AS nets"))
+        .selectExpr("segment", f"struct(nets, {indexes} AS indexes) AS model")
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekledger.functions.money import AMOUNTS, amount_totals
+from weekledger.functions.weeks import year_and_week
 from weekledger.operators import weekly
 from weekledger.periods import DEFAULT_AS_OF, DEFAULT_SEGMENT, AsOf
 from weekledger.plans.reports.business import publish_report
@@ -45,7 +46,10 @@ def dump_load_customers(spark: SparkSession, source: Source, output: str | None
     customers = (
         sql_dump.leading_customer_tuples(lines)
         .groupBy("customer_id")
-        .agg(F.expr("max(struct(line_id, tuple_no, customer_name, segment)) AS last"), F.expr("count(*) AS times_listed"))
+        .agg(
+            F.expr("max(struct(line_id, tuple_no, customer_name, segment)) AS last"),
+            F.expr("count(*) AS times_listed"),
+        )
         .selectExpr("customer_id", "last.customer_name", "last.segment", "last.line_id", "times_listed")
     )
     folder = output_folder(spark, output, "dump_load_customers")
@@ -68,14 +72,14 @@ def report_from_sql_dump(
     go to ``quarantine/tuples``. Returns revenue and margin of the weeks with facts.
     """
     lines = sql_dump.read_dump_lines(spark, source)
-    facts = sql_dump.fact_tuples(lines, sql_dump.ANY_ID)
+    facts = materialize(_subtotals_and_rejects(sql_dump.fact_tuples(lines, sql_dump.ANY_ID), as_of))
     customers = sql_dump.all_customer_tuples(lines)
 
     # Multiplying totals by the number of listings gives what joining every listing would.
     members = customers.where(F.col("reason").isNull() & (F.col("segment") == segment))
     listings = members.groupBy("customer_id").agg(F.expr("count(*) AS listings"))
     weeks = (
-        weekly.weekly_totals(facts.where("reason IS NULL").where(as_of.in_either_year()), listings, ["listings"])
+        facts.join(listings, "customer_id")
         .withColumns({amount: F.expr(f"{amount} * listings") for amount in AMOUNTS})
         .groupBy("year", "raw_week")
         .agg(F.expr("min(first_date) AS first_date"), *amount_totals())
@@ -90,3 +94,17 @@ def report_from_sql_dump(
     publish_report(padded, folder, as_of, recipient)
     figures = weekly.with_revenue_and_margin(padded.where("first_date IS NOT NULL"))
     return figures.select("year", "raw_week", "gross_revenue", "net_revenue", "margin_percentage")
+
+
+def _subtotals_and_rejects(tuples: DataFrame, as_of: AsOf) -> DataFrame:
+    """All that is needed of the fact tuples, so that the backup's bulk is parsed only once.
+
+    The report's facts are totalled per customer and week. Each reject is a group of its own, and has
+    no customer, like the one group of all facts outside the report's dates.
+    """
+    counts = F.col("reason").isNull() & as_of.in_either_year()
+    week = {"customer_id": F.col("customer_id"), **year_and_week()}
+    return tuples.groupBy(
+        *(F.when(counts, value).alias(name) for name, value in week.items()),
+        *(F.expr(f"if(reason IS NULL, NULL, {column}) AS {column}") for column in _REJECT_COLUMNS),
+    ).agg(*weekly.week_measures())

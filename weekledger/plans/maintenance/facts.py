@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekledger.functions.money import AMOUNTS, amount_sums, as_total, sum_or_zero
+from weekledger.functions.money import AMOUNTS, amount_sums, as_total
 from weekledger.functions.weeks import year_and_week
 from weekledger.operators.changes import CORRECTION_FAULT, apply_corrections, winning_corrections
 from weekledger.operators.joins import lookup
@@ -62,7 +62,7 @@ def fact_latest_load(spark: SparkSession, source: Source, output: str | None = N
         .agg(
             F.expr("max(struct(loaded_at, revenue, cost, datacost)) AS kept"),
             F.expr("count(*) AS versions"),
-            sum_or_zero("revenue").alias("all_revenue"),
+            F.expr("sum(revenue) AS all_revenue"),
         )
         .select(
             *FACT_KEY,

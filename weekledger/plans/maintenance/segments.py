@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekledger.functions.money import ROW_GROSS, sum_or_zero, total
+from weekledger.functions.money import net_and_gross, total
 from weekledger.functions.weeks import year_and_week
 from weekledger.operators.changes import daily_segment_changes, latest_per_key
 from weekledger.operators.weekly import FACT_COLUMNS
@@ -79,7 +79,7 @@ def point_in_time_segment_revenue(spark: SparkSession, source: Source, *, as_of:
         FACTS.read(spark, source, *FACT_COLUMNS)
         .where(as_of.in_either_year())
         .groupBy("customer_id", "date")
-        .agg(F.expr("count(*) AS row_count"), sum_or_zero("revenue").alias("net"), sum_or_zero(ROW_GROSS).alias("gross"))
+        .agg(F.expr("count(*) AS row_count"), *net_and_gross())
     )
     changes = daily_segment_changes(SEGMENT_CHANGES.read(spark, source)).selectExpr(
         "customer_id", "effective_date AS date", "struct(segment) AS change"

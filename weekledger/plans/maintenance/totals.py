@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 from weekledger.functions.money import TOTALS_SCHEMA, amount_totals
 from weekledger.functions.weeks import year_and_week
 from weekledger.operators import weekly
+from weekledger.operators.joins import totals_through
+from weekledger.periods import DEFAULT_AS_OF, DEFAULT_SEGMENT, AsOf, Period, sunday_on_or_before
+from weekledger.plans.reports.business import publish_report
+from weekledger.plans.reports.sections import as_single_report
 from weekledger.sinks.tables import StoredTable
-from weekledger.sources.tables import FACTS, Source
+from weekledger.sources.tables import FACTS, Source, segment_members
 from weekledger.storage import materialize_with, output_folder
 
 DEFAULT_BATCH_ENDS = (datetime(2018, 9, 1), datetime(2018, 9, 16))
@@ -73,3 +77,37 @@ def weekly_totals_incremental(
     for loaded_before in (*sorted(batch_ends), None):
         add_loads(totals, facts, loaded_before)
     return totals.read()
+
+
+def report_from_weekly_totals(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    segment: str = DEFAULT_SEGMENT,
+    as_of: AsOf = DEFAULT_AS_OF,
+    recipient: str | None = None,
+) -> DataFrame:
+    """The weekly business report for daily use: made from the stored totals, after adding new loads.
+
+    Totals cannot be cut within a week, so the week of the cutoff comes from the facts in both years.
+    Apart from the first run, those at most 14 days and the new loads are all the facts that are read.
+    """
+    facts = FACTS.read(spark, source, *weekly.FACT_COLUMNS, "loaded_at")
+    folder = output_folder(spark, output, "report_from_weekly_totals")
+    totals = weekly_totals_table(spark, folder)
+    add_loads(totals, facts)
+
+    old, new = (Period(sunday_on_or_before(day), day) for day in (as_of.last_year_to_date.last, as_of.cutoff))
+    in_cut_week = old.holds("first_date") | new.holds("first_date")
+    cut_weeks = facts.withColumns(year_and_week()).withColumnRenamed("date", "first_date").where(in_cut_week)
+    parts = totals.read().where(~in_cut_week).unionByName(cut_weeks, allowMissingColumns=True)
+    weeks = totals_through(
+        parts.where(as_of.in_either_year("first_date")),
+        segment_members(spark, source, segment),
+        on="customer_id",
+        keys=["year", "raw_week"],
+        measures=[F.expr("min(first_date) AS first_date"), *amount_totals()],
+        merge={"first_date": F.min},
+    )
+    return publish_report(as_single_report(weeks, as_of), folder, as_of, recipient)

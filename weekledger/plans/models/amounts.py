@@ -12,15 +12,14 @@ from weekledger.sinks.tables import write_table
 from weekledger.sources.tables import CAMPAIGNS, CUSTOMERS, FACT_KEY, FACTS, Source
 from weekledger.storage import output_folder
 
-# The logarithm of a missing, zero or negative amount is null, so such facts teach nothing.
-_COST_RATIO = "ln(cost) - ln(revenue)"
-_MEASURES = {
-    "level": "ln(revenue)",
-    "cost_ratio": _COST_RATIO,
-    "data_ratio": "if(cost > 0 AND datacost >= 0, log1p(try_divide(double(datacost), cost)), NULL)",
+_COST_RATIO = "try_divide(double(cost), revenue)"
+_MEASURES = {"level": "revenue", "cost_ratio": _COST_RATIO, "data_ratio": "1 + try_divide(double(datacost), cost)"}
+# For each reason to doubt a fact: an amount, what it should be, and the measure whose scatter applies.
+_EXPECTATIONS = {
+    "revenue_unusual": ("abs(double(revenue))", "usual_level", "level"),
+    "cost_does_not_fit_revenue": ("double(cost)", "revenue * usual_cost_ratio", "cost_ratio"),
+    "datacost_does_not_fit_cost": ("double(cost) + datacost", "cost * usual_data_ratio", "data_ratio"),
 }
-# Amounts are compared on a scale that is logarithmic above this size and linear through zero.
-SMALL_AMOUNT = 1.0
 
 
 def _norms(spark: SparkSession, source: Source, facts: DataFrame, measures: Mapping[str, str]) -> Norms:
@@ -41,7 +40,7 @@ def missing_cost_imputation(
     held_back = f"date >= DATE'{as_of.cutoff.replace(day=1)}'" if backtest else "false"
     norms = _norms(spark, source, facts, {"cost_ratio": f"if({held_back}, NULL, {_COST_RATIO})"})
     wanted = norms.added_to(facts.where(f"cost IS NULL OR {held_back}"))
-    return wanted.selectExpr(*facts.columns, "revenue * exp(usual_cost_ratio) AS estimated_cost")
+    return wanted.selectExpr(*facts.columns, "revenue * usual_cost_ratio AS estimated_cost")
 
 
 def fact_anomaly_scores(
@@ -57,26 +56,21 @@ def fact_anomaly_scores(
     """
     facts = FACTS.read(spark, source)
     norms = _norms(spark, source, facts, _MEASURES)
-    expectations = {
-        "revenue_unusual": ("abs(revenue)", "exp(usual_level)", "level"),
-        "cost_does_not_fit_revenue": ("cost", "revenue * exp(usual_cost_ratio)", "cost_ratio"),
-        "datacost_does_not_fit_cost": ("cost + datacost", "cost * exp(usual_data_ratio)", "data_ratio"),
-    }
     deviations = [
-        f"coalesce(abs({_scaled(amount)} - {_scaled(expected)}) / {norms.spreads[measure]}D, 0) AS {reason}"
-        for reason, (amount, expected, measure) in expectations.items()
+        f"coalesce({_distance(amount, expected)} / {norms.spreads[measure]}D, 0) AS {reason}"
+        for reason, (amount, expected, measure) in _EXPECTATIONS.items()
     ]
-    chief = " ".join(f"WHEN {reason} THEN '{reason}'" for reason in expectations)
+    chief = " ".join(f"WHEN {reason} THEN '{reason}'" for reason in _EXPECTATIONS)
     scores = (
         norms.added_to(facts)
         .selectExpr("*", *deviations)
-        .selectExpr("*", f"sqrt({' + '.join(f'{reason} * {reason}' for reason in expectations)}) AS score")
+        .selectExpr("*", f"sqrt({' + '.join(f'pow({reason}, 2)' for reason in _EXPECTATIONS)}) AS score")
         .selectExpr(
             *facts.columns,
             "score",
             f"score >= {review_from}D AS needs_review",
-            f"if(score >= {review_from}D, CASE greatest({', '.join(expectations)}) {chief} END, NULL) AS reason",
-            "revenue - coalesce(cost / exp(usual_cost_ratio), exp(usual_level)) AS net_at_stake",
+            f"if(score >= {review_from}D, CASE greatest({', '.join(_EXPECTATIONS)}) {chief} END, NULL) AS reason",
+            "revenue - coalesce(cost / usual_cost_ratio, usual_level) AS net_at_stake",
         )
     )
     review_list = scores.where("needs_review").drop("needs_review").hint("rebalance")
@@ -84,5 +78,7 @@ def fact_anomaly_scores(
     return scores
 
 
-def _scaled(amount: str) -> str:
-    return f"sign({amount}) * ln(1 + abs(double({amount})) / {SMALL_AMOUNT}D)"
+def _distance(amount: str, expected: str) -> str:
+    """How far two amounts lie apart on a scale that is logarithmic but passes smoothly through zero."""
+    stretched = (f"if({value} < 0, 1 / (1 - ({value})), 1 + {value})" for value in (amount, expected))
+    return f"abs(ln({' / '.join(stretched)}))"

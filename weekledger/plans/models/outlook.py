@@ -8,6 +8,7 @@ learned by making the same projection on the same date of the earlier years.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,61 +20,89 @@ from weekledger.periods import DEFAULT_AS_OF, AsOf
 from weekledger.sources.tables import CAMPAIGNS, FACT_KEY, FACTS, Source, segmented_customers
 from weekledger.storage import materialize, materialize_with
 
+# The pace is that of this many last days, and a campaign is running if it had a fact in the last few.
 PACE_DAYS = 91
 RUNNING_DAYS = 3
-# A few years cannot show all that may hit every customer at once, so that error has a lower limit.
-SMALLEST_SHARED_ERROR = {"volume": 0.05, "margin": 0.01}
-# Without earlier years: the present pace goes on, and each relative error is a wide guess.
-UNTESTED_FACTORS = {"booked": 1.0, "further": 1.0, "newcomers": 0.0}
-UNTESTED_ERROR = {"volume": 0.5, "margin": 0.1}
 
 _AMOUNTS = {"net": "revenue", "gross": ROW_GROSS}
-# Each part's outcome in a past year, and the amount that it is projected as a multiple of.
+# A fact's age is the number of days from its date to the cutoff's date in the year projected.
+_STRETCHES = {
+    "to_date": "age >= 0 AND year(date) = year",
+    "recent": f"age BETWEEN 0 AND {PACE_DAYS - 1}",
+    "later": "age < 0",
+}
+
+
+@dataclass(frozen=True)
+class _Part:
+    """A part is projected as a multiple of ``basis``: the one that matches its ``outcome`` in past years."""
+
+    basis: str
+    outcome: str
+    multiple_without_past: float
+
+
 _PARTS = {
-    "booked": ("delivered", "net_booked"),
-    "further": ("if(active, net_later - delivered, 0)", "net_further"),
-    "newcomers": ("if(active, 0, net_later)", "net_at_pace"),
+    "booked": _Part("net_booked", "delivered", 1.0),
+    "further": _Part("net_further", "if(active, net_later - delivered, 0)", 1.0),
+    "newcomers": _Part("net_at_pace", "if(active, 0, net_later)", 0.0),
 }
-# Errors of a past projection, in net revenue: all of it, and the part due to a different margin.
-_ERRORS = {"volume": "net_later - net_to_come", "margin": "net_later - gross_later * net_to_come / gross_to_come"}
+
+
+@dataclass(frozen=True)
+class _Error:
+    """Relative standard errors: that of a single customer, and that which all customers share."""
+
+    own: float
+    shared: float
+
+    def leeway(self, coverage: float) -> str:
+        """SQL for half the width of a range, in net revenue."""
+        variance = f"{self.own**2:.6f}D * squares + {self.shared**2:.6f}D * pow(net_outlook - net_to_date, 2)"
+        return f"{NormalDist().inv_cdf((1 + coverage) / 2):.6f}D * sqrt({variance})"
+
+
+# How far a past projection was off in net revenue: in all, and through a different margin alone.
+_MISSES = {"volume": "net_later - net_to_come", "margin": "net_later - gross_later * net_to_come / gross_to_come"}
+# A few years cannot show all that may hit every customer at once, so that error has a lower limit.
+_LEAST_SHARED_ERRORS = {"volume": 0.05, "margin": 0.01}
+_ERRORS_WITHOUT_PAST = {"volume": _Error(0.5, 0.5), "margin": _Error(0.1, 0.1)}
 
 
 def year_end_outlook(
     spark: SparkSession, source: Source, *, as_of: AsOf = DEFAULT_AS_OF, coverage: float = 0.8
 ) -> DataFrame:
-    """The year's expected net, gross and margin, with ranges that hold the outcome with chance ``coverage``.
+    """The year's expected net, gross and margin per segment and customer, with ranges of uncertainty.
 
     ``level`` is ``segment`` for a segment's total, ``customer`` for each of its customers with facts
     this year or lately, and ``newcomers`` for business expected from others. The amounts of the last
-    two add up exactly to the first. Ranges do not: customers' own errors partly cancel.
+    two add up exactly to the first. The ranges, meant to hold the outcome with chance ``coverage``,
+    do not add up: customers' own errors partly cancel.
     """
     past = f"year < {as_of.year}"
-    customers, factors = materialize_with(
+    customers, learned = materialize_with(
         _customer_years(spark, source, as_of),
         *(
-            ratio(f"sum(if({past}, {outcome}, 0))", f"sum(if({past}, {basis}, 0))").alias(part)
-            for part, (outcome, basis) in _PARTS.items()
+            ratio(f"sum(if({past}, {part.outcome}, 0))", f"sum(if({past}, {part.basis}, 0))").alias(name)
+            for name, part in _PARTS.items()
         ),
     )
-    factors = {part: UNTESTED_FACTORS[part] if value is None else max(value, 0) for part, value in factors.items()}
-    parts = materialize(_projected(customers, factors))
-    errors = _relative_errors(parts.where(past))
-
-    def leeway(kind: str) -> str:
-        own, shared = errors[kind]
-        deviation = f"sqrt({own**2:.6f}D * squares + {shared**2:.6f}D * pow(net_outlook - net_to_date, 2))"
-        return f"{NormalDist().inv_cdf((1 + coverage) / 2):.6f}D * {deviation}"
+    multiples = {name: part.multiple_without_past for name, part in _PARTS.items()}
+    multiples |= {name: max(multiple, 0) for name, multiple in learned.items() if multiple is not None}
+    projections = materialize(_projected(customers, multiples))
+    errors = _past_errors(projections.where(past))
 
-    margin_leeway = percent(leeway("margin"), "abs(gross_outlook)")
+    margin = percent("net_outlook", "gross_outlook")
+    margin_leeway = percent(errors["margin"].leeway(coverage), "abs(gross_outlook)")
     return (
-        parts.where(f"year = {as_of.year}")
+        projections.where(f"year = {as_of.year}")
         .groupingSets([["segment", "level", "customer_id"], ["segment"]], "level", "segment", "customer_id")
         .agg(
             *(total(f"{name}_to_date").alias(f"{name}_to_date") for name in _AMOUNTS),
             *(total(f"{name}_to_date + {name}_to_come").alias(f"{name}_outlook") for name in _AMOUNTS),
             F.expr("sum(squares) AS squares"),
         )
-        .withColumns({"net_leeway": as_total(leeway("volume")), "margin_pct": percent("net_outlook", "gross_outlook")})
+        .withColumn("net_leeway", as_total(errors["volume"].leeway(coverage)))
         .select(
             F.expr("coalesce(level, 'segment') AS level"),
             "segment",
@@ -84,64 +113,75 @@ def year_end_outlook(
             as_total("greatest(net_outlook - net_leeway, least(net_to_date, net_outlook))").alias("net_low"),
             as_total("net_outlook + net_leeway").alias("net_high"),
             "gross_outlook",
-            "margin_pct",
-            (F.col("margin_pct") - margin_leeway).alias("margin_low"),
-            (F.col("margin_pct") + margin_leeway).alias("margin_high"),
+            margin.alias("margin_pct"),
+            (margin - margin_leeway).alias("margin_low"),
+            (margin + margin_leeway).alias("margin_high"),
         )
     )
 
 
-def _customer_years(spark: SparkSession, source: Source, as_of: AsOf) -> DataFrame:
-    """Per customer and year: what was known on the cutoff's date, and what came ``later``."""
-    cutoff = f"add_months(DATE'{as_of.cutoff}', 12 * (year - {as_of.year}))"
-    stretches = {"to_date": "age >= 0 AND year(date) = year", "recent": f"age BETWEEN 0 AND {PACE_DAYS - 1}", "later": "age < 0"}
-    # Early in a year, the pace rests partly on the last days of the year before.
-    early = as_of.year_to_date.days < PACE_DAYS
-    facts = FACTS.read(spark, source, *FACT_KEY, *AMOUNTS).where(as_of.history.holds())
-    campaigns = (
-        facts.selectExpr("*", f"explode(sequence(year(date), year(date + {PACE_DAYS}))) AS year" if early else "year(date) AS year")
-        .selectExpr("*", f"datediff({cutoff}, date) AS age")
-        .where(f"year BETWEEN {as_of.history.first.year + early} AND {as_of.year}")
-        .where(f"year = year(date) OR age < {PACE_DAYS}")
+def _cutoff_in_year(as_of: AsOf) -> str:
+    return f"add_months(DATE'{as_of.cutoff}', 12 * (year - {as_of.year}))"
+
+
+def _campaign_years(facts: DataFrame, as_of: AsOf) -> DataFrame:
+    """Per year, customer and campaign: the amounts of each stretch, and the ages of the recent facts."""
+    first_year, years = as_of.history.first.year, "year(date)"
+    if as_of.year_to_date.days < PACE_DAYS:
+        # So early in a year, the pace rests partly on the end of the year before.
+        first_year, years = first_year + 1, f"explode(sequence(year(date), year(date + {PACE_DAYS})))"
+    return (
+        facts.selectExpr("*", f"{years} AS year")
+        .selectExpr("*", f"datediff({_cutoff_in_year(as_of)}, date) AS age")
+        .where(f"year BETWEEN {first_year} AND {as_of.year} AND (year = year(date) OR age < {PACE_DAYS})")
         .groupBy("year", "customer_id", "campaign_id")
         .agg(
-            *(F.expr(f"{end}(if({stretches['recent']}, age, NULL)) AS {end}_age") for end in ("min", "max")),
+            F.expr(f"min(age) FILTER (WHERE {_STRETCHES['recent']}) AS youngest"),
+            F.expr(f"max(age) FILTER (WHERE {_STRETCHES['recent']}) AS oldest"),
             *(
                 sum_or_zero(amount, condition).alias(f"{name}_{stretch}")
                 for name, amount in _AMOUNTS.items()
-                for stretch, condition in stretches.items()
+                for stretch, condition in _STRETCHES.items()
             ),
         )
     )
-    days_left = f"datediff(make_date(year, 12, 31), {cutoff})"
-    days_booked = f"if(min_age < {RUNNING_DAYS}, greatest(least(datediff(end_date, {cutoff}), {days_left}), 0), 0)"
-    measures = [F.expr("count(min_age) > 0 AS active"), F.expr("double(sum(if(days_booked > 0, net_later, 0))) AS delivered")]
+
+
+def _customer_years(spark: SparkSession, source: Source, as_of: AsOf) -> DataFrame:
+    """Per customer and year: the basis of each part as known on the cutoff's date, and what came later."""
+    measures = [
+        F.expr("count(youngest) > 0 AS active"),
+        F.expr("double(sum(if(days_booked > 0, net_later, 0))) AS delivered"),
+    ]
     for name in _AMOUNTS:
         recent = f"if(net_recent > 0, double({name}_recent), 0)"
         measures += [
             total(f"{name}_to_date").alias(f"{name}_to_date"),
             F.expr(f"double(sum({name}_later)) AS {name}_later"),
-            F.expr(f"sum({recent} / coalesce(max_age + 1, 1) * days_booked) AS {name}_booked"),
+            F.expr(f"sum({recent} / coalesce(oldest + 1, 1) * days_booked) AS {name}_booked"),
             F.expr(f"sum({recent} / {PACE_DAYS} * (days_left - days_booked)) AS {name}_further"),
             F.expr(f"sum({recent} / {PACE_DAYS} * days_left) AS {name}_at_pace"),
         ]
+    facts = FACTS.read(spark, source, *FACT_KEY, *AMOUNTS).where(as_of.history.holds())
     bookings = CAMPAIGNS.read(spark, source, "campaign_id", "end_date")
+    days_to_run = f"greatest(least(datediff(end_date, {_cutoff_in_year(as_of)}), days_left), 0)"
     return (
-        lookup(campaigns, bookings, "campaign_id", "left", keys_from=facts)
-        .selectExpr("*", f"{days_left} AS days_left", f"{days_booked} AS days_booked")
+        lookup(_campaign_years(facts, as_of), bookings, "campaign_id", "left", keys_from=facts)
+        .selectExpr("*", f"datediff(make_date(year, 12, 31), {_cutoff_in_year(as_of)}) AS days_left")
+        .selectExpr("*", f"if(youngest < {RUNNING_DAYS}, {days_to_run}, 0) AS days_booked")
         .groupBy("year", "customer_id")
         .agg(*measures)
         .join(segmented_customers(spark, source), "customer_id")
     )
 
 
-def _projected(customers: DataFrame, factors: dict[str, float]) -> DataFrame:
+def _projected(customers: DataFrame, multiples: dict[str, float]) -> DataFrame:
     """What is ``to_come`` in each year from each customer, and from each segment's newcomers.
 
-    ``squares`` is the sum of the squared shares of single customers in it, which their own errors
-    scale with. Newcomers are taken to be as uneven in size as the present customers.
+    ``squares`` adds up the squares of what single customers are to bring, which their own errors scale
+    with. Newcomers are taken to be as uneven in size as the present customers.
     """
-    booked, further, newcomers = (f"{factors[part]:.6f}D" for part in ("booked", "further", "newcomers"))
+    booked, further, newcomers = (f"{multiples[part]:.6f}D" for part in ("booked", "further", "newcomers"))
     known = customers.withColumns(
         {f"{name}_to_come": as_total(f"{booked} * {name}_booked + {further} * {name}_further") for name in _AMOUNTS}
     ).selectExpr("*", "'customer' AS level", "pow(net_to_come, 2) AS squares")
@@ -156,25 +196,23 @@ def _projected(customers: DataFrame, factors: dict[str, float]) -> DataFrame:
     return known.select(others.columns).unionByName(others)
 
 
-def _relative_errors(past: DataFrame) -> dict[str, tuple[float, float]]:
-    """Per kind of error, how far past projections were off for single customers and for whole segments."""
+def _past_errors(projections: DataFrame) -> dict[str, _Error]:
+    """How far past projections were off, for single customers and for whole segments."""
     segments = (
-        past.where("net_to_come > 0 AND gross_to_come > 0")
+        projections.where("net_to_come > 0 AND gross_to_come > 0")
         .groupBy("year", "segment")
         .agg(
             F.expr("double(sum(net_to_come)) AS expected"),
-            *(F.expr(f"sum({error}) AS {kind}") for kind, error in _ERRORS.items()),
-            *(F.expr(f"sum(abs({error})) AS {kind}_singly") for kind, error in _ERRORS.items()),
+            *(F.expr(f"sum(abs({miss})) AS {kind}_own") for kind, miss in _MISSES.items()),
+            *(F.expr(f"abs(sum({miss})) AS {kind}_shared") for kind, miss in _MISSES.items()),
         )
     )
-    # Of a normal error, the standard deviation is sqrt(pi / 2) times the mean absolute value.
-    measured = segments.selectExpr(
-        *(f"sqrt(pi() / 2) * sum({kind}_singly) / sum(expected) AS own_{kind}" for kind in _ERRORS),
-        *(f"sqrt(pi() / 2) * sum(abs({kind})) / sum(expected) AS shared_{kind}" for kind in _ERRORS),
-    ).first()
-    if measured[0] is None:
-        return {kind: (guess, guess) for kind, guess in UNTESTED_ERROR.items()}
+    # A normal error's standard deviation is sqrt(pi / 2) times its mean absolute value.
+    misses = [f"{kind}_{scope}" for kind in _MISSES for scope in ("own", "shared")]
+    seen = segments.selectExpr(*(f"sqrt(pi() / 2) * sum({miss}) / sum(expected) AS {miss}" for miss in misses)).first()
+    if seen[0] is None:
+        return _ERRORS_WITHOUT_PAST
     return {
-        kind: (measured[f"own_{kind}"], max(measured[f"shared_{kind}"], smallest))
-        for kind, smallest in SMALLEST_SHARED_ERROR.items()
+        kind: _Error(seen[f"{kind}_own"], max(seen[f"{kind}_shared"], least))
+        for kind, least in _LEAST_SHARED_ERRORS.items()
     }

@@ -24,7 +24,7 @@ SMALLEST_VARIANCE = 1e-4
 _CATEGORIES = ("industry", "market")
 _TRAITS = {
     "log_revenue": "avg(ln(revenue))",
-    "margin": "avg(if(revenue > 0 AND cost > 0, try_divide(double(revenue), revenue + cost + greatest(datacost, 0)), NULL))",
+    "margin": "avg(if(revenue > 0 AND cost > 0, double(revenue) / (revenue + cost + greatest(datacost, 0)), NULL))",
 }
 _CLUSTER_FEATURES = ("log_net", "margin", "log_days", "recent_share")
 

@@ -33,8 +33,8 @@ _CUSTOMER_CHECKS = {
     "near_segment": "near_segment",
 }
 
-# Spellings of a segment are alike if they agree in lower case and without these spaces.
-_SPACES = "  "
+# Spellings of a segment are alike if they agree in lower case and without plain and no-break spaces.
+_SPACES = " \xa0"
 
 
 def input_quality_audit(spark: SparkSession, source: Source, *, segment: str = DEFAULT_SEGMENT) -> DataFrame:

@@ -67,7 +67,11 @@ def load_completeness(
         .repartition("segment")
         .selectExpr("*", "lag_days = max(lag_days) OVER (PARTITION BY segment, date) AS completes_day")
         .groupBy("segment", "lag_days")
-        .agg(F.expr("sum(row_count) AS row_count"), total("net").alias("net"), F.expr("count_if(completes_day) AS days"))
+        .agg(
+            F.expr("sum(row_count) AS row_count"),
+            total("net").alias("net"),
+            F.expr("count_if(completes_day) AS days"),
+        )
     )
     so_far, overall = "OVER (PARTITION BY segment ORDER BY lag_days)", "OVER (PARTITION BY segment)"
     return (

@@ -1,5 +1,6 @@
 WITH facts AS (
-    SELECT *, CAST(loaded_at AS DATE) > least(date + CAST(6 - dayofweek(date) AS INTEGER), DATE '2018-09-23') + 1 AS late
+    SELECT *,
+           CAST(loaded_at AS DATE) > least(date + CAST(6 - dayofweek(date) AS INTEGER), DATE '2018-09-23') + 1 AS late
     FROM (
         -- include: ../compared_facts.sql
     )

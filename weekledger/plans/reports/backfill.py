@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +16,7 @@ from weekledger.operators import weekly
 from weekledger.periods import DAY, DEFAULT_AS_OF, DEFAULT_SEGMENT, AsOf, Period
 from weekledger.sinks import report_files
 from weekledger.sources.tables import FACTS, Source, segment_members
-from weekledger.storage import FileSystem, output_folder
+from weekledger.storage import FileSystem, materialize, output_folder
 
 
 def daily_report_backfill(
@@ -36,14 +37,18 @@ def daily_report_backfill(
     if span.days < 1:
         raise ValueError(f"the first cutoff {span.first} lies after the last cutoff {span.last}")
     folder = output_folder(spark, output, "daily_report_backfill")
-    published = set(FileSystem(spark, folder).names(folder))
-    cutoffs = (span.first + offset * DAY for offset in range(span.days))
-    pending = [cutoff for cutoff in cutoffs if report_files.report_file_name(cutoff) not in published]
+    files = set(FileSystem(spark, folder).names(folder))
+    cutoffs = [span.first + offset * DAY for offset in range(span.days)]
+    finished = [cutoff for cutoff in cutoffs if report_files.report_file_name(cutoff) in files]
+    within_one_year = span.first.year == span.last.year
+    columns = weekly.report_columns(span.last.year - 1 if within_one_year else weekly.LAST_YEAR_SUFFIX)
 
-    for year, of_year in groupby(pending, key=lambda cutoff: cutoff.year):
-        editions = report_files.with_attachment(_editions(spark, source, segment, list(of_year)))
-        report_files.write_report_files(editions, weekly.report_columns(year - 1), folder)
-    return _published_editions(spark, folder, span)
+    parts = [report_files.read_report_files(spark, folder, columns, finished)] if finished else []
+    for year, pending in groupby(sorted(set(cutoffs) - set(finished)), key=lambda cutoff: cutoff.year):
+        editions = materialize(_editions(spark, source, segment, list(pending)))
+        report_files.write_report_files(report_files.with_attachment(editions), weekly.report_columns(year - 1), folder)
+        parts.append(editions.toDF("cutoff", *columns))
+    return reduce(lambda rows, more: rows.unionByName(more), parts)
 
 
 def _editions(spark: SparkSession, source: Source, segment: str, cutoffs: Sequence[date]) -> DataFrame:
@@ -76,13 +81,3 @@ def _editions(spark: SparkSession, source: Source, segment: str, cutoffs: Sequen
     weeks = states.selectExpr("*", "explode(sequence(enters, holds_through)) AS cutoff").where(f"cutoff IN ({wanted})")
     padded = weekly.pad_week_zero(weeks, spark.sql(f"SELECT explode(array({wanted})) AS cutoff"), "cutoff")
     return weekly.lay_out(padded, "cutoff", newest.last_year)
-
-
-def _published_editions(spark: SparkSession, folder: str, span: Period) -> DataFrame:
-    suffix = span.first.year - 1 if span.first.year == span.last.year else weekly.LAST_YEAR_SUFFIX
-    prefix = report_files.FILE_PREFIX
-    rows = report_files.read_report_files(
-        spark, folder, weekly.report_columns(suffix), f"{prefix}????-??-??{report_files.FILE_EXTENSION}"
-    )
-    dated = rows.selectExpr(f"date(substring(_metadata.file_name, {len(prefix) + 1}, 10)) AS cutoff", "*")
-    return dated.where(span.holds("cutoff"))

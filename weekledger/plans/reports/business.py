@@ -34,16 +34,16 @@ def weekly_business_report(
     carry it, and returns the rows of the file.
     """
     folder = output_folder(spark, output, "weekly_business_report")
-    publish_report(segment_weeks(spark, source, segment, as_of), folder, as_of, recipient)
-    columns = weekly.report_columns(as_of.last_year)
-    return report_files.read_report_files(spark, folder, columns, report_files.report_file_name(as_of.cutoff))
+    return publish_report(segment_weeks(spark, source, segment, as_of), folder, as_of, recipient)
 
 
-def publish_report(padded_weeks: DataFrame, folder: str, as_of: AsOf, recipient: str | None) -> None:
-    """Write the file of a single report, and after it the record of its mail."""
+def publish_report(padded_weeks: DataFrame, folder: str, as_of: AsOf, recipient: str | None) -> DataFrame:
+    """Write the file of a single report, then the record of its mail, and return the rows of the file."""
+    spark, columns = padded_weeks.sparkSession, weekly.report_columns(as_of.last_year)
     report = report_files.with_attachment(weekly.lay_out(padded_weeks, "cutoff", as_of.last_year))
-    report_files.write_report_files(report, weekly.report_columns(as_of.last_year), folder, tasks=1)
-    report_files.record_mail(report.sparkSession, folder, as_of.cutoff, recipient)
+    report_files.write_report_files(report, columns, folder, tasks=1)
+    report_files.record_mail(spark, folder, as_of.cutoff, recipient)
+    return report_files.read_report_files(spark, folder, columns, [as_of.cutoff]).drop("cutoff")
 
 
 def all_segments_report(
@@ -91,6 +91,8 @@ def customer_weekly_report(
     rows = reports.selectExpr("cutoff", "customer_id", "segment", *weekly.report_columns(weekly.LAST_YEAR_SUFFIX))
 
     folder, edition = output_folder(spark, output, "customer_weekly_report"), [str(as_of.cutoff)]
-    table = StoredTable(spark, f"{folder}/customer_reports", rows.schema.toDDL(), dated_by="cutoff", days=1)
+    table = StoredTable(
+        spark, f"{folder}/customer_reports", rows.schema.toDDL(), dated_by="cutoff", days=1, rebalance=False
+    )
     table.replace(edition, rows)
     return table.read(edition).drop("cutoff").toDF("customer_id", "segment", *weekly.report_columns(as_of.last_year))

@@ -57,14 +57,15 @@ def write_report_files(reports: DataFrame, columns: Sequence[str], folder: str,
             files.move(f"{staging}/{entry}/{part}", f"{folder}/{entry.removeprefix('attachment=')}")
 
 
-def read_report_files(spark: SparkSession, folder: str, columns: Sequence[str], names: str) -> DataFrame:
-    """The rows of the report files whose name matches the glob ``names``, in their column types."""
+def read_report_files(spark: SparkSession, folder: str, columns: Sequence[str], cutoffs: Sequence[date]) -> DataFrame:
+    """The rows of these days' report files in their column types, each led by its ``cutoff``."""
 
     def data_type(column: str) -> str:
         return "int" if column == "raw_week" else "string" if column.startswith("week") else "bigint"
 
     schema = ", ".join(f"{column} {data_type(column)}" for column in columns)
-    return spark.read.options(header=True, pathGlobFilter=names).schema(schema).csv(folder)
+    rows = spark.read.csv([f"{folder}/{report_file_name(cutoff)}" for cutoff in cutoffs], schema, header=True)
+    return rows.selectExpr(f"date(substring(_metadata.file_name, {len(FILE_PREFIX) + 1}, 10)) AS cutoff", "*")
 
 
 def record_mail(spark: SparkSession, folder: str, cutoff: date, recipient: str | None) -> None:

@@ -51,8 +51,11 @@ class StoredTable:
     A reader needs only the path; a writer gives the DDL ``schema``. A table that grows with time
     names a date expression, ``dated_by``: its rows are kept in partitions of ``days`` days, named by
     their first day, and an update rewrites only the partitions it touches. Any other table is
-    written whole, in Hive-style folders if ``folders_by`` names columns. ``check`` is shown the rows
-    of each update as written, and keeps them from being published by raising.
+    written whole, in Hive-style folders if ``folders_by`` names columns.
+
+    ``rebalance`` shuffles the rows so that each folder gets a few large files; turn it off where an
+    update has rows for only a folder or two. ``check`` is shown the rows of each update as written,
+    and keeps them from being published by raising.
     """
 
     def __init__(
@@ -64,10 +67,12 @@ class StoredTable:
         dated_by: str | None = None,
         days: int | None = None,
         folders_by: Sequence[str] = (),
+        rebalance: bool = True,
         check: Callable[[DataFrame], None] | None = None,
     ):
         self.path = path
-        self._spark, self._files, self._folders_by, self._check = spark, FileSystem(spark, path), folders_by, check
+        self._spark, self._files = spark, FileSystem(spark, path)
+        self._folders_by, self._rebalance, self._check = folders_by, rebalance, check
         self.version = self._newest_version()
         if self.version:
             self._state = json.loads(self._files.read_text(self._version_file(self.version)))
@@ -140,11 +145,10 @@ class StoredTable:
         return F.expr(f"date_sub({day}, pmod(unix_date({day}), {self._state['days']})) AS {_PARTITION}")
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Rebalancing gives each folder a few large files, and a crowded one several writers."""
         update, columns = f"data/{self.version + 1:08d}-{uuid.uuid4().hex}", list(self._folders_by)
         if self._state["dated_by"]:
             rows, columns = rows.select("*", self._partition()), [_PARTITION]
-        grouped = rows.hint("rebalance", *columns) if columns else rows
+        grouped = rows.hint("rebalance", *columns) if columns and self._rebalance else rows
         grouped.write.parquet(f"{self.path}/{update}", partitionBy=columns or None)
         if self._check:
             self._check(self._spark.read.schema(self._state["schema"]).parquet(f"{self.path}/{update}"))

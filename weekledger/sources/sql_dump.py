@@ -77,10 +77,11 @@ def fact_tuples(lines: DataFrame, id_pattern: str = ISSUED_ID) -> DataFrame:
     forms = [f"'{DATE_PATTERN}'", id_pattern, id_pattern, AMOUNT_PATTERN, AMOUNT_PATTERN, AMOUNT_PATTERN]
     well_formed = matches("text", r"\(" + ",".join(f"(?:NULL|{form})" for form in forms) + r"\)")
     values = ["substring(fields[0], 2, 10)", *(f"get(fields, {place})" for place in range(1, len(FACT_FIELDS)))]
+    typed = [f"try_cast({value} AS {FACTS.types[name]}) AS {name}" for name, value in zip(FACT_FIELDS, values)]
     return (
         _pieces(_statements(lines, FACTS), r"\([^)]*+\)?")
         .withColumns({"fields": F.expr("split(substring(text, 2, length(text) - 2), ',')"), "well_formed": well_formed})
-        .selectExpr("*", *(f"try_cast({value} AS {FACTS.types[name]}) AS {name}" for name, value in zip(FACT_FIELDS, values)))
+        .selectExpr("*", *typed)
         .selectExpr(
             "line_id",
             "tuple_no",

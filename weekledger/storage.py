@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 class FileSystem:
     """The few file operations that DataFrame writers lack, on the file system of ``location``."""
@@ -98,7 +100,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="weekledger-"))
         folder = context.getCheckpointDir()
@@ -112,10 +114,22 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder on the shared storage for data that nobody needs after the application."""
-    parent = shared_folder(spark)
+    parent = _scope.get() or shared_folder(spark)
     return FileSystem(spark, parent).scratch_folder(parent)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made within the ``with`` block at its end, not at the application's."""
+    parent = shared_folder(spark)
+    with FileSystem(spark, parent).staging_folder(parent) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table on the shared storage, and read that.
 

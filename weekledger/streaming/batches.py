@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekledger.sinks.tables import StoredTable
 from weekledger.sources.tables import Source, Table
+from weekledger.storage import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -33,8 +34,13 @@ class Pace:
 
         The stream's checkpoint lies in the folder of ``result``, so the two are kept or moved together.
         """
+
+        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(batch.sparkSession):
+                apply_batch(batch, batch_id)
+
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = rows.writeStream.outputMode(mode).foreachBatch(apply_batch).trigger(**trigger)
+        writer = rows.writeStream.outputMode(mode).foreachBatch(apply_and_tidy).trigger(**trigger)
         query = writer.option("checkpointLocation", f"{result.path}/_checkpoint").start()
         try:
             query.awaitTermination()

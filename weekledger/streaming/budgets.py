@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekledger.functions.money import AMOUNT_TYPE, AMOUNTS, ROW_GROSS, TOTAL_TYPE, as_total, sum_or_zero, total
-from weekledger.operators.sequences import in_time_blocks, with_running
+from weekledger.functions.money import AMOUNT_TYPE, AMOUNTS, ROW_GROSS, TOTAL_TYPE, as_total, in_cents
 from weekledger.sinks.tables import StoredTable
 from weekledger.sources.tables import CAMPAIGNS, FACTS, Source
 from weekledger.storage import cached, output_folder
 from weekledger.streaming.batches import CATCH_UP, Pace, lacks
 
 THRESHOLD_PERCENTAGES = (80, 100)
+BLOCK_DAYS = 16
 
-_LOADS_SCHEMA = f"campaign_id bigint, loaded_at timestamp_ntz, gross {TOTAL_TYPE}"
-_BALANCES_SCHEMA = f"campaign_id bigint, gross {TOTAL_TYPE}"
+# Spend is kept in cents: 64 bits hold nine million times the largest budget, and add up fast.
+_LOADS_SCHEMA = "campaign_id bigint, loaded_at timestamp_ntz, cents bigint"
+_BALANCES_SCHEMA = "campaign_id bigint, cents bigint"
 _ALERTS_SCHEMA = (
     f"campaign_id bigint, threshold_pct int, reached_at timestamp_ntz, spend {TOTAL_TYPE}, budget {AMOUNT_TYPE}"
 )
@@ -31,16 +32,17 @@ def stream_budget_alerts(
     or an overdue file, the alerts since then are put right.
     """
     facts = pace.read(spark, source, FACTS, "campaign_id", *AMOUNTS, "loaded_at").where("campaign_id IS NOT NULL")
+    spend = facts.selectExpr("campaign_id", "loaded_at", f"{in_cents(ROW_GROSS)} AS cents")
     budgets = CAMPAIGNS.read(spark, source, "campaign_id", "budget").where("budget > 0")
     folder = output_folder(spark, output, "stream_budget_alerts")
-    loads = StoredTable(spark, f"{folder}/campaign_loads", _LOADS_SCHEMA, dated_by="loaded_at")
+    loads = StoredTable(spark, f"{folder}/campaign_loads", _LOADS_SCHEMA, dated_by="loaded_at", rebalance=False)
     balances = StoredTable(spark, f"{folder}/campaign_balances", _BALANCES_SCHEMA)
     alerts = StoredTable(spark, f"{folder}/budget_alerts", _ALERTS_SCHEMA)
 
     def add_spend(batch: DataFrame, batch_id: int) -> None:
         if not lacks(alerts, batch_id):
             return
-        with cached(batch.groupBy("campaign_id", "loaded_at").agg(sum_or_zero(ROW_GROSS).alias("gross"))) as arrived:
+        with cached(batch.groupBy("campaign_id", "loaded_at").agg(F.expr("sum(cents) AS cents"))) as arrived:
             (since,) = arrived.agg(F.min("loaded_at")).first()
             if since is None:
                 return
@@ -48,34 +50,39 @@ def stream_budget_alerts(
                 loads.append(arrived, batch_id)
             if lacks(balances, batch_id):
                 entries = arrived.drop("loaded_at").unionByName(balances.read())
-                balances.overwrite(entries.groupBy("campaign_id").agg(total("gross").alias("gross")), batch_id)
+                balances.overwrite(entries.groupBy("campaign_id").agg(F.expr("sum(cents) AS cents")), batch_id)
         recent = loads.read(loads.partitions_between(since.date())).where(f"loaded_at >= TIMESTAMP_NTZ'{since}'")
         settled = alerts.read().where(f"reached_at < TIMESTAMP_NTZ'{since}'")
         reached = _over_thresholds(recent, balances.read().join(budgets, "campaign_id")).unionByName(settled)
         first = reached.groupBy("campaign_id", "threshold_pct").agg(F.expr("min((reached_at, spend, budget)) AS alert"))
         alerts.overwrite(first.selectExpr("campaign_id", "threshold_pct", "alert.*"), batch_id)
 
-    return pace.run(facts, add_spend, alerts)
+    return pace.run(spend, add_spend, alerts)
 
 
 def _over_thresholds(recent: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each of the newest loads and each threshold that the campaign's spend had reached with it.
+    """Loads among the newest ones at which a campaign's spend stood at a threshold or above it.
 
-    The spend is the present balance less the loads that came after. Balance and budget open the
-    campaign's timeline as a row of their own, which spares the loads a join.
+    Counting back from the present balance gives the spend at the start of each block of time. Only a
+    block that starts below a threshold and holds enough to reach it is gone through load by load.
+    A percentage times a budget is that share of it in cents.
     """
-    openings = accounts.selectExpr("campaign_id", "gross AS present", "budget AS booked")
-    timeline = in_time_blocks(recent.unionByName(openings, allowMissingColumns=True), "loaded_at")
-    carried = {"balance": "present", "budget": "booked"}
+    loads = recent.selectExpr("*", f"unix_date(date(loaded_at)) div {BLOCK_DAYS} AS block")
+    in_reach = "pct * budget > opening AND pct * budget <= opening + charged"
+    crossings = (
+        loads.groupBy("campaign_id", "block")
+        .agg(F.expr("sum(cents) AS added"), F.expr("sum(greatest(cents, 0)) AS charged"))
+        .join(accounts, "campaign_id")
+        .selectExpr("*", "cents - sum(added) OVER (PARTITION BY campaign_id ORDER BY block DESC) AS opening")
+        .selectExpr("*", f"filter(array{THRESHOLD_PERCENTAGES}, pct -> {in_reach}) AS thresholds")
+        .where("size(thresholds) > 0")
+        .select("campaign_id", "block", "budget", "opening", "thresholds")
+    )
+    so_far = "OVER (PARTITION BY campaign_id, block ORDER BY loaded_at)"
     return (
-        with_running(timeline, ["campaign_id"], "block", ["loaded_at"], {"added": "gross"}, carried)
-        .withColumn("spend", as_total("balance - added_overall + added"))
-        .selectExpr(
-            "campaign_id",
-            f"explode(array{THRESHOLD_PERCENTAGES}) AS threshold_pct",
-            "loaded_at AS reached_at",
-            "spend",
-            "budget",
-        )
-        .where("reached_at IS NOT NULL AND 100 * spend >= threshold_pct * budget")
+        loads.join(crossings, ["campaign_id", "block"])
+        .selectExpr("*", f"opening + sum(cents) {so_far} AS spend")
+        .selectExpr("campaign_id", "explode(thresholds) AS threshold_pct", "loaded_at AS reached_at", "spend", "budget")
+        .where("spend >= threshold_pct * budget")
+        .withColumn("spend", as_total("spend * 0.01"))
     )

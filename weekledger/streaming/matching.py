@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weekledger.functions.money import AMOUNT_TYPE, TOTAL_TYPE, as_total, sum_or_zero
 from weekledger.operators.joins import lookup
-from weekledger.operators.sequences import in_time_blocks, with_running
+from weekledger.operators.sequences import in_sorted_blocks, with_running
 from weekledger.sinks.tables import StoredTable
 from weekledger.sources.tables import CORRECTIONS, FACT_KEY, FACTS, Source
 from weekledger.storage import materialize, output_folder
@@ -38,7 +38,7 @@ def stream_correction_match(
     facts = pace.read(spark, source, FACTS, *_FACT).dropna(subset=FACT_KEY)
     changes = pace.read(spark, source, CORRECTIONS, *_CHANGE, "revenue").withColumnRenamed("revenue", "new_revenue")
     folder = output_folder(spark, output, "stream_correction_match")
-    loaded = StoredTable(spark, f"{folder}/loaded_facts", FACTS.schema_of(*_FACT), dated_by="loaded_at")
+    loaded = StoredTable(spark, f"{folder}/loaded_facts", facts.schema.toDDL(), dated_by="loaded_at", rebalance=False)
     matches = StoredTable(spark, f"{folder}/correction_matches", _MATCHES_SCHEMA, dated_by="changed_at")
 
     def match(batch: DataFrame, batch_id: int) -> None:
@@ -84,7 +84,8 @@ def match_corrections(changes: DataFrame, facts: DataFrame) -> DataFrame:
     )
     # Ordered by side, the loads of an instant lie after the readings that open and before those that close.
     ends = f"stack(2, changed_at - INTERVAL {LOOK_BACK.days} DAYS, -1, changed_at, 1) AS (instant, side)"
-    timeline = in_time_blocks(loads.unionByName(changes.selectExpr("*", ends), allowMissingColumns=True), "instant")
+    events = loads.unionByName(changes.selectExpr("*", ends), allowMissingColumns=True)
+    timeline = in_sorted_blocks(events, *FACT_KEY, "instant", "side", "change_id")
     sums = {f"{name}_so_far": name for name in ("facts", "values", "net")}
     return (
         with_running(timeline, FACT_KEY, "block", ["instant", "side"], sums, {"newest": "if(side = 0, instant, NULL)"})
