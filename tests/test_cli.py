@@ -4,10 +4,13 @@ from datetime import date
 
 import pytest
 
-from tests.warehouse import customer, fact, write_warehouse
+from tests.warehouse import add_file, correction, customer, fact, write_warehouse
 from weekledger.cli import build_parser, main
 from weekledger.jobs import JOBS
 from weekledger.sinks.tables import read_table
+from weekledger.sources.tables import CORRECTIONS, FACTS
+
+EDITION = ["--segment", "Retail", "--run-date", "2020-03-01"]
 
 
 @pytest.fixture
@@ -34,10 +37,18 @@ def test_cutoffs_are_read_as_dates():
 
 
 def test_the_report_for_a_chosen_segment_and_day(folders, tmp_path):
-    assert main(["weekly-business-report", *folders, "--segment", "Retail", "--run-date", "2020-03-01"]) == 0
+    assert main(["weekly-business-report", *folders, *EDITION]) == 0
     assert "8,08_2020,62,62,42,42,68," in (tmp_path / "out/report_2020-02-29.csv").read_text()
 
 
+def test_one_jobs_output_can_replace_a_table_of_the_next(folders, tmp_path):
+    add_file(tmp_path / "in", CORRECTIONS, [correction(1, "2020-03-01", fact("2020-02-29", 80))])
+    assert main(["fact-corrections-merge", *folders]) == 0
+    merged = f"{FACTS.name}={tmp_path}/out/merged_facts"
+    assert main(["weekly-business-report", *folders, "--table", merged, *EDITION]) == 0
+    assert "8,08_2020,100,100,80,80,80," in (tmp_path / "out/report_2020-02-29.csv").read_text()
+
+
 def test_the_result_of_an_analysis_is_stored_under_its_name(spark, folders, tmp_path, capsys):
     assert main(["week-of-year", *folders]) == 0
     assert "08_2020" in capsys.readouterr().out

@@ -205,7 +205,7 @@ class TestOutlook:
 
         outcomes = dict(fetch(medium_tables, f"SELECT customer_id, sum(revenue) {year} GROUP BY 1"))
         active = [row for row in rows if row.level == "customer" and row.net_outlook > row.net_to_date]
-        assert 0.65 <= mean(row.net_low <= outcomes[row.customer_id] <= row.net_high for row in active) <= 0.95
+        assert 0.7 <= mean(row.net_low <= outcomes[row.customer_id] <= row.net_high for row in active) <= 0.9
 
     @pytest.mark.parametrize("run_date", [date(2018, 1, 10), date(2018, 9, 24), date(2019, 1, 1)])
     def test_a_steady_business_is_projected_to_go_on(self, spark, tmp_path, run_date):

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from tests.comparison import assert_same_rows
 from weekledger.plans.customers.ranking import revenue_concentration
+from weekledger.plans.growth import seasonality
 from weekledger.plans.growth.explanations import weekly_top_decliners
 from weekledger.plans.reports.sections import this_year_block
-from weekledger.sources.tables import FACTS
+from weekledger.sources.tables import CUSTOMERS, FACTS
 
 
 @pytest.fixture
@@ -44,3 +46,17 @@ def test_each_task_keeps_only_its_leaders_before_ranking_decliners(spark, small_
 def test_the_customer_ranking_is_never_sorted_as_a_whole(spark, small_tables, plan_of):
     sorts = re.findall(r"Sort \[(.*net#\d+ DESC.*)\]", plan_of(revenue_concentration(spark, small_tables)))
     assert sorts and all("block" in keys for keys in sorts)
+
+
+def test_tables_bucketed_by_customer_are_joined_without_a_shuffle(spark, small_tables, plan_of, no_broadcasts):
+    source = {}
+    for table in (FACTS, CUSTOMERS):
+        table.read(spark, small_tables).write.bucketBy(4, "customer_id").saveAsTable(table.name)
+        source[table.name] = spark.table(table.name)
+    assert "hashpartitioning(customer_id" not in plan_of(this_year_block(spark, source))
+
+
+def test_a_seasonal_model_too_large_for_a_constant_is_joined_with_the_same_result(spark, awkward_tables, monkeypatch):
+    expected = seasonality.seasonal_week_index(spark, awkward_tables, iterations=2).collect()
+    monkeypatch.setattr(seasonality, "MAX_CONSTANT_BYTES", 0)
+    assert_same_rows(seasonality.seasonal_week_index(spark, awkward_tables, iterations=2).collect(), expected)

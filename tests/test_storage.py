@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from weekledger.sinks import tables
 from weekledger.sinks.tables import StoredTable, read_table, write_table
-from weekledger.storage import materialize, shared_folder
+from weekledger.storage import materialize, scratch_scope, shared_folder
 
 
 def rows_on(spark, *days: str | None):
@@ -74,6 +74,13 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     assert file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    earlier = materialize(rows_on(spark, "2018-01-01"))
+    with scratch_scope(spark):
+        (file,) = materialize(earlier).inputFiles()
+    assert not Path(file.removeprefix("file://")).exists() and earlier.count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -18,7 +18,7 @@ from weekledger.periods import AsOf
 from weekledger.session import build_session
 from weekledger.sinks.tables import write_table
 from weekledger.sources.database import Database
-from weekledger.sources.tables import MissingColumnsError, Source
+from weekledger.sources.tables import TABLES, Source
 from weekledger.streaming.batches import Pace
 
 # Options whose form does not follow from the type of their default.
@@ -58,6 +58,13 @@ def _keyword_defaults(job: Callable) -> dict[str, object]:
 def _add_shared_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--source", required=True, help="a folder of tables, or a jdbc: URL")
     command.add_argument("--output", required=True, help="the folder to write to")
+    command.add_argument(
+        "--table",
+        type=_table_and_path,
+        action="append",
+        metavar="NAME=PATH",
+        help="read this table from elsewhere, such as from another job's output",
+    )
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print; default: 20")
     command.add_argument("--master", help="the Spark master, unless spark-submit names one")
     command.add_argument("--jdbc-options", type=Path, metavar="FILE", help="JSON with user, password, driver, ...")
@@ -81,10 +88,20 @@ def _as_of(text: str) -> AsOf:
     return AsOf(date.today() if text == "today" else date.fromisoformat(text))
 
 
+def _table_and_path(text: str) -> tuple[str, str]:
+    name, _, path = text.partition("=")
+    if not path or name not in (table.name for table in TABLES):
+        raise argparse.ArgumentTypeError(f"expected NAME=PATH with one of {', '.join(table.name for table in TABLES)}")
+    return name, path
+
+
 def _source(arguments: argparse.Namespace) -> Source:
     """Credentials come from a file, so that they show up in no process list or shell history."""
     if not arguments.source.startswith("jdbc:"):
-        return arguments.source
+        in_folder = {table.name: f"{arguments.source}/{table.name}" for table in TABLES}
+        return in_folder | dict(arguments.table) if arguments.table else arguments.source
+    if arguments.table:
+        raise ValueError("--table needs a folder as the source")
     options = json.loads(arguments.jdbc_options.read_text(encoding="utf-8")) if arguments.jdbc_options else {}
     return Database(arguments.source, {name: str(value) for name, value in options.items()}, arguments.jdbc_slices)
 
@@ -103,7 +120,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             result = job(spark, _source(arguments), arguments.output, **options)
         else:
             result = write_table(job(spark, _source(arguments), **options), arguments.output, job.__name__)
-    except (MissingColumnsError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError) as error:
         print(f"weekledger: {error}", file=sys.stderr)
         return 1
     if arguments.show:

@@ -74,11 +74,7 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_in_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hot = _commonest(rows if keys_from is None else keys_from, key_hash)
-    if not hot:
-        return rows.join(table, keys, how)
-    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})"
+    is_hot = hot_key_test(rows if keys_from is None else keys_from, keys)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Salting by input partition also divides exact copies, and a retried task salts the same way.
     salted = rows.withColumn("_salt", F.expr(f"if({is_hot}, spark_partition_id() % {salts}, 0)"))
@@ -86,7 +82,10 @@ def lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _commonest(rows: DataFrame, value: str) -> list[int]:
-    """At most ``HOT_KEYS`` values that recur in a sample. They steer the plan, never the result."""
-    counts = rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy(F.expr(value).alias("value")).count()
-    return [row["value"] for row in counts.where("count > 1").orderBy(F.desc("count")).take(HOT_KEYS)]
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL that is true for the ``HOT_KEYS`` commonest keys of a sample. It steers plans, never results."""
+    key_hash = f"xxhash64({', '.join(keys)})"
+    counts = rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy(F.expr(f"{key_hash} AS hash")).count()
+    commonest = counts.where("count > 1").orderBy(F.desc("count")).take(HOT_KEYS)
+    listed = ", ".join(f"{row['hash']}L" for row in commonest)
+    return f"{key_hash} IN ({listed})" if listed else "false"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekledger.functions.money import total
-from weekledger.operators.joins import broadcast_limit, lookup
+from weekledger.operators.joins import lookup
 from weekledger.operators.per_customer import week_nets
 from weekledger.periods import DEFAULT_AS_OF, AsOf
 from weekledger.sources.tables import FACTS, Source, segmented_customers
@@ -16,6 +16,8 @@ from weekledger.storage import cached, materialize, materialize_with
 
 # The most that one week of one segment takes up as JSON text.
 BYTES_PER_WEEK = 50
+# Up to this size, some 300 segments, the model travels with the tasks; a larger one is joined.
+MAX_CONSTANT_BYTES = 2 * 2**20
 
 _MODEL_TYPE = "map<string, struct<nets: array<double>, indexes: array<double>>>"
 
@@ -57,7 +59,7 @@ def seasonal_week_index(
     nets = f"transform({calendar}, week -> coalesce(double(week_totals[week].net), 0D))"
     ones = f"array_repeat(1D, {period.weeks})"
     fit = segments.selectExpr("segment", f"struct({nets} AS nets, {ones} AS indexes) AS model")
-    attach = _attach_as_constant if counted["bytes"] <= broadcast_limit(spark) else _attach_by_join
+    attach = _attach_as_constant if counted["bytes"] <= MAX_CONSTANT_BYTES else _attach_by_join
     with cached(patterns):
         for _ in range(iterations):
             fit = _refit(attach(patterns, fit))
@@ -77,7 +79,7 @@ def seasonal_week_index(
 
 
 def _attach_as_constant(patterns: DataFrame, fit: DataFrame) -> DataFrame:
-    """Hand each pattern its segment's model without a join; for models within the broadcast limit."""
+    """Hand each pattern its segment's model without a join, given that all models together are small."""
     members = (text[1:-1] for (text,) in fit.selectExpr("to_json(map(segment, model))").collect())
     return patterns.withColumn("model", F.from_json(F.lit(f"{{{','.join(members)}}}"), _MODEL_TYPE)[F.col("segment")])
 

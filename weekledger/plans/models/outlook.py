@@ -50,23 +50,29 @@ _PARTS = {
 
 
 @dataclass(frozen=True)
-class _Error:
-    """Relative standard errors: that of a single customer, and that which all customers share."""
+class _Leeway:
+    """Half the width of a range, relative to what is to come.
 
+    That of a ``single`` customer is read off past customers' misses. That of a sum of customers has a
+    part from their ``own`` errors, which partly cancel, and one from the error they have ``shared``.
+    """
+
+    single: float
     own: float
     shared: float
 
-    def leeway(self, coverage: float) -> str:
-        """SQL for half the width of a range, in net revenue."""
-        variance = f"{self.own**2:.6f}D * squares + {self.shared**2:.6f}D * pow(net_outlook - net_to_date, 2)"
-        return f"{NormalDist().inv_cdf((1 + coverage) / 2):.6f}D * sqrt({variance})"
+    @property
+    def in_net_revenue(self) -> str:
+        to_come = "abs(net_outlook - net_to_date)"
+        of_sum = f"hypot({self.own:.6f}D * sqrt(squares), {self.shared:.6f}D * {to_come})"
+        return f"if(level = 'customer', {self.single:.6f}D * {to_come}, {of_sum})"
 
 
 # How far a past projection was off in net revenue: in all, and through a different margin alone.
 _MISSES = {"volume": "net_later - net_to_come", "margin": "net_later - gross_later * net_to_come / gross_to_come"}
 # A few years cannot show all that may hit every customer at once, so that error has a lower limit.
 _LEAST_SHARED_ERRORS = {"volume": 0.05, "margin": 0.01}
-_ERRORS_WITHOUT_PAST = {"volume": _Error(0.5, 0.5), "margin": _Error(0.1, 0.1)}
+_LEEWAYS_WITHOUT_PAST = {"volume": _Leeway(1.0, 1.0, 0.5), "margin": _Leeway(0.2, 0.2, 0.1)}
 
 
 def year_end_outlook(
@@ -90,10 +96,10 @@ def year_end_outlook(
     multiples = {name: part.multiple_without_past for name, part in _PARTS.items()}
     multiples |= {name: max(multiple, 0) for name, multiple in learned.items() if multiple is not None}
     projections = materialize(_projected(customers, multiples))
-    errors = _past_errors(projections.where(past))
+    leeways = _leeways(projections.where(past), coverage)
 
     margin = percent("net_outlook", "gross_outlook")
-    margin_leeway = percent(errors["margin"].leeway(coverage), "abs(gross_outlook)")
+    margin_leeway = percent(leeways["margin"].in_net_revenue, "abs(gross_outlook)")
     return (
         projections.where(f"year = {as_of.year}")
         .groupingSets([["segment", "level", "customer_id"], ["segment"]], "level", "segment", "customer_id")
@@ -102,7 +108,7 @@ def year_end_outlook(
             *(total(f"{name}_to_date + {name}_to_come").alias(f"{name}_outlook") for name in _AMOUNTS),
             F.expr("sum(squares) AS squares"),
         )
-        .withColumn("net_leeway", as_total(errors["volume"].leeway(coverage)))
+        .withColumn("net_leeway", as_total(leeways["volume"].in_net_revenue))
         .select(
             F.expr("coalesce(level, 'segment') AS level"),
             "segment",
@@ -196,23 +202,24 @@ def _projected(customers: DataFrame, multiples: dict[str, float]) -> DataFrame:
     return known.select(others.columns).unionByName(others)
 
 
-def _past_errors(projections: DataFrame) -> dict[str, _Error]:
-    """How far past projections were off, for single customers and for whole segments."""
-    segments = (
-        projections.where("net_to_come > 0 AND gross_to_come > 0")
-        .groupBy("year", "segment")
-        .agg(
-            F.expr("double(sum(net_to_come)) AS expected"),
-            *(F.expr(f"sum(abs({miss})) AS {kind}_own") for kind, miss in _MISSES.items()),
-            *(F.expr(f"abs(sum({miss})) AS {kind}_shared") for kind, miss in _MISSES.items()),
-        )
+def _leeways(past: DataFrame, coverage: float) -> dict[str, _Leeway]:
+    """The leeway that past projections would have needed, for each kind of miss."""
+    tested = past.where("net_to_come > 0 AND gross_to_come > 0")
+    singly = (f"percentile_approx(abs({miss}) / net_to_come, {coverage}) AS {kind}" for kind, miss in _MISSES.items())
+    single = tested.selectExpr(*singly).first()
+    if single[0] is None:
+        return _LEEWAYS_WITHOUT_PAST
+
+    segments = tested.groupBy("year", "segment").agg(
+        F.expr("double(sum(net_to_come)) AS expected"),
+        *(F.expr(f"sum(abs({miss})) AS {kind}_own") for kind, miss in _MISSES.items()),
+        *(F.expr(f"abs(sum({miss})) AS {kind}_shared") for kind, miss in _MISSES.items()),
     )
     # A normal error's standard deviation is sqrt(pi / 2) times its mean absolute value.
     misses = [f"{kind}_{scope}" for kind in _MISSES for scope in ("own", "shared")]
-    seen = segments.selectExpr(*(f"sqrt(pi() / 2) * sum({miss}) / sum(expected) AS {miss}" for miss in misses)).first()
-    if seen[0] is None:
-        return _ERRORS_WITHOUT_PAST
+    error = segments.selectExpr(*(f"sqrt(pi() / 2) * sum({miss}) / sum(expected) AS {miss}" for miss in misses)).first()
+    width = NormalDist().inv_cdf((1 + coverage) / 2)
     return {
-        kind: _Error(seen[f"{kind}_own"], max(seen[f"{kind}_shared"], least))
+        kind: _Leeway(single[kind], width * error[f"{kind}_own"], width * max(error[f"{kind}_shared"], least))
         for kind, least in _LEAST_SHARED_ERRORS.items()
     }

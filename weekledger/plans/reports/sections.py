@@ -30,6 +30,10 @@ def segment_weeks(spark: SparkSession, source: Source, segment: str, as_of: AsOf
     return as_single_report(weekly.weekly_totals(facts, segment_members(spark, source, segment)), as_of)
 
 
+def _revenue(spark: SparkSession, source: Source, segment: str, as_of: AsOf) -> DataFrame:
+    return weekly.with_revenue_and_margin(segment_weeks(spark, source, segment, as_of))
+
+
 def _figures(spark: SparkSession, source: Source, segment: str, as_of: AsOf) -> DataFrame:
     return weekly.with_weekly_figures(segment_weeks(spark, source, segment, as_of), "cutoff")
 
@@ -56,14 +60,14 @@ def weekly_revenue_margin(
     spark: SparkSession, source: Source, *, segment: str = DEFAULT_SEGMENT, as_of: AsOf = DEFAULT_AS_OF
 ) -> DataFrame:
     """Gross revenue, net revenue and margin per week of both years."""
-    return _in_order(_figures(spark, source, segment, as_of), "year", *REVENUE_COLUMNS)
+    return _in_order(_revenue(spark, source, segment, as_of), "year", *REVENUE_COLUMNS)
 
 
 def week_zero_padding(
     spark: SparkSession, source: Source, *, segment: str = DEFAULT_SEGMENT, as_of: AsOf = DEFAULT_AS_OF
 ) -> DataFrame:
     """Last year's revenue and margin, starting at week 0 so that it lines up with this year's."""
-    return _in_order(_figures(spark, source, segment, as_of).where(f"year = {as_of.last_year}"), *REVENUE_COLUMNS)
+    return _in_order(_revenue(spark, source, segment, as_of).where(f"year = {as_of.last_year}"), *REVENUE_COLUMNS)
 
 
 def daily_avg_revenue(
@@ -71,7 +75,8 @@ def daily_avg_revenue(
 ) -> DataFrame:
     """Revenue per day for each week, with the first date and the number of days it rests on."""
     averages = ("first_date", "days", "daily_avg_gross_revenue", "daily_avg_net_revenue")
-    return _in_order(_figures(spark, source, segment, as_of), "year", "raw_week", "week", *averages)
+    weeks = weekly.with_daily_averages(_revenue(spark, source, segment, as_of))
+    return _in_order(weeks, "year", "raw_week", "week", *averages)
 
 
 def period_over_period(
@@ -79,7 +84,8 @@ def period_over_period(
 ) -> DataFrame:
     """Each week's exact revenue and its growth against the year's previous week with facts."""
     growth = ("gross AS gross_revenue", "net AS net_revenue", *weekly.WEEK_GROWTH_COLUMNS)
-    return _in_order(_figures(spark, source, segment, as_of), "year", "raw_week", "week", *growth)
+    weeks = weekly.with_week_growth(_revenue(spark, source, segment, as_of), "cutoff")
+    return _in_order(weeks, "year", "raw_week", "week", *growth)
 
 
 def year_over_year_growth(

@@ -45,6 +45,11 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return StoredTable(spark, path).read()
 
 
+def is_stored_table(files: FileSystem, path: str) -> bool:
+    """Whether a job has begun to store a table at ``path``, as opposed to plain Parquet files lying there."""
+    return not files.is_file(path) and files.exists(f"{path}/data")
+
+
 class StoredTable:
     """The newest version of the table at ``path``.
 

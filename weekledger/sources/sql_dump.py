@@ -7,6 +7,8 @@ linear time and constant stack space.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from weekledger.functions.money import AMOUNTS
 from weekledger.functions.parsing import AMOUNT_PATTERN, DATE_PATTERN, matches
 from weekledger.operators.joins import lookup
 from weekledger.sources.tables import CUSTOMERS, DUMP_LINES, FACT_KEY, FACTS, Source, Table
-from weekledger.storage import FileSystem, materialize
+from weekledger.storage import materialize
 
 # Ids as the warehouse issues them, and any number that a bigint column could hold.
 ISSUED_ID = "[0-9]{1,18}"
@@ -28,9 +30,12 @@ _ESCAPES = {r"\n": "\n", r"\r": "\r", r"\t": "\t"}
 
 def read_dump_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The backup's numbered lines: the source's ``dump_lines`` table, or else its ``*.sql`` files."""
-    if isinstance(source, str) and not FileSystem(spark, source).exists(f"{source}/{DUMP_LINES.name}.parquet"):
-        return read_dump_files(spark, source)
-    return DUMP_LINES.read(spark, source, "line_id", "line")
+    try:
+        return DUMP_LINES.read(spark, source, "line_id", "line")
+    except FileNotFoundError:
+        if isinstance(source, Mapping):
+            raise
+        return read_dump_files(spark, str(source))
 
 
 def read_dump_files(spark: SparkSession, location: str) -> DataFrame:

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from weekledger.functions.money import AMOUNT_TYPE, AMOUNTS
-from weekledger.sinks.tables import read_table
+from weekledger.sinks.tables import StoredTable, is_stored_table
 from weekledger.sources.database import Database
 from weekledger.storage import FileSystem
 
 # Where tables come from: a folder that holds ``<table>.parquet`` or tables stored by earlier jobs,
-# a database, or DataFrames by table name.
-Source = str | Database | Mapping[str, DataFrame]
+# a database, or a DataFrame or path for each table name.
+Source = str | Database | Mapping[str, DataFrame | str]
 
 FACT_KEY = ["date", "customer_id", "campaign_id"]
 
@@ -47,18 +48,31 @@ class Table:
 
     def read_stream(self, spark: SparkSession, source: Source, *columns: str, files_per_batch: int) -> DataFrame:
         """Like :meth:`read`, but as a stream of the Parquet files that are or arrive in the table's folder."""
-        if isinstance(source, Database):
-            raise ValueError(f"{self.name} can be streamed from files, but not from a database")
-        if isinstance(source, Mapping):
-            return self._typed(source[self.name], columns)
-        path = f"{source}/{self.name}.parquet"
-        if FileSystem(spark, path).is_file(path):
-            # A file stream wants a folder or a pattern, so a single file is named by a pattern.
-            path = f"{source}/{{{self.name}.parquet}}"
+        place = self.place_in(spark, source)
+        if isinstance(place, DataFrame):
+            return self._typed(place, columns)
+        if not isinstance(place, str):
+            raise ValueError(f"{self.name} can be streamed only from plain Parquet files")
+        # A file stream wants a folder or a pattern, so a single file is named by a pattern.
+        folder, name = posixpath.split(place)
+        path = posixpath.join(folder, f"{{{name}}}") if FileSystem(spark, place).is_file(place) else place
         files = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
         # Spark would otherwise skip a file whose time stamp is a week older than the newest one's.
         return self._typed(files.option("maxFileAge", "36500d").parquet(path), columns)
 
+    def place_in(self, spark: SparkSession, source: Source) -> str | StoredTable | Database | DataFrame:
+        """Where the source keeps this table; plain Parquet files are given by their path."""
+        if isinstance(source, Database):
+            return source
+        place = source[self.name] if isinstance(source, Mapping) else f"{source}/{self.name}"
+        if isinstance(place, DataFrame):
+            return place
+        files = FileSystem(spark, place)
+        for path in (f"{place}.parquet", place):
+            if files.exists(path):
+                return StoredTable(spark, path) if is_stored_table(files, path) else path
+        raise FileNotFoundError(f"there is no table at {place}")
+
     def _typed(self, rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
         wanted = columns or tuple(self.types)
         present = {column.lower() for column in rows.columns}
@@ -67,15 +81,17 @@ class Table:
         return rows.selectExpr(*(f"CAST({column} AS {self.types[column]}) AS {column}" for column in wanted))
 
     def _stored_in(self, spark: SparkSession, source: Source) -> DataFrame:
-        if isinstance(source, Mapping):
-            return source[self.name]
-        if not isinstance(source, Database):
-            path = f"{source}/{self.name}"
-            plain = FileSystem(spark, path).exists(f"{path}.parquet")
-            return spark.read.parquet(f"{path}.parquet") if plain else read_table(spark, path)
-        if self.date_column:
-            return source.read_by_date(spark, self.name, self.date_column, self.id_column)
-        return source.read_by_id(spark, self.name, self.id_column)
+        match self.place_in(spark, source):
+            case str(path):
+                return spark.read.parquet(path)
+            case StoredTable() as table:
+                return table.read()
+            case Database() as database if self.date_column:
+                return database.read_by_date(spark, self.name, self.date_column, self.id_column)
+            case Database() as database:
+                return database.read_by_id(spark, self.name, self.id_column)
+            case rows:
+                return rows
 
 
 _KEY_AND_AMOUNTS = {

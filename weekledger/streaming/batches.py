@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +29,17 @@ class Pace:
         return table.read_stream(spark, source, *columns, files_per_batch=self.files_per_batch)
 
     def run(
-        self, rows: DataFrame, apply_batch: Callable[[DataFrame, int], None], result: StoredTable, mode: str = "append"
+        self,
+        rows: DataFrame,
+        apply_batch: Callable[[DataFrame, int], None],
+        result: StoredTable,
+        mode: str = "append",
+        partitions: int | None = None,
     ) -> DataFrame:
         """Hand each batch to ``apply_batch``, and return the rows of ``result`` when the stream ends.
 
         The stream's checkpoint lies in the folder of ``result``, so the two are kept or moved together.
+        ``partitions`` replaces the session's number of shuffle partitions for this stream alone.
         """
 
         def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
@@ -41,7 +48,8 @@ class Pace:
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).foreachBatch(apply_and_tidy).trigger(**trigger)
-        query = writer.option("checkpointLocation", f"{result.path}/_checkpoint").start()
+        with _shuffle_partitions(rows.sparkSession, partitions) if partitions else nullcontext():
+            query = writer.option("checkpointLocation", f"{result.path}/_checkpoint").start()
         try:
             query.awaitTermination()
         finally:
@@ -52,6 +60,17 @@ class Pace:
 CATCH_UP = Pace()
 
 
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """A stream keeps the settings that hold at the moment it starts."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def lacks(table: StoredTable, batch_id: int) -> bool:
     """Whether a table that records batch ids as its progress has yet to take in this batch.
 

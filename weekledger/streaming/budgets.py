@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekledger.functions.money import AMOUNT_TYPE, AMOUNTS, ROW_GROSS, TOTAL_TYPE, as_total, in_cents
+from weekledger.operators.joins import hot_key_test
 from weekledger.sinks.tables import StoredTable
 from weekledger.sources.tables import CAMPAIGNS, FACTS, Source
 from weekledger.storage import cached, output_folder
 from weekledger.streaming.batches import CATCH_UP, Pace, lacks
 
 THRESHOLD_PERCENTAGES = (80, 100)
-BLOCK_DAYS = 16
+
+# A campaign's loads are cut into blocks of 16 days, or of a minute if it is one of the busiest.
+_LONG_BLOCK = "unix_date(date(loaded_at)) div 16"
+_SHORT_BLOCK = "1440L * unix_date(date(loaded_at)) + 60 * hour(loaded_at) + minute(loaded_at)"
 
 # Spend is kept in cents: 64 bits hold nine million times the largest budget, and add up fast.
 _LOADS_SCHEMA = "campaign_id bigint, loaded_at timestamp_ntz, cents bigint"
@@ -29,7 +33,7 @@ def stream_budget_alerts(
 
     Later credits neither withdraw an alert nor let it come again. A batch has the loads from its
     earliest one onwards judged anew. Normally those are just its own; if it brings the rest of a load
-    or an overdue file, the alerts since then are put right.
+    or an overdue file, the alerts since then are put right. Budgets are taken to stay as they are.
     """
     facts = pace.read(spark, source, FACTS, "campaign_id", *AMOUNTS, "loaded_at").where("campaign_id IS NOT NULL")
     spend = facts.selectExpr("campaign_id", "loaded_at", f"{in_cents(ROW_GROSS)} AS cents")
@@ -67,7 +71,8 @@ def _over_thresholds(recent: DataFrame, accounts: DataFrame) -> DataFrame:
     block that starts below a threshold and holds enough to reach it is gone through load by load.
     A percentage times a budget is that share of it in cents.
     """
-    loads = recent.selectExpr("*", f"unix_date(date(loaded_at)) div {BLOCK_DAYS} AS block")
+    is_busy = hot_key_test(recent, ["campaign_id"])
+    loads = recent.selectExpr("*", f"if({is_busy}, {_SHORT_BLOCK}, {_LONG_BLOCK}) AS block")
     in_reach = "pct * budget > opening AND pct * budget <= opening + charged"
     crossings = (
         loads.groupBy("campaign_id", "block")

@@ -13,6 +13,8 @@ from weekledger.streaming.batches import CATCH_UP, Pace
 
 WINDOW_HOURS = 24
 SLIDE_HOURS = 6
+# The state is a few rows a day however many facts there are, and each partition costs a state store.
+STATE_PARTITIONS = 2
 
 _COUNTS = {"row_count": "true", "late_rows": "datediff(date(loaded_at), date) > 1", "undated_rows": "date IS NULL"}
 _SCHEMA = f"window_start timestamp_ntz, {', '.join(f'{count} bigint' for count in _COUNTS)}, revenue {TOTAL_TYPE}"
@@ -42,4 +44,4 @@ def stream_load_monitor(
         counts = (F.expr(f"sum({count}) AS {count}") for count in _COUNTS)
         windows.overwrite(overlapping.agg(*counts, total("revenue").alias("revenue")), batch_id)
 
-    return pace.run(quarters, publish, windows, mode="complete")
+    return pace.run(quarters, publish, windows, mode="complete", partitions=STATE_PARTITIONS)

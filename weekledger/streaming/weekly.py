@@ -1,4 +1,8 @@
-"""Weekly figures per segment that follow arriving facts and arriving corrections."""
+"""Weekly figures per segment that follow arriving facts and arriving corrections.
+
+Rows dated after the cutoff are passed over for good, so each cutoff has its own tables, in the folder
+``through_<cutoff>``. To follow a year to its end, give 1 January of the next as the run date.
+"""
 
 from __future__ import annotations
 
@@ -38,7 +42,7 @@ def stream_weekly_report(
     """
     facts = pace.read(spark, source, FACTS, *weekly.FACT_COLUMNS).where(as_of.since_last_year.holds())
     customers = segmented_customers(spark, source)
-    folder = output_folder(spark, output, "stream_weekly_report")
+    folder = f"{output_folder(spark, output, 'stream_weekly_report')}/through_{as_of.cutoff}"
     report = StoredTable(spark, f"{folder}/segment_weeks", _REPORT_SCHEMA)
 
     def add_facts(batch: DataFrame, batch_id: int) -> None:
@@ -69,7 +73,7 @@ def stream_corrected_weekly_totals(
     corrections = pace.read(spark, source, CORRECTIONS, *CORRECTION_COLUMNS).where(as_of.in_either_year())
     facts = FACTS.read(spark, source, *FACT_KEY, *AMOUNTS).where(as_of.in_either_year())
     customers = segmented_customers(spark, source)
-    folder = output_folder(spark, output, "stream_corrected_weekly_totals")
+    folder = f"{output_folder(spark, output, 'stream_corrected_weekly_totals')}/through_{as_of.cutoff}"
     totals = StoredTable(spark, f"{folder}/corrected_weeks", _CORRECTED_SCHEMA)
     in_force = StoredTable(spark, f"{folder}/corrections_in_force", corrections.schema.toDDL(), dated_by="date")
     if not totals.version:
