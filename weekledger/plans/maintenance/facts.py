@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from weekledger.functions.money import AMOUNTS, amount_sums, as_total
 from weekledger.functions.weeks import year_and_week
 from weekledger.operators.changes import CORRECTION_FAULT, apply_corrections, winning_corrections
-from weekledger.operators.joins import lookup
+from weekledger.operators.joins import fits_in_broadcast, lookup
 from weekledger.sinks.tables import StoredTable, write_table
 from weekledger.sources.tables import CORRECTIONS, CUSTOMERS, FACT_KEY, FACTS, Source
 from weekledger.storage import materialize, output_folder
@@ -21,7 +21,7 @@ EARLIEST_REAL_DATE = date(2000, 1, 1)
 _STATUS = f"""
     CASE WHEN date IS NULL THEN 'no_date'
          WHEN date < DATE'{EARLIEST_REAL_DATE}' OR date > date(loaded_at) THEN 'bad_date'
-         WHEN listed IS NULL THEN 'unknown_customer'
+         WHEN is_unknown THEN 'unknown_customer'
          WHEN coalesce(revenue, cost, datacost) IS NULL THEN 'no_amounts'
          ELSE 'published'
     END
@@ -35,9 +35,8 @@ def fact_validate_publish(spark: SparkSession, source: Source, output: str | Non
     table ``validated_facts``, so every fact is in exactly one of them, unchanged. Returns the counts
     and sums of what was written, which add up to those of the input.
     """
-    listed = CUSTOMERS.read(spark, source, "customer_id").selectExpr("customer_id", "true AS listed")
     judged = (
-        lookup(FACTS.read(spark, source), listed, "customer_id", "left")
+        _with_unknown_customers_marked(FACTS.read(spark, source), CUSTOMERS.read(spark, source, "customer_id"))
         .selectExpr(*FACTS.types, f"{_STATUS} AS status")
         .selectExpr("*", "if(status = 'published', 'published', 'quarantine') AS zone")
         .withColumns(year_and_week("if(status = 'published', date, NULL)"))
@@ -47,6 +46,16 @@ def fact_validate_publish(spark: SparkSession, source: Source, output: str | Non
     return written.groupBy("status", "year", "raw_week").agg(F.expr("count(*) AS row_count"), *amount_sums())
 
 
+def _with_unknown_customers_marked(facts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add ``is_unknown``. Where the listed ids are too many to broadcast, the unlisted ones seldom are."""
+    listed = customers.selectExpr("customer_id", "true AS listed")
+    if fits_in_broadcast(listed):
+        return lookup(facts, listed, "customer_id", "left").selectExpr("*", "listed IS NULL AS is_unknown")
+    unlisted = facts.select("customer_id").distinct().join(listed, "customer_id", "left").where("listed IS NULL")
+    marked = lookup(facts, materialize(unlisted.selectExpr("customer_id", "true AS unlisted")), "customer_id", "left")
+    return marked.selectExpr("*", "unlisted OR customer_id IS NULL AS is_unknown")
+
+
 def fact_latest_load(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write a fact table with one row per date, customer and campaign: that of the latest load.
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from weekledger.functions.money import AMOUNTS, ROW_GROSS, TOTAL_TYPE, amount_sums, sum_or_null, sum_or_zero, total
 from weekledger.functions.weeks import year_and_week
-from weekledger.operators.joins import lookup, totals_through
+from weekledger.operators.joins import fits_in_broadcast, lookup, totals_through
 from weekledger.operators.weekly import FACT_COLUMNS
 from weekledger.periods import DEFAULT_AS_OF, DEFAULT_SEGMENT, AsOf
 from weekledger.sources.tables import CAMPAIGNS, CUSTOMERS, FACT_KEY, FACTS, Source, segmented_customers
+from weekledger.storage import materialize
 
 _LACKS_AN_AMOUNT = " OR ".join(f"{amount} IS NULL" for amount in AMOUNTS)
 
@@ -44,14 +45,15 @@ def input_quality_audit(spark: SparkSession, source: Source, *, segment: str = D
     the report of ``segment``. One scan serves all checks: the facts are totalled per key, then per
     customer, and each check is made at the coarsest level that can still decide it.
     """
-    bookings = CAMPAIGNS.read(spark, source, "campaign_id", "start_date", "end_date")
+    facts = FACTS.read(spark, source, *FACT_KEY, *AMOUNTS)
+    bookings = _bookings_to_check(facts, CAMPAIGNS.read(spark, source, "campaign_id", "start_date", "end_date"))
     measures = []
     for name, condition in {"all": "true", **_AMOUNT_CHECKS}.items():
         measures.append(F.expr(f"count_if({condition}) AS {name}_rows"))
         measures.append(sum_or_zero("revenue", condition).alias(f"{name}_revenue"))
     subtotals = [f"{name}_{figure}" for name in ("all", *_AMOUNT_CHECKS) for figure in ("rows", "revenue")]
     per_customer = (
-        lookup(FACTS.read(spark, source, *FACT_KEY, *AMOUNTS), bookings, "campaign_id", "left")
+        lookup(facts, bookings, "campaign_id", "left")
         .groupBy(*FACT_KEY, F.expr("date < start_date OR date > end_date AS outside_booking"))
         .agg(*measures)
         .groupBy("customer_id", *(F.expr(f"{condition} AS {name}") for name, condition in _KEY_CHECKS.items()))
@@ -76,6 +78,15 @@ def input_quality_audit(spark: SparkSession, source: Source, *, segment: str = D
     )
 
 
+def _bookings_to_check(facts: DataFrame, bookings: DataFrame) -> DataFrame:
+    """All bookings if they can be broadcast, or else just those that some fact oversteps."""
+    if fits_in_broadcast(bookings):
+        return bookings
+    spans = facts.groupBy("campaign_id").agg(F.expr("min(date) AS first_date"), F.expr("max(date) AS last_date"))
+    overstepped = bookings.join(spans, "campaign_id").where("first_date < start_date OR last_date > end_date")
+    return materialize(overstepped.select(bookings.columns))
+
+
 def _segment_faults(spark: SparkSession, source: Source, segment: str) -> DataFrame:
     plain = segment.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase, _SPACES))
     alike = F.translate("segment", string.ascii_uppercase + _SPACES, string.ascii_lowercase) == plain
