@@ -14,7 +14,7 @@ from weekledger.plans.reports.backfill import daily_report_backfill
 from weekledger.plans.reports.business import all_segments_report, customer_weekly_report, weekly_business_report
 from weekledger.plans.reports.requests import requested_reports
 from weekledger.sinks.tables import read_table
-from weekledger.sources.tables import CUSTOMERS, FACTS, MissingColumnsError
+from weekledger.sources.tables import CUSTOMERS, FACTS, REPORT_REQUESTS, MissingColumnsError
 from weekledger.storage import FileSystem
 
 HEADER = """
@@ -151,6 +151,10 @@ class TestManyReports:
         rejected = read_table(spark, f"{output}/rejected_requests").select("request_id", "reason")
         assert_same_rows(rejected.collect(), [(2, "no_segment"), (3, "no_run_date")])
 
+    def test_a_request_with_a_placeholder_date_gets_an_empty_report(self, spark, source):
+        add_file(source, REPORT_REQUESTS, [{"request_id": 1, "segment": "Segment A", "run_date": date.min}])
+        assert_same_rows(requested_reports(spark, source).select("raw_week", "net_revenue").collect(), [(0, None)])
+
     def test_a_rerun_replaces_only_its_own_cutoff_of_the_customer_reports(self, spark, source, output):
         for run_day in (3, 4):
             customer_weekly_report(spark, source, output, as_of=AsOf(date(2018, 1, run_day)))

@@ -47,6 +47,13 @@ def test_a_failed_update_leaves_the_version_before(spark, table):
     assert days_in(read_table(spark, table.path)) == ["2018-01-01"]
 
 
+def test_an_update_under_way_is_not_offered_for_expiry(spark, tmp_path):
+    offered = []
+    table = StoredTable(spark, str(tmp_path), "day date", check=lambda _: offered.append(table.unused_folders()))
+    table.overwrite(rows_on(spark, "2018-01-01"))
+    assert offered == [[]]
+
+
 def test_a_second_writer_is_refused(spark, table):
     rival = StoredTable(spark, table.path, "day date")
     table.append(rows_on(spark, "2018-01-01"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -114,6 +115,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         name: Pace(arguments.every, arguments.files_per_batch) if name == "pace" else getattr(arguments, name)
         for name in _keyword_defaults(job)
     }
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("weekledger").setLevel(logging.INFO)
     spark = build_session(f"weekledger {job.__name__}", arguments.master)
     try:
         if "output" in inspect.signature(job).parameters:

@@ -51,7 +51,7 @@ def _with_unknown_customers_marked(facts: DataFrame, customers: DataFrame) -> Da
     listed = customers.selectExpr("customer_id", "true AS listed")
     if fits_in_broadcast(listed):
         return lookup(facts, listed, "customer_id", "left").selectExpr("*", "listed IS NULL AS is_unknown")
-    unlisted = facts.select("customer_id").distinct().join(listed, "customer_id", "left").where("listed IS NULL")
+    unlisted = facts.select("customer_id").distinct().join(listed, "customer_id", "left_anti")
     marked = lookup(facts, materialize(unlisted.selectExpr("customer_id", "true AS unlisted")), "customer_id", "left")
     return marked.selectExpr("*", "unlisted OR customer_id IS NULL AS is_unknown")
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,6 @@ from weekledger.functions.money import amount_sums, amount_totals
 from weekledger.functions.weeks import year_and_week
 from weekledger.operators import weekly
 from weekledger.operators.joins import totals_through
-from weekledger.periods import Period
 from weekledger.sinks import report_files
 from weekledger.sinks.tables import write_table
 from weekledger.sources.tables import FACTS, REPORT_REQUESTS, Source, segmented_customers
@@ -48,8 +45,8 @@ def _requested_weeks(spark: SparkSession, source: Source, requests: DataFrame) -
     The facts are reduced to one row per segment and day before they meet the requests, so a further
     request costs two years of such rows, however many facts there are.
     """
-    earliest, latest = requests.agg(F.min("cutoff"), F.max("cutoff")).first()
-    needed = Period(date(max(earliest.year - 1, 1), 1, 1), latest).holds() if latest else F.lit(False)
+    first, last = requests.selectExpr("string(make_date(year(min(cutoff)) - 1, 1, 1))", "string(max(cutoff))").first()
+    needed = f"date BETWEEN DATE'{first}' AND DATE'{last}'" if last else "false"
     facts = FACTS.read(spark, source, *weekly.FACT_COLUMNS).where(needed)
     days = totals_through(facts, segmented_customers(spark, source), "customer_id", ["segment", "date"], amount_sums())
     stretches = requests.selectExpr(

@@ -6,6 +6,7 @@ Nothing is sent. A mailer reads the records under ``outbox/`` and attaches the n
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -22,6 +23,8 @@ SUBJECT_PREFIX = "Report for "
 FILE_EXTENSION = ".csv"
 OUTBOX = "outbox"
 
+_log = logging.getLogger(__name__)
+
 
 def report_file_name(cutoff: date) -> str:
     """The file name of a day's report."""
@@ -54,7 +57,9 @@ def write_report_files(reports: DataFrame, columns: Sequence[str], folder: str,
         )
         for entry in files.names(staging):
             (part,) = files.names(f"{staging}/{entry}")
-            files.move(f"{staging}/{entry}/{part}", f"{folder}/{entry.removeprefix('attachment=')}")
+            target = f"{folder}/{entry.removeprefix('attachment=')}"
+            files.move(f"{staging}/{entry}/{part}", target)
+            _log.info("published %s", target)
 
 
 def read_report_files(spark: SparkSession, folder: str, columns: Sequence[str], cutoffs: Sequence[date]) -> DataFrame:

@@ -11,6 +11,7 @@ A table has one writer at a time. Nothing is ever deleted; see :meth:`StoredTabl
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from datetime import date, timedelta
@@ -31,6 +32,8 @@ _PARTITION = "days_from"
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = "all"
 
+_log = logging.getLogger(__name__)
+
 
 def write_table(rows: DataFrame, folder: str, name: str, folders_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the table ``name``, in place of earlier rows, and return them as stored."""
@@ -112,9 +115,9 @@ class StoredTable:
         return [f"{self.path}/{folder}" for name in wanted for folder in stored[name]]
 
     def unused_folders(self) -> list[str]:
-        """The data folders that this version does not use, for a retention policy to expire."""
-        used = set(self.folders())
-        updates = [f"data/{name}" for name in self._files.names(f"{self.path}/data")]
+        """The folders of past updates that this version does not use, for a retention policy to expire."""
+        used, names = set(self.folders()), self._files.names(f"{self.path}/data")
+        updates = [f"data/{name}" for name in names if name < f"{self.version + 1:08d}"]
         written = [f"{self.path}/{folder}" for update in updates for folder in self._partitions_in(update).values()]
         return [folder for folder in written if folder not in used]
 
@@ -144,6 +147,7 @@ class StoredTable:
             raise RuntimeError(f"another writer has updated {self.path}")
         self._files.write_text(version_file, json.dumps(state))
         self.version, self._state = self.version + 1, state
+        _log.info("published version %d of %s", self.version, self.path)
 
     def _partition(self) -> Column:
         day = f"date({self._state['dated_by']})"

@@ -9,7 +9,7 @@ from weekledger.functions.money import AMOUNT_TYPE, AMOUNTS, ROW_GROSS, TOTAL_TY
 from weekledger.operators.joins import hot_key_test
 from weekledger.sinks.tables import StoredTable
 from weekledger.sources.tables import CAMPAIGNS, FACTS, Source
-from weekledger.storage import cached, output_folder
+from weekledger.storage import materialize_with, output_folder
 from weekledger.streaming.batches import CATCH_UP, Pace, lacks
 
 THRESHOLD_PERCENTAGES = (80, 100)
@@ -46,15 +46,16 @@ def stream_budget_alerts(
     def add_spend(batch: DataFrame, batch_id: int) -> None:
         if not lacks(alerts, batch_id):
             return
-        with cached(batch.groupBy("campaign_id", "loaded_at").agg(F.expr("sum(cents) AS cents"))) as arrived:
-            (since,) = arrived.agg(F.min("loaded_at")).first()
-            if since is None:
-                return
-            if lacks(loads, batch_id):
-                loads.append(arrived, batch_id)
-            if lacks(balances, batch_id):
-                entries = arrived.drop("loaded_at").unionByName(balances.read())
-                balances.overwrite(entries.groupBy("campaign_id").agg(F.expr("sum(cents) AS cents")), batch_id)
+        cents, earliest = F.expr("sum(cents) AS cents"), F.expr("min(loaded_at) AS loaded_at")
+        added, span = materialize_with(batch.groupBy("campaign_id").agg(cents, earliest), earliest)
+        if (since := span["loaded_at"]) is None:
+            return
+        if lacks(loads, batch_id):
+            loads.append(batch.groupBy("campaign_id", "loaded_at").agg(cents), batch_id)
+        if lacks(balances, batch_id):
+            entries = added.drop("loaded_at").unionByName(balances.read())
+            balances.overwrite(entries.groupBy("campaign_id").agg(cents), batch_id)
+
         recent = loads.read(loads.partitions_between(since.date())).where(f"loaded_at >= TIMESTAMP_NTZ'{since}'")
         settled = alerts.read().where(f"reached_at < TIMESTAMP_NTZ'{since}'")
         reached = _over_thresholds(recent, balances.read().join(budgets, "campaign_id")).unionByName(settled)

@@ -9,7 +9,7 @@ from weekledger.functions.money import TOTALS_SCHEMA, amount_totals
 from weekledger.sinks.tables import StoredTable
 from weekledger.sources.feed import MEMBERS, parse_messages
 from weekledger.sources.tables import FACT_KEY, FACTS, FEED, Source
-from weekledger.storage import cached, output_folder
+from weekledger.storage import cached, materialize, output_folder
 from weekledger.streaming.batches import CATCH_UP, Pace, lacks
 
 _FACTS_SCHEMA = f"{FACTS.schema_of(*FACT_KEY)}, messages bigint, {TOTALS_SCHEMA}"
@@ -44,12 +44,12 @@ def stream_feed_to_facts(
                 quarantine.append(parsed.where("reason IS NOT NULL").selectExpr(*FEED.types, "reason"), batch_id)
             valid = parsed.where("reason IS NULL").selectExpr("message_id", "digest", *MEMBERS)
             known = counted.read(counted.partitions_of(valid))
-            with cached(valid.distinct().join(known, _IDENTITY, "left_anti")) as fresh:
-                # The facts go first: a batch that is repeated after a stop finds the same messages fresh.
-                if lacks(facts, batch_id):
-                    touched = facts.partitions_of(fresh)
-                    facts.replace(touched, _added(facts.read(touched), fresh), batch_id)
-                counted.append(fresh.select(_IDENTITY), batch_id)
+            fresh = materialize(valid.distinct().join(known, _IDENTITY, "left_anti"))
+        # The facts go first: a batch that is repeated after a stop finds the same messages fresh.
+        if lacks(facts, batch_id):
+            touched = facts.partitions_of(fresh)
+            facts.replace(touched, _added(facts.read(touched), fresh), batch_id)
+        counted.append(fresh.select(_IDENTITY), batch_id)
 
     return pace.run(pace.read(spark, source, FEED), add_messages, facts)
 

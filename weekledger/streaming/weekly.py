@@ -17,7 +17,7 @@ from weekledger.operators.joins import lookup, totals_through
 from weekledger.periods import DEFAULT_AS_OF, AsOf, Period
 from weekledger.sinks.tables import StoredTable
 from weekledger.sources.tables import CORRECTIONS, FACT_KEY, FACTS, Source, segmented_customers
-from weekledger.storage import cached, materialize_with, output_folder
+from weekledger.storage import materialize_with, output_folder
 from weekledger.streaming.batches import CATCH_UP, Pace, lacks
 
 _WEEK = ["segment", "year", "raw_week"]
@@ -82,13 +82,12 @@ def stream_corrected_weekly_totals(
     def correct(batch: DataFrame, batch_id: int) -> None:
         if not lacks(in_force, batch_id):
             return
-        with cached(winning_corrections(batch)) as arrived:
-            touched = in_force.partitions_of(arrived)
-            former = in_force.read(touched)
-            newer, span = materialize_with(
-                _newer_than(arrived, former),
-                *(F.expr(f"{end}(if(former IS NULL, date, NULL)) AS {end}") for end in ("min", "max")),
-            )
+        touched = in_force.partitions_of(batch)
+        former = in_force.read(touched)
+        newer, span = materialize_with(
+            _newer_than(winning_corrections(batch), former),
+            *(F.expr(f"{end}(if(former IS NULL, date, NULL)) AS {end}") for end in ("min", "max")),
+        )
         # The totals go first: a batch that is repeated after a stop still finds the former corrections.
         if lacks(totals, batch_id):
             in_reach = facts.where(Period(span["min"], span["max"]).holds() if span["min"] else "false")
