@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WEEK_NUMBER_SQL = "int((dayofyear({day}) + 7 - dayofweek({day})) div 7)"
+WEEK_LABEL_SQL = "concat(lpad(string({week}), 2, '0'), '_', lpad(string({year}), 4, '0'))"
+
 
 def week_number(day: str = "date") -> Column:
     """The number of Sundays in the day's year up to and including the day."""
-    return F.expr(f"int((dayofyear({day}) + 7 - dayofweek({day})) div 7)")
+    return F.expr(WEEK_NUMBER_SQL.format(day=day))
 
 
 def year_and_week(day: str = "date") -> dict[str, Column]:
@@ -22,7 +25,7 @@ def year_and_week(day: str = "date") -> dict[str, Column]:
 
 def week_label(week: str = "raw_week", year: str = "year") -> Column:
     """A label such as ``05_2018``."""
-    return F.expr(f"concat(lpad(string({week}), 2, '0'), '_', lpad(string({year}), 4, '0'))")
+    return F.expr(WEEK_LABEL_SQL.format(week=week, year=year))
 
 
 def sunday_of(day: str = "date") -> Column:

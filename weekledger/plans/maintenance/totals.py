@@ -35,7 +35,8 @@ def add_loads(totals: StoredTable, facts: DataFrame, loaded_before: datetime | N
     """Add the facts loaded since the last batch, up to ``loaded_before`` if given.
 
     The time of the newest load is recorded in the same step as the totals, so a batch that comes
-    twice, or again after a stop, adds nothing. Only partitions with new facts are rewritten.
+    twice, or again after a stop, adds nothing. Only partitions with new facts are rewritten. This
+    relies on loads appearing whole and in the order of their ``loaded_at``.
     """
     if totals.progress:
         facts = facts.where(f"loaded_at > TIMESTAMP_NTZ'{totals.progress['loaded_through']}'")

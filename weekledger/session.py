@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Streams and iterative jobs run the same plans again and again; keep their generated code.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # No job adds classes to a session, and looking for them slows down compiling each plan.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording the Python line of every column operation makes plans slow to build.
