@@ -68,7 +68,7 @@ def _add_shared_options(command: argparse.ArgumentParser) -> None:
     )
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print; default: 20")
     command.add_argument("--master", help="the Spark master, unless spark-submit names one")
-    command.add_argument("--jdbc-options", type=Path, metavar="FILE", help="JSON with user, password, driver, ...")
+    command.add_argument("--jdbc-options", type=Path, metavar="FILE", help="JSON with user, password and the like")
     command.add_argument("--jdbc-slices", type=int, default=Database.slices, metavar="N", help="connections per table")
 
 

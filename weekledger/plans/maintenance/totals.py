@@ -102,7 +102,8 @@ def report_from_weekly_totals(
     old, new = (Period(sunday_on_or_before(day), day) for day in (as_of.last_year_to_date.last, as_of.cutoff))
     in_cut_week = old.holds("first_date") | new.holds("first_date")
     cut_weeks = facts.withColumns(year_and_week()).withColumnRenamed("date", "first_date").where(in_cut_week)
-    parts = totals.read().where(~in_cut_week).unionByName(cut_weeks, allowMissingColumns=True)
+    stored = totals.read(totals.partitions_between(sunday_on_or_before(as_of.since_last_year.first), as_of.cutoff))
+    parts = stored.where(~in_cut_week).unionByName(cut_weeks, allowMissingColumns=True)
     weeks = totals_through(
         parts.where(as_of.in_either_year("first_date")),
         segment_members(spark, source, segment),

@@ -37,9 +37,9 @@ def daily_report_backfill(
     if span.days < 1:
         raise ValueError(f"the first cutoff {span.first} lies after the last cutoff {span.last}")
     folder = output_folder(spark, output, "daily_report_backfill")
-    files = set(FileSystem(spark, folder).names(folder))
+    published = set(FileSystem(spark, folder).names(folder))
     cutoffs = [span.first + offset * DAY for offset in range(span.days)]
-    finished = [cutoff for cutoff in cutoffs if report_files.report_file_name(cutoff) in files]
+    finished = [cutoff for cutoff in cutoffs if report_files.report_file_name(cutoff) in published]
     within_one_year = span.first.year == span.last.year
     columns = weekly.report_columns(span.last.year - 1 if within_one_year else weekly.LAST_YEAR_SUFFIX)
 
