@@ -1,10 +1,13 @@
 """Jobs that update stored tables can be repeated and resumed."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
+import pytest
+
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.warehouse import add_file, correction, customer, fact, write_warehouse
+from weekledger import AsOf
 from weekledger.plans.maintenance.facts import fact_corrections_merge, fact_latest_load, fact_validate_publish
 from weekledger.plans.maintenance.segments import customer_dimension_upsert
 from weekledger.plans.maintenance.totals import (
@@ -13,6 +16,7 @@ from weekledger.plans.maintenance.totals import (
     weekly_totals_incremental,
     weekly_totals_table,
 )
+from weekledger.plans.reports.business import weekly_business_report
 from weekledger.sinks.tables import StoredTable, read_table
 from weekledger.sources.tables import CORRECTIONS, FACTS
 from weekledger.sql_text import sql_of
@@ -71,6 +75,13 @@ def test_a_daily_report_from_the_totals_does_not_need_the_old_loads(spark, tmp_p
     assert [(row.raw_week, row.net_revenue) for row in report.collect()] == [(0, None), (9, 11), (38, 7)]
 
 
+@pytest.mark.parametrize("run_date", [date(2016, 3, 1), date(2017, 3, 2), date(2018, 1, 1), date(2018, 1, 3)])
+def test_the_report_from_totals_equals_the_one_from_facts_at_calendar_edges(spark, awkward_tables, run_date):
+    from_totals = report_from_weekly_totals(spark, awkward_tables, as_of=AsOf(run_date))
+    from_facts = weekly_business_report(spark, awkward_tables, as_of=AsOf(run_date))
+    assert from_totals.collect() == from_facts.collect()
+
+
 def test_applying_the_segment_log_again_changes_nothing(spark, awkward_tables, tmp_path):
     first, second = (customer_dimension_upsert(spark, awkward_tables, tmp_path).collect() for _ in range(2))
     assert {row.outcome for row in first} == {"inserted", "updated", "unchanged"}

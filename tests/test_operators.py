@@ -36,10 +36,12 @@ def test_a_salted_lookup_equals_the_plain_join(skewed, dimension, no_broadcasts,
     assert_same_rows(lookup(skewed, dimension, "key", how).collect(), skewed.join(dimension, "key", how).collect())
 
 
-def test_a_salted_lookup_spreads_the_hot_key_over_tasks(skewed, dimension, no_broadcasts, configure):
+@pytest.mark.parametrize("shape", ["one_partition", "exact_copies"])
+def test_a_salted_lookup_spreads_the_hot_key_over_tasks(skewed, dimension, no_broadcasts, configure, shape):
     configure("spark.sql.adaptive.enabled", "false")
     configure("spark.sql.shuffle.partitions", 16)
-    sizes = lookup(skewed, dimension, "key", "left").groupBy(F.spark_partition_id()).count()
+    rows = skewed.repartition(1) if shape == "one_partition" else skewed.select("key")
+    sizes = lookup(rows, dimension, "key", "left").groupBy(F.spark_partition_id()).count()
     assert max(row["count"] for row in sizes.collect()) < 3000
 
 

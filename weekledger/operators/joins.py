@@ -76,12 +76,20 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
     is_hot = hot_key_test(rows if keys_from is None else keys_from, keys)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Salting by input partition also divides exact copies, and a retried task salts the same way.
-    salted = rows.withColumn("_salt", F.expr(f"if({is_hot}, spark_partition_id() % {salts}, 0)"))
+    salted = rows.withColumn("_salt", F.expr(f"if({is_hot}, int(pmod({_row_hash(rows)}, {salts})), 0)"))
     copies = table.withColumn("_salt", F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))"))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def _row_hash(rows: DataFrame) -> str:
+    """SQL for a number that scatters a key's rows, and that a retried task works out the same way.
+
+    Ids, dates and times scatter the rows of one input partition, and its number scatters exact copies.
+    """
+    exact = [column for column, kind in rows.dtypes if kind in ("int", "bigint", "date", "timestamp_ntz")]
+    return f"xxhash64({', '.join(['spark_partition_id()', *exact])})"
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str:
     """SQL that is true for the ``HOT_KEYS`` commonest keys of a sample. It steers plans, never results."""
     key_hash = f"xxhash64({', '.join(keys)})"

@@ -83,7 +83,8 @@ def year_end_outlook(
     ``level`` is ``segment`` for a segment's total, ``customer`` for each of its customers with facts
     this year or lately, and ``newcomers`` for business expected from others. The amounts of the last
     two add up exactly to the first. The ranges, meant to hold the outcome with chance ``coverage``,
-    do not add up: customers' own errors partly cancel.
+    do not add up: customers' own errors partly cancel. An idle customer's range has no width, since
+    its possible return is counted among the newcomers.
     """
     past = f"year < {as_of.year}"
     customers, learned = materialize_with(
