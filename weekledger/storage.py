@@ -25,6 +25,10 @@ class FileSystem:
     def _java_class(self, name: str):
         return getattr(self._jvm, name)
 
+    def address(self, path: str) -> str:
+        """``path`` as a full URI, for readers that do not know Hadoop's default file system."""
+        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         return self._fs.exists(self._path(path))
