@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekledger.llm.corpus import DOCUMENTS
+from weekledger.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, in_fold
 from weekledger.llm.credentials import find_credentials
+from weekledger.llm.decontamination import find_contamination
+from weekledger.llm.jaccard import near_duplicate_groups
+from weekledger.llm.language_id import identify_languages, train_identifier
+from weekledger.llm.language_model import score_documents
 from weekledger.llm.packing import pack_documents
+from weekledger.llm.passages import remove_repeated_passages
 from weekledger.llm.token_files import read_token_files, write_token_files
 from weekledger.llm.tokens import Encoder, tokenizer_path
+from weekledger.llm.toxicity import classify_documents, train_chain
 from weekledger.sources.tables import Source
 from weekledger.storage import output_folder
 
@@ -32,6 +38,31 @@ def token_file_index(
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def toxicity_scores(spark: SparkSession, source: Source) -> DataFrame:
+    """Whether each document is toxic, from a chain that first judges spam, which is what has ``quality`` 0."""
+    docs = _texts(spark, source)
+    labels = LABELS.read(spark, source).withColumn("spam", 1 - F.col("quality"))
+    scores = classify_documents(docs, train_chain(docs, labels, ["spam", "toxic"]))
+    return scores.selectExpr("doc_id", "toxic_probability > 0.5 AS toxic", "toxic_probability", "spam_probability")
+
+
+def language_model_scores(spark: SparkSession, source: Source) -> DataFrame:
+    """Each document's log10 probability under a trigram model, for which a fifth of the ids is held out."""
+    return score_documents(_texts(spark, source), held_out=in_fold(1, 5))
+
+
+def predicted_languages(spark: SparkSession, source: Source) -> DataFrame:
+    """Each document's language, by an identifier for which a quarter of the ids is held out."""
+    docs, held_out = DOCUMENTS.read(spark, source, "doc_id", "text", "lang"), in_fold(2, 4)
+    predicted = identify_languages(docs, train_identifier(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicates(spark: SparkSession, source: Source) -> DataFrame:
+    """Each document's group of near copies: five-word shingles, linked from a Jaccard similarity of 0.8."""
+    return near_duplicate_groups(_texts(spark, source))
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
@@ -50,8 +81,27 @@ def credential_findings(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def benchmark_overlap(spark: SparkSession, source: Source) -> DataFrame:
+    """Per document: how many words lie in ten-word windows of benchmark items, and a digest of those items' ids."""
+    return find_contamination(_texts(spark, source), BENCHMARK.read(spark, source)).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(hit_words)) AS n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "size(hit_words) > 0 AS contaminated",
+    )
+
+
 def packing_plan(spark: SparkSession, source: Source, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document, closed by id 1, lies in sequences of 2,048 tokens."""
     pieces = pack_documents(_texts(spark, source), Encoder(tokenizer_path(TOKENIZER, tokenizer_dir), end_id=1))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def deduplicated_passages(spark: SparkSession, source: Source) -> DataFrame:
+    """Each document without the passages of 50 words or more that it repeats from an earlier one, and their sources."""
+    cleaned = remove_repeated_passages(_texts(spark, source))
+    sources = F.sort_array(F.array_distinct("passages.source_doc_id")).alias("source_doc_ids")
+    return cleaned.select("doc_id", "removed_chars", sources, "passages", "text")
