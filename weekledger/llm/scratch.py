@@ -11,17 +11,21 @@ from weekledger.storage import scratch_folder, scratch_scope
 
 # Rows may have megabytes, so the writer must look at a row group's size early and close it soon.
 _WRITE_OPTIONS = {"compression": "zstd", "parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
+# Without this, shuffle files stay until their plan happens to be garbage-collected. It changes no result.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``rows`` to a scratch table, which survives lost executors, and free the shuffles behind it."""
     spark = rows.sparkSession
     folder = folder or scratch_folder(spark)
-    rows.write.mode("append").options(**_WRITE_OPTIONS).parquet(folder)
-    stored = spark.read.schema(rows.schema).parquet(folder)
-    # Spark removes shuffle files when their plan is garbage-collected, by itself only every half hour.
-    spark._jvm.System.gc()
-    return stored
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, True)
+    try:
+        rows.write.mode("append").options(**_WRITE_OPTIONS).parquet(folder)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
