@@ -64,7 +64,8 @@ def test_odd_rows_get_the_fingerprint_of_their_text(spark):
 
 def test_versions_and_stored_fingerprints_compare_alike(spark):
     text = prose("versions", 400)
-    rows = frame(spark, [(1, text, edited(text, 200)), (2, None, ""), (3, text, None)], "id int, old string, new string")
+    versions = [(1, text, edited(text, 200)), (2, None, ""), (3, text, None)]
+    rows = frame(spark, versions, "id int, old string, new string")
     compared = fingerprint_versions(rows, "old", ["new"], ["id"])
     found = compared.select("near_new", likeness("fingerprint", "new_fingerprint")).orderBy("id").collect()
     assert found == [(value, value) for value in (near(text, edited(text, 200)), 1.0, 0.0)]

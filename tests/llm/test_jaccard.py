@@ -21,7 +21,7 @@ def shingles(text: str | None, width: int = 5) -> frozenset:
 
 def all_links(sets: list[frozenset], percent: int) -> list[tuple[int, int]]:
     pairs = combinations(enumerate(sets), 2)
-    return [(i, j) for (i, a), (j, b) in pairs if (both := len(a & b)) and 100 * both >= percent * (len(a) + len(b) - both)]
+    return [(i, j) for (i, a), (j, b) in pairs if a & b and 100 * len(a & b) >= percent * len(a | b)]
 
 
 def groups_of(count: int, links: list[tuple[int, int]]) -> list[set[int]]:
@@ -48,7 +48,8 @@ def related_documents() -> list:
     texts += [" ".join(ribbon[start : start + 100]) for start in range(0, 300, 9)]
     texts += [" ".join(edge[:length]) for length in (84, 104)] + [" ".join(edge[::-1][:length]) for length in (84, 105)]
     texts += [f"{prose('footer', 40)} {prose(seed, draw.randint(0, 14))}" for seed in range(40)]
-    texts += ["Two WORDS", "two\twords\n", "two words more", "ÉCOLE", "éCOLE", "la " * 5, "la " * 90, prose("no id", 60)]
+    texts += ["Two WORDS", "two\twords\n", "two words more", "ÉCOLE", "éCOLE"]
+    texts += ["la " * 5, "la " * 90, prose("no id", 60)]
     draw.shuffle(texts)
     return list(enumerate(texts)) + odd_documents(20_000) + [(9100, edited(prose("long", 20_000), 5, 19_999))]
 
@@ -74,7 +75,12 @@ def test_no_link_between_different_sets_is_lost(spark):
 
 def test_a_large_family_is_connected_without_trying_all_its_pairs(spark, monkeypatch):
     tried, verify = [], jaccard._verified
-    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *rest: tried.append(pairs.distinct().count()) or verify(pairs, *rest))
+
+    def count_and_verify(pairs, *rest):
+        tried.append(pairs.distinct().count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(jaccard, "_verified", count_and_verify)
     original = prose("family", 150)
     docs = [(doc_id, f"{edited(original, doc_id % 150)} copy{doc_id}") for doc_id in range(1200)]
     assert near_duplicate_groups(frame(spark, docs)).select("component_id").distinct().collect() == [(0,)]

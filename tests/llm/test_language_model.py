@@ -71,7 +71,8 @@ def test_scores_are_those_of_a_plain_model_however_the_corpus_is_cut(spark, monk
         base = sum(math.log10((count + 0.5) / (total + 0.5 * (every.vocabulary + 1))) for count in counts)
         mixtures = (every.estimates(gram, every.vocabulary) for gram in grams)
         score = sum(math.log10(weights[bucket] @ estimates) for bucket, estimates in mixtures)
-        assert (result.held_out, result.n_known, result.train_tokens) == (bool(row.unseen), sum(map(bool, counts)), total)
+        assert result.held_out == bool(row.unseen)
+        assert (result.n_known, result.train_tokens) == (sum(map(bool, counts)), total)
         assert result.base_score == pytest.approx(base, rel=1e-9)
         assert result.score == pytest.approx(score, rel=5e-3)
 

@@ -43,12 +43,12 @@ def assert_sound_and_complete(found: list, texts: dict[int, str]) -> None:
 @given(st.lists(st.lists(st.integers(0, 9), max_size=20), min_size=1, max_size=3), st.integers(1, 6))
 def test_each_long_subsequence_lies_in_one_window_that_has_its_min_hash(texts, width):
     hashes, offsets = np.array(sum(texts, []), np.uint64) << np.uint64(32), np.cumsum([0, *map(len, texts)])
-    windows = compact_windows(hashes, offsets[:-1], offsets[1:], width)
+    left, centre, right = windows = compact_windows(hashes, offsets[:-1], offsets[1:], width)
     first, stop = windows.starts(width)
     for low, high in zip(offsets, offsets[1:]):
         for start, end in ((start, end) for start in range(low, high) for end in range(start + width, high + 1)):
-            holds = (windows.left <= start) & (start <= windows.centre) & (windows.centre < end) & (end <= windows.right)
-            assert hashes[windows.centre[holds]].tolist() == [hashes[start:end].min()]
+            holds = (left <= start) & (start <= centre) & (centre < end) & (end <= right)
+            assert hashes[centre[holds]].tolist() == [hashes[start:end].min()]
             assert end - start > width or np.array_equal(holds, (first <= start) & (start < stop))
 
 

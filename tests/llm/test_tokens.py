@@ -136,7 +136,8 @@ def cut(docs: list, capacity: int, end_id: int) -> list[tuple]:
 def gapless_sequences(pieces: list, capacity: int) -> dict[int, list]:
     sequences = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.offset):
-        assert piece.offset == sum(earlier.length for earlier in sequences[piece.sequence_id]) <= capacity - piece.length
+        assert piece.offset == sum(earlier.length for earlier in sequences[piece.sequence_id])
+        assert piece.offset + piece.length <= capacity
         sequences[piece.sequence_id].append(piece)
     return sequences
 

@@ -153,7 +153,7 @@ def _findings(docs: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
         schema = f"row_key {ROW_KEY_TYPE}, n_words bigint, probes array<{_PROBE}>"
         probed = store(docs.mapInArrow(partial(_probe, _Sieve(prefixes), overlap), schema))
         merged = {"hit_words": "sequence(start, start + length - 1)", "item_ids": "item_ids"}
-        unions = (f"sort_array(array_distinct(flatten(collect_set({each})))) AS {name}" for name, each in merged.items())
+        unions = (f"sort_array(array_distinct(flatten(collect_set({of})))) AS {name}" for name, of in merged.items())
         hits = _occurrences(probed, prefixes).groupBy("row_key").agg(*map(F.expr, unions))
         found = (f"coalesce({name}, array()) AS {name}" for name in merged)
         return keep(probed.join(hits, "row_key", "left").selectExpr("row_key", "n_words", *found))

@@ -167,7 +167,9 @@ def _pairs_across_components(contenders: DataFrame, similarity: Similarity) -> D
         "*", own_tile("outsiders").alias("across"), every_tile("members").alias("down")
     )
     other = F.struct("id", "size", "rest", "component").alias("other")
-    others = contenders.select("token", other, every_tile("outsiders").alias("across"), own_tile("members").alias("down"))
+    others = contenders.select(
+        "token", other, every_tile("outsiders").alias("across"), own_tile("members").alias("down")
+    )
     return (
         outsiders.join(others, ["token", "across", "down"])
         .where("other.component = main OR other.component < component")
