@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from itertools import takewhile
 from pathlib import Path
 
 import pytest
@@ -58,14 +59,46 @@ def no_broadcasts(configure: Callable[[str, object], None]) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+def _sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
+@pytest.fixture
+def plans_run(spark: SparkSession, configure: Callable[[str, object], None]) -> Callable[[Callable], list[str]]:
+    """Call a function, and give the physical plans of all the queries that it ran."""
+    configure("spark.sql.maxMetadataStringLength", 100_000)
+    configure("spark.sql.adaptive.enabled", False)
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def newest_first() -> Iterator:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        queries = history.executionsList()
+        return (queries.apply(place) for place in reversed(range(queries.size())))
+
+    def record(action: Callable) -> list[str]:
+        last = next((query.executionId() for query in newest_first()), -1)
+        action()
+        ran = takewhile(lambda query: query.executionId() > last, newest_first())
+        return [query.physicalPlanDescription() for query in ran]
+
+    return record
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

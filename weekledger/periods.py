@@ -95,6 +95,11 @@ class AsOf:
         """``history_years`` full years and the year to date; it leaves out placeholder dates."""
         return Period(date(self.year - self.history_years, 1, 1), self.cutoff)
 
+    @property
+    def both_years(self) -> tuple[Period, Period]:
+        """The two stretches that the report compares."""
+        return self.last_year_to_date, self.year_to_date
+
     def in_either_year(self, column: str = "date") -> Column:
         """True for dates in the year to date or in the same stretch of last year."""
         return self.last_year_to_date.holds(column) | self.year_to_date.holds(column)

@@ -18,7 +18,7 @@ def account_group_revenue(spark: SparkSession, source: Source, *, as_of: AsOf =
     A customer with no listed parent is a root, and so is the smallest id of an ownership loop.
     """
     links = CUSTOMERS.read(spark, source, "customer_id", "parent_customer_id").toDF("id", "parent")
-    own = year_totals(FACTS.read(spark, source, "date", "customer_id", "revenue"), as_of)
+    own = year_totals(FACTS.read(spark, source, "date", "customer_id", "revenue", within=as_of.both_years), as_of)
     forest = (
         find_roots(links)
         .join(own.withColumnRenamed("customer_id", "id"), "id", "left")
@@ -42,8 +42,7 @@ def campaign_renewal_chains(spark: SparkSession, source: Source, *, as_of: AsOf
     """
     links = CAMPAIGNS.read(spark, source, "campaign_id", "renews_campaign_id").toDF("id", "parent")
     own = (
-        FACTS.read(spark, source, "date", "campaign_id", *AMOUNTS)
-        .where(as_of.history.holds())
+        FACTS.read(spark, source, "date", "campaign_id", *AMOUNTS, within=[as_of.history])
         .groupBy(F.expr("campaign_id AS id"))
         .agg(F.expr("min(date) AS first_date"), F.expr("max(date) AS last_date"), *net_and_gross())
     )

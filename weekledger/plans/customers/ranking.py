@@ -21,8 +21,7 @@ def revenue_concentration(spark: SparkSession, source: Source, *, as_of: AsOf =
     Ties go to the smaller id. The ranking is exact, yet no task sorts more than a block of it.
     """
     nets = (
-        FACTS.read(spark, source, "date", "customer_id", "revenue")
-        .where(as_of.year_to_date.holds())
+        FACTS.read(spark, source, "date", "customer_id", "revenue", within=[as_of.year_to_date])
         .groupBy("customer_id")
         .agg(sum_or_zero("revenue").alias("net"))
         .where("net > 0")

@@ -21,8 +21,7 @@ def cohort_retention(spark: SparkSession, source: Source, *, as_of: AsOf = DEFAU
     finished = Period(as_of.history.first, as_of.run_date.replace(day=1) - DAY)
     last_month = 12 * finished.last.year + finished.last.month - 1
     months = (
-        FACTS.read(spark, source, "date", "customer_id", "revenue")
-        .where(finished.holds())
+        FACTS.read(spark, source, "date", "customer_id", "revenue", within=[finished])
         .where("customer_id IS NOT NULL AND revenue > 0")
         .groupBy("customer_id", F.expr("12 * year(date) + month(date) - 1 AS month"))
         .agg(sum_or_zero("revenue").alias("net"))

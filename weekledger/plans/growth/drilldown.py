@@ -22,7 +22,7 @@ def revenue_rollup(spark: SparkSession, source: Source, *, as_of: AsOf = DEFAULT
     and time are made per customer first. A customer has one segment, so the rows of each group are
     then its distinct customers.
     """
-    facts = FACTS.read(spark, source, *FACT_KEY, *AMOUNTS).where(as_of.history.holds())
+    facts = FACTS.read(spark, source, *FACT_KEY, *AMOUNTS, within=[as_of.history])
     months = totals_through(
         facts.selectExpr("*", "trunc(date, 'month') AS month"),
         CAMPAIGNS.read(spark, source, "campaign_id", "channel"),
@@ -69,7 +69,7 @@ def weekly_margin_percentiles(spark: SparkSession, source: Source, *, as_of: AsO
     and never gathered in one place, however many there are.
     """
     week = ["segment", "year", "raw_week"]
-    facts = FACTS.read(spark, source, *FACT_KEY, *AMOUNTS).where(as_of.in_either_year())
+    facts = FACTS.read(spark, source, *FACT_KEY, *AMOUNTS, within=as_of.both_years)
     campaigns = totals_through(
         facts.where("campaign_id IS NOT NULL").withColumns(year_and_week()),
         segmented_customers(spark, source),

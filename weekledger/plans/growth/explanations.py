@@ -35,7 +35,7 @@ def revenue_bridge(spark: SparkSession, source: Source, *, as_of: AsOf = DEFAULT
     """
     old, new = f"net_{as_of.last_year}", f"net_{as_of.year}"
     return (
-        year_totals(FACTS.read(spark, source, "date", "customer_id", "revenue"), as_of)
+        year_totals(FACTS.read(spark, source, "date", "customer_id", "revenue", within=as_of.both_years), as_of)
         .join(segmented_customers(spark, source), "customer_id")
         .groupBy("segment", F.expr(f"{_MOVEMENT} AS movement"))
         .agg(F.expr("count(*) AS customers"), total("net_old").alias(old), total("net_new").alias(new))
@@ -53,7 +53,7 @@ def margin_mix_rate(spark: SparkSession, source: Source, *, as_of: AsOf = DEFAUL
     kept_gross_new = "sum(gross_new) FILTER (WHERE kept)"
     net_at_old_rates = "sum(try_divide(double(net_old), gross_old) * gross_new) FILTER (WHERE kept)"
     return (
-        year_totals(FACTS.read(spark, source, *FACT_COLUMNS), as_of, with_gross=True)
+        year_totals(FACTS.read(spark, source, *FACT_COLUMNS, within=as_of.both_years), as_of, with_gross=True)
         .selectExpr("*", "gross_old > 0 AND gross_new > 0 AS kept")
         .join(segmented_customers(spark, source), "customer_id")
         .groupBy("segment")
@@ -90,8 +90,7 @@ def weekly_top_decliners(
     shared = min(period.weeks for period in full_weeks)
     old, new = (Period(period.first, period.first + shared * WEEK - DAY) for period in full_weeks)
     declines = (
-        FACTS.read(spark, source, "date", "customer_id", "revenue")
-        .where(old.holds() | new.holds())
+        FACTS.read(spark, source, "date", "customer_id", "revenue", within=[old, new])
         .groupBy("customer_id", week_number().alias("raw_week"))
         .agg(*_nets_by_year(as_of.year_to_date.first))
         .withColumn("decline", as_total("net_old - net_new"))
@@ -156,7 +155,7 @@ def decline_drivers(spark: SparkSession, source: Source, *, as_of: AsOf = DEFAUL
 def _slices(spark: SparkSession, source: Source, as_of: AsOf) -> DataFrame:
     """Both years' revenue of every slice, and of the whole business as the slice with none ``fixed``."""
     per_customer = totals_through(
-        FACTS.read(spark, source, *FACT_KEY, "revenue").where(as_of.in_either_year()),
+        FACTS.read(spark, source, *FACT_KEY, "revenue", within=as_of.both_years),
         CAMPAIGNS.read(spark, source, "campaign_id", "channel"),
         on="campaign_id",
         keys=["customer_id", "channel"],

@@ -23,7 +23,7 @@ def ytd_running_comparison(spark: SparkSession, source: Source, *, as_of: AsOf =
     A customer is counted on the day of its year's first fact, which turns the running count of
     distinct customers into a running sum.
     """
-    facts = FACTS.read(spark, source, *FACT_COLUMNS).where(as_of.in_either_year())
+    facts = FACTS.read(spark, source, *FACT_COLUMNS, within=as_of.both_years)
     customers = segmented_customers(spark, source)
     newcomers = (
         facts.groupBy("customer_id", F.year("date"))
@@ -65,8 +65,7 @@ def like_for_like_growth(spark: SparkSession, source: Source, *, as_of: AsOf = D
     current = as_of.year_to_date
     prior = Period(current.first - YEAR_OF_WEEKS, current.last - YEAR_OF_WEEKS)
     per_customer = (
-        FACTS.read(spark, source, "date", "customer_id", "revenue")
-        .where(current.holds() | prior.holds())
+        FACTS.read(spark, source, "date", "customer_id", "revenue", within=[current, prior])
         # Late in December the year's first days are both current and prior.
         .selectExpr("*", f"posexplode(array(date, date + {YEAR_OF_WEEKS.days})) AS (years_back, counted_on)")
         .where(current.holds("counted_on"))

@@ -46,8 +46,7 @@ def segment_prediction(
     numbers = range(len(segments))
     names = F.lit(list(segments))
     customers = materialize(
-        FACTS.read(spark, source, "date", "customer_id", "revenue", "cost", "datacost")
-        .where(as_of.history.holds())
+        FACTS.read(spark, source, "date", "customer_id", "revenue", "cost", "datacost", within=[as_of.history])
         .groupBy("customer_id")
         .agg(*(F.expr(f"{trait} AS {name}") for name, trait in _TRAITS.items()))
         .join(CUSTOMERS.read(spark, source, "customer_id", "segment", *_CATEGORIES), "customer_id")
@@ -122,8 +121,7 @@ def customer_behaviour_clusters(
 def _behaviour(spark: SparkSession, source: Source, as_of: AsOf) -> DataFrame:
     """The four features per customer. Distinct days are counted from 64-day bit masks."""
     return (
-        FACTS.read(spark, source, "date", "customer_id", "revenue", "cost", "datacost")
-        .where(as_of.since_last_year.holds())
+        FACTS.read(spark, source, "date", "customer_id", "revenue", "cost", "datacost", within=[as_of.since_last_year])
         .where("customer_id IS NOT NULL AND revenue > 0")
         .groupBy("customer_id", F.expr("unix_date(date) div 64"))
         .agg(

@@ -104,7 +104,7 @@ def gross_formula_comparison(spark: SparkSession, source: Source, *, as_of: AsOf
     revenue with the costs taken off instead of added.
     """
     weeks = totals_through(
-        FACTS.read(spark, source, *FACT_COLUMNS).where(as_of.in_either_year()).withColumns(year_and_week()),
+        FACTS.read(spark, source, *FACT_COLUMNS, within=as_of.both_years).withColumns(year_and_week()),
         segmented_customers(spark, source),
         on="customer_id",
         keys=["segment", "year", "raw_week"],

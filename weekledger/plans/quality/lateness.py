@@ -28,8 +28,7 @@ def report_restatement(spark: SparkSession, source: Source, *, as_of: AsOf = DEF
         "current_gross": sum_or_zero(ROW_GROSS),
     }
     per_customer = (
-        FACTS.read(spark, source, *FACT_COLUMNS, "loaded_at")
-        .where(as_of.year_to_date.holds())
+        FACTS.read(spark, source, *FACT_COLUMNS, "loaded_at", within=[as_of.year_to_date])
         .withColumns({"raw_week": week_number(), "late": F.expr("date(loaded_at)") > published_on})
         .groupBy("customer_id", "raw_week")
         .agg(*(figure.alias(name) for name, figure in figures.items()), F.expr("count_if(late) AS late_facts"))
@@ -107,8 +106,7 @@ def campaign_missing_days(spark: SparkSession, source: Source, *, as_of: AsOf =
         .where("first_due <= last_due")
     )
     reported = (
-        FACTS.read(spark, source, "date", "campaign_id")
-        .where(history.holds())
+        FACTS.read(spark, source, "date", "campaign_id", within=[history])
         .groupBy("campaign_id")
         .agg(F.expr("sort_array(collect_set(date)) AS reported"))
     )

@@ -50,7 +50,7 @@ def all_segments_report(
     spark: SparkSession, source: Source, output: str | None = None, *, as_of: AsOf = DEFAULT_AS_OF
 ) -> DataFrame:
     """The report of every segment in the customer list, from one scan, each in a file of its own."""
-    facts = FACTS.read(spark, source, *weekly.FACT_COLUMNS).where(as_of.in_either_year())
+    facts = FACTS.read(spark, source, *weekly.FACT_COLUMNS, within=as_of.both_years)
     customers = segmented_customers(spark, source)
     cutoff = F.lit(as_of.cutoff)
     weeks = weekly.weekly_totals(facts, customers, ["segment"]).withColumn("cutoff", cutoff)
@@ -72,7 +72,7 @@ def customer_weekly_report(
 
     The table ``customer_reports`` has a partition per cutoff, and a run replaces only its own.
     """
-    facts = FACTS.read(spark, source, *weekly.FACT_COLUMNS).where(as_of.in_either_year())
+    facts = FACTS.read(spark, source, *weekly.FACT_COLUMNS, within=as_of.both_years)
     customers = CUSTOMERS.read(spark, source, "customer_id", "segment")
     cutoff = F.lit(as_of.cutoff)
     weeks = (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from weekledger.functions.money import sum_or_null
 from weekledger.operators import weekly
 from weekledger.operators.joins import totals_through
-from weekledger.periods import DEFAULT_AS_OF, DEFAULT_SEGMENT, AsOf
+from weekledger.periods import DEFAULT_AS_OF, DEFAULT_SEGMENT, AsOf, Period
 from weekledger.sources.tables import FACTS, Source, segment_members
 
 REVENUE_COLUMNS = ("raw_week", "week", "gross_revenue", "net_revenue", "margin_percentage")
@@ -24,9 +24,9 @@ def as_single_report(weeks: DataFrame, as_of: AsOf) -> DataFrame:
     return weekly.pad_week_zero(weeks.selectExpr("*", cutoff), weeks.sparkSession.sql(f"SELECT {cutoff}"), "cutoff")
 
 
-def segment_weeks(spark: SparkSession, source: Source, segment: str, as_of: AsOf) -> DataFrame:
-    """The segment's padded weekly totals of both years, from one scan of the facts."""
-    facts = FACTS.read(spark, source, *weekly.FACT_COLUMNS).where(as_of.in_either_year())
+def segment_weeks(spark: SparkSession, source: Source, segment: str, as_of: AsOf, *periods: Period) -> DataFrame:
+    """The segment's padded weekly totals of these periods, or of both years, from one scan of the facts."""
+    facts = FACTS.read(spark, source, *weekly.FACT_COLUMNS, within=periods or as_of.both_years)
     return as_single_report(weekly.weekly_totals(facts, segment_members(spark, source, segment)), as_of)
 
 
@@ -51,7 +51,7 @@ def segment_ytd_filter(
     spark: SparkSession, source: Source, *, segment: str = DEFAULT_SEGMENT, as_of: AsOf = DEFAULT_AS_OF
 ) -> DataFrame:
     """The facts that enter the report, counted and summed per day, to trace a week to its days."""
-    facts = FACTS.read(spark, source, "date", "customer_id", "revenue").where(as_of.in_either_year())
+    facts = FACTS.read(spark, source, "date", "customer_id", "revenue", within=as_of.both_years)
     measures = [F.expr("count(*) AS row_count"), sum_or_null("revenue").alias("net_revenue")]
     return totals_through(facts, segment_members(spark, source, segment), "customer_id", ["date"], measures)
 
@@ -67,7 +67,8 @@ def week_zero_padding(
     spark: SparkSession, source: Source, *, segment: str = DEFAULT_SEGMENT, as_of: AsOf = DEFAULT_AS_OF
 ) -> DataFrame:
     """Last year's revenue and margin, starting at week 0 so that it lines up with this year's."""
-    return _in_order(_revenue(spark, source, segment, as_of).where(f"year = {as_of.last_year}"), *REVENUE_COLUMNS)
+    weeks = segment_weeks(spark, source, segment, as_of, as_of.last_year_to_date)
+    return _in_order(weekly.with_revenue_and_margin(weeks).where(f"year = {as_of.last_year}"), *REVENUE_COLUMNS)
 
 
 def daily_avg_revenue(
@@ -135,5 +136,6 @@ def last_year_block(
     spark: SparkSession, source: Source, *, segment: str = DEFAULT_SEGMENT, as_of: AsOf = DEFAULT_AS_OF
 ) -> DataFrame:
     """All of last year's figures, including the weeks that have no counterpart in this year."""
-    last_year = _figures(spark, source, segment, as_of).where(f"year = {as_of.last_year}")
+    weeks = segment_weeks(spark, source, segment, as_of, as_of.last_year_to_date)
+    last_year = weekly.with_weekly_figures(weeks, "cutoff").where(f"year = {as_of.last_year}")
     return _in_order(last_year, "raw_week", *weekly.YEAR_COLUMNS)

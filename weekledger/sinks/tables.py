@@ -13,13 +13,14 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekledger.periods import Period, week_number
 from weekledger.storage import FileSystem
 
 # The session setting for the number of days per partition of newly created tables.
@@ -28,7 +29,7 @@ DEFAULT_PARTITION_DAYS = 56
 # A partition that appends have spread over this many folders is rewritten as one.
 MAX_FOLDERS = 32
 
-_PARTITION = "days_from"
+_PARTITION = "part"
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = "all"
 
@@ -37,12 +38,36 @@ _log = logging.getLogger(__name__)
 
 def write_table(rows: DataFrame, folder: str, name: str, folders_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the table ``name``, in place of earlier rows, and return them as stored."""
-    schema = ", ".join(f"{column} {data_type}" for column, data_type in rows.dtypes)
-    table = StoredTable(rows.sparkSession, f"{folder}/{name}", schema, folders_by=folders_by)
+    table = StoredTable(rows.sparkSession, f"{folder}/{name}", _schema_of(rows), folders_by=folders_by)
     table.overwrite(rows)
     return table.read().selectExpr(*rows.columns)
 
 
+def write_with_quarantine(
+    rows: DataFrame, is_sound: str, folder: str, tables: Mapping[str, Sequence[str]], folders_by: Sequence[str] = ()
+) -> list[DataFrame]:
+    """Compute ``rows`` once, and make the sound ones one table and the others another.
+
+    ``tables`` names the two, in that order, with their columns. The quarantine is published first.
+    """
+    spark, files = rows.sparkSession, FileSystem(rows.sparkSession, folder)
+    stored = [
+        StoredTable(spark, f"{folder}/{name}", _schema_of(rows.select(*columns, *folders_by)), folders_by=folders_by)
+        for name, columns in tables.items()
+    ]
+    zoned = rows.selectExpr("*", f"if({is_sound}, 0, 1) AS zone")
+    with files.staging_folder(folder) as draft:
+        grouped = zoned.hint("rebalance", "zone", *folders_by) if folders_by else zoned
+        grouped.write.parquet(draft, partitionBy=["zone", *folders_by])
+        for zone in (1, 0):
+            stored[zone].adopt(f"{draft}/zone={zone}")
+    return [table.read() for table in stored]
+
+
+def _schema_of(rows: DataFrame) -> str:
+    return ", ".join(f"{column} {data_type}" for column, data_type in rows.dtypes)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The rows of the newest version of a table that a job has stored."""
     return StoredTable(spark, path).read()
@@ -58,8 +83,9 @@ class StoredTable:
 
     A reader needs only the path; a writer gives the DDL ``schema``. A table that grows with time
     names a date expression, ``dated_by``: its rows are kept in partitions of ``days`` days, named by
-    their first day, and an update rewrites only the partitions it touches. Any other table is
-    written whole, in Hive-style folders if ``folders_by`` names columns.
+    their first day, and an update rewrites only the partitions it touches. ``split_by`` does the same
+    by an expression with few values. Any other table is written whole, in Hive-style folders if
+    ``folders_by`` names columns.
 
     ``rebalance`` shuffles the rows so that each folder gets a few large files; turn it off where an
     update has rows for only a folder or two. ``check`` is shown the rows of each update as written,
@@ -74,6 +100,7 @@ class StoredTable:
         *,
         dated_by: str | None = None,
         days: int | None = None,
+        split_by: str | None = None,
         folders_by: Sequence[str] = (),
         rebalance: bool = True,
         check: Callable[[DataFrame], None] | None = None,
@@ -88,18 +115,25 @@ class StoredTable:
             raise FileNotFoundError(f"there is no table at {path}")
         else:
             days = days or int(spark.conf.get(PARTITION_DAYS_SETTING, str(DEFAULT_PARTITION_DAYS)))
-            self._state = {"dated_by": dated_by, "days": days, "folders": {}, "progress": None}
-        self._state["schema"] = schema or self._state["schema"]
+            self._state = {"dated_by": dated_by, "days": days, "split_by": split_by, "folders": {}, "progress": None}
+        if schema:
+            self._state |= {"schema": schema, "folders_by": list(folders_by)}
+        self._is_partitioned = bool(self._state["dated_by"] or self._state.get("split_by"))
 
     @property
     def progress(self) -> Any:
         """What the last update recorded about how far its job had got."""
         return self._state["progress"]
 
+    @property
+    def days(self) -> int:
+        """The days in each partition of a dated table."""
+        return self._state["days"]
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The stored partitions that ``rows`` fall into; the calendar bounds their number."""
-        if not self._state["folders"]:
-            return []
+        if not self._state["folders"] or not self._is_partitioned:
+            return list(self._state["folders"])
         found = rows.select(self._partition()).distinct().selectExpr(f"string({_PARTITION})").collect()
         return sorted({name or _UNDATED for (name,) in found} & self._state["folders"].keys())
 
@@ -127,20 +161,45 @@ class StoredTable:
             return self._spark.read.schema(self._state["schema"]).parquet(*folders)
         return self._spark.sql(f"SELECT inline(CAST(array() AS array<struct<{self._state['schema']}>>))").limit(0)
 
+    def read_covering(self, column: str, periods: Sequence[Period]) -> DataFrame:
+        """At least the rows whose date ``column`` lies in the periods; folders of other days or weeks stay unread."""
+        if self._state["dated_by"] == column:
+            return self.read({name for each in periods for name in self.partitions_between(each.first, each.last)})
+        if self._state.get("folders_by") != ["year", "raw_week"]:
+            return self.read()
+        weeks = ([100 * day.year + week_number(day) for day in (each.first, each.last)] for each in periods)
+        return self.read().where(" OR ".join(f"100 * year + raw_week BETWEEN {low} AND {high}" for low, high in weeks))
+
     def overwrite(self, rows: DataFrame, progress: Any = None) -> None:
         """Make ``rows`` the whole table."""
         self.replace(list(self._state["folders"]), rows, progress)
 
     def append(self, rows: DataFrame, progress: Any = None) -> None:
         """Add ``rows`` to the table."""
-        scattered = [name for name, folders in self._state["folders"].items() if len(folders) >= MAX_FOLDERS]
-        self.replace(scattered, rows.unionByName(self.read(scattered)) if scattered else rows, progress)
+        self.replace([], rows, progress)
 
     def replace(self, partitions: Collection[str], rows: DataFrame, progress: Any = None) -> None:
         """In one step, leave out ``partitions``, add ``rows`` and record ``progress``."""
         folders = {name: list(kept) for name, kept in self._state["folders"].items() if name not in partitions}
+        if scattered := [name for name, kept in folders.items() if len(kept) >= MAX_FOLDERS]:
+            rows = rows.unionByName(self.read(scattered))
+            folders = {name: kept for name, kept in folders.items() if name not in scattered}
         for name, folder in self._write(rows).items():
             folders.setdefault(name, []).append(folder)
+        self._publish(folders, progress)
+
+    def adopt(self, draft: str) -> None:
+        """Make a Parquet folder that the job has just written the whole table; an empty one if there is none."""
+        update = self._next_update()
+        for folder in (draft, f"{self.path}/data"):
+            self._files.make_folder(folder)
+        self._files.move(draft, f"{self.path}/{update}")
+        self._publish({_WHOLE_TABLE: [update]}, None)
+
+    def _next_update(self) -> str:
+        return f"data/{self.version + 1:08d}-{uuid.uuid4().hex}"
+
+    def _publish(self, folders: dict[str, list[str]], progress: Any) -> None:
         state = {**self._state, "folders": folders, "progress": progress}
         version_file = self._version_file(self.version + 1)
         if self._files.exists(version_file):
@@ -150,12 +209,14 @@ class StoredTable:
         _log.info("published version %d of %s", self.version, self.path)
 
     def _partition(self) -> Column:
+        if split_by := self._state.get("split_by"):
+            return F.expr(f"{split_by} AS {_PARTITION}")
         day = f"date({self._state['dated_by']})"
         return F.expr(f"date_sub({day}, pmod(unix_date({day}), {self._state['days']})) AS {_PARTITION}")
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        update, columns = f"data/{self.version + 1:08d}-{uuid.uuid4().hex}", list(self._folders_by)
-        if self._state["dated_by"]:
+        update, columns = self._next_update(), list(self._folders_by)
+        if self._is_partitioned:
             rows, columns = rows.select("*", self._partition()), [_PARTITION]
         grouped = rows.hint("rebalance", *columns) if columns and self._rebalance else rows
         grouped.write.parquet(f"{self.path}/{update}", partitionBy=columns or None)
@@ -164,10 +225,10 @@ class StoredTable:
         return self._partitions_in(update)
 
     def _partitions_in(self, update: str) -> dict[str, str]:
-        if not self._state["dated_by"]:
+        if not self._is_partitioned:
             return {_WHOLE_TABLE: update}
         entries = self._files.names(f"{self.path}/{update}")
-        return {entry.removeprefix(f"{_PARTITION}="): f"{update}/{entry}" for entry in entries}
+        return {entry.partition("=")[2]: f"{update}/{entry}" for entry in entries}
 
     def _version_file(self, version: int) -> str:
         return f"{self.path}/_versions/{version:08d}.json"

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 
 from weekledger.functions.money import AMOUNT_TYPE, AMOUNTS
+from weekledger.periods import Period
 from weekledger.sinks.tables import StoredTable, is_stored_table
 from weekledger.sources.database import Database
 from weekledger.storage import FileSystem
@@ -42,9 +45,13 @@ class Table:
         """The named columns in DDL form."""
         return ", ".join(f"{column} {self.types[column]}" for column in columns)
 
-    def read(self, spark: SparkSession, source: Source, *columns: str) -> DataFrame:
-        """The named columns, or all, in their declared types. Stops if one of them is missing."""
-        return self._typed(self._stored_in(spark, source), columns)
+    def read(self, spark: SparkSession, source: Source, *columns: str, within: Sequence[Period] = ()) -> DataFrame:
+        """The named columns, or all, in their declared types. Stops if one of them is missing.
+
+        With ``within``, only the rows dated in these periods; a stored table's other folders stay unread.
+        """
+        rows = self._typed(self._stored_in(spark, source, within), columns)
+        return rows.where(reduce(or_, (period.holds(self.date_column) for period in within))) if within else rows
 
     def read_stream(self, spark: SparkSession, source: Source, *columns: str, files_per_batch: int) -> DataFrame:
         """Like :meth:`read`, but as a stream of the Parquet files that are or arrive in the table's folder."""
@@ -80,12 +87,12 @@ class Table:
             raise MissingColumnsError(f"{self.name} lacks needed columns: {', '.join(missing)}")
         return rows.selectExpr(*(f"CAST({column} AS {self.types[column]}) AS {column}" for column in wanted))
 
-    def _stored_in(self, spark: SparkSession, source: Source) -> DataFrame:
+    def _stored_in(self, spark: SparkSession, source: Source, within: Sequence[Period]) -> DataFrame:
         match self.place_in(spark, source):
             case str(path):
                 return spark.read.parquet(path)
             case StoredTable() as table:
-                return table.read()
+                return table.read_covering(self.date_column, within) if within else table.read()
             case Database() as database if self.date_column:
                 return database.read_by_date(spark, self.name, self.date_column, self.id_column)
             case Database() as database:
