@@ -95,10 +95,24 @@ def test_growth_intervals_agree_with_a_long_bootstrap(spark, varied_tables):
 
 
 def test_growth_intervals_of_a_large_segment_with_one_dominant_customer(spark):
-    ids = spark.range(3 * sampling.MAX_UNITS).selectExpr("id AS customer_id", "'S' AS segment")
+    ids = spark.range(3072).selectExpr("id AS customer_id", "'S' AS segment")
     ordinary, dominant = "int(pow(1.07, pmod(hash(customer_id, date), 100)))", "200 * (2400 - year(date))"
     days = ids.selectExpr("customer_id", "explode(array(DATE'2017-02-01', DATE'2018-02-01')) AS date")
     facts = days.selectExpr("*", f"{ordinary} + if(customer_id = 0, {dominant}, 0) AS revenue")
     (interval,) = sampling.yoy_growth_interval(spark, {FACTS.name: facts, CUSTOMERS.name: ids}).collect()
     revenues = np.array([row.revenue for row in facts.orderBy("date", "customer_id").collect()])
     assert_like_a_long_bootstrap(interval, *revenues.reshape(2, -1))
+
+
+def test_a_large_leaver_and_a_large_newcomer_never_cancel(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "CUSTOMERS_PER_BLOCK", 1025)
+    segments = {"one": [(5, 7)], "two": [(0, 7), (3, 1)], "three": [(4, 0), (-4, 1), (9, 9)]}
+    for size in (1024, 1025, 4000):
+        segments[str(size)] = [{683: (50_000, 100), 929: (100, 50_000)}.get(n, (100, 100)) for n in range(size)]
+    rows = [(10_000 * len(own) + n, name, *nets) for name, own in segments.items() for n, nets in enumerate(own)]
+    customers = spark.createDataFrame(rows, "customer_id long, segment string, old int, new int")
+    facts = customers.selectExpr("customer_id", "stack(2, '2017-02-01', old, '2018-02-01', new) AS (date, revenue)")
+    intervals = sampling.yoy_growth_interval(spark, {FACTS.name: facts, CUSTOMERS.name: customers}).collect()
+    assert len(intervals) == len(segments)
+    for interval in intervals:
+        assert_like_a_long_bootstrap(interval, *np.array(segments[interval.segment]).T)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,10 @@ from weekledger.periods import DEFAULT_AS_OF, DEFAULT_SEGMENT, AsOf, week_number
 from weekledger.sources.tables import FACTS, Source, segment_members, segmented_customers
 from weekledger.storage import materialize
 
-# A segment with more customers than this is resampled in this many random groups of customers.
-MAX_UNITS = 1024
 RESAMPLES = 2000
+# How the resampling is cut into tasks; the distribution of the result does not depend on these.
 RESAMPLES_PER_TASK = 125
+CUSTOMERS_PER_BLOCK = 2048
 
 
 def sampled_weekly_revenue(
@@ -33,7 +35,7 @@ def sampled_weekly_revenue(
     Each fact is kept independently with chance ``1 / one_in``. The estimate scales the sample's sum
     up, and ``standard_error`` is the Horvitz-Thompson estimate of its error.
     """
-    facts = FACTS.read(spark, source, "date", "customer_id", "revenue").where(as_of.in_either_year())
+    facts = FACTS.read(spark, source, "date", "customer_id", "revenue", within=as_of.both_years)
     sampled = totals_through(
         facts.sample(1 / one_in, seed).withColumns(year_and_week()),
         segment_members(spark, source, segment),
@@ -66,41 +68,62 @@ def yoy_growth_interval(
 ) -> DataFrame:
     """Each segment's growth against last year, with a 90 % bootstrap interval over its customers.
 
-    A wide interval means that the change rests on a few customers. Up to ``MAX_UNITS`` customers are
-    drawn one by one. A larger segment is dealt at random into that many groups, which are drawn
-    instead: every customer still counts and the spread of the growth is the same, but the cost of
-    resampling no longer grows with the data.
+    A wide interval means that the change rests on a few customers. At every size, a resample draws
+    as many single customers as the segment has: first the draws are shared out among blocks of
+    customers, then each block makes its share.
     """
-    customers = materialize(
-        year_totals(FACTS.read(spark, source, "date", "customer_id", "revenue"), as_of).join(
-            segmented_customers(spark, source), "customer_id"
-        )
-    )
-    sizes = customers.groupBy("segment").agg(F.expr("count(*) AS customers"))
-    unit = f"if(customers <= {MAX_UNITS}, customer_id, pmod(xxhash64(customer_id, {seed}), {MAX_UNITS}))"
-    segments = (
-        lookup(customers, materialize(sizes), "segment")
-        .groupBy("segment", "customers", F.expr(f"{unit} AS unit"))
+    facts = FACTS.read(spark, source, "date", "customer_id", "revenue", within=as_of.both_years)
+    customers = materialize(year_totals(facts, as_of).join(segmented_customers(spark, source), "customer_id"))
+    growth = growth_percent("sum(net_new)", "sum(net_old)").alias("growth_pct")
+    segments = materialize(customers.groupBy("segment").agg(F.expr("count(*) AS customers"), growth))
+    blocks = lookup(customers, segments, "segment").selectExpr(
+        "segment",
+        f"xxhash64({seed}, segment, pmod(xxhash64(customer_id), customers DIV {CUSTOMERS_PER_BLOCK} + 1)) AS block",
+        "customer_id",
         # Whole cents add up without error, so a resample whose old total is 0 is recognised.
-        .agg(F.expr("100 * sum(net_old) AS old"), F.expr("100 * sum(net_new) AS new"))
-        .groupBy("segment", "customers")
-        .agg(
-            growth_percent("sum(new)", "sum(old)").alias("growth_pct"),
-            F.expr("sort_array(collect_list(struct(unit, double(old) AS old, double(new) AS new))) AS units"),
-        )
+        "double(100 * net_old) AS old",
+        "double(100 * net_new) AS new",
     )
-    drawn = f"int(pmod(xxhash64({seed}, resample, draw), size(olds)))"
-    return (
-        segments.selectExpr("*", "units.old AS olds", "units.new AS news")
-        .selectExpr("* EXCEPT (units)", f"explode(sequence(0, {RESAMPLES - 1}, {RESAMPLES_PER_TASK})) AS start")
-        .repartition(spark.sparkContext.defaultParallelism, "segment", "start")
-        .selectExpr("*", f"explode(sequence(start, start + {RESAMPLES_PER_TASK - 1})) AS resample")
-        .selectExpr("*", "explode(sequence(1, size(olds))) AS draw")
-        .groupBy("segment", "customers", "growth_pct", "start", "resample")
-        .agg(growth_percent(f"sum(news[{drawn}])", f"sum(olds[{drawn}])").alias("growth"))
-        .groupBy("segment", "customers", "growth_pct")
+    intervals = (
+        _resampled_totals(blocks, materialize(_draws_per_block(blocks)))
+        .groupBy("segment", "resample")
+        .agg(growth_percent("sum(new)", "sum(old)").alias("growth"))
+        .groupBy("segment")
         .agg(
             F.expr("percentile_disc(0.05) WITHIN GROUP (ORDER BY growth) AS growth_low"),
             F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY growth) AS growth_high"),
         )
     )
+    return segments.join(intervals, "segment")
+
+
+def _draws_per_block(blocks: DataFrame) -> DataFrame:
+    """How many ``draws`` fall to each block in the resamples from ``start`` on: multinomial by the blocks' sizes."""
+
+    def share_out(sizes: pa.Table) -> pa.Table:
+        sizes = sizes.sort_by("block")
+        members = sizes["count"].to_numpy()
+        random = np.random.default_rng([sizes["block"][0].as_py() % 2**64, 1 + sizes["start"][0].as_py()])
+        draws = random.multinomial(members.sum(), members / members.sum(), RESAMPLES_PER_TASK)
+        return sizes.drop_columns("count").append_column("draws", pa.array(draws.T.tolist()))
+
+    starts = F.expr(f"explode(sequence(0, {RESAMPLES - 1}, {RESAMPLES_PER_TASK}))")
+    sizes = blocks.groupBy("segment", "block").count().withColumn("start", starts)
+    schema = "segment string, block bigint, start int, draws array<bigint>"
+    return sizes.groupBy("segment", "start").applyInArrow(share_out, schema)
+
+
+def _resampled_totals(blocks: DataFrame, shares: DataFrame) -> DataFrame:
+    """Per block and resample, the ``old`` and ``new`` totals of the customers drawn from it."""
+
+    def draw(members: pa.Table, share: pa.Table) -> pa.Table:
+        members = members.sort_by("customer_id")
+        amounts = np.stack([members["old"], members["new"]])
+        random = np.random.default_rng(members["block"][0].as_py() % 2**64)
+        counts = np.concatenate(share.sort_by("start")["draws"].to_pylist())
+        old, new = zip(*(amounts[:, random.integers(len(members), size=count)].sum(axis=1) for count in counts))
+        segment = pa.repeat(members["segment"][0], len(counts))
+        return pa.table({"segment": segment, "resample": np.arange(len(counts)), "old": old, "new": new})
+
+    together = blocks.groupBy("segment", "block").cogroup(shares.groupBy("segment", "block"))
+    return together.applyInArrow(draw, "segment string, resample bigint, old double, new double")
