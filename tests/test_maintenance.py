@@ -18,7 +18,7 @@ from weekledger.plans.maintenance.totals import (
 )
 from weekledger.plans.reports.business import weekly_business_report
 from weekledger.sinks.tables import StoredTable, read_table
-from weekledger.sources.tables import CORRECTIONS, FACTS
+from weekledger.sources.tables import CORRECTIONS, CUSTOMERS, FACTS
 from weekledger.sql_text import sql_of
 
 
@@ -28,8 +28,9 @@ def test_validation_files_each_fact_once_by_week_or_in_quarantine(spark, tmp_pat
     for _ in range(2):
         fact_validate_publish(spark, source, tmp_path / "out")
     (folder,) = StoredTable(spark, f"{tmp_path}/out/validated_facts").folders()
-    assert spark.read.parquet(f"{folder}/zone=published/year=2018/raw_week=1").count() == 2
-    statuses = spark.read.parquet(f"{folder}/zone=quarantine").select("status")
+    assert spark.read.parquet(f"{folder}/year=2018/raw_week=1").count() == 2
+    assert read_table(spark, f"{tmp_path}/out/validated_facts").count() == 2
+    statuses = read_table(spark, f"{tmp_path}/out/quarantine/invalid_facts").select("status")
     assert_same_rows(statuses.collect(), [("no_date",), ("bad_date",), ("unknown_customer",)])
 
 
@@ -54,7 +55,7 @@ def test_a_later_merge_rewrites_only_what_its_corrections_touch(spark, tmp_path)
     add_file(source, CORRECTIONS, late)
     assert merged_revenues() == [1, 20]
     updates = [Path(folder).parent.name[:8] for folder in StoredTable(spark, f"{output}/merged_facts").folders()]
-    assert sorted(map(int, updates)) == [1, 3]
+    assert sorted(map(int, updates)) == [1, 2]
     (set_aside,) = read_table(spark, f"{output}/quarantine/corrections").collect()
     assert (set_aside.change_id, set_aside.fault) == (2, "unknown_change_type")
 
@@ -87,3 +88,70 @@ def test_applying_the_segment_log_again_changes_nothing(spark, awkward_tables, t
     assert {row.outcome for row in first} == {"inserted", "updated", "unchanged"}
     assert {row.outcome for row in second} == {"unchanged"}
     assert {row.customer_id: row.segment for row in second} == {row.customer_id: row.segment for row in first}
+
+
+def test_a_report_on_the_validated_facts_counts_none_from_the_quarantine(spark, tmp_path):
+    facts = [fact("2018-03-05", 10), fact("2018-03-05", 1000, loaded_at="2018-03-01")]
+    source = write_warehouse(tmp_path / "in", facts=facts, customers=[customer()])
+    fact_validate_publish(spark, source, tmp_path / "out")
+    validated = {FACTS.name: f"{tmp_path}/out/validated_facts", CUSTOMERS.name: f"{source}/{CUSTOMERS.name}"}
+    assert [row.net_revenue for row in weekly_business_report(spark, validated).collect()] == [None, 10]
+
+
+@pytest.fixture
+def stop_once(monkeypatch):
+    """Run a job so that it is stopped after its first update of the named table, and then run it again."""
+
+    def run(table_name: str, job):
+        replace = StoredTable.replace
+
+        def replace_and_stop(table, *update):
+            replace(table, *update)
+            if table.path.endswith(table_name):
+                raise InterruptedError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(StoredTable, "replace", replace_and_stop)
+            job()
+        return job()
+
+    return run
+
+
+def test_the_totals_take_in_the_rest_of_a_load_and_an_overdue_one(spark, tmp_path, stop_once):
+    half = [fact("2018-03-05", 10, loaded_at="2018-03-10")]
+    source, output = write_warehouse(tmp_path / "in", facts=half, customers=[customer()]), tmp_path / "out"
+    report_from_weekly_totals(spark, source, output)
+    add_file(source, FACTS, [*half, fact("2018-03-06", 2, loaded_at="2018-03-07"), fact("2017-03-06", 5)])
+
+    totals = stop_once("weekly_totals", lambda: weekly_totals_incremental(spark, source, output))
+    assert_matches_sql(totals, sql_of(weekly_totals_incremental), source)
+    version = weekly_totals_table(spark, str(output)).version
+    report = report_from_weekly_totals(spark, source, output).collect()
+    assert report == weekly_business_report(spark, source).collect() and report[1].net_revenue == 22
+    assert weekly_totals_table(spark, str(output)).version == version
+
+
+def test_a_later_merge_takes_in_new_facts_unless_their_key_is_corrected(spark, tmp_path, stop_once):
+    facts = [fact("2018-01-01", 1), fact("2018-01-02", 2), fact(None, 3)]
+    log = [correction(1, "2018-09-24 05:00", fact("2018-01-01", 10))]
+    source, output = write_warehouse(tmp_path / "in", facts=facts, corrections=log), tmp_path / "out"
+    fact_corrections_merge(spark, source, output)
+    add_file(source, FACTS, [*facts, fact("2018-01-01", 4, loaded_at="2018-10-01"), fact("2016-05-05", 5)])
+
+    merged = stop_once("merged_facts", lambda: fact_corrections_merge(spark, source, output))
+    assert sorted(row.revenue for row in merged.collect()) == [2, 2, 3, 3, 5, 10]
+    assert set(fact_corrections_merge(spark, source, output).inputFiles()) == set(merged.inputFiles())
+
+
+def test_a_later_upsert_takes_in_what_changed_in_the_source(spark, tmp_path):
+    change = {"segment": "Logged", "effective_date": "2018-01-01", "recorded_at": "2018-01-01"}
+    log = [{"change_id": number, "customer_id": number, **change} for number in (1, 4)]
+    before = write_warehouse(tmp_path / "before", customers=map(customer, (1, 2, 5)), segment_changes=log)
+    listed = [customer(1), customer(2, "Moved"), customer(3), customer(4, customer_name="Now listed")]
+    after = write_warehouse(tmp_path / "after", customers=listed, segment_changes=log[1:])
+    for source in (before, after):
+        stored = customer_dimension_upsert(spark, source, tmp_path / "out")
+    rows = stored.orderBy("customer_id").collect()
+    assert [row.segment for row in rows] == ["Logged", "Moved", "Segment A", "Logged", "Segment A"]
+    assert rows[3].customer_name == "Now listed"

@@ -38,6 +38,14 @@ def winning_corrections(corrections: DataFrame) -> DataFrame:
     return latest_per_key(applicable.selectExpr(*CORRECTION_COLUMNS), FACT_KEY, ["changed_at", "change_id"])
 
 
+def newer_corrections(arrived: DataFrame, former: DataFrame) -> DataFrame:
+    """The arrived winners that take over their key, each with the ``former`` one it displaces."""
+    held = former.selectExpr(*FACT_KEY, f"struct(changed_at, change_id, change_type, {', '.join(AMOUNTS)}) AS former")
+    return arrived.join(held, FACT_KEY, "left").where(
+        "former IS NULL OR (changed_at, change_id) > (former.changed_at, former.change_id)"
+    )
+
+
 def apply_corrections(facts: DataFrame, winners: DataFrame) -> DataFrame:
     """Drop every fact whose key has a winner, and add a fact for each winning upsert.
 

@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 
 from weekledger.functions.money import AMOUNTS, amount_sums, as_total
 from weekledger.functions.weeks import year_and_week
-from weekledger.operators.changes import CORRECTION_FAULT, apply_corrections, winning_corrections
+from weekledger.operators.changes import (
+    CORRECTION_COLUMNS,
+    CORRECTION_FAULT,
+    apply_corrections,
+    newer_corrections,
+    winning_corrections,
+)
 from weekledger.operators.joins import fits_in_broadcast, lookup
-from weekledger.sinks.tables import StoredTable, write_table
+from weekledger.operators.loads import DELIVERIES_SCHEMA, Arrivals
+from weekledger.sinks.tables import StoredTable, write_table, write_with_quarantine
 from weekledger.sources.tables import CORRECTIONS, CUSTOMERS, FACT_KEY, FACTS, Source
 from weekledger.storage import materialize, output_folder
 
@@ -31,18 +38,19 @@ _STATUS = f"""
 def fact_validate_publish(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish the sound facts by year and week, and quarantine the others with their status.
 
-    One write fills the folders ``zone=published/year=.../raw_week=...`` and ``zone=quarantine`` of the
-    table ``validated_facts``, so every fact is in exactly one of them, unchanged. Returns the counts
+    One write fills the table ``validated_facts``, in folders ``year=.../raw_week=...``, and the table
+    ``quarantine/invalid_facts``, so every fact is in exactly one of them, unchanged. Returns the counts
     and sums of what was written, which add up to those of the input.
     """
     judged = (
         _with_unknown_customers_marked(FACTS.read(spark, source), CUSTOMERS.read(spark, source, "customer_id"))
         .selectExpr(*FACTS.types, f"{_STATUS} AS status")
-        .selectExpr("*", "if(status = 'published', 'published', 'quarantine') AS zone")
         .withColumns(year_and_week("if(status = 'published', date, NULL)"))
     )
     folder = output_folder(spark, output, "fact_validate_publish")
-    written = write_table(judged, folder, "validated_facts", folders_by=["zone", "year", "raw_week"])
+    tables = dict.fromkeys(["validated_facts", "quarantine/invalid_facts"], [*FACTS.types, "status"])
+    published, set_aside = write_with_quarantine(judged, "status = 'published'", folder, tables, ["year", "raw_week"])
+    written = published.unionByName(set_aside)
     return written.groupBy("status", "year", "raw_week").agg(F.expr("count(*) AS row_count"), *amount_sums())
 
 
@@ -88,9 +96,10 @@ def fact_latest_load(spark: SparkSession, source: Source, output: str | None = N
 def fact_corrections_merge(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Merge the correction log into the stored copy of the facts, ``merged_facts``, and return it.
 
-    The first run makes the copy from the source's facts, correcting them on the way. Later runs
-    rewrite only the partitions that the log refers to. Readers see the table from before a merge or
-    from after it, and merging a log again changes nothing. Corrections that cannot be applied go to
+    Each run takes in the source's new facts and the log's new winners. A fact that comes after its
+    key was corrected stays replaced. Only partitions with a new winner, or with part of a load that
+    has since grown, are rewritten, and a run with nothing new writes nothing to the copy. Readers see
+    the table from before a merge or from after it. Corrections that cannot be applied go to
     ``quarantine/corrections``.
     """
     corrections = CORRECTIONS.read(spark, source)
@@ -98,11 +107,25 @@ def fact_corrections_merge(spark: SparkSession, source: Source, output: str | No
     faulty = corrections.selectExpr("*", f"{CORRECTION_FAULT} AS fault").where("fault IS NOT NULL")
     write_table(faulty, folder, "quarantine/corrections")
 
-    winners = materialize(winning_corrections(corrections))
     stored = StoredTable(spark, f"{folder}/merged_facts", f"{FACTS.schema}, change_id bigint", dated_by="date")
-    if stored.version:
-        touched = stored.partitions_of(winners)
-        stored.replace(touched, apply_corrections(stored.read(touched), winners))
-    else:
-        stored.overwrite(apply_corrections(FACTS.read(spark, source), winners))
+    taken = StoredTable(spark, f"{folder}/merged_deliveries", DELIVERIES_SCHEMA)
+    applied_schema = CORRECTIONS.schema_of(*CORRECTION_COLUMNS)
+    applied = StoredTable(spark, f"{folder}/merged_corrections", applied_schema, dated_by="date")
+    arrivals = Arrivals(FACTS.read(spark, source), taken.read(), interrupted=stored.progress == taken.version)
+    newer = materialize(newer_corrections(winning_corrections(corrections), applied.read()).drop("former"))
+    if not arrivals and newer.isEmpty() and stored.version:
+        return stored.read()
+
+    # The facts go first: a merge that is repeated after a stop replaces the same rows again.
+    touched = stored.partitions_of(newer.select("date").union(arrivals.regrown.select("date")))
+    held, corrected = stored.read(touched), applied.read(applied.partitions_of(arrivals.deliveries)).select(FACT_KEY)
+    facts = (
+        arrivals.without_regrown(held.where("change_id IS NULL"))
+        .unionByName(held.where("change_id IS NOT NULL"))
+        .unionByName(lookup(arrivals.facts(), corrected, FACT_KEY, "left_anti"), allowMissingColumns=True)
+    )
+    stored.replace(touched, apply_corrections(facts, newer), taken.version)
+    touched = applied.partitions_of(newer)
+    applied.replace(touched, winning_corrections(applied.read(touched).unionByName(newer)))
+    taken.overwrite(arrivals.without_regrown(taken.read()).unionByName(arrivals.deliveries))
     return stored.read()

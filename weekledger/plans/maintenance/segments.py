@@ -20,12 +20,13 @@ def customer_dimension_upsert(
 ) -> DataFrame:
     """Give each customer of the stored ``dim_customer`` the segment in force at the cutoff.
 
-    The first run starts from the source's customers. Customers known only to the log are added.
-    ``old_segment`` and ``outcome`` tell what this run did to each row.
+    Each run first takes in what is new or changed in the source's customers. Customers known only to
+    the log are added. ``old_segment`` and ``outcome`` tell what the log did to each row in this run.
     """
     folder = output_folder(spark, output, "customer_dimension_upsert")
-    stored = StoredTable(spark, f"{folder}/{CUSTOMERS.name}", f"{CUSTOMERS.schema}, old_segment string, outcome string")
-    before = stored.read().select(*CUSTOMERS.types) if stored.version else CUSTOMERS.read(spark, source)
+    schema = f"{CUSTOMERS.schema}, source_segment string, old_segment string, outcome string"
+    stored = StoredTable(spark, f"{folder}/{CUSTOMERS.name}", schema)
+    before = _refreshed(stored.read(), CUSTOMERS.read(spark, source))
     in_force = SEGMENT_CHANGES.read(spark, source).where(f"effective_date <= DATE'{as_of.cutoff}'")
     winners = latest_per_key(in_force, ["customer_id"], ["effective_date", "recorded_at", "change_id"])
 
@@ -35,6 +36,7 @@ def customer_dimension_upsert(
         .selectExpr("*", "if(change_id IS NULL, old_segment, assigned) AS segment")
         .selectExpr(
             *CUSTOMERS.types,
+            "source_segment",
             "old_segment",
             """CASE WHEN listed IS NULL THEN 'inserted'
                     WHEN segment <=> old_segment THEN 'unchanged'
@@ -42,7 +44,20 @@ def customer_dimension_upsert(
                END AS outcome""",
         )
     )
-    return stored.read()
+    return stored.read().drop("source_segment")
+
+
+def _refreshed(stored: DataFrame, listed: DataFrame) -> DataFrame:
+    """The stored and the listed customers. A stored segment holds for as long as the source's stays the same."""
+    old = stored.selectExpr("customer_id", "struct(*) AS old")
+    new = listed.selectExpr("customer_id", "struct(*) AS new")
+    details = (column for column in CUSTOMERS.types if column not in ("customer_id", "segment"))
+    return old.join(new, "customer_id", "full").selectExpr(
+        "customer_id",
+        *(f"if(new IS NULL, old.{column}, new.{column}) AS {column}" for column in details),
+        "if(new IS NULL OR new.segment <=> old.source_segment, old.segment, new.segment) AS segment",
+        "if(new IS NULL, old.source_segment, new.segment) AS source_segment",
+    )
 
 
 def segment_history(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -76,8 +91,7 @@ def point_in_time_segment_revenue(spark: SparkSession, source: Source, *, as_of:
     timeline per customer, so no day is ever paired with more than one change.
     """
     days = (
-        FACTS.read(spark, source, *FACT_COLUMNS)
-        .where(as_of.in_either_year())
+        FACTS.read(spark, source, *FACT_COLUMNS, within=as_of.both_years)
         .groupBy("customer_id", "date")
         .agg(F.expr("count(*) AS row_count"), *net_and_gross())
     )

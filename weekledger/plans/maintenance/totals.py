@@ -8,57 +8,61 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekledger.functions.money import TOTALS_SCHEMA, amount_totals
+from weekledger.functions.money import TOTALS_SCHEMA, amount_sums, amount_totals
 from weekledger.functions.weeks import year_and_week
 from weekledger.operators import weekly
 from weekledger.operators.joins import totals_through
+from weekledger.operators.loads import DELIVERIES_SCHEMA, DELIVERY, Arrivals
 from weekledger.periods import DEFAULT_AS_OF, DEFAULT_SEGMENT, AsOf, Period, sunday_on_or_before
 from weekledger.plans.reports.business import publish_report
 from weekledger.plans.reports.sections import as_single_report
 from weekledger.sinks.tables import StoredTable
 from weekledger.sources.tables import FACTS, Source, segment_members
-from weekledger.storage import materialize_with, output_folder
+from weekledger.storage import materialize, output_folder
 
 DEFAULT_BATCH_ENDS = (datetime(2018, 9, 1), datetime(2018, 9, 16))
 
 _KEY = ("customer_id", "year", "raw_week")
 _SCHEMA = f"customer_id bigint, year int, raw_week int, row_count bigint, first_date date, {TOTALS_SCHEMA}"
+_LEDGER_SCHEMA = f"{DELIVERIES_SCHEMA}, customer_id bigint, {TOTALS_SCHEMA}"
+_SUNDAY = "date_sub({day}, dayofweek({day}) - 1)"
 
 
 def weekly_totals_table(spark: SparkSession, folder: str) -> StoredTable:
     """The stored totals in ``folder``. A week stays in the partition of its Sunday."""
-    sunday = "date_sub(first_date, dayofweek(first_date) - 1)"
-    return StoredTable(spark, f"{folder}/weekly_totals", _SCHEMA, dated_by=sunday)
+    return StoredTable(spark, f"{folder}/weekly_totals", _SCHEMA, dated_by=_SUNDAY.format(day="first_date"))
 
 
 def add_loads(totals: StoredTable, facts: DataFrame, loaded_before: datetime | None = None) -> None:
-    """Add the facts loaded since the last batch, up to ``loaded_before`` if given.
+    """Add the facts that the totals lack, of the loads before ``loaded_before`` if given.
 
-    The time of the newest load is recorded in the same step as the totals, so a batch that comes
-    twice, or again after a stop, adds nothing. Only partitions with new facts are rewritten. This
-    relies on loads appearing whole and in the order of their ``loaded_at``.
+    A ledger beside the totals holds what each load gave for each customer and date. So loads may come
+    in any order, land in pieces or be offered twice, and the source may drop whole loads once they
+    are counted. Only partitions with new facts are rewritten.
     """
-    if totals.progress:
-        facts = facts.where(f"loaded_at > TIMESTAMP_NTZ'{totals.progress['loaded_through']}'")
+    ledger_path, sunday = f"{totals.path}_by_load", _SUNDAY.format(day="date")
+    ledger = StoredTable(facts.sparkSession, ledger_path, _LEDGER_SCHEMA, dated_by=sunday, days=totals.days)
     if loaded_before:
         facts = facts.where(f"loaded_at < TIMESTAMP_NTZ'{loaded_before}'")
-    batch, progress = materialize_with(
-        facts.where("date IS NOT NULL AND customer_id IS NOT NULL")
-        .withColumns(year_and_week())
-        .groupBy(*_KEY)
-        .agg(F.expr("count(*) AS row_count"), *weekly.week_measures(), F.expr("max(loaded_at) AS loaded_at")),
-        F.expr("string(max(loaded_at)) AS loaded_through"),
-    )
-    if progress["loaded_through"] is None:
+    arrivals = Arrivals(facts.where("date IS NOT NULL"), ledger.read())
+    if not arrivals:
         return
-    touched = totals.partitions_of(batch)
-    merged = (
-        totals.read(touched)
-        .unionByName(batch.drop("loaded_at"))
+    entries = arrivals.facts().groupBy(*DELIVERY, "customer_id").agg(F.expr("count(*) AS row_count"), *amount_sums())
+    entries = materialize(entries)
+
+    # The totals go first: a batch that is repeated after a stop rebuilds them from the same entries.
+    touched = totals.partitions_of(entries.withColumnRenamed("date", "first_date"))
+    rebuilt = (
+        arrivals.without_regrown(ledger.read(touched))
+        .unionByName(entries)
+        .where("customer_id IS NOT NULL")
+        .withColumns(year_and_week())
         .groupBy(*_KEY)
-        .agg(F.expr("sum(row_count) AS row_count"), F.expr("min(first_date) AS first_date"), *amount_totals())
+        .agg(F.expr("sum(row_count) AS row_count"), F.expr("min(date) AS first_date"), *amount_totals())
     )
-    totals.replace(touched, merged, progress)
+    totals.replace(touched, rebuilt)
+    outdated = ledger.partitions_of(arrivals.regrown)
+    ledger.replace(outdated, arrivals.without_regrown(ledger.read(outdated)).unionByName(entries))
 
 
 def weekly_totals_incremental(
@@ -92,7 +96,7 @@ def report_from_weekly_totals(
     """The weekly business report for daily use: made from the stored totals, after adding new loads.
 
     Totals cannot be cut within a week, so the week of the cutoff comes from the facts in both years.
-    Apart from the first run, those at most 14 days and the new loads are all the facts that are read.
+    After the first run, amounts are read only for those at most 14 days and for the new loads.
     """
     facts = FACTS.read(spark, source, *weekly.FACT_COLUMNS, "loaded_at")
     folder = output_folder(spark, output, "report_from_weekly_totals")
