@@ -1,5 +1,7 @@
 """Batch cuts, the order of arrival, stops and restarts do not change what a stream ends up with."""
 
+import json
+import re
 import threading
 from datetime import datetime
 from random import Random
@@ -120,3 +122,51 @@ def test_tables_that_are_ahead_of_the_checkpoint_are_refused(spark, tmp_path):
     assert not lacks(table, 5) and lacks(table, 6)
     with pytest.raises(RuntimeError, match="ahead"):
         lacks(table, 0)
+
+
+def rows_of_day(day: str, number: int) -> dict[str, list[dict]]:
+    """A fact, a correction and a message for the one campaign that runs on this day."""
+    row = fact(day, 100, campaign_id=10_000 * int(day[5:7]), loaded_at=f"{day} 0{number % 10}:00")
+    payload = json.dumps({name: row[name] for name in ("date", "customer_id", "campaign_id")})
+    return {
+        "facts": [row],
+        "corrections": [correction(number, f"{day} 12:00", row | {"customer_id": 1 + number // 9})],
+        "feed": [{"message_id": number, "received_at": day, "payload": payload}],
+        "campaigns": [{"campaign_id": row["campaign_id"], "budget": 140}],
+    }
+
+
+@pytest.mark.parametrize(
+    "job", [stream_corrected_weekly_totals, stream_feed_to_facts, stream_budget_alerts, stream_correction_match]
+)
+def test_a_small_batch_leaves_unrelated_partitions_unread_and_unwritten(spark, tmp_path, plans_run, job):
+    days = [rows_of_day(day, number) for number, day in enumerate(["2017-01-10", "2017-05-10", "2018-09-10"])]
+    tables = {keyword: [row for day in days for row in day[keyword]] for keyword in days[0]}
+    source, output = write_warehouse(tmp_path / "in", customers=[customer()], **tables), tmp_path / "out"
+    job(spark, source, output)
+    stored = [str(versions.parent) for versions in output.rglob("_versions")]
+    before = {path: folders for path in stored if len(folders := StoredTable(spark, path).folders()) == 3}
+    for keyword in STREAMED[job]:
+        add_file(source, TABLES_BY_KEYWORD[keyword], rows_of_day("2018-09-10", 9)[keyword])
+
+    plans = "\n".join(plans_run(lambda: job(spark, source, output)))
+    assert len(before) == {stream_corrected_weekly_totals: 1, stream_budget_alerts: 3}.get(job, 2)
+    for path, folders in before.items():
+        assert sum(bool(re.search(rf"{re.escape(folder)}\b", plans)) for folder in folders) == 1
+        assert len(set(folders) & set(StoredTable(spark, path).folders())) >= 2
+    assert_matches_sql(job(spark, source, output), sql_of(job), source)
+
+
+def test_corrections_far_apart_have_only_their_own_dates_read(spark, tmp_path, plans_run):
+    facts = [fact(day) for day in ("2017-01-10", "2018-01-10", "2018-09-10")]
+    log = [correction(1, "2018-10-01", facts[0]), correction(2, "2018-10-01", facts[2])]
+    source = write_warehouse(tmp_path, facts=facts, customers=[customer()], corrections=log)
+    plans = "\n".join(plans_run(lambda: stream_corrected_weekly_totals(spark, source)))
+    assert re.search(rf"{FACTS.name}.*PushedFilters.*In\(date, \[2017-01-10,2018-09-10\]", plans)
+
+
+def test_the_monitor_leaves_the_callers_settings_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", lambda *setting: pytest.fail(f"changed {setting}"))
+    source = write_warehouse(tmp_path / "in", facts=[fact("2018-01-01")])
+    assert stream_load_monitor(spark, source, tmp_path / "out").count() == 4
+    assert len(list(tmp_path.glob("out/load_windows/_checkpoint/state/0/[0-9]*"))) == 2

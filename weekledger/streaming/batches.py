@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,12 +33,10 @@ class Pace:
         apply_batch: Callable[[DataFrame, int], None],
         result: StoredTable,
         mode: str = "append",
-        partitions: int | None = None,
     ) -> DataFrame:
         """Hand each batch to ``apply_batch``, and return the rows of ``result`` when the stream ends.
 
         The stream's checkpoint lies in the folder of ``result``, so the two are kept or moved together.
-        ``partitions`` replaces the session's number of shuffle partitions for this stream alone.
         """
 
         def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
@@ -48,8 +45,7 @@ class Pace:
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).foreachBatch(apply_and_tidy).trigger(**trigger)
-        with _shuffle_partitions(rows.sparkSession, partitions) if partitions else nullcontext():
-            query = writer.option("checkpointLocation", f"{result.path}/_checkpoint").start()
+        query = writer.option("checkpointLocation", f"{result.path}/_checkpoint").start()
         try:
             query.awaitTermination()
         finally:
@@ -60,15 +56,14 @@ class Pace:
 CATCH_UP = Pace()
 
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """A stream keeps the settings that hold at the moment it starts."""
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", partitions)
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+def own_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session like ``spark`` but for its number of shuffle partitions, which no other job is to inherit."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session
 
 
 def lacks(table: StoredTable, batch_id: int) -> bool:

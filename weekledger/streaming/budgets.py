@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekledger.functions.money import AMOUNT_TYPE, AMOUNTS, ROW_GROSS, TOTAL_TYPE, as_total, in_cents
-from weekledger.operators.joins import hot_key_test
+from weekledger.operators.joins import hot_key_test, lookup
 from weekledger.sinks.tables import StoredTable
 from weekledger.sources.tables import CAMPAIGNS, FACTS, Source
-from weekledger.storage import materialize_with, output_folder
+from weekledger.storage import materialize, materialize_with, output_folder
 from weekledger.streaming.batches import CATCH_UP, Pace, lacks
 
 THRESHOLD_PERCENTAGES = (80, 100)
@@ -18,6 +18,9 @@ THRESHOLD_PERCENTAGES = (80, 100)
 _LONG_BLOCK = "unix_date(date(loaded_at)) div 16"
 _SHORT_BLOCK = "1440L * unix_date(date(loaded_at)) + 60 * hour(loaded_at) + minute(loaded_at)"
 
+# Campaigns booked at about the same time have neighbouring ids, and tend to be in the same batches.
+_CAMPAIGN_RANGE = "pmod(campaign_id div 4096, 256)"
+
 # Spend is kept in cents: 64 bits hold nine million times the largest budget, and add up fast.
 _LOADS_SCHEMA = "campaign_id bigint, loaded_at timestamp_ntz, cents bigint"
 _BALANCES_SCHEMA = "campaign_id bigint, cents bigint"
@@ -31,40 +34,60 @@ def stream_budget_alerts(
 ) -> DataFrame:
     """Keep ``budget_alerts``: the load at which a campaign's gross first reached 80 and 100 % of budget.
 
-    Later credits neither withdraw an alert nor let it come again. A batch has the loads from its
-    earliest one onwards judged anew. Normally those are just its own; if it brings the rest of a load
-    or an overdue file, the alerts since then are put right. Budgets are taken to stay as they are.
+    Later credits neither withdraw an alert nor let it come again. Only the campaigns of a batch are
+    judged, each from its earliest load in the batch onwards: if that is the rest of a load or an
+    overdue one, the campaign's alerts since then are put right. Budgets are taken to stay as they are.
     """
     facts = pace.read(spark, source, FACTS, "campaign_id", *AMOUNTS, "loaded_at").where("campaign_id IS NOT NULL")
     spend = facts.selectExpr("campaign_id", "loaded_at", f"{in_cents(ROW_GROSS)} AS cents")
     budgets = CAMPAIGNS.read(spark, source, "campaign_id", "budget").where("budget > 0")
     folder = output_folder(spark, output, "stream_budget_alerts")
     loads = StoredTable(spark, f"{folder}/campaign_loads", _LOADS_SCHEMA, dated_by="loaded_at", rebalance=False)
-    balances = StoredTable(spark, f"{folder}/campaign_balances", _BALANCES_SCHEMA)
-    alerts = StoredTable(spark, f"{folder}/budget_alerts", _ALERTS_SCHEMA)
+    balances = StoredTable(spark, f"{folder}/campaign_balances", _BALANCES_SCHEMA, split_by=_CAMPAIGN_RANGE)
+    alerts = StoredTable(spark, f"{folder}/budget_alerts", _ALERTS_SCHEMA, split_by=_CAMPAIGN_RANGE)
 
     def add_spend(batch: DataFrame, batch_id: int) -> None:
         if not lacks(alerts, batch_id):
             return
-        cents, earliest = F.expr("sum(cents) AS cents"), F.expr("min(loaded_at) AS loaded_at")
-        added, span = materialize_with(batch.groupBy("campaign_id").agg(cents, earliest), earliest)
-        if (since := span["loaded_at"]) is None:
+        cents = F.expr("sum(cents) AS cents")
+        added, span = materialize_with(
+            batch.groupBy("campaign_id").agg(cents, F.expr("min(loaded_at) AS since")),
+            *map(F.expr, ("min(since) AS since", "min(campaign_id) AS lowest", "max(campaign_id) AS highest")),
+        )
+        if span["since"] is None:
             return
         if lacks(loads, batch_id):
             loads.append(batch.groupBy("campaign_id", "loaded_at").agg(cents), batch_id)
         if lacks(balances, batch_id):
-            entries = added.drop("loaded_at").unionByName(balances.read())
-            balances.overwrite(entries.groupBy("campaign_id").agg(cents), batch_id)
+            touched = balances.partitions_of(added)
+            entries = added.drop("since").unionByName(balances.read(touched))
+            balances.replace(touched, entries.groupBy("campaign_id").agg(cents), batch_id)
 
-        recent = loads.read(loads.partitions_between(since.date())).where(f"loaded_at >= TIMESTAMP_NTZ'{since}'")
-        settled = alerts.read().where(f"reached_at < TIMESTAMP_NTZ'{since}'")
-        reached = _over_thresholds(recent, balances.read().join(budgets, "campaign_id")).unionByName(settled)
-        first = reached.groupBy("campaign_id", "threshold_pct").agg(F.expr("min((reached_at, spend, budget)) AS alert"))
-        alerts.overwrite(first.selectExpr("campaign_id", "threshold_pct", "alert.*"), batch_id)
+        moved, among_moved = added.drop("cents"), F.col("campaign_id").between(span["lowest"], span["highest"])
+        recent = loads.read(loads.partitions_between(span["since"].date())).where(among_moved)
+        recent = recent.where(f"loaded_at >= TIMESTAMP_NTZ'{span['since']}'")
+        if loads.version > 1:
+            recent = materialize(lookup(recent, moved, "campaign_id").where("loaded_at >= since").drop("since"))
+        accounts = balances.read(balances.partitions_of(added)).join(budgets.where(among_moved), "campaign_id")
+        former = alerts.read(alerts.partitions_of(added)).join(moved, "campaign_id")
+        _revise(alerts, former, _over_thresholds(recent, accounts), batch_id)
 
     return pace.run(spend, add_spend, alerts)
 
 
+def _revise(alerts: StoredTable, former: DataFrame, reached: DataFrame, batch_id: int) -> None:
+    """Append the new alerts. A partition is rewritten only if one of its ``former`` alerts no longer holds."""
+    key = ["campaign_id", "threshold_pct"]
+    entries = reached.selectExpr("*", "true AS holds", "false AS stored").unionByName(
+        former.selectExpr("* EXCEPT (since)", "reached_at < since AS holds", "true AS stored")
+    )
+    first = (f"min((reached_at, spend, budget)) FILTER (WHERE {flag}) AS {flag}" for flag in ("holds", "stored"))
+    changes = materialize(entries.groupBy(key).agg(*map(F.expr, first)).where("NOT holds <=> stored"))
+    touched = alerts.partitions_of(changes.where("stored IS NOT NULL"))
+    raised = changes.where("holds IS NOT NULL").select(*key, "holds.*")
+    alerts.replace(touched, alerts.read(touched).join(changes, key, "left_anti").unionByName(raised), batch_id)
+
+
 def _over_thresholds(recent: DataFrame, accounts: DataFrame) -> DataFrame:
     """Loads among the newest ones at which a campaign's spend stood at a threshold or above it.
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekledger.functions.money import AMOUNT_TYPE, TOTAL_TYPE, as_total, sum_or_zero
 from weekledger.operators.joins import lookup
+from weekledger.operators.loads import on_dates_of
 from weekledger.operators.sequences import in_sorted_blocks, with_running
 from weekledger.sinks.tables import StoredTable
 from weekledger.sources.tables import CORRECTIONS, FACT_KEY, FACTS, Source
@@ -32,42 +33,40 @@ def stream_correction_match(
     """Keep ``correction_matches``: for every correction, the facts loaded in the 30 days before it.
 
     A correction with 0 ``matches`` refers to nothing recent. Either stream may run ahead: facts are
-    kept in ``loaded_facts`` for corrections still to come, and a batch has all corrections matched
-    anew that lie in the stretch of time it can affect.
+    kept in ``loaded_facts`` for corrections still to come, and new facts have the corrections of
+    their own keys matched anew. Both tables are kept by business date, so a batch reads only its dates.
     """
     facts = pace.read(spark, source, FACTS, *_FACT).dropna(subset=FACT_KEY)
     changes = pace.read(spark, source, CORRECTIONS, *_CHANGE, "revenue").withColumnRenamed("revenue", "new_revenue")
     folder = output_folder(spark, output, "stream_correction_match")
-    loaded = StoredTable(spark, f"{folder}/loaded_facts", facts.schema.toDDL(), dated_by="loaded_at", rebalance=False)
-    matches = StoredTable(spark, f"{folder}/correction_matches", _MATCHES_SCHEMA, dated_by="changed_at")
+    loaded = StoredTable(spark, f"{folder}/loaded_facts", facts.schema.toDDL(), dated_by="date")
+    matches = StoredTable(spark, f"{folder}/correction_matches", _MATCHES_SCHEMA, dated_by="date")
 
     def match(batch: DataFrame, batch_id: int) -> None:
         if not lacks(matches, batch_id):
             return
-        reach = f"coalesce(changed_at, loaded_at + INTERVAL {LOOK_BACK.days} DAYS)"
-        first, last = batch.selectExpr(
-            "min(coalesce(changed_at, loaded_at))", f"least(max({reach}), TIMESTAMP_NTZ'{datetime.max}')"
-        ).first()
-        if first is None:
-            return
+        new_facts = batch.where("change_id IS NULL").select(_FACT)
         if lacks(loaded, batch_id):
-            loaded.append(batch.where("change_id IS NULL").select(_FACT), batch_id)
+            loaded.append(new_facts, batch_id)
 
-        touched = matches.partitions_between(first.date(), last.date())
-        stored, affected = matches.read(touched), _between("changed_at", first, last)
-        arrived = batch.where("change_id IS NOT NULL").select(changes.columns)
-        open_changes = materialize(arrived.unionByName(stored.where(affected).select(changes.columns)).distinct())
-        earliest = max(first, datetime.min + LOOK_BACK) - LOOK_BACK
-        candidates = loaded.read(loaded.partitions_between(earliest.date(), last.date()))
-        matched = match_corrections(open_changes, candidates.where(_between("loaded_at", earliest, last)))
-        matches.replace(touched, matched.unionByName(stored.where(f"NOT {affected}")), batch_id)
+        open_changes = batch.where("change_id IS NOT NULL").select(changes.columns)
+        if near := matches.partitions_of(new_facts):
+            open_changes = open_changes.unionByName(_in_reach(matches.read(near), new_facts).select(changes.columns))
+        open_changes = materialize(open_changes.distinct())
+        candidates = loaded.read(loaded.partitions_of(open_changes)).where(on_dates_of(open_changes))
+        touched = matches.partitions_of(open_changes)
+        settled = matches.read(touched).join(open_changes, "change_id", "left_anti")
+        matches.replace(touched, match_corrections(open_changes, candidates).unionByName(settled), batch_id)
 
     both = facts.unionByName(changes, allowMissingColumns=True)
     return pace.run(both, match, matches).drop("changed_at", *FACT_KEY)
 
 
-def _between(column: str, first: datetime, last: datetime) -> str:
-    return f"({column} BETWEEN TIMESTAMP_NTZ'{first}' AND TIMESTAMP_NTZ'{last}')"
+def _in_reach(changes: DataFrame, facts: DataFrame) -> DataFrame:
+    """The changes of the facts' keys that were made within ``LOOK_BACK`` of the time that these loads span."""
+    spans = facts.groupBy(FACT_KEY).agg(F.expr("min(loaded_at) AS first"), F.expr("max(loaded_at) AS last"))
+    near = f"changed_at >= first AND changed_at - INTERVAL {LOOK_BACK.days} DAYS <= last"
+    return lookup(changes, materialize(spans), FACT_KEY).where(near)
 
 
 def match_corrections(changes: DataFrame, facts: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from weekledger.functions.money import TOTAL_TYPE, sum_or_zero, total
 from weekledger.sinks.tables import StoredTable
 from weekledger.sources.tables import FACTS, Source
 from weekledger.storage import output_folder
-from weekledger.streaming.batches import CATCH_UP, Pace
+from weekledger.streaming.batches import CATCH_UP, Pace, own_session
 
 WINDOW_HOURS = 24
 SLIDE_HOURS = 6
@@ -29,7 +29,7 @@ def stream_load_monitor(
     in its six hours; only those totals, four a day, are copied into the overlapping windows.
     """
     quarters = (
-        pace.read(spark, source, FACTS, "date", "revenue", "loaded_at")
+        pace.read(own_session(spark, STATE_PARTITIONS), source, FACTS, "date", "revenue", "loaded_at")
         .groupBy(F.window("loaded_at", f"{SLIDE_HOURS} hours")["start"].alias("start"))
         .agg(
             *(F.expr(f"count_if({condition}) AS {count}") for count, condition in _COUNTS.items()),
@@ -44,4 +44,4 @@ def stream_load_monitor(
         counts = (F.expr(f"sum({count}) AS {count}") for count in _COUNTS)
         windows.overwrite(overlapping.agg(*counts, total("revenue").alias("revenue")), batch_id)
 
-    return pace.run(quarters, publish, windows, mode="complete", partitions=STATE_PARTITIONS)
+    return pace.run(quarters, publish, windows, mode="complete")

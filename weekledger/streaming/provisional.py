@@ -23,12 +23,12 @@ def stream_feed_to_facts(
     """Add the feed's increments up to ``provisional_facts``, counting a retried message once.
 
     A retry has the id and the payload of its original, and so its business date. However late it
-    comes, it is looked for only in that date's partition of ``counted_messages``. Unusable rows go
-    to ``quarantine/messages`` with the reason.
+    comes, it is looked for only in that day's partition of ``counted_messages``, and a batch rewrites
+    only the days that it has messages for. Unusable rows go to ``quarantine/messages`` with the reason.
     """
     folder = output_folder(spark, output, "stream_feed_to_facts")
-    facts = StoredTable(spark, f"{folder}/provisional_facts", _FACTS_SCHEMA, dated_by="date")
-    counted = StoredTable(spark, f"{folder}/counted_messages", _COUNTED_SCHEMA, dated_by="date")
+    facts = StoredTable(spark, f"{folder}/provisional_facts", _FACTS_SCHEMA, dated_by="date", days=1)
+    counted = StoredTable(spark, f"{folder}/counted_messages", _COUNTED_SCHEMA, dated_by="date", days=1)
     quarantine = StoredTable(
         spark, f"{folder}/quarantine/messages", f"{FEED.schema}, reason string", dated_by="received_at"
     )

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from weekledger.functions.money import AMOUNTS, ROW_GROSS, TOTAL_TYPE, TOTALS_SCHEMA, amount_totals, sum_or_zero, total
 from weekledger.functions.weeks import year_and_week
 from weekledger.operators import weekly
-from weekledger.operators.changes import CORRECTION_COLUMNS, winning_corrections
+from weekledger.operators.changes import CORRECTION_COLUMNS, newer_corrections, winning_corrections
 from weekledger.operators.joins import lookup, totals_through
-from weekledger.periods import DEFAULT_AS_OF, AsOf, Period
+from weekledger.operators.loads import on_dates_of
+from weekledger.periods import DEFAULT_AS_OF, AsOf
 from weekledger.sinks.tables import StoredTable
 from weekledger.sources.tables import CORRECTIONS, FACT_KEY, FACTS, Source, segmented_customers
-from weekledger.storage import materialize_with, output_folder
+from weekledger.storage import materialize, output_folder
 from weekledger.streaming.batches import CATCH_UP, Pace, lacks
 
 _WEEK = ["segment", "year", "raw_week"]
@@ -71,7 +72,7 @@ def stream_corrected_weekly_totals(
     that holds for each key is remembered in ``corrections_in_force``.
     """
     corrections = pace.read(spark, source, CORRECTIONS, *CORRECTION_COLUMNS).where(as_of.in_either_year())
-    facts = FACTS.read(spark, source, *FACT_KEY, *AMOUNTS).where(as_of.in_either_year())
+    facts = FACTS.read(spark, source, *FACT_KEY, *AMOUNTS, within=as_of.both_years)
     customers = segmented_customers(spark, source)
     folder = f"{output_folder(spark, output, 'stream_corrected_weekly_totals')}/through_{as_of.cutoff}"
     totals = StoredTable(spark, f"{folder}/corrected_weeks", _CORRECTED_SCHEMA)
@@ -82,29 +83,19 @@ def stream_corrected_weekly_totals(
     def correct(batch: DataFrame, batch_id: int) -> None:
         if not lacks(in_force, batch_id):
             return
-        touched = in_force.partitions_of(batch)
-        former = in_force.read(touched)
-        newer, span = materialize_with(
-            _newer_than(winning_corrections(batch), former),
-            *(F.expr(f"{end}(if(former IS NULL, date, NULL)) AS {end}") for end in ("min", "max")),
-        )
+        former = in_force.read(in_force.partitions_of(batch))
+        newer = materialize(newer_corrections(winning_corrections(batch), former))
         # The totals go first: a batch that is repeated after a stop still finds the former corrections.
         if lacks(totals, batch_id):
-            in_reach = facts.where(Period(span["min"], span["max"]).holds() if span["min"] else "false")
+            in_reach = facts.where(on_dates_of(newer.where("former IS NULL")))
             totals.overwrite(_added(totals.read(), _signed_totals(_differences(newer, in_reach), customers)), batch_id)
-        in_force.replace(touched, winning_corrections(former.unionByName(newer.drop("former"))), batch_id)
+        touched = in_force.partitions_of(newer)
+        contenders = in_force.read(touched).unionByName(newer.drop("former"))
+        in_force.replace(touched, winning_corrections(contenders), batch_id)
 
     return pace.run(corrections, correct, totals)
 
 
-def _newer_than(arrived: DataFrame, former: DataFrame) -> DataFrame:
-    """The arrived corrections that take over their key, each with the ``former`` one it displaces."""
-    held = former.selectExpr(*FACT_KEY, f"struct(changed_at, change_id, change_type, {', '.join(AMOUNTS)}) AS former")
-    return arrived.join(held, FACT_KEY, "left").where(
-        "former IS NULL OR (changed_at, change_id) > (former.changed_at, former.change_id)"
-    )
-
-
 def _differences(newer: DataFrame, facts: DataFrame) -> DataFrame:
     """Rows that enter the totals with ``sign`` 1, and rows that leave them with -1.
 
