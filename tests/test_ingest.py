@@ -134,9 +134,15 @@ class TestDatabase:
 
 def test_messages_are_read_strictly(spark, tmp_path):
     key = '"date":"2018-09-20","customer_id":7,"campaign_id":-9'
+    deep = '[{"a":' * 20_000
     expected = {
         f"{{{key}}}": None,
         f' {{"extra":{{"date":[1]}}, "cost":null, "revenue":"-10.5", {key}}}\n': None,
+        f'{{{key},"deep":{"[" * 1001}{"]" * 1001}}}': None,
+        f'{{"deeper":{deep}"]"{"}]" * 20_000},"long":{"9" * 5000},{key}}}': None,
+        f'{{"deeper":{deep}1,{"}]" * 20_000},{key}}}': "not_a_json_object",
+        f'{{{key},"long":{"9" * 1001},"odd":NaN}}': "not_a_json_object",
+        f'{{{key},"cost":{"9" * 1001}}}': "bad_cost",
         None: "no_payload",
         "": "not_a_json_object",
         "null": "not_a_json_object",
@@ -161,4 +167,4 @@ def test_messages_are_read_strictly(spark, tmp_path):
     parsed = parse_messages(FEED.read(spark, write_warehouse(tmp_path, feed=feed))).collect()
     assert {row.payload: row.reason for row in parsed} == expected
     valid = [(row.date, row.campaign_id, row.revenue) for row in parsed if row.reason is None]
-    assert_same_rows(valid, [(date(2018, 9, 20), -9, None), (date(2018, 9, 20), -9, Decimal("-10.5"))])
+    assert_same_rows(valid, [(date(2018, 9, 20), -9, None)] * 3 + [(date(2018, 9, 20), -9, Decimal("-10.5"))])

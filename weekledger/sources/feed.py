@@ -6,7 +6,11 @@ for an id, nor the number 7.5 for an amount.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+import re
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekledger.functions.money import AMOUNTS
@@ -17,6 +21,56 @@ MEMBERS = (*FACT_KEY, *AMOUNTS)
 
 _TEXT_FORMS = {"date": f"(?!0000){DATE_PATTERN}", **dict.fromkeys(AMOUNTS, AMOUNT_PATTERN)}
 
+# Spark's parser refuses nesting and numbers beyond this size, which no shorter payload can have.
+_PARSER_LIMIT = 1000
+_LEVELS_AT_ONCE = 100
+_STRING_OR_BRACKET = r'''("(?:[^"\\]|\\.)*+"?|[][{}])'''
+
+
+def _only_members(payload: Column) -> Column:
+    """A well-formed payload of any size cut down to ``MEMBERS``, by Python's parser; null for any other.
+
+    Values that no member may have, such as fractions and lists, all become ``false``.
+    """
+
+    def load(text: str) -> object:
+        return json.loads(
+            text,
+            parse_int=lambda digits: len(digits) <= 20 and int(digits),
+            parse_float=lambda _: False,
+            parse_constant=int,
+        )
+
+    def load_deep(text: str) -> object:
+        """Deep values are checked from the inside out and then left empty, so the parser never recurses far."""
+        unfinished, depth = [[]], 0
+        for piece in re.split(_STRING_OR_BRACKET, text):
+            depth += piece in ("[", "{")
+            if piece in ("[", "{") and depth % _LEVELS_AT_ONCE == 0:
+                unfinished.append([])
+            unfinished[-1].append(piece)
+            if piece in ("]", "}") and depth % _LEVELS_AT_ONCE == 0 and len(unfinished) > 1:
+                load("".join(unfinished.pop()))
+                unfinished[-1].append("[]")
+            depth -= piece in ("]", "}")
+        return load("".join(piece for pieces in unfinished for piece in pieces))
+
+    def cut_down(text: str) -> str | None:
+        try:
+            message = load_deep(text)
+        except ValueError:
+            return None
+        if not isinstance(message, dict):
+            return None
+        values = {name: message[name] for name in MEMBERS if name in message}
+        return json.dumps({name: len(str(value)) < _PARSER_LIMIT and value for name, value in values.items()})
+
+    @F.arrow_udf("string")
+    def cut_down_all(texts: pa.Array) -> pa.Array:
+        return pa.array([text and cut_down(text) for text in texts.to_pylist()], pa.string())
+
+    return cut_down_all(payload)
+
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the typed ``MEMBERS`` of each ``payload``, and a ``reason`` where it is unusable.
@@ -27,7 +81,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     # checksum, a payload has to be exactly one value for the checksum to come out second.
     framed = "try_parse_json(concat('[', payload, ',', string(xxhash64(payload)), ']'))"
     is_whole = "try_variant_get(framed, '$[1]', 'bigint') = xxhash64(payload)"
-    members = f"try_variant_get(framed, '$[0]', 'struct<{', '.join(f'{name}: variant' for name in MEMBERS)}>')"
+    members = f"struct<{', '.join(f'{name}: variant' for name in MEMBERS)}>"
+    refused = F.expr(f"if(members IS NULL AND length(payload) > {_PARSER_LIMIT}, payload, NULL)")
+    reread = F.try_variant_get(F.try_parse_json(_only_members(refused)), "$", members)
 
     def of_type(name: str, json_type: str) -> str:
         return f"if(schema_of_variant(members.{name}) = '{json_type}', CAST(members.{name} AS {json_type}), NULL)"
@@ -42,7 +98,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     reason = " ".join(f"WHEN {condition} THEN '{fault}'" for fault, condition in faults.items())
     return (
         messages.selectExpr("*", f"{framed} AS framed")
-        .selectExpr("*", f"if({is_whole}, {members}, NULL) AS members")
+        .selectExpr("*", f"if({is_whole}, try_variant_get(framed, '$[0]', '{members}'), NULL) AS members")
+        .withColumn("members", F.coalesce("members", reread))
         .withColumns(values)
         .selectExpr(*messages.columns, *MEMBERS, f"CASE {reason} END AS reason")
     )
