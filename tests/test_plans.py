@@ -5,9 +5,14 @@ import re
 import pytest
 
 from tests.comparison import assert_same_rows
+from tests.warehouse import customer, fact, write_warehouse
 from weekledger.plans.customers.ranking import revenue_concentration
+from weekledger.plans.estimates.sketches import approx_active_customers
 from weekledger.plans.growth import seasonality
 from weekledger.plans.growth.explanations import weekly_top_decliners
+from weekledger.plans.ingest.backup import dump_load_facts, report_from_sql_dump
+from weekledger.plans.maintenance.facts import fact_corrections_merge, fact_validate_publish
+from weekledger.plans.models.amounts import fact_anomaly_scores
 from weekledger.plans.reports.sections import this_year_block
 from weekledger.sources.tables import CUSTOMERS, FACTS
 
@@ -60,3 +65,38 @@ def test_a_seasonal_model_too_large_for_a_constant_is_joined_with_the_same_resul
     expected = seasonality.seasonal_week_index(spark, awkward_tables, iterations=2).collect()
     monkeypatch.setattr(seasonality, "MAX_CONSTANT_BYTES", 0)
     assert_same_rows(seasonality.seasonal_week_index(spark, awkward_tables, iterations=2).collect(), expected)
+
+
+def test_reports_on_stored_facts_skip_the_folders_of_other_times(spark, tmp_path, plan_of):
+    facts = [fact(day) for day in ("2016-03-01", "2017-03-01", "2017-12-01", "2018-03-01")]
+    source = write_warehouse(tmp_path / "in", facts=facts, customers=[customer()])
+    reports = {}
+    for job, name in ((fact_validate_publish, "validated_facts"), (fact_corrections_merge, "merged_facts")):
+        job(spark, source, tmp_path)
+        tables = {FACTS.name: f"{tmp_path}/{name}", CUSTOMERS.name: f"{source}/{CUSTOMERS.name}"}
+        reports[name] = this_year_block(spark, tables)
+    assert re.search(r"PartitionFilters: \[[^\]]*201701[^\]]*201738[^\]]*201838", plan_of(reports["validated_facts"]))
+    assert sum("merged_facts" in file for file in reports["merged_facts"].inputFiles()) == 2
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+@pytest.mark.parametrize(
+    ("job", "costly_steps"),
+    [
+        (fact_anomaly_scores, [r"AS score#"]),
+        (dump_load_facts, [r"FileScan .*dump_lines"]),
+        (report_from_sql_dump, [r"FileScan .*INSERT INTO `dim_customer", r"FileScan .*INSERT INTO `fact_date"]),
+    ],
+)
+def test_costly_steps_run_once(spark, small_tables, configure, plans_run, broadcast_limit, job, costly_steps):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    plans = "\n".join(plans_run(lambda: job(spark, small_tables).collect()))
+    assert [len(re.findall(step, plans)) for step in costly_steps] == [1] * len(costly_steps)
+
+
+@pytest.mark.parametrize(("limit", "shuffled_ids"), [("10m", set()), (-1, {"customer_id"})])
+def test_campaigns_are_sketched_before_any_shuffle(spark, small_tables, configure, plans_run, limit, shuffled_ids):
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
+    plans = "\n".join(plans_run(lambda: approx_active_customers(spark, small_tables)))
+    exchanges = re.findall(r"Exchange hash.*", plans)
+    assert exchanges and set(re.findall(r"customer_id|campaign_id", str(exchanges))) == shuffled_ids

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekledger.functions.weeks import year_and_week
-from weekledger.operators.joins import lookup
+from weekledger.operators.joins import lookup, totals_through
 from weekledger.periods import DEFAULT_AS_OF, AsOf
 from weekledger.sinks.tables import write_table
 from weekledger.sources.tables import FACT_KEY, FACTS, Source, segmented_customers
@@ -29,15 +29,17 @@ def approx_active_customers(
     Stores a pair of sketches per segment and week in ``activity_sketches``. The year-to-date figures
     come from those alone, and :func:`active_in` does the same for any other set of weeks.
     """
-    facts = FACTS.read(spark, source, *FACT_KEY).where(as_of.in_either_year())
-    per_campaign = facts.withColumns(year_and_week()).groupBy("customer_id", "campaign_id", "year", "raw_week").count()
-    sketches = (
-        lookup(per_campaign, segmented_customers(spark, source), "customer_id", keys_from=facts)
-        .groupBy("segment", "year", "raw_week")
-        .agg(
-            F.expr("sum(count) AS row_count"),
+    facts = FACTS.read(spark, source, *FACT_KEY, within=as_of.both_years)
+    sketches = totals_through(
+        facts.withColumns(year_and_week()),
+        segmented_customers(spark, source),
+        on="customer_id",
+        keys=["segment", "year", "raw_week"],
+        measures=[
+            F.expr("count(*) AS row_count"),
             *(F.expr(f"hll_sketch_agg({column}, {SKETCH_BITS}) AS {name}_sketch") for name, column in _COUNTED.items()),
-        )
+        ],
+        merge={f"{name}_sketch": F.hll_union_agg for name in _COUNTED},
     )
     stored = write_table(sketches, output_folder(spark, output, "approx_active_customers"), "activity_sketches")
     so_far = "OVER (PARTITION BY segment, year ORDER BY raw_week)"
@@ -59,7 +61,7 @@ def active_in(sketches: DataFrame, *keys: str) -> DataFrame:
 
 def approx_revenue_quantiles(spark: SparkSession, source: Source, *, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Estimated percentiles of a fact's revenue per segment and year; each is a value that occurs."""
-    facts = FACTS.read(spark, source, "date", "customer_id", "revenue").where(as_of.in_either_year())
+    facts = FACTS.read(spark, source, "date", "customer_id", "revenue", within=as_of.both_years)
     shares = ", ".join(f"{percentile / 100}D" for percentile in REVENUE_PERCENTILES)
     return (
         lookup(facts.where("revenue IS NOT NULL"), segmented_customers(spark, source), "customer_id")

@@ -16,7 +16,7 @@ from weekledger.operators import weekly
 from weekledger.periods import DEFAULT_AS_OF, DEFAULT_SEGMENT, AsOf
 from weekledger.plans.reports.business import publish_report
 from weekledger.plans.reports.sections import as_single_report
-from weekledger.sinks.tables import write_table
+from weekledger.sinks.tables import write_table, write_with_quarantine
 from weekledger.sources import sql_dump
 from weekledger.sources.tables import CUSTOMERS, FACTS, Source
 from weekledger.storage import materialize, output_folder
@@ -30,10 +30,10 @@ def dump_load_facts(spark: SparkSession, source: Source, output: str | None = No
     A bad tuple costs only itself, and repeated statements load as often as they occur.
     """
     tuples = sql_dump.fact_tuples(sql_dump.read_dump_lines(spark, source))
-    folder = output_folder(spark, output, "dump_load_facts")
-    write_table(tuples.where("reason IS NOT NULL").selectExpr(*_REJECT_COLUMNS), folder, "quarantine/facts")
-    loaded = tuples.where("reason IS NULL").selectExpr("line_id", "tuple_no", *sql_dump.FACT_FIELDS)
-    return write_table(loaded, folder, FACTS.name)
+    tuples = tuples.withColumn("text", F.expr("if(reason IS NULL, NULL, text)"))
+    tables = {FACTS.name: ["line_id", "tuple_no", *sql_dump.FACT_FIELDS], "quarantine/facts": _REJECT_COLUMNS}
+    loaded, _ = write_with_quarantine(tuples, "reason IS NULL", output_folder(spark, output, "dump_load_facts"), tables)
+    return loaded
 
 
 def dump_load_customers(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -73,7 +73,7 @@ def report_from_sql_dump(
     """
     lines = sql_dump.read_dump_lines(spark, source)
     facts = materialize(_subtotals_and_rejects(sql_dump.fact_tuples(lines, sql_dump.ANY_ID), as_of))
-    customers = sql_dump.all_customer_tuples(lines)
+    customers = materialize(sql_dump.all_customer_tuples(lines).drop("customer_name"))
 
     # Multiplying totals by the number of listings gives what joining every listing would.
     members = customers.where(F.col("reason").isNull() & (F.col("segment") == segment))

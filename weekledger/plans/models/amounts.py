@@ -35,7 +35,7 @@ def missing_cost_imputation(
     A ``backtest`` learns nothing from the month of the cutoff and estimates that month's known costs
     as well, so that ``estimated_cost`` can be held against ``cost``.
     """
-    facts = FACTS.read(spark, source, *FACT_KEY, "revenue", "cost").where(as_of.history.holds())
+    facts = FACTS.read(spark, source, *FACT_KEY, "revenue", "cost", within=[as_of.history])
     facts = facts.where("revenue IS NOT NULL")
     held_back = f"date >= DATE'{as_of.cutoff.replace(day=1)}'" if backtest else "false"
     norms = _norms(spark, source, facts, {"cost_ratio": f"if({held_back}, NULL, {_COST_RATIO})"})
@@ -52,7 +52,8 @@ def fact_anomaly_scores(
     the revenue, of the cost given the revenue, and of the data cost given the cost. The score is
     their Euclidean length, about 1 for an ordinary fact. A credit that mirrors an ordinary day is
     ordinary, and a missing amount deviates in nothing. ``net_at_stake`` is the revenue less what the
-    cost would suggest. Facts that score ``review_from`` or more are written to ``review_list``.
+    cost would suggest. All are written to ``fact_scores``, and those that score ``review_from`` or
+    more also to ``review_list``.
     """
     facts = FACTS.read(spark, source)
     norms = _norms(spark, source, facts, _MEASURES)
@@ -73,9 +74,10 @@ def fact_anomaly_scores(
             "revenue - coalesce(cost / usual_cost_ratio, usual_level) AS net_at_stake",
         )
     )
-    review_list = scores.where("needs_review").drop("needs_review").hint("rebalance")
-    write_table(review_list, output_folder(spark, output, "fact_anomaly_scores"), "review_list")
-    return scores
+    folder = output_folder(spark, output, "fact_anomaly_scores")
+    stored = write_table(scores, folder, "fact_scores")
+    write_table(stored.where("needs_review").drop("needs_review").hint("rebalance"), folder, "review_list")
+    return stored
 
 
 def _distance(amount: str, expected: str) -> str:
