@@ -31,6 +31,13 @@ def facts_between(first: str, last: str) -> str:
     return f"{FACTS.name} WHERE customer_id IS NOT NULL AND date BETWEEN '{first}' AND '{last}'"
 
 
+@pytest.mark.parametrize(("job", "column"), [(weekly_revenue_forecast, "forecast"), (customer_churn_scores, "score")])
+def test_the_first_weeks_of_the_history_are_learned_from(spark, medium_tables, job, column):
+    shortened = altered(spark, medium_tables, FACTS, "date", "if(date > '2016-03-26', date, NULL)")
+    with_them, without = (job(spark, source).agg(F.sum(column)).first()[0] for source in (medium_tables, shortened))
+    assert with_them != pytest.approx(without, rel=1e-6)
+
+
 class TestForecast:
     def test_every_active_customer_gets_four_weeks_with_baseline_and_outcome(self, spark, awkward_tables):
         rows = weekly_revenue_forecast(spark, awkward_tables).collect()
@@ -207,6 +214,20 @@ class TestOutlook:
         active = [row for row in rows if row.level == "customer" and row.net_outlook > row.net_to_date]
         assert 0.7 <= mean(row.net_low <= outcomes[row.customer_id] <= row.net_high for row in active) <= 0.9
 
+    def test_segment_ranges_hold_on_several_run_dates_and_idle_customers_have_one(self, spark, large_tables):
+        year = f"FROM {FACTS.name} JOIN dim_customer USING (customer_id) WHERE year(date) = 2017 GROUP BY 1"
+        nets = dict(fetch(large_tables, f"SELECT segment, sum(revenue) {year}"))
+        nets |= fetch(large_tables, f"SELECT customer_id, coalesce(sum(revenue), 0) {year}")
+        run_dates = [date(2017, month, 24) for month in (4, 6, 8, 9, 11)]
+        rows = [row for day in run_dates for row in year_end_outlook(spark, large_tables, as_of=AsOf(day)).collect()]
+
+        segments = [row for row in rows if row.level == "segment" and row.segment in SEGMENTS]
+        assert mean(row.net_low <= nets[row.segment] <= row.net_high for row in segments) >= 0.8
+        assert median((row.net_high - row.net_low) / row.net_outlook for row in segments) < 0.4
+        idle = [row for row in rows if row.level == "customer" and row.net_outlook == row.net_to_date]
+        assert all(row.net_low == row.net_outlook < row.net_high for row in idle)
+        assert mean(row.net_low <= nets[row.customer_id] <= row.net_high for row in idle) >= 0.8
+
     @pytest.mark.parametrize("run_date", [date(2018, 1, 10), date(2018, 9, 24), date(2019, 1, 1)])
     def test_a_steady_business_is_projected_to_go_on(self, spark, tmp_path, run_date):
         facts = [fact(date(2016, 1, 1) + timedelta(day), 10, 30) for day in range(1096)]

@@ -38,8 +38,8 @@ def customer_churn_scores(
     facts = FACTS.read(spark, source, "date", "customer_id").where("customer_id IS NOT NULL")
     finished = as_of.history.whole_weeks().last
     last_day = finished - (QUARTER_DAYS if backtest else 0) * DAY
-    newest = Period(as_of.history.first, last_day).days // QUARTER_DAYS - 1
-    known = Period(last_day - ((newest + 1) * QUARTER_DAYS - 1) * DAY, last_day)
+    known = Period(as_of.history.first, last_day)
+    newest = (known.days - 1) // QUARTER_DAYS
 
     is_example = f"quarter BETWEEN 1 AND {newest - 1}"
     quarters, seen = materialize_with(
@@ -61,9 +61,10 @@ def customer_churn_scores(
 def _customer_quarters(facts: DataFrame, period: Period) -> DataFrame:
     """Each customer's quarters with facts, their features, and as ``label`` whether the next had none.
 
-    A quarter's active days fit in two 64-bit masks, so counting them takes no shuffle of its own.
+    Quarters end with the period, so the first one may be short. A quarter's active days fit in two
+    64-bit masks, so counting them takes no shuffle of its own.
     """
-    offset = f"datediff(date, DATE'{period.first}')"
+    offset = f"(datediff(date, DATE'{period.first}') + {-period.days % QUARTER_DAYS})"
     masks = (f"bit_count(bit_or(if(day div 64 = {part}, shiftleft(1L, day % 64), 0)))" for part in (0, 1))
     next_active = "lead(quarter) OVER (PARTITION BY customer_id ORDER BY quarter)"
     return (

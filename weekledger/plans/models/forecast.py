@@ -14,7 +14,6 @@ from weekledger.storage import materialize
 
 HORIZON_WEEKS = 4
 RECENT_WEEKS = 13
-LEARNING_WEEKS = 52
 
 # A customer's pace per week, by the median of its last three days, last seven days and recent weeks.
 # Medians ignore the odd amount that is a hundred times too large.
@@ -32,15 +31,14 @@ def weekly_revenue_forecast(
     """Four weekly forecasts for each customer with facts in the last 13 weeks, beside their mean.
 
     A forecast blends three measures of the customer's pace, with weights per week ahead that would
-    have given the least absolute error over the past year. A customer whose facts have stopped is
-    forecast at 0, its likeliest outcome. A ``backtest`` holds the last four finished weeks back and
+    have given the least absolute error over the whole history. A customer whose facts have stopped
+    is forecast at 0, its likeliest outcome. A ``backtest`` holds the last four finished weeks back and
     shows their ``actual`` revenue; without it the forecast is for the weeks to come.
     """
     facts = FACTS.read(spark, source, "date", "customer_id", "revenue")
     finished = as_of.history.whole_weeks()
     last_day = finished.last - (HORIZON_WEEKS if backtest else 0) * WEEK
-    reach = (RECENT_WEEKS + LEARNING_WEEKS + HORIZON_WEEKS) * WEEK
-    known = Period(max(finished.first, last_day + DAY - reach), last_day)
+    known = Period(finished.first, last_day)
     newest = known.weeks - 1
 
     weeks = materialize(_customer_weeks(facts, known))

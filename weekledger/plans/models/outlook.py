@@ -14,11 +14,11 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekledger.functions.money import AMOUNTS, ROW_GROSS, as_total, percent, ratio, sum_or_zero, total
+from weekledger.functions.money import AMOUNTS, ROW_GROSS, as_total, percent, sum_or_zero, total
 from weekledger.operators.joins import lookup
 from weekledger.periods import DEFAULT_AS_OF, AsOf
 from weekledger.sources.tables import CAMPAIGNS, FACT_KEY, FACTS, Source, segmented_customers
-from weekledger.storage import materialize, materialize_with
+from weekledger.storage import materialize
 
 # The pace is that of this many last days, and a campaign is running if it had a fact in the last few.
 PACE_DAYS = 91
@@ -74,6 +74,11 @@ _MISSES = {"volume": "net_later - net_to_come", "margin": "net_later - gross_lat
 _LEAST_SHARED_ERRORS = {"volume": 0.05, "margin": 0.01}
 _LEEWAYS_WITHOUT_PAST = {"volume": _Leeway(1.0, 1.0, 0.5), "margin": _Leeway(0.2, 0.2, 0.1)}
 
+# What an idle customer may yet bring is measured against its size: its net so far in the year.
+_IS_IDLE = "level = 'customer' AND net_to_come = 0"
+_SIZE = "greatest(net_to_date, 1)"
+_COMEBACK_WITHOUT_PAST = 0.5
+
 
 def year_end_outlook(
     spark: SparkSession, source: Source, *, as_of: AsOf = DEFAULT_AS_OF, coverage: float = 0.8
@@ -83,21 +88,15 @@ def year_end_outlook(
     ``level`` is ``segment`` for a segment's total, ``customer`` for each of its customers with facts
     this year or lately, and ``newcomers`` for business expected from others. The amounts of the last
     two add up exactly to the first. The ranges, meant to hold the outcome with chance ``coverage``,
-    do not add up: customers' own errors partly cancel. An idle customer's range has no width, since
-    its possible return is counted among the newcomers.
+    are sized on earlier years, each projected without what was learned from itself. They do not add
+    up: customers' own errors partly cancel. An idle customer's expected return is counted among the
+    newcomers, and its own range reaches up to a typical comeback.
     """
-    past = f"year < {as_of.year}"
-    customers, learned = materialize_with(
-        _customer_years(spark, source, as_of),
-        *(
-            ratio(f"sum(if({past}, {part.outcome}, 0))", f"sum(if({past}, {part.basis}, 0))").alias(name)
-            for name, part in _PARTS.items()
-        ),
-    )
-    multiples = {name: part.multiple_without_past for name, part in _PARTS.items()}
-    multiples |= {name: max(multiple, 0) for name, multiple in learned.items() if multiple is not None}
-    projections = materialize(_projected(customers, multiples))
-    leeways = _leeways(projections.where(past), coverage)
+    customers = materialize(_customer_years(spark, source, as_of))
+    projections = materialize(_projected(customers, _multiples(customers, as_of.year)))
+    past = projections.where(f"year < {as_of.year}")
+    leeways = _leeways(past, coverage)
+    comeback = f"if({_IS_IDLE} AND {as_of.run_date.year == as_of.year}, {_comeback(past):.6f}D * {_SIZE}, 0)"
 
     margin = percent("net_outlook", "gross_outlook")
     margin_leeway = percent(leeways["margin"].in_net_revenue, "abs(gross_outlook)")
@@ -107,6 +106,7 @@ def year_end_outlook(
         .agg(
             *(total(f"{name}_to_date").alias(f"{name}_to_date") for name in _AMOUNTS),
             *(total(f"{name}_to_date + {name}_to_come").alias(f"{name}_outlook") for name in _AMOUNTS),
+            F.expr("sum(net_to_come) AS net_to_come"),
             F.expr("sum(squares) AS squares"),
         )
         .withColumn("net_leeway", as_total(leeways["volume"].in_net_revenue))
@@ -118,7 +118,7 @@ def year_end_outlook(
             "gross_to_date",
             "net_outlook",
             as_total("greatest(net_outlook - net_leeway, least(net_to_date, net_outlook))").alias("net_low"),
-            as_total("net_outlook + net_leeway").alias("net_high"),
+            as_total(f"net_outlook + net_leeway + {comeback}").alias("net_high"),
             "gross_outlook",
             margin.alias("margin_pct"),
             (margin - margin_leeway).alias("margin_low"),
@@ -169,7 +169,7 @@ def _customer_years(spark: SparkSession, source: Source, as_of: AsOf) -> DataFra
             F.expr(f"sum({recent} / {PACE_DAYS} * (days_left - days_booked)) AS {name}_further"),
             F.expr(f"sum({recent} / {PACE_DAYS} * days_left) AS {name}_at_pace"),
         ]
-    facts = FACTS.read(spark, source, *FACT_KEY, *AMOUNTS).where(as_of.history.holds())
+    facts = FACTS.read(spark, source, *FACT_KEY, *AMOUNTS, within=[as_of.history])
     bookings = CAMPAIGNS.read(spark, source, "campaign_id", "end_date")
     days_to_run = f"greatest(least(datediff(end_date, {_cutoff_in_year(as_of)}), days_left), 0)"
     return (
@@ -182,13 +182,35 @@ def _customer_years(spark: SparkSession, source: Source, as_of: AsOf) -> DataFra
     )
 
 
-def _projected(customers: DataFrame, multiples: dict[str, float]) -> DataFrame:
+def _multiples(customers: DataFrame, this_year: int) -> dict[str, str]:
+    """SQL for each part's multiple in a row's ``year``, learned from the past years other than that one."""
+    sums = (F.expr(f"struct(sum({part.outcome}), sum({part.basis})) AS {name}") for name, part in _PARTS.items())
+    past = customers.where(f"year < {this_year}").groupBy("year").agg(*sums).collect()
+
+    def learned_without(year: int, name: str) -> float:
+        outcome, basis = (sum(row[name][side] for row in past if row.year != year) for side in (0, 1))
+        return max(outcome / basis, 0) if basis else _PARTS[name].multiple_without_past
+
+    years = [this_year, *(row.year for row in past)]
+    return {
+        name: f"CASE year {' '.join(f'WHEN {year} THEN {learned_without(year, name):.6f}D' for year in years)} END"
+        for name in _PARTS
+    }
+
+
+def _comeback(past: DataFrame) -> float:
+    """The median of what idle customers brought if they came back, relative to their size."""
+    returned = past.where(f"{_IS_IDLE} AND net_to_date > 0 AND net_later > 0")
+    return returned.selectExpr(f"percentile_approx(net_later / {_SIZE}, 0.5)").first()[0] or _COMEBACK_WITHOUT_PAST
+
+
+def _projected(customers: DataFrame, multiples: dict[str, str]) -> DataFrame:
     """What is ``to_come`` in each year from each customer, and from each segment's newcomers.
 
     ``squares`` adds up the squares of what single customers are to bring, which their own errors scale
     with. Newcomers are taken to be as uneven in size as the present customers.
     """
-    booked, further, newcomers = (f"{multiples[part]:.6f}D" for part in ("booked", "further", "newcomers"))
+    booked, further, newcomers = (multiples[part] for part in ("booked", "further", "newcomers"))
     known = customers.withColumns(
         {f"{name}_to_come": as_total(f"{booked} * {name}_booked + {further} * {name}_further") for name in _AMOUNTS}
     ).selectExpr("*", "'customer' AS level", "pow(net_to_come, 2) AS squares")
