@@ -84,8 +84,8 @@ def customer_trend_break(spark: SparkSession, source: Source, *, as_of: AsOf = D
 
     The least squared deviation within the two stretches is the greatest between them, which follows
     from running sums: ``contrast ** 2 / (weeks * before * after)``. ``explained`` is its share of the
-    series' whole squared deviation. Splits are compared in decimals, so that of exactly equal ones the
-    earliest wins; only contrasts too large for that, beyond trillions, are compared as doubles.
+    series' whole squared deviation. Splits are compared exactly, however large the amounts, and of
+    equal ones the earliest wins.
     """
     period = as_of.since_last_year.whole_weeks()
     weeks = period.weeks
@@ -103,11 +103,10 @@ def customer_trend_break(spark: SparkSession, source: Source, *, as_of: AsOf = D
         .selectExpr("*", f"sum(pow({weeks} * coalesce(net, 0) - net_all, 2)) {overall} / {weeks**2} AS deviation")
         .where(f"week BETWEEN {MIN_STRETCH_WEEKS} AND {weeks - MIN_STRETCH_WEEKS}")
         .selectExpr("*", f"{weeks} * net_before - week * net_all AS contrast", f"week * ({weeks} - week) AS weight")
-        # In thousandths, the six decimals of a quotient tell any two different ones apart.
-        .selectExpr("*", "CAST(1000 * contrast AS decimal(38,0)) AS scaled", "pow(contrast, 2) / weight AS merit")
-        .selectExpr("*", "try_divide(try_multiply(scaled, scaled), weight) AS exact_merit")
+        .selectExpr("*", "pow(contrast, 2) / weight AS merit")
+        .transform(_with_exact_merit)
     )
-    best_first = "exact_merit DESC NULLS FIRST, if(exact_merit IS NULL, merit, 0) DESC, week"
+    best_first = "merit_high DESC, merit_low DESC, week"
     return (
         splits.selectExpr("*", f"row_number() OVER (PARTITION BY customer_id ORDER BY {best_first}) AS place")
         .where("place = 1")
@@ -119,3 +118,22 @@ def customer_trend_break(spark: SparkSession, source: Source, *, as_of: AsOf = D
             f"try_divide(merit / {weeks}, deviation) AS explained",
         )
     )
+
+
+def _with_exact_merit(splits: DataFrame) -> DataFrame:
+    """Add ``cents ** 2 / weight`` as two digits of base 10 ** 24, since the square may not fit one decimal.
+
+    Eight places after the point tell any two different quotients apart.
+    """
+    half, base = f"{10**12}BD", f"{10**24}BD"
+    return (
+        splits.selectExpr("*", "CAST(100 * abs(contrast) AS decimal(25,0)) AS cents")
+        .selectExpr("*", f"CAST(cents DIV {half} AS decimal(13,0)) AS upper", f"cents % {half} AS lower")
+        .selectExpr("*", f"2 * upper * lower * {half} + lower * lower AS rest")
+        .selectExpr("*", f"upper * upper + rest DIV {base} AS high")
+        .selectExpr(
+            *splits.columns,
+            "(high - high % weight) / weight AS merit_high",
+            f"100 * (high % weight * {base} + rest % {base}) / weight AS merit_low",
+        )
+    )
