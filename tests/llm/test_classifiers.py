@@ -1,7 +1,6 @@
 """The language identifier and the toxicity chain are right about documents they have not seen."""
 
 import random
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -130,10 +129,10 @@ def test_a_chain_without_labels_is_undecided(spark):
     assert classify_documents(frame(spark, []), untrained).collect() == []
 
 
-def test_toxic_sample_documents_are_caught_without_their_labels(spark, medium_tables):
-    tables = str(Path(medium_tables).with_name("sf0.1"))
-    truth = {doc_id: toxic for doc_id, toxic in stored(tables, "labels", "doc_id", "toxic") if doc_id % 3 == 0}
-    source = {"documents": f"{tables}/documents", "labels": LABELS.read(spark, tables).where("doc_id % 3 > 0")}
+def test_toxic_sample_documents_are_caught_without_their_labels(spark, large_tables):
+    truth = {doc_id: toxic for doc_id, toxic in stored(large_tables, "labels", "doc_id", "toxic") if doc_id % 3 == 0}
+    labels = LABELS.read(spark, large_tables).where("doc_id % 3 > 0")
+    source = {"documents": f"{large_tables}/documents", "labels": labels}
     flagged = dict(toxicity_scores(spark, source).select("doc_id", "toxic").collect())
     assert np.mean([flagged[doc_id] for doc_id, toxic in truth.items() if toxic]) > 0.85
     assert np.mean([flagged[doc_id] for doc_id, toxic in truth.items() if not toxic]) < 0.005
