@@ -89,6 +89,14 @@ def test_fragments_of_one_text_leave_no_stretch_standing_twice(spark, monkeypatc
     assert sum(row.removed_chars > 0 for row in found) == 24
 
 
+def test_adjoining_passages_are_traced_to_their_own_sources(spark):
+    texts = {number: prose(number, 70) for number in range(6)}
+    texts[6] = " ".join(texts.values())
+    found = remove_repeated_passages(frame(spark, texts.items())).orderBy("doc_id").collect()
+    assert_sound_and_complete(found, texts)
+    assert [passage.source_doc_id for passage in found[6].passages] == list(range(6)) and found[6].text.isspace()
+
+
 def test_the_sample_corpus_keeps_one_copy_of_every_passage(spark, medium_tables):
     found = deduplicated_passages(spark, medium_tables).collect()
     assert_sound_and_complete(found, dict(stored(medium_tables, "documents", "doc_id", "text")))

@@ -41,8 +41,8 @@ _PASSAGE_TYPE = pa.struct({"start": "int64", "end": "int64", "source_doc_id": "i
 class Repeats:
     """Passages of ``least_words`` words or more, whose shingles have a Jaccard similarity of ``percent``.
 
-    A candidate needs equal min-hashes under ``votes`` of the ``hashes`` hash functions. With the
-    defaults, a stretch right on the threshold becomes one in 99 of 100 cases.
+    A shingle counts as often as it occurs. A candidate needs equal min-hashes under ``votes`` of the
+    ``hashes`` hash functions; by default, a stretch right on the threshold has them in 99 of 100 cases.
     """
 
     least_words: int = 50
@@ -160,16 +160,17 @@ class _Side:
 
     def __init__(self, texts: pa.Array, repeats: Repeats):
         self._repeats, self.words = repeats, Words(texts)
-        self.hashes, self._room = self.words.hashes(), self.words.room()
+        self.hashes, room = self.words.hashes(), self.words.room()
+        self.starts_stretch = room >= repeats.least_words
         shingles = ngram_hashes(self.hashes, self.words.offsets, repeats.shingle_words)
         keys = shingles + owners(self.words.offsets).view(np.uint64)
-        self._keys = pa.array(keys, mask=self._room < repeats.shingle_words)
+        self._keys = pa.array(keys, mask=room < repeats.shingle_words)
 
     def against(self, other: _Side) -> tuple[np.ndarray, np.ndarray]:
         """Per word: whether the other side has its shingle, and enough of the stretch that starts there."""
         shared = pc.is_in(self._keys, other._keys, skip_nulls=True).to_numpy(zero_copy_only=False)
         similar = _sums_ahead(shared, self._repeats.width) >= self._repeats.least_shared
-        return shared, similar & (self._room >= self._repeats.least_words)
+        return shared, similar & self.starts_stretch
 
 
 def _sums_ahead(values: np.ndarray, width: int) -> np.ndarray:
@@ -197,7 +198,7 @@ def _verify(repeats: Repeats, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
         ours = _Side(chunk["text"], repeats)
         first, stop, similarity = _confirmed(ours, _Side(chunk["source_text"], repeats), repeats)
         untouched = _sums_ahead(depth(first, stop, len(ours.hashes)), repeats.least_words) == 0
-        unsettled = np.flatnonzero(unpack(chunk["suspect"], bool)[0] & untouched)
+        unsettled = np.flatnonzero(unpack(chunk["suspect"], bool)[0] & ours.starts_stretch & untouched)
         digests = np.zeros(len(unsettled), np.uint64)
         for ahead in range(repeats.least_words):
             digests = mix(digests + ours.hashes[unsettled + ahead])
