@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from collections.abc import Callable, Iterator
 from itertools import takewhile
 from pathlib import Path
@@ -59,6 +60,28 @@ def no_broadcasts(configure: Callable[[str, object], None]) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+@pytest.fixture
+def losses(spark):
+    """Have Spark forget all shuffle output, as it does for a lost executor, once after each new shuffle."""
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    executor = spark.conf.get("spark.executor.id")
+    lost, finished = [], threading.Event()
+
+    def lose_output() -> None:
+        while not finished.wait(0.01):
+            shuffles = tracker.shuffleStatuses().keys().mkString(" ").split()
+            newest = max(map(int, shuffles), default=-1)
+            if newest not in lost and tracker.getNumAvailableOutputs(newest):
+                tracker.removeOutputsOnExecutor(executor)
+                lost.append(newest)
+
+    saboteur = threading.Thread(target=lose_output)
+    saboteur.start()
+    yield lost
+    finished.set()
+    saboteur.join()
+
+
 def _sample_tables(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)

@@ -1,7 +1,5 @@
 """Jobs that salt keys or rank in blocks give the same rows when shuffle output keeps getting lost."""
 
-import threading
-
 import pytest
 
 from tests.comparison import assert_matches_sql
@@ -12,28 +10,6 @@ from weekledger.sql_text import sql_of
 from weekledger.streaming.matching import stream_correction_match
 
 
-@pytest.fixture
-def losses(spark):
-    """Have Spark forget all shuffle output, as it does for a lost executor, once after each new shuffle."""
-    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
-    executor = spark.conf.get("spark.executor.id")
-    lost, finished = [], threading.Event()
-
-    def lose_output() -> None:
-        while not finished.wait(0.01):
-            shuffles = tracker.shuffleStatuses().keys().mkString(" ").split()
-            newest = max(map(int, shuffles), default=-1)
-            if newest not in lost and tracker.getNumAvailableOutputs(newest):
-                tracker.removeOutputsOnExecutor(executor)
-                lost.append(newest)
-
-    saboteur = threading.Thread(target=lose_output)
-    saboteur.start()
-    yield lost
-    finished.set()
-    saboteur.join()
-
-
 @pytest.mark.parametrize(
     "job", [fact_corrections_merge, revenue_concentration, weekly_margin_percentiles, stream_correction_match]
 )
