@@ -7,6 +7,8 @@ stages but the last return the columns of ``docs``, and each turns an empty tabl
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from weekledger.llm.language_id import keep_identified, train_identifier
 from weekledger.llm.packing import pack_documents
 from weekledger.llm.queries import TOKENIZER
 from weekledger.llm.tokens import Encoder, tokenizer_path
+from weekledger.session import build_session
 from weekledger.storage import output_folder
 
 
@@ -67,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("source", help="the folder with the tables documents and benchmark")
+    parser.add_argument("output", help="a new folder for the results of the stages")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.source, arguments.output)
