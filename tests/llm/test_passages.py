@@ -3,12 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.comparison import assert_same_rows
 from tests.llm.samples import edited, frame, odd_documents, prose, stored, words
-from weekledger.llm import blocks
+from weekledger.llm import blocks, passages
 from weekledger.llm.compact_windows import compact_windows, join_intervals
 from weekledger.llm.passages import remove_repeated_passages
 from weekledger.llm.queries import deduplicated_passages
@@ -59,6 +60,12 @@ def test_intervals_chain_within_their_group_only():
     assert most.tolist() == [3, 2, 1]
 
 
+def test_signatures_spread_evenly_over_the_shards():
+    rows = pa.record_batch({"doc_id": [1], "text": [prose("spread", 20_000)]})
+    signatures, _ = passages._ask_origins(passages.Repeats(), rows)
+    assert np.bincount((signatures >> 60).astype(int)).max() < 1.3 * len(signatures) / 16
+
+
 def test_planted_passages_are_cut_to_the_word(spark, no_broadcasts):
     passage, shortest, short = prose("passage", 140), prose("shortest", 50), prose("short", 49)
     ending = " ".join(words("long", 60_000)[-55:])

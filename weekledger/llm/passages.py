@@ -82,7 +82,8 @@ class _Windows:
         for seed in range(repeats.hashes):
             hashes = mix(shingles, seed)
             windows = compact_windows(hashes, left, right, repeats.width)
-            found.append((hashes[windows.centre], *windows.starts(repeats.width)))
+            # Min-hashes are small numbers; scrambled again, they spread evenly over the shards.
+            found.append((mix(hashes[windows.centre]), *windows.starts(repeats.width)))
         self.signature, self.first, self.stop = map(np.concatenate, zip(*found))
         start, end = words.byte_spans(self.first, self.stop - 1 + repeats.least_words)
         self.origin = np.column_stack([rows["doc_id"].to_numpy()[words.text_of(self.first)], start << 32 | end])
