@@ -69,6 +69,7 @@ def test_no_link_between_different_sets_is_lost(spark):
     sets = list(first)
     linked = [(sets[i], sets[j]) for i, j in all_links(sets, 80)]
     expected = [(*sorted([first[a], first[b]]), len(a & b) / len(a | b)) for a, b in linked]
+    expected += [(first[own], doc_id, 1.0) for doc_id, text in docs if (own := shingles(text)) and first[own] != doc_id]
     assert_same_rows(similar_pairs(frame(spark, docs)).collect(), expected)
     assert 0.8 in [similarity for *_, similarity in expected]
 

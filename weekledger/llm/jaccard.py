@@ -252,10 +252,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Every link between different sets: ``doc_id`` and ``other_doc_id`` of their first rows, and ``jaccard``.
 
-    Near copies have links in the square of their number; :func:`near_duplicate_groups` avoids that.
+    Each further row of a set is paired with its first row alone, at a similarity of 1. Near copies
+    have links in the square of their number; :func:`near_duplicate_groups` avoids that.
     """
     with workspace(docs.sparkSession) as keep:
-        _, sets = _members_and_sets(docs, similarity)
+        members, sets = _members_and_sets(docs, similarity)
         postings = _postings(sets, similarity).withColumn("component", F.col("id"))
         contenders = _contenders(postings, _buckets(postings)[0], similarity)
         links = _verified(_pairs_across_components(contenders, similarity), sets, similarity)
@@ -263,4 +264,6 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
         named = lookup(lookup(links, names, "id"), names.toDF("other_id", "other_doc_id"), "other_id", keys_from=links)
         ends = F.sort_array(F.array("doc_id", "other_doc_id"))
         jaccard = F.expr("overlap / (size + other_size - overlap) AS jaccard")
-        return keep(named.select(ends[0].alias("doc_id"), ends[1].alias("other_doc_id"), jaccard))
+        between = named.select(ends[0].alias("doc_id"), ends[1].alias("other_doc_id"), jaccard)
+        copies = lookup(members, sets.select("digest", "first"), "digest").where("row_key != first.row_key")
+        return keep(between.union(copies.selectExpr("first.row_key.doc_id", "row_key.doc_id AS copy", "1D")))
