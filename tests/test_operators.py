@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from weekledger.operators.hierarchy import find_roots, subtree_totals
-from weekledger.operators.joins import fits_in_broadcast, lookup, totals_through
+from weekledger.operators.joins import fits_in_broadcast, lookup, shuffled_lookup, totals_through
 from weekledger.operators.regression import median_regression
 from weekledger.operators.sequences import fill_gaps, in_sorted_blocks, with_running
+from weekledger.storage import materialize
 
 
 @pytest.fixture
@@ -45,6 +46,14 @@ def test_a_salted_lookup_spreads_the_hot_key_over_tasks(skewed, dimension, no_br
     assert max(row["count"] for row in sizes.collect()) < 3000
 
 
+def test_a_shuffled_lookup_does_not_trust_the_size_of_compressed_files(skewed, dimension, plans_run):
+    bulky = materialize(dimension.selectExpr("key", "array_repeat(kind, 50000) AS values"))
+    assert fits_in_broadcast(bulky)
+    found = shuffled_lookup(skewed, bulky, ["key"]).selectExpr("id", "values[0]")
+    assert "Broadcast" not in "".join(plans_run(found.collect))
+    assert_same_rows(found.collect(), skewed.join(dimension, "key").select("id", "kind").collect())
+
+
 def test_totals_through_a_large_dimension_equal_the_plain_join(skewed, dimension, no_broadcasts):
     measures = [F.count("*").alias("rows"), F.min("id").alias("first")]
     totals = totals_through(skewed, dimension, "key", ["kind"], measures, merge={"first": F.min})

@@ -74,6 +74,22 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_in_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
+    return _salted_join(rows, table, keys, how, keys_from)
+
+
+def shuffled_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", keys_from: DataFrame | None = None
+) -> DataFrame:
+    """A :func:`lookup` that never broadcasts, for a table of long values that resemble each other.
+
+    Spark takes a table's size from its files, and such values may be a thousand times larger in memory.
+    """
+    return _salted_join(rows, table.hint("merge"), keys, how, keys_from)
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, keys_from: DataFrame | None
+) -> DataFrame:
     is_hot = hot_key_test(rows if keys_from is None else keys_from, keys)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.expr(f"if({is_hot}, int(pmod({_row_hash(rows)}, {salts})), 0)"))
