@@ -1,5 +1,6 @@
 """The corpus jobs give the same rows when shuffle output keeps getting lost, and leave little behind."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -25,6 +26,16 @@ def test_only_the_result_stays_on_the_shared_storage(spark, small_tables):
     assert len(set(shared.glob("*")) - before) == 1
 
 
+@pytest.mark.parametrize(
+    ("job", "bulky"), [(queries.near_duplicates, "shared|across"), (queries.deduplicated_passages, "source_text")]
+)
+def test_what_outgrows_its_files_is_never_broadcast(spark, small_tables, plans_run, configure, job, bulky):
+    configure("spark.sql.ui.explainMode", "formatted")
+    plans = "\n".join(plans_run(lambda: job(spark, small_tables)))
+    broadcast = "\n".join(re.findall(r"\) BroadcastExchange\n(.*)", plans))
+    assert broadcast and re.search(bulky, plans) and not re.search(bulky, broadcast)
+
+
 def test_the_secret_scan_runs_no_python(spark, small_tables, plans_run):
     plans = "\n".join(plans_run(lambda: queries.credential_findings(spark, small_tables).collect()))
     assert "LeftSemi" in plans and not any(word in plans for word in ("Python", "Arrow", "Pandas", "NestedLoop"))

@@ -25,7 +25,7 @@ from weekledger.llm.components import connected_components
 from weekledger.llm.corpus import ROW_KEY_TYPE, id_and_text, row_key
 from weekledger.llm.scratch import store, workspace
 from weekledger.llm.text import Words, ngram_hashes
-from weekledger.operators.joins import lookup
+from weekledger.operators.joins import lookup, shuffled_lookup
 from weekledger.storage import materialize, materialize_with
 
 # These steer how the pairs are worked off, never which links are found.
@@ -170,8 +170,9 @@ def _pairs_across_components(contenders: DataFrame, similarity: Similarity) -> D
     others = contenders.select(
         "token", other, every_tile("outsiders").alias("across"), own_tile("members").alias("down")
     )
+    # Spark's size estimate leaves out the copies per tile, and a broadcast would not spread the tiles over tasks.
     return (
-        outsiders.join(others, ["token", "across", "down"])
+        outsiders.join(others.hint("merge"), ["token", "across", "down"])
         .where("other.component = main OR other.component < component")
         .where(similarity.reached("least(rest, other.rest)", "size", "other.size"))
         .selectExpr("id", "other.id AS other_id")
@@ -185,7 +186,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     theirs = ours.toDF(*(f"other_{column}" for column in ours.columns))
     passes = "forall(zip_with(prefixes, other_prefixes, (a, b) -> size(array_intersect(a, b))), common -> common > 0)"
     return store(
-        lookup(lookup(pairs, ours, "id"), theirs, "other_id", keys_from=pairs)
+        shuffled_lookup(shuffled_lookup(pairs, ours, ["id"]), theirs, ["other_id"], keys_from=pairs)
         .withColumn("overlap", F.expr(f"if({passes}, size(array_intersect(shared, other_shared)), 0)"))
         .select("id", "other_id", "overlap", "size", "other_size")
     ).where(similarity.reached("overlap", "size", "other_size"))

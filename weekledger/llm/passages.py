@@ -28,7 +28,7 @@ from weekledger.llm.compact_windows import compact_windows, join_intervals
 from weekledger.llm.corpus import ROW_KEY_TYPE, id_and_text, row_key
 from weekledger.llm.scratch import store, workspace
 from weekledger.llm.text import Words, chunks, ngram_hashes
-from weekledger.operators.joins import lookup
+from weekledger.operators.joins import lookup, shuffled_lookup
 from weekledger.storage import materialize
 
 _CANDIDATE = f"row_key {ROW_KEY_TYPE}, start bigint, text binary, suspect binary, source bigint, source_span bigint"
@@ -153,7 +153,7 @@ def _with_source_texts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     cut = sourced.select(keys).distinct().join(docs.selectExpr("doc_id AS source", "text"), "source")
     excerpts = store(cut.groupBy(keys).agg(F.max(excerpt).alias("source_text")))
     strays = candidates.where("source_span = 0").withColumn("source_text", F.lit(b""))
-    return lookup(sourced, excerpts, keys).unionByName(strays)
+    return shuffled_lookup(sourced, excerpts, keys).unionByName(strays)
 
 
 class _Side:
