@@ -79,6 +79,19 @@ def test_masking_replaces_findings_and_nothing_else(spark):
     assert_same_rows(mask_credentials(frame(spark, docs), mask="#").collect(), expected)
 
 
+def test_a_long_text_full_of_secrets_is_masked_whole(spark):
+    line = f"é {ACCESS} and some harmless words\n"
+    (row,) = mask_credentials(frame(spark, [(1, line * 50_000)]), mask="#").select("text").collect()
+    assert row.text.splitlines() == ["é # and some harmless words"] * 50_000
+
+
+def test_bytes_that_are_not_utf8_do_not_shift_a_mask(spark):
+    # The text is corrupted on purpose.
+    docs = frame(spark, [(1, b"\xff \xe2 " + ACCESS.encode() + b" end")], "doc_id long, text binary")
+    masked = mask_credentials(docs.selectExpr("doc_id", "string(text) AS text"), mask="#")
+    assert masked.collect() == [(1, "\ufffd \ufffd # end")]
+
+
 @pytest.mark.parametrize("operator", [find_credentials, mask_credentials])
 def test_an_empty_table_gives_no_rows(spark, operator):
     assert operator(frame(spark, [])).collect() == []

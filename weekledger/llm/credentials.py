@@ -80,7 +80,8 @@ def _matches(rank: int) -> Column:
 
     def measured(piece: Column, number: Column) -> Column:
         lengths = (F.length(piece[name]).alias(name) for name in ("gap", "whole", "value"))
-        return F.struct(F.lit(rank).alias("rank"), number.alias("number"), *lengths)
+        sizes = (F.octet_length(piece[name]).alias(f"{name}_bytes") for name in ("gap", "whole"))
+        return F.struct(F.lit(rank).alias("rank"), number.alias("number"), *lengths, *sizes)
 
     return F.when(F.regexp_like(text, pattern), F.transform(pieces, measured)).otherwise(F.array())
 
@@ -88,7 +89,8 @@ def _matches(rank: int) -> Column:
 def _scan(docs: DataFrame) -> DataFrame:
     """The one pass over the texts. Scope borders are looked for only where there is something to link."""
     *parts, borders = map(_matches, range(len(SHAPES)))
-    found = id_and_text(docs, row_key(docs)).withColumn("matches", F.concat(*parts))
+    texts = id_and_text(docs, row_key(docs)).withColumn("text", F.make_valid_utf8("text"))
+    found = texts.withColumn("matches", F.concat(*parts))
     matches = F.when(F.size("matches") > 0, F.concat("matches", borders))
     return materialize(found.select("row_key", matches.alias("matches")))
 
@@ -98,7 +100,7 @@ def _shape(attribute: str) -> Column:
 
 
 def _parts(scanned: DataFrame) -> DataFrame:
-    """One row per candidate, with its place in code points and the number of its scope."""
+    """One row per candidate, with its place in code points and in bytes, and the number of its scope."""
     of_shape = Window.partitionBy("row_key", "rank").orderBy("number")
     in_text = Window.partitionBy("row_key").orderBy("start")
     strong = F.coalesce(F.col("value") >= _shape("strong"), F.lit(False))
@@ -108,11 +110,13 @@ def _parts(scanned: DataFrame) -> DataFrame:
         .select("row_key", F.inline("matches"))
         .where("whole IS NOT NULL")
         .withColumn("end", F.sum(F.col("gap") + F.col("whole")).over(of_shape))
+        .withColumn("end_byte", F.sum(F.col("gap_bytes") + F.col("whole_bytes")).over(of_shape))
+        .withColumn("start_byte", F.col("end_byte") - F.col("whole_bytes"))
         .withColumns({"start": F.col("end") - F.col("whole"), "role": _shape("role"), "strong": strong})
         .withColumn("scope", F.count_if(F.col("role") == "border").over(in_text))
         .where((F.col("role") != "border") & (F.col("value") >= _shape("least")))
         .withColumn("kind", F.coalesce(F.when(~F.col("strong"), _shape("weak_kind")), _shape("kind")))
-        .select("row_key", "scope", "start", "end", "rank", "kind", "role", "strong")
+        .select("row_key", "scope", "start", "end", "start_byte", "end_byte", "rank", "kind", "role", "strong")
     )
 
 
@@ -158,22 +162,35 @@ def find_credentials(docs: DataFrame, reach: int = 256) -> DataFrame:
     return scanned.join(found, "row_key", "left").selectExpr("row_key.doc_id", "coalesce(spans, array()) AS spans")
 
 
+def _masked(text: Column, clear: Column, tail: Column, mask: str) -> Column:
+    """The ``clear`` stretches of a text and all from its ``tail`` on, with a mask between them.
+
+    Cutting at code points would walk the text anew for each stretch. Its bytes are instead bound to
+    a lambda's argument, and so fetched only once.
+    """
+
+    def cut(data: Column) -> Column:
+        kept = F.transform(clear, lambda gap: F.substr(data, gap.covered + 1, gap.start_byte - gap.covered))
+        return F.array_join(F.array_append(kept, F.substr(data, tail + 1)).cast("array<string>"), mask)
+
+    return F.when(tail.isNull(), text).otherwise(F.transform(F.array(F.make_valid_utf8(text).cast("binary")), cut)[0])
+
+
 def mask_credentials(docs: DataFrame, mask: str = "[REDACTED]", reach: int = 256) -> DataFrame:
     """The documents with all that :func:`find_credentials` reports replaced by ``mask``.
 
     Overlapping spans become one mask. All rows and columns stay, and so does a text without findings,
-    even a null one.
+    even a null one. In a masked text, bytes that are not UTF-8 become the replacement character.
     """
     earlier = Window.partitionBy("row_key").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
-    clear_stretch = F.when(F.col("start") >= F.col("covered"), F.struct("covered", "start"))
+    clear_stretch = F.when(F.col("start_byte") >= F.col("covered"), F.struct("covered", "start_byte"))
     cuts = (
         _findings(_scan(docs), reach)
-        .withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+        .withColumn("covered", F.coalesce(F.max("end_byte").over(earlier), F.lit(0)))
         .groupBy("row_key")
-        .agg(F.sort_array(F.collect_list(clear_stretch)).alias("clear"), F.max("end").alias("tail"))
+        .agg(F.sort_array(F.collect_list(clear_stretch)).alias("clear"), F.max("end_byte").alias("tail"))
     )
-    cuts, text = materialize(cuts), docs["text"]
-    kept = F.transform(cuts["clear"], lambda gap: F.substr(text, gap["covered"] + 1, gap["start"] - gap["covered"]))
-    masked = F.array_join(F.array_append(kept, F.substr(text, cuts["tail"] + 1)), mask)
-    columns = (F.coalesce(masked, text).alias(name) if name == "text" else docs[f"`{name}`"] for name in docs.columns)
+    cuts = materialize(cuts)
+    masked = _masked(docs["text"], cuts["clear"], cuts["tail"], mask)
+    columns = (masked.alias(name) if name == "text" else docs[f"`{name}`"] for name in docs.columns)
     return docs.join(cuts, row_key(docs) == cuts["row_key"], "left").select(*columns)
