@@ -109,6 +109,15 @@ def test_later_links_lean_on_earlier_ones_as_far_as_those_hold_out_of_fold(chain
     assert on_insult > 3 * abs(on_coin)
 
 
+def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark):
+    # The insult is made up for the test, and no two texts have the same form of it.
+    rows = [(n, f"{prose(n, 30)} {f'grümpf{n}' * (n % 4 == 0)}", int(n % 4 == 0)) for n in range(400)]
+    taught = frame(spark, rows[:300], "doc_id long, text string, toxic int")
+    _, texts, toxic = zip(*rows[300:])
+    (probabilities,) = train_chain(taught, taught, ["toxic"]).predict(pa.array(texts))
+    assert (probabilities > 0.5).tolist() == list(toxic)
+
+
 def test_a_category_that_can_only_be_memorised_earns_no_trust(spark):
     rows = [(seed, *remark(seed)[:2]) for seed in range(600)]
     docs = frame(spark, rows, "doc_id long, text string, coin int").selectExpr("*", "coin AS same_coin")
@@ -134,5 +143,5 @@ def test_toxic_sample_documents_are_caught_without_their_labels(spark, large_tab
     labels = LABELS.read(spark, large_tables).where("doc_id % 3 > 0")
     source = {"documents": f"{large_tables}/documents", "labels": labels}
     flagged = dict(toxicity_scores(spark, source).select("doc_id", "toxic").collect())
-    assert np.mean([flagged[doc_id] for doc_id, toxic in truth.items() if toxic]) > 0.85
+    assert np.mean([flagged[doc_id] for doc_id, toxic in truth.items() if toxic]) > 0.9
     assert np.mean([flagged[doc_id] for doc_id, toxic in truth.items() if not toxic]) < 0.005

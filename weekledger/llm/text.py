@@ -29,6 +29,11 @@ def chunks(
             yield batch.slice(start, stop - start)
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string's bytes."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, strings.to_numpy(zero_copy_only=False)), np.uint64, len(strings))
+
+
 class Words:
     """The words of some texts, all in a row. Text ``i`` owns those from ``offsets[i]`` to ``offsets[i + 1]``.
 
@@ -54,8 +59,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        distinct = self.vocabulary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[self.codes]
+        return string_hashes(self.vocabulary)[self.codes]
 
     def room(self) -> np.ndarray:
         """For each word, the number of words from it to the end of its text."""

@@ -1,6 +1,6 @@
 """Predict toxicity categories with a chain of classifiers (Read et al., 2009).
 
-Each category has a logistic regression over hashed words and over the probabilities of the
+Each category has a logistic regression over hashed words, their stems, and the probabilities of the
 categories before it. In training those probabilities are predicted out of fold, so a later model
 learns to trust an earlier one only as far as that one is right about texts it has not seen.
 """
@@ -12,26 +12,37 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekledger.llm.arrays import mix, owners
 from weekledger.llm.corpus import id_and_text
 from weekledger.llm.linear import LinearModel, Sample, SparseRows, draw_sample, fit, logistic_loss, sigmoid
-from weekledger.llm.text import NOT_ALPHANUMERIC, Words, chunks
+from weekledger.llm.text import NOT_ALPHANUMERIC, Words, chunks, string_hashes
 from weekledger.storage import materialize
 
 _BITS = 22
+_STEM_LETTERS = 5
 _TELLING_WORDS = 8192
 # The log likelihood ratio at which a word is half trusted not to be telling by chance.
-_HALF_TRUST = 5
+_HALF_TRUST = 10
 _PENALTY = 3e-7
 
 
 def word_features(texts: pa.Array) -> SparseRows:
-    """The hashed words of each whole text, without punctuation and ASCII case."""
+    """The hashed words and stems of each whole text, without punctuation and ASCII case.
+
+    A stem is the start of a word. It lets one form of an insult speak for those that no example has.
+    """
     words = Words(texts, NOT_ALPHANUMERIC)
-    return SparseRows.of_occurrences(owners(words.offsets), words.hashes() >> np.uint64(64 - _BITS), len(texts), _BITS)
+    spellings = words.vocabulary.to_numpy(zero_copy_only=False)
+    stems = pa.array([word.decode(errors="replace")[:_STEM_LETTERS] for word in spellings], pa.string())
+    has_stem = (pc.utf8_length(stems).to_numpy() == _STEM_LETTERS)[words.codes]
+    hashes = np.append(words.hashes(), mix(string_hashes(stems.view(pa.binary())))[words.codes[has_stem]])
+    rows = owners(words.offsets)
+    rows = np.append(rows, rows[has_stem])
+    return SparseRows.of_occurrences(rows, hashes >> np.uint64(64 - _BITS), len(texts), _BITS)
 
 
 def _word_scale(features: SparseRows, positive: np.ndarray) -> np.ndarray:
