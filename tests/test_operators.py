@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from weekledger.operators.hierarchy import find_roots, subtree_totals
-from weekledger.operators.joins import fits_in_broadcast, lookup, shuffled_lookup, totals_through
+from weekledger.operators.joins import HotKeys, fits_in_broadcast, lookup, shuffled_lookup, totals_through
 from weekledger.operators.regression import median_regression
 from weekledger.operators.sequences import fill_gaps, in_sorted_blocks, with_running
 from weekledger.storage import materialize
@@ -46,6 +46,21 @@ def test_a_salted_lookup_spreads_the_hot_key_over_tasks(skewed, dimension, no_br
     assert max(row["count"] for row in sizes.collect()) < 3000
 
 
+def test_lookups_share_one_pass_for_hot_keys_and_broadcast_ones_need_none(skewed, dimension, configure, plans_run):
+    rows = skewed.selectExpr("key", "if(id % 3 = 0, -1, id) AS other")
+    hot_keys = HotKeys(rows, "key", "other")
+
+    def look_up_both():
+        with_kind = lookup(rows, dimension, "key", "left", hot_keys)
+        lookup(with_kind, dimension.toDF("other", "other_kind"), "other", "left", hot_keys)
+
+    assert plans_run(look_up_both) == []
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert len(plans_run(look_up_both)) == 1
+    assert rows.where(hot_keys.test("other")).select("other").distinct().collect() == [(-1,)]
+    assert rows.where(hot_keys.test("key")).where("key = 7").count() == rows.where("key = 7").count()
+
+
 def test_a_shuffled_lookup_does_not_trust_the_size_of_compressed_files(skewed, dimension, plans_run):
     bulky = materialize(dimension.selectExpr("key", "array_repeat(kind, 50000) AS values"))
     assert fits_in_broadcast(bulky)

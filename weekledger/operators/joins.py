@@ -8,8 +8,9 @@ their hot keys are spread over many tasks.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 # The commonest keys of a sample are salted. Any other key holds at most 1/HOT_KEYS of the rows,
@@ -29,6 +30,36 @@ def fits_in_broadcast(table: DataFrame) -> bool:
     return size <= broadcast_limit(table.sparkSession)
 
 
+def _columns(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def _key_hash(key: str | Sequence[str]) -> str:
+    return f"xxhash64({', '.join(_columns(key))})"
+
+
+class HotKeys:
+    """The commonest values of one input's join keys. They steer plans, never results.
+
+    All ``keys`` are counted in one pass over a sample, and not before a join asks for one of them.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str | Sequence[str]):
+        self._rows, self._hashes = rows, [_key_hash(key) for key in keys]
+
+    @cached_property
+    def _commonest(self) -> list[Row]:
+        hashes = f"posexplode(array({', '.join(self._hashes)})) AS (place, hash)"
+        counts = self._rows.sample(HOT_KEY_SAMPLE, seed=0).selectExpr(hashes).groupBy("place", "hash").count()
+        return counts.where("count > 1").orderBy(F.desc("count")).take(HOT_KEYS * len(self._hashes))
+
+    def test(self, key: str | Sequence[str]) -> str:
+        """SQL that is true for the hot values of one of the keys."""
+        place = self._hashes.index(_key_hash(key))
+        listed = ", ".join(f"{row['hash']}L" for row in self._commonest if row["place"] == place)
+        return f"{_key_hash(key)} IN ({listed})" if listed else "false"
+
+
 def totals_through(
     rows: DataFrame,
     dimension: DataFrame,
@@ -54,7 +85,7 @@ def totals_through(
         (merge or {}).get(measure.name, F.sum)(measure.name).cast(measure.dataType).alias(measure.name)
         for measure in subtotals.schema.fields[len(own_keys) :]
     ]
-    joined = lookup(subtotals, dimension, on, how, keys_from=rows) if salted else subtotals.join(dimension, on, how)
+    joined = lookup(subtotals, dimension, on, how, HotKeys(rows, on)) if salted else subtotals.join(dimension, on, how)
     return joined.groupBy(*keys).agg(*merged)
 
 
@@ -63,34 +94,31 @@ def lookup(
     table: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    keys_from: DataFrame | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for a table with few rows per key; ``how`` is inner or a left join.
 
     If the table is too large to broadcast, the hot keys of ``rows`` are salted. Finding them takes
-    a pass over the key columns; where ``rows`` is costly to compute, ``keys_from`` names the
-    cheaper input that it stems from.
+    a pass over the key columns. Give ``hot_keys`` to share that pass among several lookups, or to
+    make it over a cheaper input that ``rows`` stems from.
     """
-    keys = [on] if isinstance(on, str) else list(on)
     if fits_in_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
-    return _salted_join(rows, table, keys, how, keys_from)
+        return rows.join(F.broadcast(table), _columns(on), how)
+    return _salted_join(rows, table, _columns(on), how, hot_keys)
 
 
 def shuffled_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", keys_from: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", hot_keys: HotKeys | None = None
 ) -> DataFrame:
     """A :func:`lookup` that never broadcasts, for a table of long values that resemble each other.
 
     Spark takes a table's size from its files, and such values may be a thousand times larger in memory.
     """
-    return _salted_join(rows, table.hint("merge"), keys, how, keys_from)
+    return _salted_join(rows, table.hint("merge"), _columns(on), how, hot_keys)
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, keys_from: DataFrame | None
-) -> DataFrame:
-    is_hot = hot_key_test(rows if keys_from is None else keys_from, keys)
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot_keys: HotKeys | None) -> DataFrame:
+    is_hot = (hot_keys or HotKeys(rows, keys)).test(keys)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.expr(f"if({is_hot}, int(pmod({_row_hash(rows)}, {salts})), 0)"))
     copies = table.withColumn("_salt", F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))"))
@@ -104,12 +132,3 @@ def _row_hash(rows: DataFrame) -> str:
     """
     exact = [column for column, kind in rows.dtypes if kind in ("int", "bigint", "date", "timestamp_ntz")]
     return f"xxhash64({', '.join(['spark_partition_id()', *exact])})"
-
-
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str:
-    """SQL that is true for the ``HOT_KEYS`` commonest keys of a sample. It steers plans, never results."""
-    key_hash = f"xxhash64({', '.join(keys)})"
-    counts = rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy(F.expr(f"{key_hash} AS hash")).count()
-    commonest = counts.where("count > 1").orderBy(F.desc("count")).take(HOT_KEYS)
-    listed = ", ".join(f"{row['hash']}L" for row in commonest)
-    return f"{key_hash} IN ({listed})" if listed else "false"

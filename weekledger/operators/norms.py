@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekledger.operators.joins import lookup
+from weekledger.operators.joins import HotKeys, lookup
 from weekledger.storage import materialize, materialize_with
 
 # How many facts of a campaign, or campaigns of a customer, the next wider norm counts for.
@@ -50,12 +50,15 @@ def learn_norms(facts: DataFrame, customers: DataFrame, campaigns: DataFrame, me
         # A geometric mean is hardly moved by the few campaigns that have a wild fact.
         *(F.expr(f"coalesce(exp(avg(ln({name}_scatter))), 1) AS {name}_spread") for name in measures),
     )
-    with_channel = lookup(pairs, campaigns, "campaign_id", "left")
-    with_segment = lookup(with_channel, customers, "customer_id", "left", keys_from=pairs)
+    hot_ids = HotKeys(pairs, "campaign_id", "customer_id")
+    with_channel = lookup(pairs, campaigns, "campaign_id", "left", hot_ids)
+    with_segment = lookup(with_channel, customers, "customer_id", "left", hot_ids)
     placed = materialize(with_segment.selectExpr("* EXCEPT (segment, channel, campaign_id)", _PEERS, _PAIR))
 
     usual = placed.selectExpr("*", *(f"{overall[name]:.6f}D AS usual_{name}" for name in measures))
-    for group in ("peers", "customer_id"):
+    groups = ("peers", "customer_id")
+    hot_groups = HotKeys(placed, *groups)
+    for group in groups:
         offsets = usual.groupBy(group).agg(
             *(
                 F.expr(f"sum({name}_mean - usual_{name}) / (count({name}_mean) + {PRIOR_CAMPAIGNS}) AS {name}_offset")
@@ -63,7 +66,7 @@ def learn_norms(facts: DataFrame, customers: DataFrame, campaigns: DataFrame, me
             )
         )
         usual = (
-            lookup(usual, materialize(offsets), group, "left", keys_from=placed)
+            lookup(usual, materialize(offsets), group, "left", hot_groups)
             .withColumns({f"usual_{name}": F.expr(f"usual_{name} + coalesce({name}_offset, 0)") for name in measures})
             .drop(*(f"{name}_offset" for name in measures))
         )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekledger.functions.money import AMOUNTS, ROW_GROSS, as_total, percent, sum_or_zero, total
-from weekledger.operators.joins import lookup
+from weekledger.operators.joins import HotKeys, lookup
 from weekledger.periods import DEFAULT_AS_OF, AsOf
 from weekledger.sources.tables import CAMPAIGNS, FACT_KEY, FACTS, Source, segmented_customers
 from weekledger.storage import materialize
@@ -173,7 +173,7 @@ def _customer_years(spark: SparkSession, source: Source, as_of: AsOf) -> DataFra
     bookings = CAMPAIGNS.read(spark, source, "campaign_id", "end_date")
     days_to_run = f"greatest(least(datediff(end_date, {_cutoff_in_year(as_of)}), days_left), 0)"
     return (
-        lookup(_campaign_years(facts, as_of), bookings, "campaign_id", "left", keys_from=facts)
+        lookup(_campaign_years(facts, as_of), bookings, "campaign_id", "left", HotKeys(facts, "campaign_id"))
         .selectExpr("*", f"datediff(make_date(year, 12, 31), {_cutoff_in_year(as_of)}) AS days_left")
         .selectExpr("*", f"if(youngest < {RUNNING_DAYS}, {days_to_run}, 0) AS days_booked")
         .groupBy("year", "customer_id")

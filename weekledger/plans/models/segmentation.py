@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekledger.functions.money import ratio, sum_or_zero
-from weekledger.operators.joins import lookup
+from weekledger.operators.joins import HotKeys, lookup
 from weekledger.periods import DEFAULT_AS_OF, AsOf
 from weekledger.sources.tables import CUSTOMERS, FACTS, Source
 from weekledger.storage import materialize, materialize_with
@@ -58,10 +58,11 @@ def segment_prediction(
     )
     # There is one row per fold to broadcast.
     judged = customers.join(F.broadcast(_segment_profiles(lessons, numbers)), "fold", "left")
+    hot_values = HotKeys(customers, *(["fold", category] for category in _CATEGORIES))
     for category in _CATEGORIES:
         counts = F.expr(f"{_array(f'count_if(label = {number})' for number in numbers)} AS in_{category}")
         per_value = materialize(lessons.groupBy("fold", category).agg(counts))
-        judged = lookup(judged, per_value, ["fold", category], "left", keys_from=customers)
+        judged = lookup(judged, per_value, ["fold", category], "left", hot_values)
 
     evidence = _array(_log_evidence(number, len(segments)) for number in numbers)
     relative_odds = " + ".join(f"exp(evidence[{number}] - array_max(evidence))" for number in numbers)

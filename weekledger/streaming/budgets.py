@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekledger.functions.money import AMOUNT_TYPE, AMOUNTS, ROW_GROSS, TOTAL_TYPE, as_total, in_cents
-from weekledger.operators.joins import hot_key_test, lookup
+from weekledger.operators.joins import HotKeys, lookup
 from weekledger.sinks.tables import StoredTable
 from weekledger.sources.tables import CAMPAIGNS, FACTS, Source
 from weekledger.storage import materialize, materialize_with, output_folder
@@ -95,7 +95,7 @@ def _over_thresholds(recent: DataFrame, accounts: DataFrame) -> DataFrame:
     block that starts below a threshold and holds enough to reach it is gone through load by load.
     A percentage times a budget is that share of it in cents.
     """
-    is_busy = hot_key_test(recent, ["campaign_id"])
+    is_busy = HotKeys(recent, "campaign_id").test("campaign_id")
     loads = recent.selectExpr("*", f"if({is_busy}, {_SHORT_BLOCK}, {_LONG_BLOCK}) AS block")
     in_reach = "pct * budget > opening AND pct * budget <= opening + charged"
     crossings = (
