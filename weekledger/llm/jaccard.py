@@ -25,7 +25,7 @@ from weekledger.llm.components import connected_components
 from weekledger.llm.corpus import ROW_KEY_TYPE, id_and_text, row_key
 from weekledger.llm.scratch import store, workspace
 from weekledger.llm.text import Words, ngram_hashes
-from weekledger.operators.joins import lookup, shuffled_lookup
+from weekledger.operators.joins import HotKeys, lookup, shuffled_lookup
 from weekledger.storage import materialize, materialize_with
 
 # These steer how the pairs are worked off, never which links are found.
@@ -185,8 +185,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     ours = sets.select("id", "size", "shared", "prefixes")
     theirs = ours.toDF(*(f"other_{column}" for column in ours.columns))
     passes = "forall(zip_with(prefixes, other_prefixes, (a, b) -> size(array_intersect(a, b))), common -> common > 0)"
+    hot_keys = HotKeys(pairs, "id", "other_id")
     return store(
-        shuffled_lookup(shuffled_lookup(pairs, ours, ["id"]), theirs, ["other_id"], keys_from=pairs)
+        shuffled_lookup(shuffled_lookup(pairs, ours, "id", hot_keys=hot_keys), theirs, "other_id", hot_keys=hot_keys)
         .withColumn("overlap", F.expr(f"if({passes}, size(array_intersect(shared, other_shared)), 0)"))
         .select("id", "other_id", "overlap", "size", "other_size")
     ).where(similarity.reached("overlap", "size", "other_size"))
@@ -261,8 +262,9 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
         postings = _postings(sets, similarity).withColumn("component", F.col("id"))
         contenders = _contenders(postings, _buckets(postings)[0], similarity)
         links = _verified(_pairs_across_components(contenders, similarity), sets, similarity)
-        names = sets.select("id", "first.row_key.doc_id")
-        named = lookup(lookup(links, names, "id"), names.toDF("other_id", "other_doc_id"), "other_id", keys_from=links)
+        names, hot_keys = sets.select("id", "first.row_key.doc_id"), HotKeys(links, "id", "other_id")
+        named = lookup(links, names, "id", hot_keys=hot_keys)
+        named = lookup(named, names.toDF("other_id", "other_doc_id"), "other_id", hot_keys=hot_keys)
         ends = F.sort_array(F.array("doc_id", "other_doc_id"))
         jaccard = F.expr("overlap / (size + other_size - overlap) AS jaccard")
         between = named.select(ends[0].alias("doc_id"), ends[1].alias("other_doc_id"), jaccard)
