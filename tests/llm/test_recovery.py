@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.comparison import assert_same_rows
-from weekledger.llm import queries
+from weekledger.llm import blocks, queries
 
 
 @pytest.mark.parametrize(
@@ -19,6 +19,16 @@ def test_lost_shuffle_output_is_made_up_for(spark, small_tables, request, job):
     assert losses
 
 
+@pytest.mark.parametrize("job", [queries.near_duplicates, queries.deduplicated_passages])
+def test_many_blocks_get_more_tasks_and_give_the_same_rows(spark, small_tables, plans_run, monkeypatch, job):
+    in_few_blocks, in_many_blocks = job(spark, small_tables).collect(), []
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 4096)
+    plans = "\n".join(plans_run(lambda: in_many_blocks.extend(job(spark, small_tables).collect())))
+    assert sorted(in_many_blocks) == sorted(in_few_blocks)
+    tasks = re.findall(r"hashpartitioning\((?:shard|block)#\d+L, (\d+)\)", plans)
+    assert min(map(int, tasks)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_only_the_result_stays_on_the_shared_storage(spark, small_tables):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("*"))

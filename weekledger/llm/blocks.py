@@ -11,7 +11,7 @@ Shards grow in number with the corpus, so no task holds more than a few blocks'
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekledger.llm.arrays import lists, pack, runs, unpack
-from weekledger.llm.scratch import store
+from weekledger.llm.scratch import bounded_groups, store
 from weekledger.llm.text import chunks
 
 BLOCK_BYTES = 4 << 20
@@ -83,14 +83,17 @@ class Blocks:
         """The blocks of one kind."""
         return Blocks(self._table, F.col("kind") == kind)
 
+    @cached_property
+    def _full_blocks(self) -> int:
+        return (self._table.agg(F.sum("size")).first()[0] or 0) // BLOCK_BYTES
+
     def exchange(self, ask: Ask, answer: Answer, census: Answer | None = None, turns: int = 1) -> DataFrame:
         """The shards' stored replies to what the blocks ask.
 
         ``census`` may work out a few figures per shard, which appear once in a column of that name.
         With several ``turns`` only that part of the keys lies in shuffle files at any time.
         """
-        size = self._table.agg(F.sum("size")).first()[0] or 0
-        per_turn = max(size // BLOCK_BYTES, int(self._table.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        per_turn = max(self._full_blocks, int(self._table.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
         def reply(requests: pa.Table) -> pa.Table:
             keys, offsets = unpack(requests["keys"], np.uint64)
@@ -105,8 +108,8 @@ class Blocks:
         def take_turn(turn: int) -> DataFrame:
             send = partial(_send, ask, turns * per_turn, range(turn * per_turn, (turn + 1) * per_turn))
             requests = self._table.mapInArrow(send, f"{_ADDRESS}, keys binary, values binary")
-            replies = requests.groupBy("shard").applyInArrow(reply, f"{_ADDRESS}, values binary, census array<bigint>")
-            return store(replies)
+            shards = bounded_groups(requests, "shard", self._full_blocks)
+            return store(shards.applyInArrow(reply, f"{_ADDRESS}, values binary, census array<bigint>"))
 
         return reduce(lambda left, right: left.union(right), map(take_turn, range(turns)))
 
@@ -122,4 +125,5 @@ class Blocks:
             cuts = offsets[replies["exchange"].to_numpy().searchsorted(np.arange(1, count))]
             return work(pa.RecordBatch.from_struct_array(block["rows"][0].values), *np.split(values, cuts))
 
-        return self._table.groupBy("block").cogroup(mail.groupBy("block")).applyInArrow(visit, schema)
+        blocks, letters = (bounded_groups(side, "block", self._full_blocks) for side in (self._table, mail))
+        return blocks.cogroup(letters).applyInArrow(visit, schema)

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weekledger.llm.scratch import bounded_groups
 from weekledger.operators.joins import lookup
 from weekledger.storage import materialize, materialize_with
 
@@ -41,7 +42,7 @@ def connected_components(edges: DataFrame, edges_per_group: int = EDGES_PER_GROU
     stars, figures = materialize_with(stars, F.count("*").alias("edges"))
     while figures["edges"]:
         groups = math.ceil(figures["edges"] / edges_per_group)
-        dealt = stars.withColumn("group", F.pmod(F.xxhash64("node"), F.lit(groups))).groupBy("group")
+        dealt = bounded_groups(stars.withColumn("group", F.pmod(F.xxhash64("node"), F.lit(groups))), "group", groups)
         stars = materialize(dealt.applyInArrow(lambda group: pa.table(_contract(group)), _EDGE))
         if groups == 1:
             break

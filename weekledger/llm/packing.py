@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from weekledger.llm.arrays import pack, ranges
 from weekledger.llm.corpus import id_and_text
+from weekledger.llm.scratch import bounded_groups
 from weekledger.llm.text import chunks
 from weekledger.llm.tokens import ENCODING_CHUNK_BYTES, ID_TYPE, Encoder
 
@@ -90,12 +91,8 @@ def pack_documents(
 
     # The input partition's number scatters rows that share an id; a retried task deals them the same way.
     group = F.pmod(F.xxhash64("doc_id", "start", F.spark_partition_id(), F.lit(seed)), F.lit(groups))
-    return (
-        docs.mapInArrow(cut, _PIECE)
-        .withColumn("group", group)
-        .groupBy("group")
-        .applyInArrow(first_fit_decreasing, f"{_PIECE}, sequence_id bigint, offset bigint")
-    )
+    dealt = bounded_groups(docs.mapInArrow(cut, _PIECE).withColumn("group", group), "group", groups)
+    return dealt.applyInArrow(first_fit_decreasing, f"{_PIECE}, sequence_id bigint, offset bigint")
 
 
 def padded_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:

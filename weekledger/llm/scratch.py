@@ -1,11 +1,11 @@
-"""Corpus-sized intermediate tables on the shared storage, kept no longer than they are needed."""
+"""Corpus-sized shuffles and intermediate tables, kept no longer than they are needed."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from weekledger.storage import scratch_folder, scratch_scope
 
@@ -14,6 +14,19 @@ _WRITE_OPTIONS = {"compression": "zstd", "parquet.block.size": 8 << 20, "parquet
 # Without this, shuffle files stay until their plan happens to be garbage-collected. It changes no result.
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+GROUPS_PER_TASK = 8
+
+
+def bounded_groups(rows: DataFrame, key: str, groups: int) -> GroupedData:
+    """Group by a key with about ``groups`` values of some megabytes each.
+
+    Where the session's shuffle partitions are too few, the tasks grow in number instead of in size.
+    """
+    tasks = groups // GROUPS_PER_TASK
+    if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        rows = rows.repartition(tasks, key)
+    return rows.groupBy(key)
+
 
 def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``rows`` to a scratch table, which survives lost executors, and free the shuffles behind it."""
