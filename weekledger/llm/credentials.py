@@ -87,11 +87,12 @@ def _matches(rank: int) -> Column:
 
 
 def _scan(docs: DataFrame) -> DataFrame:
-    """The one pass over the texts. Scope borders are looked for only where there is something to link."""
-    *parts, borders = map(_matches, range(len(SHAPES)))
+    """The one pass over the texts. What counts only beside a secret is not looked for in texts without any."""
+    telling = [rank for rank, shape in enumerate(SHAPES) if shape.strong or shape.role == "secret"]
+    others = [rank for rank in range(len(SHAPES)) if rank not in telling]
     texts = id_and_text(docs, row_key(docs)).withColumn("text", F.make_valid_utf8("text"))
-    found = texts.withColumn("matches", F.concat(*parts))
-    matches = F.when(F.size("matches") > 0, F.concat("matches", borders))
+    found = texts.withColumn("matches", F.concat(*map(_matches, telling)))
+    matches = F.when(F.size("matches") > 0, F.concat("matches", *map(_matches, others)))
     return materialize(found.select("row_key", matches.alias("matches")))
 
 
