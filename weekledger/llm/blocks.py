@@ -1,16 +1,20 @@
 """Tell every word position what the whole corpus knows about it, without a Spark row per position.
 
 The corpus is stored in blocks of a few megabytes. Each block reduces its 64-bit keys to distinct
-ones and shuffles them, packed, to the shards that own their ranges. A shard combines what all blocks
+ones and shuffles them, packed, to the shards that own their ranges. A shard merges what all blocks
 sent and replies key by key. A second shuffle brings each block and its replies together.
 
-A key reaches its shard once per block however often it occurs, so common words make no hot group.
-Shards grow in number with the corpus, so no task holds more than a few blocks' worth at a time.
+A key leaves a block once however often it occurs, and shards grow in number with the corpus. With
+millions of blocks a message would hold a single key, and a common word would reach its shard
+millions of times. So there, cohorts of blocks merge their requests in relays first, and every step
+deals with only as many others as the square root of their number.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 
 import numpy as np
@@ -20,24 +24,31 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekledger.llm.arrays import lists, pack, runs, unpack
-from weekledger.llm.scratch import bounded_groups, store
+from weekledger.llm.arrays import lists, mix, pack, runs, unpack
+from weekledger.llm.scratch import bounded_groups, store, workspace
 from weekledger.llm.text import chunks
 
 BLOCK_BYTES = 4 << 20
+# Up to this many blocks write to the shards themselves. Relays change the route, never a reply.
+DIRECT_BLOCKS = 16_384
 
 # From a block's rows to its distinct keys, ascending, and an int64 value or row of values for each.
 Ask = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
-# From all the keys that reached a shard, and their rows of values, to an int64 array.
-Answer = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# From keys and their rows of values to the distinct keys, ascending, one row for each, and every key's
+# place among them. Like a sum or a minimum, it must give the same when applied to parts first.
+Merge = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+# From a shard's distinct keys and their merged rows to a few counts.
+Census = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-_ADDRESS = "block bigint, kind bigint, shard bigint"
+_ADDRESS = "sender bigint, kind bigint, receiver bigint"
+_REQUEST = f"{_ADDRESS}, keys binary, values binary"
+_REPLY = f"{_ADDRESS}, values binary, census array<bigint>"
 
 
-def add_up(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The answer that gives each key the sum of all counts sent for it."""
-    _, same = np.unique(keys, return_inverse=True)
-    return np.bincount(same, counts[:, 0]).astype(np.int64)[same]
+def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The merge that gives each key the sum of its counts."""
+    distinct, same = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(same, counts[:, 0]).astype(np.int64)[:, None], same
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,23 +58,96 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"block": [block], "kind": chunk["kind"][:1], "size": [chunk.nbytes], "rows": rows})
 
 
-def _send(ask: Ask, shards: int, turn: range, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+@dataclass(frozen=True)
+class _Routes:
+    """One turn's keys, cut into ``ranges`` of ``cohorts`` shards each. A cohort has one relay for each range."""
+
+    turn: int
+    turns: int
+    ranges: int
+    cohorts: int
+
+    @property
+    def shards(self) -> int:
+        """The number of this turn's shards, and of its relays."""
+        return self.ranges * self.cohorts
+
+    def shard_of(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's shard. Shards, and a cohort's relays, are numbered through all turns in the order of keys."""
+        return (keys >> np.uint64(32)).astype(np.int64) * (self.turns * self.shards) >> 32
+
+    def first_stop(self, block: int, shards: np.ndarray) -> np.ndarray:
+        """The block's relays on the way to these shards. With a single cohort, the shards themselves."""
+        cohort = mix(np.array([block], np.uint64)).item() % self.cohorts
+        return shards - shards % self.cohorts + cohort
+
+
+def _requests(sender: int, kind: int, receivers: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    offsets = runs(receivers)
+    receivers = receivers[offsets[:-1]]
+    return pa.record_batch(
+        {
+            "sender": np.full_like(receivers, sender),
+            "kind": np.full_like(receivers, kind),
+            "receiver": receivers,
+            "keys": pack(keys, offsets),
+            "values": pack(values, offsets),
+        }
+    )
+
+
+class _Inbox:
+    """All requests that reached one relay or shard: their distinct ``keys``, and a ``merged`` row for each."""
+
+    def __init__(self, requests: pa.Table, merge: Merge):
+        self._addresses = requests.drop_columns(["keys", "values"])
+        keys, self._offsets = unpack(requests["keys"], np.uint64)
+        self._sent = unpack(requests["values"], np.int64)[0].reshape(len(keys), -1)
+        self.keys, self.merged, self._same = merge(keys, self._sent)
+
+    def replies(self, final: np.ndarray, census: np.ndarray | None) -> pa.Table:
+        """Tell each sender by how much the ``final`` rows of its keys differ from those that it sent."""
+        changes = pack(final[self._same] - self._sent, self._offsets)
+        figures = pa.array([census] + [None] * (len(changes) - 1), pa.list_(pa.int64()))
+        return self._addresses.append_column("values", changes).append_column("census", figures)
+
+
+def _in_key_order(replies: pa.Table) -> np.ndarray:
+    return unpack(replies.sort_by("receiver")["values"], np.int64)[0]
+
+
+def _send(ask: Ask, routes: _Routes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block, kind, rows in zip(batch["block"].to_pylist(), batch["kind"].to_pylist(), batch["rows"]):
             keys, values = ask(pa.RecordBatch.from_struct_array(rows.values))
-            shard = (keys >> np.uint64(32)).astype(np.int64) * shards >> 32
-            due = slice(*shard.searchsorted([turn.start, turn.stop]))
-            offsets = runs(shard[due])
-            receivers = shard[due][offsets[:-1]]
-            yield pa.record_batch(
-                {
-                    "block": np.full_like(receivers, block),
-                    "kind": np.full_like(receivers, kind),
-                    "shard": receivers,
-                    "keys": pack(keys[due], offsets),
-                    "values": pack(values[due], offsets),
-                }
-            )
+            shards = routes.shard_of(keys)
+            due = slice(*shards.searchsorted([routes.turn * routes.shards, (routes.turn + 1) * routes.shards]))
+            yield _requests(block, kind, routes.first_stop(block, shards[due]), keys[due], values[due])
+
+
+def _answered(requests: DataFrame, merge: Merge, census: Census | None, routes: _Routes) -> DataFrame:
+    def answer(received: pa.Table) -> pa.Table:
+        inbox = _Inbox(received, merge)
+        return inbox.replies(inbox.merged, census(inbox.keys, inbox.merged) if census else None)
+
+    return store(bounded_groups(requests, "receiver", routes.shards).applyInArrow(answer, _REPLY))
+
+
+def _relayed(requests: DataFrame, merge: Merge, census: Census | None, routes: _Routes) -> DataFrame:
+    def pass_on(received: pa.Table) -> pa.Table:
+        inbox, relay = _Inbox(received, merge), received["receiver"][0].as_py()
+        return pa.table(_requests(relay, 0, routes.shard_of(inbox.keys), inbox.keys, inbox.merged))
+
+    def pass_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+        inbox = _Inbox(received, merge)
+        final = inbox.merged + _in_key_order(answers).reshape(inbox.merged.shape)
+        figures = answers["census"].drop_null().to_pylist()
+        return inbox.replies(final, np.sum(figures, axis=0) if figures else None)
+
+    with workspace(requests.sparkSession) as keep:
+        relays = bounded_groups(store(requests), "receiver", routes.shards)
+        answers = _answered(relays.applyInArrow(pass_on, _REQUEST), merge, census, routes)
+        return keep(relays.cogroup(bounded_groups(answers, "sender", routes.shards)).applyInArrow(pass_back, _REPLY))
 
 
 class Blocks:
@@ -87,29 +171,19 @@ class Blocks:
     def _full_blocks(self) -> int:
         return (self._table.agg(F.sum("size")).first()[0] or 0) // BLOCK_BYTES
 
-    def exchange(self, ask: Ask, answer: Answer, census: Answer | None = None, turns: int = 1) -> DataFrame:
-        """The shards' stored replies to what the blocks ask.
+    def exchange(self, ask: Ask, merge: Merge, census: Census | None = None, turns: int = 1) -> DataFrame:
+        """The stored replies to what the blocks ask: per key, the value merged over all blocks less the block's own.
 
-        ``census`` may work out a few figures per shard, which appear once in a column of that name.
+        ``census`` may count a few things per shard; the column of that name adds up to their totals.
         With several ``turns`` only that part of the keys lies in shuffle files at any time.
         """
-        per_turn = max(self._full_blocks, int(self._table.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-        def reply(requests: pa.Table) -> pa.Table:
-            keys, offsets = unpack(requests["keys"], np.uint64)
-            values = unpack(requests["values"], np.int64)[0].reshape(len(keys), -1)
-            figures = [census(keys, values) if census else None] + [None] * (len(requests) - 1)
-            return (
-                requests.drop_columns(["keys", "values"])
-                .append_column("values", pack(answer(keys, values), offsets))
-                .append_column("census", pa.array(figures, pa.list_(pa.int64())))
-            )
+        shards = max(self._full_blocks, int(self._table.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        cohorts = 1 if self._full_blocks <= DIRECT_BLOCKS else math.isqrt(shards)
+        deliver = _answered if cohorts == 1 else _relayed
 
         def take_turn(turn: int) -> DataFrame:
-            send = partial(_send, ask, turns * per_turn, range(turn * per_turn, (turn + 1) * per_turn))
-            requests = self._table.mapInArrow(send, f"{_ADDRESS}, keys binary, values binary")
-            shards = bounded_groups(requests, "shard", self._full_blocks)
-            return store(shards.applyInArrow(reply, f"{_ADDRESS}, values binary, census array<bigint>"))
+            routes = _Routes(turn, turns, math.ceil(shards / cohorts), cohorts)
+            return deliver(self._table.mapInArrow(partial(_send, ask, routes), _REQUEST), merge, census, routes)
 
         return reduce(lambda left, right: left.union(right), map(take_turn, range(turns)))
 
@@ -120,10 +194,8 @@ class Blocks:
         mail = reduce(lambda left, right: left.union(right), numbered).where(self._chosen).drop("census")
 
         def visit(block: pa.Table, replies: pa.Table) -> pa.Table:
-            replies = replies.sort_by([("exchange", "ascending"), ("shard", "ascending")])
-            values, offsets = unpack(replies["values"], np.int64)
-            cuts = offsets[replies["exchange"].to_numpy().searchsorted(np.arange(1, count))]
-            return work(pa.RecordBatch.from_struct_array(block["rows"][0].values), *np.split(values, cuts))
+            apart = (replies.filter(pc.equal(replies["exchange"], number)) for number in range(count))
+            return work(pa.RecordBatch.from_struct_array(block["rows"][0].values), *map(_in_key_order, apart))
 
-        blocks, letters = (bounded_groups(side, "block", self._full_blocks) for side in (self._table, mail))
-        return blocks.cogroup(letters).applyInArrow(visit, schema)
+        blocks = bounded_groups(self._table, "block", self._full_blocks)
+        return blocks.cogroup(bounded_groups(mail, "sender", self._full_blocks)).applyInArrow(visit, schema)

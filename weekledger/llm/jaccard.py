@@ -70,14 +70,14 @@ def _count_documents(similarity: Similarity, rows: pa.RecordBatch) -> tuple[np.n
     return shingles, np.bincount(members)
 
 
-def _order_sets(similarity: Similarity, rows: pa.RecordBatch, frequencies: np.ndarray) -> pa.Table:
+def _order_sets(similarity: Similarity, rows: pa.RecordBatch, elsewhere: np.ndarray) -> pa.Table:
     """Each set in the first order, and its prefixes in the others, which shuffle shingles of like rarity.
 
     Shingles that no other text has come first in every order and can match nothing, so they are left
     out. A set whose prefix holds nothing else has no partner, and keeps only its size.
     """
     shingles, members, offsets = _shingle_sets(rows["text"], similarity.shingle_words)
-    sizes = np.diff(offsets)
+    sizes, frequencies = np.diff(offsets), np.bincount(members) + elsewhere
     prefix_lengths = segment_sums(frequencies[members] > 1, offsets) - similarity.least_overlap(sizes) + 1
     digests, ordered, prefixes = ([None] * len(rows) for _ in range(3))
     for row in np.flatnonzero((prefix_lengths > 0) & (sizes > 0)):

@@ -53,15 +53,19 @@ def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return keys, offsets
 
 
+def _is_training(rows: pa.RecordBatch) -> bool:
+    return rows["kind"][0].as_py() != _HELD_OUT
+
+
 def _count(order: int, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     keys, counts = np.unique(_ngram_keys(rows["text"], order)[0], return_counts=True)
-    return keys, counts * (rows["kind"][0].as_py() != _HELD_OUT)
+    return keys, counts * _is_training(rows)
 
 
 def _census(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     end = _ngram_keys(pa.array([""]), 1)[0].item()
     unigrams = (keys & np.uint64(1) == 1) & (counts[:, 0] > 0)
-    return np.array(Totals(counts[keys == end].sum(), counts[unigrams].sum(), len(np.unique(keys[unigrams]))))
+    return np.array(Totals(counts[keys == end].sum(), counts[unigrams].sum(), unigrams.sum()))
 
 
 def _totals(replies: DataFrame) -> Totals:
@@ -69,9 +73,11 @@ def _totals(replies: DataFrame) -> Totals:
     return Totals(*(total or 0 for total in sums))
 
 
-def _counts_by_token(texts: pa.Array, order: int, replies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _counts_by_token(texts: pa.Array, order: int, elsewhere: np.ndarray, own: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Per order, how often each token's n-gram occurs in other blocks and, with ``own``, in this; and the offsets."""
     keys, offsets = _ngram_keys(texts, order)
-    return replies[np.unique(keys, return_inverse=True)[1]].reshape(keys.shape), offsets
+    _, same, here = np.unique(keys, return_inverse=True, return_counts=True)
+    return (elsewhere + here * own)[same].reshape(keys.shape), offsets
 
 
 def estimates_and_buckets(counts: np.ndarray, offsets: np.ndarray, totals: Totals) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +98,8 @@ def estimates_and_buckets(counts: np.ndarray, offsets: np.ndarray, totals: Total
 
 def _held_out_cells(order: int, kept: Totals, rows: pa.RecordBatch, every: np.ndarray, deleted: np.ndarray) -> pa.Table:
     """Pool tokens whose bucket and estimates agree to an octave. Any corpus fills a bounded number of such cells."""
-    estimates, buckets = estimates_and_buckets(*_counts_by_token(rows["text"], order, every - deleted), kept)
+    counts, offsets = _counts_by_token(rows["text"], order, every - deleted, own=False)
+    estimates, buckets = estimates_and_buckets(counts, offsets, kept)
     cells = buckets
     for estimate in estimates[1:]:
         cells = cells * _OCTAVES + np.where(estimate > 0, 2 - np.frexp(estimate)[1], 0)
@@ -131,7 +138,7 @@ def _learn_weights(deleted: Blocks, counts: DataFrame, totals: Totals, order: in
 
 
 def _score(weights: np.ndarray, totals: Totals, rows: pa.RecordBatch, replies: np.ndarray) -> pa.Table:
-    counts, offsets = _counts_by_token(rows["text"], weights.shape[1] - 1, replies)
+    counts, offsets = _counts_by_token(rows["text"], weights.shape[1] - 1, replies, own=_is_training(rows))
     estimates, buckets = estimates_and_buckets(counts, offsets, totals)
     mixed = sum(weight[buckets] * estimate for weight, estimate in zip(weights.T, estimates))
     baseline = (counts[0] + 0.5) / (totals.tokens + 0.5 * (totals.vocabulary + 1))

@@ -104,12 +104,6 @@ def _ask_origins(repeats: Repeats, rows: pa.RecordBatch) -> tuple[np.ndarray, np
     return _earliest(windows.signature, windows.origin)[:2]
 
 
-def _answer_origins(signatures: np.ndarray, origins: np.ndarray) -> np.ndarray:
-    """Each signature's first origin. Where that is the asking block's own, zeros, which compress to nothing."""
-    _, earliest, same = _earliest(signatures, origins)
-    return earliest[same] * (earliest[same] != origins).any(axis=1, keepdims=True)
-
-
 def _candidates(repeats: Repeats, rows: pa.RecordBatch, replies: np.ndarray) -> pa.Table:
     """The passages to verify, each with the bytes of the source that its windows point at.
 
@@ -119,7 +113,7 @@ def _candidates(repeats: Repeats, rows: pa.RecordBatch, replies: np.ndarray) ->
     windows = _Windows(rows, repeats)
     words, replies = windows.words, replies.reshape(-1, 2)
     _, earliest, same = _earliest(windows.signature, windows.origin)
-    sources, spans = np.where(replies[:, 1:] > 0, replies, earliest)[same].T
+    sources, spans = (earliest + replies)[same].T
     matched = np.flatnonzero(sources < windows.origin[:, 0])
     order, chains, votes = join_intervals(sources[matched], windows.first[matched], windows.stop[matched])
     matched, enough = matched[order], votes >= repeats.votes
@@ -266,7 +260,7 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> D
     docs = id_and_text(docs, row_key(docs))
     with workspace(docs.sparkSession) as keep:
         blocks = Blocks.of(docs.where("doc_id IS NOT NULL"))
-        origins = blocks.exchange(partial(_ask_origins, repeats), _answer_origins)
+        origins = blocks.exchange(partial(_ask_origins, repeats), _earliest)
         candidates = store(blocks.revisit(partial(_candidates, repeats), _CANDIDATE, origins))
         outcomes = store(_with_source_texts(candidates, docs).mapInArrow(partial(_verify, repeats), _OUTCOME))
         found = outcomes.where("digest IS NULL").drop("digest")
