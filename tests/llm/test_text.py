@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from weekledger.llm.arrays import pack, unpack
+from weekledger.llm.arrays import pack, pack_varints, unpack, unpack_varints
 from weekledger.llm.text import NOT_ALPHANUMERIC, WHITE_SPACE, Words, chunks, ngram_hashes
 
 TEXTS = st.lists(st.text("aAb1É ,\n\x00 ", max_size=25), max_size=6)
@@ -50,3 +50,17 @@ def test_unpacking_undoes_packing():
     packed = pack(np.arange(5), [0, 2, 2, 5])
     values, offsets = unpack(pa.chunked_array([packed[1:], packed[:1]]), np.int64)
     assert (values.tolist(), offsets.tolist()) == ([2, 3, 4, 0, 1], [0, 0, 3, 5])
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.sampled_from([0, -65, 64, 8192, -(2**63), 2**63 - 1]))))
+def test_varints_give_back_any_rows_of_integers(rows):
+    values, cut = np.array(rows, np.int64).reshape(-1, 2), len(rows) // 2
+    packed = pack_varints(values, [0, cut, len(rows)])
+    assert unpack_varints(packed).tolist() == values.ravel().tolist()
+    assert unpack_varints(packed[1:]).tolist() == values[cut:].ravel().tolist()
+
+
+def test_small_varints_take_one_byte():
+    packed = pack_varints(np.array([-65, -64, 0, 63, 64, 2**63 - 1]), range(7))
+    assert list(map(len, packed.to_pylist())) == [2, 1, 1, 1, 2, 10]

@@ -84,6 +84,32 @@ def unpack(column: pa.Array | pa.ChunkedArray, dtype: DTypeLike) -> tuple[np.nda
     return values, (bounds - bounds[0]) // values.itemsize
 
 
+def pack_varints(values: np.ndarray, offsets: ArrayLike) -> pa.BinaryArray:
+    """Like :func:`pack`, for int64 values that are mostly near 0: the sign last, then seven bits to a byte."""
+    flat = values.ravel()
+    rest = (flat << 1 ^ flat >> 63).view(np.uint64)
+    lengths, long = np.ones(len(rest), np.uint8), np.flatnonzero(rest > 127)
+    lengths[long] = (1 << np.arange(0, 64, 7, dtype=np.uint64)).searchsorted(rest[long], side="right")
+    bounds = offsets_of(lengths)
+    data, places = np.empty(bounds[-1], np.uint8), bounds[:-1]
+    while len(rest):
+        goes_on = rest > 127
+        data[places] = rest.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        places, rest = places[goes_on] + 1, rest[goes_on] >> 7
+    return pack(data, bounds[np.asarray(offsets) * int(np.prod(values.shape[1:]))])
+
+
+def unpack_varints(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """All the values that :func:`pack_varints` packed into a column, in a row."""
+    data = unpack(column, np.uint8)[0]
+    places = np.flatnonzero(data < 128)
+    values, unfinished = data[places].astype(np.uint64), np.arange(len(places))
+    while (goes_on := data[places - 1] > 127).any():
+        unfinished, places = unfinished[goes_on], places[goes_on] - 1
+        values[unfinished] = values[unfinished] << 7 | data[places] & 127
+    return (values >> 1).view(np.int64) ^ -(values & 1).view(np.int64)
+
+
 def lists(values: ArrayLike | pa.Array, offsets: ArrayLike) -> pa.ListArray:
     """Each segment as one list."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekledger.llm.arrays import lists, mix, pack, runs, unpack
+from weekledger.llm.arrays import lists, mix, pack, pack_varints, runs, unpack, unpack_varints
 from weekledger.llm.scratch import bounded_groups, store, workspace
 from weekledger.llm.text import chunks
 
@@ -91,7 +91,7 @@ def _requests(sender: int, kind: int, receivers: np.ndarray, keys: np.ndarray, v
             "kind": np.full_like(receivers, kind),
             "receiver": receivers,
             "keys": pack(keys, offsets),
-            "values": pack(values, offsets),
+            "values": pack_varints(values, offsets),
         }
     )
 
@@ -102,18 +102,18 @@ class _Inbox:
     def __init__(self, requests: pa.Table, merge: Merge):
         self._addresses = requests.drop_columns(["keys", "values"])
         keys, self._offsets = unpack(requests["keys"], np.uint64)
-        self._sent = unpack(requests["values"], np.int64)[0].reshape(len(keys), -1)
+        self._sent = unpack_varints(requests["values"]).reshape(len(keys), -1)
         self.keys, self.merged, self._same = merge(keys, self._sent)
 
     def replies(self, final: np.ndarray, census: np.ndarray | None) -> pa.Table:
         """Tell each sender by how much the ``final`` rows of its keys differ from those that it sent."""
-        changes = pack(final[self._same] - self._sent, self._offsets)
+        changes = pack_varints(final[self._same] - self._sent, self._offsets)
         figures = pa.array([census] + [None] * (len(changes) - 1), pa.list_(pa.int64()))
         return self._addresses.append_column("values", changes).append_column("census", figures)
 
 
 def _in_key_order(replies: pa.Table) -> np.ndarray:
-    return unpack(replies.sort_by("receiver")["values"], np.int64)[0]
+    return unpack_varints(replies.sort_by("receiver")["values"])
 
 
 def _send(ask: Ask, routes: _Routes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
