@@ -19,13 +19,24 @@ def test_lost_shuffle_output_is_made_up_for(spark, small_tables, request, job):
     assert losses
 
 
+def test_relays_give_the_same_scores_while_shuffle_output_is_lost(spark, small_tables, request, monkeypatch):
+    direct = sorted(queries.language_model_scores(spark, small_tables).collect())
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 30_000)
+    monkeypatch.setattr(blocks, "DIRECT_BLOCKS", 1)
+    losses = request.getfixturevalue("losses")
+    relayed = sorted(queries.language_model_scores(spark, small_tables).collect())
+    assert [tuple(row) for row in relayed] == [pytest.approx(tuple(row), rel=1e-9) for row in direct]
+    assert losses
+
+
 @pytest.mark.parametrize("job", [queries.near_duplicates, queries.deduplicated_passages])
 def test_many_blocks_get_more_tasks_and_give_the_same_rows(spark, small_tables, plans_run, monkeypatch, job):
     in_few_blocks, in_many_blocks = job(spark, small_tables).collect(), []
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 4096)
     plans = "\n".join(plans_run(lambda: in_many_blocks.extend(job(spark, small_tables).collect())))
     assert sorted(in_many_blocks) == sorted(in_few_blocks)
-    tasks = re.findall(r"hashpartitioning\((?:shard|block)#\d+L, (\d+)\)", plans)
+    keys, tasks = zip(*re.findall(r"hashpartitioning\((block|sender|receiver)#\d+L, (\d+)\)", plans))
+    assert set(keys) == {"block", "sender", "receiver"}
     assert min(map(int, tasks)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
