@@ -1,6 +1,7 @@
 """Repeated passages go from all documents but the first, and other text stays."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,54 @@ def assert_sound_and_complete(found: list, texts: dict[int, str]) -> None:
         standing |= untouched
 
 
+def repeated_words(texts: dict[int, str]) -> set[tuple[int, int]]:
+    """By comparing all pairs: id and place of each word that a passage shares with an earlier document."""
+    split = {doc_id: text.split() for doc_id, text in sorted(texts.items())}
+    shingles = {doc_id: list(zip(*(row[skip:] for skip in range(5)))) for doc_id, row in split.items()}
+    repeated = set()
+    for source, doc_id in combinations(shingles, 2):
+        theirs = set(shingles[source])
+        shared, chains = [shingle in theirs for shingle in shingles[doc_id]], []
+        for start in range(len(shared) - 45 if sum(shared) >= 41 else 0):
+            if sum(shared[start : start + 46]) >= 41:
+                chains.append((chains.pop()[0] if chains and chains[-1][1] >= start else start, start + 46))
+        for chain in chains:
+            places = [place for place in range(*chain) if shared[place]]
+            if places[-1] - places[0] >= 45:
+                repeated |= {(doc_id, place + ahead) for place in places for ahead in range(5)}
+    return repeated
+
+
+def removed_words(found: list, texts: dict[int, str]) -> set[tuple[int, int]]:
+    return {
+        (row.doc_id, place)
+        for row in found
+        for passage in row.passages
+        for place in range(*(len(texts[row.doc_id][:edge].split()) for edge in passage[:2]))
+    }
+
+
+def framed(middles: list[str]) -> dict[int, str]:
+    return {number: f"before{number} {middle} after{number}" for number, middle in enumerate(middles)}
+
+
+def fragments_of(text: str, times: int = 1) -> list[str]:
+    """Overlapping quotations of up to 30 words, each followed by words of its own."""
+    split = text.split()
+    stops = [*range(6, len(split) + 4, 4)] * times
+    return [" ".join(split[max(0, stop - 30) : stop] + words((text, n), 50)) for n, stop in enumerate(stops)]
+
+
+def variants_behind_fragments() -> dict[int, str]:
+    # Made up for the test: templates, cut into fragments and copied with up to three words spoiled.
+    draw, middles = random.Random(7), []
+    for template in (prose(("template", number), 70 + 10 * number) for number in range(8)):
+        places = range(len(template.split()))
+        middles += fragments_of(template) * draw.randint(0, 1)
+        middles += [edited(template, *draw.sample(places, draw.randint(0, 3))) for _ in range(25)]
+    return framed(middles)
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.integers(0, 9), max_size=20), min_size=1, max_size=3), st.integers(1, 6))
 def test_each_long_subsequence_lies_in_one_window_that_has_its_min_hash(texts, width):
@@ -96,6 +145,30 @@ def test_fragments_of_one_text_leave_no_stretch_standing_twice(spark, monkeypatc
     assert sum(row.removed_chars > 0 for row in found) == 24
 
 
+def test_a_near_copy_is_found_when_earlier_fragments_own_its_min_hashes(spark):
+    passage = prose("hidden", 70)
+    texts = framed([*fragments_of(passage), passage, edited(passage, 35)])
+    *others, source, copy = remove_repeated_passages(frame(spark, texts.items())).orderBy("doc_id").collect()
+    assert copy.text == f"before{copy.doc_id}  after{copy.doc_id}"
+    assert [span.source_doc_id for span in copy.passages] == [source.doc_id]
+    assert not any(row.passages for row in [*others, source])
+
+
+def test_variants_lose_all_that_comparing_every_pair_finds(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 10_000)
+    texts = variants_behind_fragments()
+    found = remove_repeated_passages(frame(spark, texts.items())).collect()
+    assert len(repeated_words(texts) - removed_words(found, texts)) == 0
+    assert_sound_and_complete(found, texts)
+
+
+def test_the_one_source_is_found_among_hundreds_that_hold_its_shingles(spark):
+    passage = prose("crowded", 70)
+    texts = framed([*fragments_of(passage, 40), passage, edited(passage, 35)])
+    found = remove_repeated_passages(frame(spark, texts.items())).where("removed_chars > 0")
+    assert found.select("doc_id", "passages.source_doc_id").collect() == [(len(texts) - 1, [len(texts) - 2])]
+
+
 def test_adjoining_passages_are_traced_to_their_own_sources(spark):
     texts = {number: prose(number, 70) for number in range(6)}
     texts[6] = " ".join(texts.values())

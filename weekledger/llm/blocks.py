@@ -163,6 +163,12 @@ class Blocks:
         schema = f"block bigint, kind bigint, size bigint, rows array<{docs.schema.simpleString()}>"
         return cls(store(docs.mapInArrow(_cut, schema)), F.lit(True))
 
+    def derived(self, rows: DataFrame) -> Blocks:
+        """Store rows cut from these documents, to be dealt over at least as many shards and tasks."""
+        blocks = Blocks.of(rows)
+        blocks._full_blocks = max(blocks._full_blocks, self._full_blocks)
+        return blocks
+
     def only(self, kind: int) -> Blocks:
         """The blocks of one kind."""
         return Blocks(self._table, F.col("kind") == kind)

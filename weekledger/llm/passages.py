@@ -5,8 +5,9 @@
    partner per window, so a passage in a million documents gives a million matches and not their square.
 3. An interval join finds where windows of enough hash functions point at the same earlier document.
 4. The two passages are fetched and compared shingle by shingle.
-5. A first window may belong to a document that has only part of a passage. Stretches that this may
-   have misled are compared as a whole, so that no verbatim repeat is left standing twice.
+5. A first window may belong to a fragment or a variant of a passage, and so hide its true source. So all
+   text that shares enough min-hashes with any other documents is searched again, by its shingles. A stretch
+   that could still lose words meets the holders of its rarest ones, until it is settled or has met them all.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,19 +23,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekledger.llm.arrays import depth, mix, offsets_of, owners, pack, ranges, segment_sums, stretches, unpack
-from weekledger.llm.blocks import Blocks
+from weekledger.llm.arrays import depth, lists, mix, offsets_of, owners, pack, ranges, segment_sums, stretches, unpack
+from weekledger.llm.blocks import Blocks, add_up
 from weekledger.llm.compact_windows import compact_windows, join_intervals
 from weekledger.llm.corpus import ROW_KEY_TYPE, id_and_text, row_key
 from weekledger.llm.scratch import store, workspace
 from weekledger.llm.text import Words, chunks, ngram_hashes
-from weekledger.operators.joins import lookup, shuffled_lookup
-from weekledger.storage import materialize
+from weekledger.operators.joins import HotKeys, shuffled_lookup
 
-_CANDIDATE = f"row_key {ROW_KEY_TYPE}, start bigint, text binary, suspect binary, source bigint, source_span bigint"
-_OUTCOME = f"row_key {ROW_KEY_TYPE}, start bigint, end bigint, source bigint, similarity double, digest bigint"
+_CANDIDATE = f"row_key {ROW_KEY_TYPE}, start bigint, text binary, source bigint, source_span bigint"
 _PASSAGE = "struct<start: bigint, end: bigint, source_doc_id: bigint, similarity: double>"
 _PASSAGE_TYPE = pa.struct({"start": "int64", "end": "int64", "source_doc_id": "int64", "similarity": "double"})
+_OUTCOME = f"row_key {ROW_KEY_TYPE}, start bigint, span {_PASSAGE}"
+_EXCERPT = f"row_key {ROW_KEY_TYPE}, start bigint, text binary, spans array<{_PASSAGE}>, octaves binary"
+_EXCERPT_KEY = ["row_key", "start"]
+_PROBES = "probes array<bigint>, probed binary"
+_CONTESTED = f"{_EXCERPT}, held array<struct<shingle: bigint, due: bigint>>, {_PROBES}"
+_COMPARED = f"{_EXCERPT}, {_PROBES}"
+
+# A shingle's holders are met about 2 ** reach at a time. The reach grows until it takes in all of them.
+_FIRST_REACH = 2
+_REACH_STEP = 4
+_STRETCHES_AT_ONCE = 16_384
 
 
 @dataclass(frozen=True)
@@ -72,7 +82,8 @@ class _Windows:
     """A block's compact windows under all hash functions.
 
     The stretches starting in ``[first, stop)`` have the min-hash ``signature``. A window's ``origin``
-    is its document and the bytes that those stretches span, as start and end packed into one integer.
+    is its document; the bytes that those stretches span, as start and end packed into one integer; and
+    whether several documents are known to have the signature.
     """
 
     def __init__(self, rows: pa.RecordBatch, repeats: Repeats):
@@ -86,7 +97,8 @@ class _Windows:
             found.append((mix(hashes[windows.centre]), *windows.starts(repeats.width)))
         self.signature, self.first, self.stop = map(np.concatenate, zip(*found))
         start, end = words.byte_spans(self.first, self.stop - 1 + repeats.least_words)
-        self.origin = np.column_stack([rows["doc_id"].to_numpy()[words.text_of(self.first)], start << 32 | end])
+        documents = rows["doc_id"].to_numpy()[words.text_of(self.first)]
+        self.origin = np.column_stack([documents, start << 32 | end, np.zeros_like(start)])
 
 
 def _earliest(signatures: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,7 +108,9 @@ def _earliest(signatures: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray,
     np.minimum.at(documents, same, origins[:, 0])
     in_first = origins[:, 0] == documents[same]
     np.minimum.at(spans, same[in_first], origins[in_first, 1])
-    return distinct, np.column_stack([documents, spans]), same
+    several = np.zeros_like(spans)
+    several[same[~in_first | (origins[:, 2] > 0)]] = 1
+    return distinct, np.column_stack([documents, spans, several]), same
 
 
 def _ask_origins(repeats: Repeats, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -104,50 +118,50 @@ def _ask_origins(repeats: Repeats, rows: pa.RecordBatch) -> tuple[np.ndarray, np
     return _earliest(windows.signature, windows.origin)[:2]
 
 
+def _excerpts(rows: pa.RecordBatch, words: Words, first: np.ndarray, stop: np.ndarray) -> dict:
+    """The columns ``row_key``, ``start`` and ``text`` for the words ``[first, stop)``."""
+    row, (start, end) = words.text_of(first), words.byte_spans(first, stop)
+    data, bounds = unpack(rows["text"], np.uint8)
+    texts = [data[low:high].tobytes() for low, high in zip(bounds[row] + start, bounds[row] + end)]
+    return {"row_key": rows["row_key"].take(row), "start": start, "text": pa.array(texts, pa.binary())}
+
+
 def _candidates(repeats: Repeats, rows: pa.RecordBatch, replies: np.ndarray) -> pa.Table:
     """The passages to verify, each with the bytes of the source that its windows point at.
 
-    A stretch is ``suspect`` if so many of its min-hashes occur earlier that a later copy could not
-    gather enough votes for it. Suspect stretches outside all candidates are listed with an empty source.
+    Listed with an empty source are the excerpts that get enough votes from all other documents together,
+    earlier or later. Two stretches with enough equal min-hashes both lie in such excerpts.
     """
     windows = _Windows(rows, repeats)
-    words, replies = windows.words, replies.reshape(-1, 2)
+    words, replies = windows.words, replies.reshape(-1, 3)
     _, earliest, same = _earliest(windows.signature, windows.origin)
-    sources, spans = (earliest + replies)[same].T
+    sources, spans, several = (earliest + replies)[same].T
     matched = np.flatnonzero(sources < windows.origin[:, 0])
     order, chains, votes = join_intervals(sources[matched], windows.first[matched], windows.stop[matched])
     matched, enough = matched[order], votes >= repeats.votes
-    first, stop, spans = windows.first[matched], windows.stop[matched], spans[matched]
+    first, stop = windows.first[matched[chains]][enough], np.maximum.reduceat(windows.stop[matched], chains)[enough]
+    sources, spans = sources[matched[chains]][enough], spans[matched]
+    hulls = (np.minimum.reduceat(spans >> 32, chains) << 32 | np.maximum.reduceat(spans & 0xFFFFFFFF, chains))[enough]
 
-    suspect = depth(first, stop, len(words.codes)) > repeats.hashes - repeats.votes
-    first, stop = first[chains][enough], np.maximum.reduceat(stop, chains)[enough]
-    hulls = np.minimum.reduceat(spans >> 32, chains) << 32 | np.maximum.reduceat(spans & 0xFFFFFFFF, chains)
-    stray_first, stray_stop = stretches(suspect & (depth(first, stop, len(suspect)) == 0))
-    first, stop = np.append(first, stray_first), np.append(stop, stray_stop) - 1 + repeats.least_words
+    low, high, votes = _joined(words, windows.first[several > 0], windows.stop[several > 0])
+    low, high = low[votes >= repeats.votes], high[votes >= repeats.votes]
+    excerpts = _excerpts(rows, words, np.append(first, low), np.append(stop, high) - 1 + repeats.least_words)
+    empty = np.zeros_like(low)
+    return pa.table(excerpts | {"source": np.append(sources, empty), "source_span": np.append(hulls, empty)})
 
-    row, (start, end) = words.text_of(first), words.byte_spans(first, stop)
-    data, bounds = unpack(rows["text"], np.uint8)
-    texts = [data[low:high].tobytes() for low, high in zip(bounds[row] + start, bounds[row] + end)]
-    return pa.table(
-        {
-            "row_key": rows["row_key"].take(row),
-            "start": start,
-            "text": pa.array(texts, pa.binary()),
-            "suspect": pack(suspect[ranges(first, stop - first)], offsets_of(stop - first)),
-            "source": np.append(sources[matched[chains[enough]]], np.zeros_like(stray_first)),
-            "source_span": np.append(hulls[enough], np.zeros_like(stray_first)),
-        }
-    )
+
+def _joined(words: Words, first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The chains that the intervals ``[first, stop)`` form within each text, and the greatest depth of each."""
+    order, chains, most = join_intervals(words.text_of(first), first, stop)
+    return first[order][chains], np.maximum.reduceat(stop[order], chains), most
 
 
 def _with_source_texts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     """Add ``source_text``. Each distinct excerpt is cut once, however many candidates point at it."""
-    keys, sourced = ["source", "source_span"], candidates.where("source_span > 0")
+    keys = ["source", "source_span"]
     excerpt = F.expr("substr(binary(text), (source_span >> 32) + 1, source_span % 4294967296 - (source_span >> 32))")
-    cut = sourced.select(keys).distinct().join(docs.selectExpr("doc_id AS source", "text"), "source")
-    excerpts = store(cut.groupBy(keys).agg(F.max(excerpt).alias("source_text")))
-    strays = candidates.where("source_span = 0").withColumn("source_text", F.lit(b""))
-    return shuffled_lookup(sourced, excerpts, keys).unionByName(strays)
+    cut = candidates.select(keys).distinct().join(docs.selectExpr("doc_id AS source", "text"), "source")
+    return shuffled_lookup(candidates, store(cut.groupBy(keys).agg(F.max(excerpt).alias("source_text"))), keys)
 
 
 class _Side:
@@ -155,17 +169,22 @@ class _Side:
 
     def __init__(self, texts: pa.Array, repeats: Repeats):
         self._repeats, self.words = repeats, Words(texts)
-        self.hashes, room = self.words.hashes(), self.words.room()
-        self.starts_stretch = room >= repeats.least_words
-        shingles = ngram_hashes(self.hashes, self.words.offsets, repeats.shingle_words)
-        keys = shingles + owners(self.words.offsets).view(np.uint64)
-        self._keys = pa.array(keys, mask=room < repeats.shingle_words)
+        room = self.words.room()
+        self.starts_shingle, self.starts_stretch = room >= repeats.shingle_words, room >= repeats.least_words
+        self.shingles = ngram_hashes(self.words.hashes(), self.words.offsets, repeats.shingle_words)
+
+    @cached_property
+    def _keys(self) -> pa.Array:
+        return pa.array(self.shingles + owners(self.words.offsets).view(np.uint64), mask=~self.starts_shingle)
+
+    def similar(self, shared: np.ndarray) -> np.ndarray:
+        """Per word: whether enough shingles of the stretch that starts there are ``shared``."""
+        return (_sums_ahead(shared, self._repeats.width) >= self._repeats.least_shared) & self.starts_stretch
 
     def against(self, other: _Side) -> tuple[np.ndarray, np.ndarray]:
         """Per word: whether the other side has its shingle, and enough of the stretch that starts there."""
         shared = pc.is_in(self._keys, other._keys, skip_nulls=True).to_numpy(zero_copy_only=False)
-        similar = _sums_ahead(shared, self._repeats.width) >= self._repeats.least_shared
-        return shared, similar & self.starts_stretch
+        return shared, self.similar(shared)
 
 
 def _sums_ahead(values: np.ndarray, width: int) -> np.ndarray:
@@ -173,50 +192,207 @@ def _sums_ahead(values: np.ndarray, width: int) -> np.ndarray:
     return running[width:] - running[:-width]
 
 
-def _confirmed(ours: _Side, theirs: _Side, repeats: Repeats) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _chained(
+    words: Words, shared: np.ndarray, similar: np.ndarray, repeats: Repeats
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words ``[first, stop)`` and similarity of each chain of similar stretches, trimmed to its shared shingles."""
-    shared, similar = ours.against(theirs)
-    mutual = segment_sums(theirs.against(ours)[1], theirs.words.offsets) > 0
-    first, stop = stretches(similar & np.repeat(mutual, ours.words.counts))
-    order, chains, _ = join_intervals(ours.words.text_of(first), first, stop - 1 + repeats.width)
+    first, stop = stretches(similar)
+    first, stop, _ = _joined(words, first, stop - 1 + repeats.width)
     places = np.flatnonzero(shared)
-    low = places.searchsorted(first[order][chains])
-    high = places.searchsorted(np.maximum.reduceat(stop[order], chains) - 1 + repeats.width)
+    low, high = places.searchsorted(first), places.searchsorted(stop)
     first, shingles = places[low], places[high - 1] - places[low] + 1
     similarity, long = (high - low) / (2 * shingles - (high - low)), shingles >= repeats.width
     return first[long], (first + shingles + repeats.shingle_words - 1)[long], similarity[long]
 
 
 def _verify(repeats: Repeats, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The confirmed passages; and, with a ``digest`` but no similarity, suspect stretches that none of them touches."""
+    """The confirmed passages, each with the key of the excerpt that it lies in."""
     for chunk in chunks(batches, columns=("text", "source_text")):
-        ours = _Side(chunk["text"], repeats)
-        first, stop, similarity = _confirmed(ours, _Side(chunk["source_text"], repeats), repeats)
-        untouched = _sums_ahead(depth(first, stop, len(ours.hashes)), repeats.least_words) == 0
-        unsettled = np.flatnonzero(unpack(chunk["suspect"], bool)[0] & ours.starts_stretch & untouched)
-        digests = np.zeros(len(unsettled), np.uint64)
-        for ahead in range(repeats.least_words):
-            digests = mix(digests + ours.hashes[unsettled + ahead])
-
-        first, stop = np.append(first, unsettled), np.append(stop, unsettled + repeats.least_words)
+        ours, theirs = _Side(chunk["text"], repeats), _Side(chunk["source_text"], repeats)
+        shared, similar = ours.against(theirs)
+        mutual = segment_sums(theirs.against(ours)[1], theirs.words.offsets) > 0
+        first, stop, similarity = _chained(ours.words, shared, similar & np.repeat(mutual, ours.words.counts), repeats)
         row, (start, end) = ours.words.text_of(first), ours.words.byte_spans(first, stop)
         origin = chunk["start"].to_numpy()[row]
-        yield pa.record_batch(
-            {
-                "row_key": chunk["row_key"].take(row),
-                "start": origin + start,
-                "end": origin + end,
-                "source": chunk["source"].take(row),
-                "similarity": pa.concat_arrays([pa.array(similarity), pa.nulls(len(digests), pa.float64())]),
-                "digest": pa.concat_arrays([pa.nulls(len(similarity), pa.int64()), pa.array(digests.view(np.int64))]),
-            }
-        )
+        fields = [origin + start, origin + end, chunk["source"].take(row), similarity]
+        spans = pa.StructArray.from_arrays(fields, fields=list(_PASSAGE_TYPE))
+        yield pa.record_batch({"row_key": chunk["row_key"].take(row), "start": origin, "span": spans})
+
+
+def _first_and_count(shingles: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles, the smallest document and the total count of each, and every shingle's place."""
+    distinct, counts, same = add_up(shingles, holders[:, 1:])
+    documents = np.full(len(distinct), np.iinfo(np.int64).max)
+    np.minimum.at(documents, same, holders[:, 0])
+    return distinct, np.column_stack([documents, counts]), same
+
+
+def _holders(rows: pa.RecordBatch, side: _Side) -> tuple[np.ndarray, np.ndarray]:
+    documents = np.repeat(rows["row_key"].field("doc_id").to_numpy(), side.words.counts)[side.starts_shingle]
+    return side.shingles[side.starts_shingle], np.column_stack([documents, np.ones_like(documents)])
+
+
+def _ask_holders(repeats: Repeats, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return _first_and_count(*_holders(rows, _Side(rows["text"], repeats)))[:2]
 
 
-def _verbatim_repeats(unsettled: DataFrame) -> DataFrame:
-    holders = unsettled.groupBy("digest").agg(*map(F.expr, ("min(row_key.doc_id) first", "max(row_key.doc_id) last")))
-    repeated = lookup(unsettled, materialize(holders.where("first < last")), "digest").where("first < row_key.doc_id")
-    return repeated.selectExpr("row_key", "start", "end", "first AS source", "1D AS similarity")
+def _standing(rows: pa.RecordBatch, words: Words, repeats: Repeats) -> np.ndarray:
+    """Per word of these excerpts: whether its shingle has a word outside their ``spans``."""
+    bounds, places = unpack(rows["text"], np.uint8)[1], np.arange(len(words.codes))
+    positions = np.repeat(bounds[:-1], words.counts) + words.byte_spans(places, places + 1)[0]
+    spans, row = rows["spans"].flatten(), owners(offsets_of(rows["spans"].value_lengths().to_numpy()))
+    edges = np.stack([spans.field(edge).to_numpy() for edge in ("start", "end")]) - rows["start"].to_numpy()[row]
+    kept = depth(*positions.searchsorted(bounds[row] + edges.clip(0, np.diff(bounds)[row])), len(places)) == 0
+    return _sums_ahead(kept, repeats.shingle_words) > 0
+
+
+def _unsettled(side: _Side, standing: np.ndarray, seen: np.ndarray, repeats: Repeats) -> np.ndarray:
+    """Where the stretches start that could lose more words to a source with no shingles but those ``seen``."""
+    possible = side.similar(seen)
+    first, stop, _ = _chained(side.words, seen, possible, repeats)
+    at_stake = standing & seen & (depth(first, stop - repeats.shingle_words + 1, len(seen)) > 0)
+    return np.flatnonzero(possible & (_sums_ahead(at_stake, repeats.width) > 0))
+
+
+def _with_octaves(repeats: Repeats, rows: pa.RecordBatch, replies: np.ndarray) -> pa.Table:
+    """Add per word whether its shingle is ``wanted`` by an unsettled stretch, and the shingle's octave.
+
+    That is the binary logarithm of its count, rounded up; or 0 if no earlier document has it.
+    """
+    side = _Side(rows["text"], repeats)
+    shingles, holders = _holders(rows, side)
+    _, own, same = _first_and_count(shingles, holders)
+    earliest, counts = (own + replies.reshape(-1, 2))[same].T
+    octaves = np.zeros(len(side.shingles), np.uint8)
+    octaves[side.starts_shingle] = np.ceil(np.log2(counts)) * (earliest < holders[:, 0])
+    standing = _standing(rows, side.words, repeats)
+    starts = _unsettled(side, standing, octaves > 0, repeats)
+    wanted = standing & (octaves > 0) & (depth(starts, starts + repeats.width, len(octaves)) > 0)
+    rows = rows.drop_columns("kind").append_column("octaves", pack(octaves, side.words.offsets))
+    return pa.table(rows.append_column("wanted", pack(wanted, side.words.offsets)))
+
+
+def _wishes(rows: pa.RecordBatch, side: _Side) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return add_up(side.shingles[side.starts_shingle], unpack(rows["wanted"], bool)[0][side.starts_shingle, None])
+
+
+def _ask_wishes(repeats: Repeats, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return _wishes(rows, _Side(rows["text"], repeats))[:2]
+
+
+def _around_wanted(repeats: Repeats, rows: pa.RecordBatch, replies: np.ndarray) -> pa.Table:
+    """The text within two stretches of each shingle that any document wants, and those shingles as ``held``.
+
+    A shingle's first holder is ``due`` at once. The others are drawn by id, twice as many for each step in
+    reach, so that all are due when the reach is the shingle's octave.
+    """
+    side = _Side(rows["text"], repeats)
+    words, octaves = side.words, unpack(rows["octaves"], np.uint8)[0]
+    _, own, same = _wishes(rows, side)
+    places = np.flatnonzero(side.starts_shingle)[(own[:, 0] + replies)[same] > 0]
+    row = words.text_of(places)
+    lots = mix(rows["row_key"].field("doc_id").to_numpy().view(np.uint64))[row]
+    due = octaves[places].astype(np.int64) - np.bitwise_count(~lots & (lots - np.uint64(1)))
+    held = pa.StructArray.from_arrays([side.shingles[places].view(np.int64), due], ["shingle", "due"])
+
+    first = np.maximum(places - 2 * repeats.width, words.offsets[row])
+    stop = np.minimum(places + 2 * repeats.width + repeats.shingle_words, words.offsets[row + 1])
+    first, stop, _ = _joined(words, first, stop)
+    row, excerpts = words.text_of(first), _excerpts(rows, words, first, stop)
+    excerpts["start"] += rows["start"].to_numpy()[row]
+    excerpts["spans"] = rows["spans"].take(row)
+    excerpts["octaves"] = pack(octaves[ranges(first, stop - first)], offsets_of(stop - first))
+    excerpt = first.searchsorted(places, side="right").view(np.uint64)
+    once = np.sort(np.unique(side.shingles[places] + excerpt, return_index=True)[1])
+    excerpts["held"] = lists(held.take(once), np.append(places[once].searchsorted(first), len(once)))
+    return pa.table(_with_probes(pa.record_batch(excerpts), repeats))
+
+
+def _with_probes(rows: pa.RecordBatch, repeats: Repeats) -> pa.RecordBatch:
+    """Add ``probes``, of which a source must have one to cut any more.
+
+    An unsettled stretch gives its rarest standing shingles, one more than a source may lack. It keeps back
+    the commoner of those if no passage is possible without the rarer. ``probed`` marks the probes' words.
+    """
+    side, octaves = _Side(rows["text"], repeats), unpack(rows["octaves"], np.uint8)[0]
+    standing, seen = _standing(rows, side.words, repeats), octaves > 0
+    starts = _unsettled(side, standing, seen, repeats)
+    ranks = np.where(standing, octaves, 255).astype(np.uint64) << np.uint64(56) | side.shingles >> np.uint64(8)
+    chosen, may_lack = np.zeros(len(ranks), bool), repeats.width - repeats.least_shared
+    for done in range(0, len(starts), _STRETCHES_AT_ONCE):
+        first = starts[done : done + _STRETCHES_AT_ONCE, None]
+        chosen[first + ranks[first + np.arange(repeats.width)].argpartition(may_lack)[:, : may_lack + 1]] = True
+    chosen, probed = chosen & standing & seen, np.zeros_like(chosen)
+    for octave in np.unique(octaves[chosen]):
+        probed |= chosen & (octaves == octave) & (depth(starts, starts + repeats.width, len(seen)) > 0)
+        starts = _unsettled(side, standing, seen & ~probed, repeats)
+    places = np.flatnonzero(probed)
+    probes = lists(side.shingles[places].view(np.int64), places.searchsorted(side.words.offsets))
+    return rows.append_column("probes", probes).append_column("probed", pack(probed, side.words.offsets))
+
+
+def _extended(spans: list[dict], found: list[dict]) -> list[dict]:
+    """The spans, and those ``found`` that cut something more: the longest first, then by the earliest source."""
+    for span in sorted(found, key=lambda span: (span["start"] - span["end"], span["source_doc_id"], span["start"])):
+        covered = span["start"]
+        for start, end in sorted((other["start"], other["end"]) for other in spans):
+            if start <= covered:
+                covered = max(covered, end)
+        if covered < span["end"]:
+            spans = [*spans, span]
+    return spans
+
+
+def _settle(repeats: Repeats, reach: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The excerpts with what was ``found``, and new probes. A probe whose holders were all met counts as unseen."""
+    for chunk in chunks(batches):
+        rows = zip(chunk["spans"].to_pylist(), chunk["found"].to_pylist())
+        spans = pa.array([_extended(spans, found or []) for spans, found in rows], pa.list_(_PASSAGE_TYPE))
+        excerpts = chunk.select([*_EXCERPT_KEY, "text"]).append_column("spans", spans)
+        octaves, offsets = unpack(chunk["octaves"], np.uint8)
+        exhausted = unpack(chunk["probed"], bool)[0] & (octaves <= reach)
+        yield _with_probes(excerpts.append_column("octaves", pack(octaves * ~exhausted, offsets)), repeats)
+
+
+def _contested(corpus: Blocks, excerpts: DataFrame, spans: DataFrame, repeats: Repeats) -> DataFrame:
+    """The parts of the excerpts that the ``spans`` leave unsettled, and those that might be their sources."""
+    within = "filter(coalesce(spans, array()), span -> span.end > start AND span.start < start + length(text)) AS spans"
+    excerpts = excerpts.join(spans.hint("merge"), "row_key", "left").selectExpr(*_EXCERPT_KEY, "text", within)
+    with workspace(excerpts.sparkSession) as keep:
+        blocks = corpus.derived(excerpts)
+        holders = blocks.exchange(partial(_ask_holders, repeats), _first_and_count)
+        blocks = corpus.derived(blocks.revisit(partial(_with_octaves, repeats), f"{_EXCERPT}, wanted binary", holders))
+        wishes = blocks.exchange(partial(_ask_wishes, repeats), add_up)
+        contested = blocks.revisit(partial(_around_wanted, repeats), _CONTESTED, wishes)
+        return keep(contested.dropDuplicates(_EXCERPT_KEY))
+
+
+def _further_spans(excerpts: DataFrame, repeats: Repeats) -> Iterator[DataFrame]:
+    """Compare unsettled excerpts with ever more holders of their probes, and yield their ``spans`` each time.
+
+    Copies settle on the first few holders, and so never meet pair by pair. All else goes on to the last holder.
+    """
+    holder = "struct(row_key, start) AS holder"
+    holders = excerpts.selectExpr(holder, "inline(held)")
+    sources = excerpts.selectExpr(holder, "row_key.doc_id AS source", "text AS source_text")
+    waiting, reach = excerpts.where("size(probes) > 0").drop("held"), _FIRST_REACH
+    while not waiting.isEmpty():
+        probes = waiting.selectExpr(*_EXCERPT_KEY, "explode(array_distinct(probes)) AS shingle")
+        pairs = probes.join(holders.where(F.col("due") <= reach).hint("merge"), "shingle")
+        pairs = store(pairs.where("holder.row_key.doc_id < row_key.doc_id").select(*_EXCERPT_KEY, "holder").distinct())
+        ours = pairs.join(waiting.select(*_EXCERPT_KEY, "text").hint("merge"), _EXCERPT_KEY)
+        both = shuffled_lookup(ours, sources, "holder", hot_keys=HotKeys(pairs, "holder"))
+        found = (
+            both.mapInArrow(partial(_verify, repeats), _OUTCOME)
+            .groupBy(*_EXCERPT_KEY, F.struct("span.start", "span.end"))
+            .agg(F.min("span").alias("span"))
+            .groupBy(_EXCERPT_KEY)
+            .agg(F.collect_list("span").alias("found"))
+        )
+        answered = waiting.drop("probes").join(found.hint("merge"), _EXCERPT_KEY, "left")
+        compared = store(answered.mapInArrow(partial(_settle, repeats, reach), _COMPARED))
+        yield compared.select("row_key", "spans")
+        waiting, reach = compared.where("size(probes) > 0"), reach + _REACH_STEP
 
 
 def _cut_out(text: bytes, spans: list[dict]) -> tuple[str, list[dict]]:
@@ -262,10 +438,13 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> D
         blocks = Blocks.of(docs.where("doc_id IS NOT NULL"))
         origins = blocks.exchange(partial(_ask_origins, repeats), _earliest)
         candidates = store(blocks.revisit(partial(_candidates, repeats), _CANDIDATE, origins))
-        outcomes = store(_with_source_texts(candidates, docs).mapInArrow(partial(_verify, repeats), _OUTCOME))
-        found = outcomes.where("digest IS NULL").drop("digest")
-        found = found.union(_verbatim_repeats(outcomes.where("digest IS NOT NULL")))
-        span = F.struct("start", "end", F.col("source").alias("source_doc_id"), "similarity")
-        spans = keep(found.groupBy("row_key").agg(F.sort_array(F.collect_set(span)).alias("spans")))
+        pairs = _with_source_texts(candidates.where("source_span > 0"), docs)
+        outcomes = pairs.mapInArrow(partial(_verify, repeats), _OUTCOME)
+        found = store(outcomes.groupBy("row_key").agg(F.collect_set("span").alias("spans")))
+        contested = _contested(blocks, candidates.where("source_span = 0"), found, repeats)
+        for further in _further_spans(contested, repeats):
+            found = found.union(further)
+        found = found.select("row_key", F.explode("spans").alias("span"))
+        spans = keep(found.groupBy("row_key").agg(F.sort_array(F.collect_set("span")).alias("spans")))
     schema = f"doc_id bigint, removed_chars bigint, passages array<{_PASSAGE}>, text string"
     return docs.join(spans, "row_key", "left").drop("row_key").mapInArrow(_rewrite, schema)
