@@ -169,6 +169,16 @@ def test_the_one_source_is_found_among_hundreds_that_hold_its_shingles(spark):
     assert found.select("doc_id", "passages.source_doc_id").collect() == [(len(texts) - 1, [len(texts) - 2])]
 
 
+def test_a_verbatim_copy_goes_although_its_source_quotes_most_of_it_further_up(spark):
+    quoted = [words(("quoted", number), 50 + number % 3) for number in range(20)]
+    sources = [" ".join([*whole[:48], prose(("body", number), 120), *whole]) for number, whole in enumerate(quoted)]
+    texts = framed([*sources, *map(" ".join, quoted)])
+    found = remove_repeated_passages(frame(spark, texts.items())).collect()
+    assert sum(row.removed_chars > 0 for row in found) == len(quoted)
+    assert removed_words(found, texts) == repeated_words(texts)
+    assert_sound_and_complete(found, texts)
+
+
 def test_adjoining_passages_are_traced_to_their_own_sources(spark):
     texts = {number: prose(number, 70) for number in range(6)}
     texts[6] = " ".join(texts.values())
