@@ -54,6 +54,15 @@ def test_the_end_of_a_long_or_repetitive_text_counts():
         assert len(fingerprints) > 4 and max(map(len, fingerprints)) < 110
 
 
+def test_a_repeated_opening_does_not_hide_the_body():
+    for number in range(40):
+        opening = f"{prose(('line', number), 8)}\n" * 70
+        body, other = prose(("body", number), 2000), prose(("other body", number), 2000)
+        assert near(opening + body, opening + other) < 0.3
+        assert near(opening + body, opening + edited(body, 1000)) > 0.9
+        assert near(opening + body, body) > 0.7
+
+
 def test_odd_rows_get_the_fingerprint_of_their_text(spark):
     docs = odd_documents()
     expected = [(doc_id, piecewise_hash((text or "").encode())) for doc_id, text in docs]

@@ -40,22 +40,38 @@ def _boundaries(rolling: np.ndarray, block: int) -> np.ndarray:
     return np.flatnonzero(rolling < np.uint64(2**64 // block)) + 1
 
 
-def _signature(data: bytes, boundaries: np.ndarray, length: int) -> str:
-    """One character per piece; the last one stands for all that is left."""
-    pieces = pairwise([0, *boundaries[: length - 1].tolist(), len(data)])
-    return "".join([_BASE64[xxhash.xxh3_64_intdigest(data[start:end]) % 64] for start, end in pieces if start < end])
+def _signature(data: bytes, boundaries: np.ndarray) -> str:
+    """One character per piece. A run of pieces that have all occurred before counts as one piece."""
+    starts, seen, in_run = [], set(), False
+    for start, end in pairwise([0, *boundaries.tolist(), len(data)]):
+        repeated = (piece := data[start:end]) in seen
+        if piece and not (repeated and in_run):
+            starts.append(start)
+        seen.add(piece)
+        in_run = repeated
+    pieces = pairwise([*starts, len(data)])
+    return "".join([_BASE64[xxhash.xxh3_64_intdigest(data[start:end]) % 64] for start, end in pieces])
 
 
 def piecewise_hash(data: bytes) -> str:
-    """The fingerprint of these bytes, at the largest fitting block size that fills half a signature."""
-    rolling, block = _rolling_hashes(data), SMALLEST_BLOCK
+    """The fingerprint of these bytes, whose pieces span all of them.
+
+    The block size is halved until the boundaries fill half a signature, and doubled while the pieces overflow two.
+    """
+    rolling, block, signatures = _rolling_hashes(data), SMALLEST_BLOCK, {}
+
+    def signature(size: int) -> str:
+        if size not in signatures:
+            signatures[size] = _signature(data, _boundaries(rolling, size))
+        return signatures[size]
+
     while block * SIGNATURE_LENGTH < len(data):
         block *= 2
-    while len(boundaries := _boundaries(rolling, block)) < SIGNATURE_LENGTH // 2 and block > SMALLEST_BLOCK:
+    while len(_boundaries(rolling, block)) < SIGNATURE_LENGTH // 2 and block > SMALLEST_BLOCK:
         block //= 2
-    fine = _signature(data, boundaries, SIGNATURE_LENGTH)
-    coarse = _signature(data, _boundaries(rolling, 2 * block), SIGNATURE_LENGTH // 2)
-    return f"{block}:{fine}:{coarse}"
+    while len(signature(block)) > 2 * SIGNATURE_LENGTH:
+        block *= 2
+    return f"{block}:{signature(block)}:{signature(2 * block)}"
 
 
 def edit_distance(left: str, right: str) -> int:
@@ -129,6 +145,6 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``fingerprint`` of every row, without a shuffle.
 
     Equal texts get equal fingerprints, whatever their ids; a null or empty text gets ``3::``. A
-    fingerprint covers the whole text in about 100 characters. Other columns are ignored.
+    fingerprint covers the whole text in about 100 characters, rarely up to 200. Other columns are ignored.
     """
     return fingerprint_versions(id_and_text(docs), "text", [], ["doc_id"])
