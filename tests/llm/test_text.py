@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -39,6 +40,21 @@ def test_ngrams_have_equal_hashes_exactly_if_they_are_equal(texts, width, ending
     assert len(set(zip(grams, hashes, strict=True))) == len(set(grams)) == len(set(hashes))
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.binary(max_size=20), max_size=8).map(b" ".join), max_size=4))
+def test_words_of_any_length_get_the_hash_of_the_library(texts):
+    expected = [xxhash.xxh3_64_intdigest(word) for text in texts for word in text.lower().split()]
+    assert Words(pa.array(texts, pa.binary())).hashes().tolist() == expected
+
+
+def test_only_long_words_are_hashed_one_by_one(monkeypatch):
+    spelt = [b"%d" % number + b"x" * (number % 12) for number in range(70_000)] + [b"y" * 17]
+    digest, calls = xxhash.xxh3_64_intdigest, []
+    monkeypatch.setattr(xxhash, "xxh3_64_intdigest", lambda word: calls.append(word) or digest(word))
+    assert Words(pa.array([b" ".join(spelt)])).hashes().tolist() == list(map(digest, spelt))
+    assert calls == spelt[-1:]
+
+
 def test_chunks_keep_every_row_whole_and_stay_small():
     texts = ["a" * length for length in (3, 0, 40, 4, 4, 4, 0)]
     cut = [chunk["text"].to_pylist() for chunk in chunks([pa.record_batch({"text": texts})], size=8)]

@@ -62,6 +62,24 @@ def test_forgetting_words_changes_no_ids(monkeypatch):
         assert_encodes_like_the_library([prose(seed, 3000)])
 
 
+def test_a_common_word_is_encoded_once_although_rare_ones_overflow_the_memory(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 5000)
+    own, encoded = Encoder(tokenizer_path(TOKENIZER), end_id=2), []
+    encode_words = own._encode_words
+    monkeypatch.setattr(own, "_encode_words", lambda words: encoded.extend(words) or encode_words(words))
+    for seed in range(20):
+        text = f"{prose(seed, 50)} déjà-vu"
+        assert own.encode(pa.array([text]))[0].tobytes() == plain_ids(text)
+    assert encoded.count("déjà-vu") == 1
+
+
+@settings(deadline=None)
+@given(st.lists(st.from_regex(r"[A-Za-z]{0,12}[,.;:!?']{0,2}", fullmatch=True)).map(" ".join))
+def test_plain_words_get_the_ids_of_the_whole_tokenizer(text):
+    assert encoder()._takes_plain_words
+    assert_encodes_like_the_library([text])
+
+
 def small_file() -> bytes:
     stream = io.BytesIO()
     writer = TokenFileWriter(stream, id_bytes=4, level=1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike, DTypeLike
@@ -10,14 +12,22 @@ from numpy.typing import ArrayLike, DTypeLike
 GOLDEN = 0x9E3779B97F4A7C15
 _MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
+_CACHED_VALUES = 1 << 15
+
+
+def cache_sized(count: int) -> Iterator[slice]:
+    """Parts of an array that stay in the processor's cache through a series of passes."""
+    return (slice(start, min(start + _CACHED_VALUES, count)) for start in range(0, count, _CACHED_VALUES))
+
 
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """Scramble unsigned 64-bit values. Each seed gives another permutation of them."""
     mixed = values + np.uint64((seed + 1) * GOLDEN % 2**64)
-    for shift, multiplier in zip((30, 27), _MULTIPLIERS):
-        mixed ^= mixed >> np.uint64(shift)
-        mixed *= np.uint64(multiplier)
-    mixed ^= mixed >> np.uint64(31)
+    for part in (mixed[places] for places in cache_sized(len(mixed))):
+        for shift, multiplier in zip((30, 27), _MULTIPLIERS):
+            part ^= part >> np.uint64(shift)
+            part *= np.uint64(multiplier)
+        part ^= part >> np.uint64(31)
     return mixed
 
 

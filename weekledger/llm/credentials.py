@@ -21,6 +21,7 @@ class Shape:
     """A pattern for one part of a credential, whose only group is the value.
 
     A match is a candidate from ``least`` characters of value, and strong from ``strong`` characters.
+    ``clue`` is a pattern that every match contains and that is far quicker to look for.
     """
 
     kind: str
@@ -29,6 +30,7 @@ class Shape:
     least: int = 0
     strong: int | None = None
     weak_kind: str | None = None
+    clue: str | None = None
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
@@ -42,8 +44,9 @@ SHAPES = (
         least=4,
         strong=12,
         weak_kind="password",
+        clue=r"""[:=](?<=(?:["'\x20]|(?i:word|passwd|secret|token|key))[:=])""",
     ),
-    Shape("access", "identifier", r"(AKIA[A-Z0-9]{14,})", strong=18),
+    Shape("access", "identifier", r"(AKIA[A-Z0-9]{14,})", strong=18, clue="AKIA"),
     Shape("hex", "secret", r"([0-9a-f]{16,})", strong=16),
     Shape(
         "login",
@@ -56,6 +59,7 @@ SHAPES = (
         "secret",
         rf"(?<!{_BASE64})(?={_BASE64}{{32}})(?={_BASE64}*[A-Z])(?={_BASE64}*[a-z])(?={_BASE64}*[0-9])"
         rf"({_BASE64}{{32,88}}+(?!{_BASE64})={{0,2}})",
+        clue="[0-9](?:[A-Za-z+/]|(?<=[A-Za-z+/][0-9]))",
     ),
     Shape(
         "endpoint",
@@ -83,7 +87,8 @@ def _matches(rank: int) -> Column:
         sizes = (F.octet_length(piece[name]).alias(f"{name}_bytes") for name in ("gap", "whole"))
         return F.struct(F.lit(rank).alias("rank"), number.alias("number"), *lengths, *sizes)
 
-    return F.when(F.regexp_like(text, pattern), F.transform(pieces, measured)).otherwise(F.array())
+    has_clue = text.rlike(SHAPES[rank].clue) if SHAPES[rank].clue else F.lit(True)
+    return F.when(has_clue & F.regexp_like(text, pattern), F.transform(pieces, measured)).otherwise(F.array())
 
 
 def _scan(docs: DataFrame) -> DataFrame:

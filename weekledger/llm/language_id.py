@@ -43,7 +43,8 @@ _NGRAM_BYTES = (2, 3)
 _PENALTY = 1e-4
 # A margin of 1, which the machines aim for, reads as a confidence of 98 %.
 _CONFIDENCE_SLOPE = 4
-_CHUNK_BYTES = 1 << 20
+# So little text at a time that its n-grams stay in the processor's cache.
+_CHUNK_BYTES = 1 << 17
 # ASCII letters go to lower case, and all other ASCII characters become the word border 0.
 _FOLDED = bytes(code if code > 127 or chr(code).isalpha() else 0 for code in range(256)).lower()
 

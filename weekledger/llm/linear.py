@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekledger.llm.arrays import offsets_of, pack, ranges, segment_sums, unpack
+from weekledger.llm.arrays import offsets_of, pack, segment_sums, unpack
 from weekledger.llm.text import chunks
 from weekledger.operators.joins import lookup
 from weekledger.storage import materialize
@@ -43,7 +43,7 @@ class SparseRows:
     def take(self, chosen: np.ndarray) -> SparseRows:
         """The rows for which ``chosen`` is true."""
         lengths = np.diff(self.offsets)[chosen]
-        cells = ranges(self.offsets[:-1][chosen], lengths)
+        cells = np.repeat(chosen, np.diff(self.offsets))
         return SparseRows(offsets_of(lengths), self.columns[cells], self.values[cells])
 
     def dot(self, weights: np.ndarray) -> np.ndarray:

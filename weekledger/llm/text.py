@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from weekledger.llm.arrays import GOLDEN, lists, mix, offsets_of, owners, pack, ranges, runs, unpack
+from weekledger.llm.arrays import GOLDEN, cache_sized, lists, mix, offsets_of, pack, ranges, runs, stretches, unpack
+from weekledger.llm.hashing import span_hashes
 
 # Sets of bytes that separate words. They are all ASCII, so no UTF-8 character is ever cut.
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -29,41 +30,56 @@ def chunks(
             yield batch.slice(start, stop - start)
 
 
-def string_hashes(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string's bytes."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, strings.to_numpy(zero_copy_only=False)), np.uint64, len(strings))
-
-
 class Words:
     """The words of some texts, all in a row. Text ``i`` owns those from ``offsets[i]`` to ``offsets[i + 1]``.
 
-    ``codes`` gives each word's place in ``vocabulary``. With ``lower``, A to Z count as a to z.
+    With ``lower``, A to Z count as a to z.
     """
 
     def __init__(self, texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = True):
         data, self._bounds = unpack(texts, np.uint8)
-        raw = data.tobytes()
-        inside = np.frombuffer(raw.translate(bytes(code not in separators for code in range(256))), bool)
-        joined = np.zeros(len(raw) + 1, bool)
-        joined[1:-1] = inside[1:] & inside[:-1]
+        inside = np.ones(len(data), bool)
+        for low, high in zip(*stretches(np.isin(np.arange(256), list(separators)))):
+            inside &= data - np.uint8(low) >= np.uint8(high - low)
+        joined = np.zeros(len(data) + 1, bool)
+        np.logical_and(inside[1:], inside[:-1], out=joined[1:-1])
         joined[self._bounds] = False
-        self._starts = np.flatnonzero(inside & ~joined[:-1])
-        self._stops = np.flatnonzero(inside & ~joined[1:]) + 1
-
-        letters = raw.translate(bytes(range(256)).lower() if lower else None, separators)
-        encoded = pack(np.frombuffer(letters, np.uint8), offsets_of(self._stops - self._starts)).dictionary_encode()
-        self.vocabulary: pa.BinaryArray = encoded.dictionary
-        self.codes: np.ndarray = encoded.indices.to_numpy()
+        self._starts = np.flatnonzero(inside > joined[:-1])
+        self._stops = np.flatnonzero(inside > joined[1:]) + 1
+        self._data = data | (data - ord("A") < 26) * np.uint8(32) if lower else data
         self.offsets: np.ndarray = np.searchsorted(self._starts, self._bounds)
         self.counts: np.ndarray = np.diff(self.offsets)
 
+    def __len__(self) -> int:
+        return len(self._starts)
+
+    def spellings(self, places: np.ndarray) -> pa.BinaryArray:
+        """The bytes of these words."""
+        edges = np.zeros(2 * len(self) + 1, np.int32)
+        edges[1::2], edges[2::2] = self._starts, self._stops
+        return pack(self._data, edges).take(2 * places + 1)
+
+    @cached_property
+    def _encoded(self) -> pa.DictionaryArray:
+        return self.spellings(np.arange(len(self))).dictionary_encode()
+
+    @property
+    def vocabulary(self) -> pa.BinaryArray:
+        """The distinct words."""
+        return self._encoded.dictionary
+
+    @property
+    def codes(self) -> np.ndarray:
+        """Each word's place in ``vocabulary``."""
+        return self._encoded.indices.to_numpy()
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        return string_hashes(self.vocabulary)[self.codes]
+        return span_hashes(self._data, self._starts, self._stops)
 
     def room(self) -> np.ndarray:
         """For each word, the number of words from it to the end of its text."""
-        return np.repeat(self.offsets[1:], self.counts) - np.arange(len(self.codes))
+        return np.repeat(self.offsets[1:], self.counts) - np.arange(len(self))
 
     def text_of(self, places: np.ndarray) -> np.ndarray:
         """The number of the text that each of these words belongs to."""
@@ -76,18 +92,20 @@ class Words:
 
     def phrases(self, starts: np.ndarray, stops: np.ndarray) -> pa.StringArray:
         """The words ``[start, stop)``, joined by single spaces."""
-        words = self.vocabulary.take(self.codes[ranges(starts, stops - starts)]).view(pa.string())
+        words = self.spellings(ranges(starts, stops - starts)).view(pa.string())
         return pc.binary_join(lists(words, offsets_of(stops - starts)), " ")
 
 
 def ngram_hashes(hashes: np.ndarray, offsets: np.ndarray, width: int, ending: bool = False) -> np.ndarray:
     """A 64-bit hash of the ``width`` words that start, or end, at each word; fewer at the text's border."""
     gap = width - 1
-    places = np.arange(len(hashes)) + gap * (owners(offsets) + 1)
-    padded = np.zeros(len(hashes) + gap * len(offsets), np.uint64)
-    padded[places] = hashes
+    is_word = np.ones(len(hashes) + gap * len(offsets), bool)
+    is_word[(offsets + gap * np.arange(len(offsets)))[:, None] + np.arange(gap)] = False
+    padded = np.zeros(len(is_word), np.uint64)
+    padded[is_word] = hashes
     combined = padded[gap:].copy()
-    for back in range(1, width):
-        combined *= np.uint64(GOLDEN)
-        combined += padded[gap - back : -back]
-    return mix(combined[places - gap if ending else places])
+    for part in cache_sized(len(combined)):
+        for back in range(1, width):
+            combined[part] *= np.uint64(GOLDEN)
+            combined[part] += padded[gap - back :][part]
+    return mix(combined[is_word[gap:] if ending else is_word[: len(combined)]])

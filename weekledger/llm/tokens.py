@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import pickle
+import re
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +24,9 @@ ENCODING_CHUNK_BYTES = 4 << 20
 REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 2000
 _SPACING_PROBE = " It's 12  o'clock,\tsaid\nthe\r\nÉlan - (really) .\v\f\u0301x "
+_MARKS = ",.;:!?"
+_PLAIN_WORD = f"^[A-Za-z]*[{_MARKS}]?$"
+_PLAIN_PROBE = [word + mark for word in ("", "a", "It", "QUICKLY", "zxqVwjk") for mark in ("", *_MARKS)]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -48,6 +52,7 @@ class Encoder:
 
     The file is read where the job is planned and travels with the tasks. If the tokenizer ignores
     white space, each distinct word is encoded only once and remembered, which is many times faster.
+    When the memory is full, the words that were least used make room.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int):
@@ -58,7 +63,14 @@ class Encoder:
         self.largest_id: int = max(end_id, *self._tokenizer.get_vocab().values())
         whole = self._tokenizer.encode(_SPACING_PROBE, add_special_tokens=False).ids
         self._by_word = whole == self._encode_words(_SPACING_PROBE.split()).flatten().to_pylist()
-        self._forget()
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._takes_plain_words = (
+            self._by_word
+            and not any(re.match(_PLAIN_WORD, token.content) for token in added)
+            and self._encode_plain(_PLAIN_PROBE) == self._encode_words(_PLAIN_PROBE)
+        )
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+        self._uses = np.zeros(0, np.int32)
 
     def broadcast(self, spark: SparkSession) -> Broadcast[Encoder]:
         """One copy for each Python worker, which then remembers its words from task to task."""
@@ -77,25 +89,43 @@ class Encoder:
         ids = np.insert(encoded.values.to_numpy(), offsets[1:], self._end_id)
         return ids.astype(ID_TYPE, copy=False), offsets + np.arange(len(offsets))
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+    def _make_room(self) -> None:
+        while self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) * 2 // 3]
+            self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+            self._uses = self._uses[kept] // 2
 
     def _recall(self, words: pa.BinaryArray) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
-            self._forget()
+        self._make_room()
         # The few words at hand make the hash table, and the many remembered ones are looked up in it.
         asked = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-
-        spelt = [word.decode(errors="replace") for word in new.to_numpy(zero_copy_only=False)]
-        calls = (spelt[start : start + _WORDS_PER_CALL] for start in range(0, len(spelt), _WORDS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
-        self._words = pa.concat_arrays([self._words, new])
+        new = np.flatnonzero(places < 0)
+        plain = pc.match_substring_regex(words.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, encoded = plain & self._takes_plain_words, [self._ids]
+        for chosen, encode in ((new[plain], self._encode_plain), (new[~plain], self._encode_words)):
+            spelt = [word.decode(errors="replace") for word in words.take(chosen).to_numpy(zero_copy_only=False)]
+            calls = (spelt[start : start + _WORDS_PER_CALL] for start in range(0, len(spelt), _WORDS_PER_CALL))
+            encoded += map(encode, calls)
+
+        new = np.append(new[plain], new[~plain])
+        places[new] = len(self._words) + np.arange(len(new))
+        self._words, self._ids = pa.concat_arrays([self._words, words.take(new)]), pa.concat_arrays(encoded)
+        self._uses = np.append(self._uses + (asked >= 0), np.ones(len(new), np.int32))
         return self._ids.take(places)
 
+    def _encode_plain(self, words: list[str]) -> pa.ListArray:
+        """Give ASCII letters and a closing mark straight to the model; normalising them would cost more than it."""
+        tokenize, ids, offsets = self._tokenizer.model.tokenize, [], [0]
+        marks = {mark: [token.id for token in tokenize(mark)] for mark in _MARKS}
+        for word in words:
+            if letters := word.rstrip(_MARKS):
+                ids += [token.id for token in tokenize(letters.lower())]
+            ids += marks.get(word[-1:], ())
+            offsets.append(len(ids))
+        return lists(pa.array(ids, pa.uint32()), offsets)
+
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(words) + 1))

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from weekledger.llm.arrays import mix, owners
 from weekledger.llm.corpus import id_and_text
+from weekledger.llm.hashing import string_hashes
 from weekledger.llm.linear import LinearModel, Sample, SparseRows, draw_sample, fit, logistic_loss, sigmoid
-from weekledger.llm.text import NOT_ALPHANUMERIC, Words, chunks, string_hashes
+from weekledger.llm.text import NOT_ALPHANUMERIC, Words, chunks
 from weekledger.storage import materialize
 
 _BITS = 22
