@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -169,6 +170,47 @@ def test_the_one_source_is_found_among_hundreds_that_hold_its_shingles(spark):
     assert found.select("doc_id", "passages.source_doc_id").collect() == [(len(texts) - 1, [len(texts) - 2])]
 
 
+def pairs_of_lines(count: int) -> dict[int, str]:
+    # Made up for the test: every two of some lines that are too short to be a passage, and a few such texts again.
+    lines = [" ".join(f"line{line}word{word}" for word in range(30)) for line in range(count)]
+    middles = [" ".join(both) for both in combinations(lines, 2)]
+    random.Random(3).shuffle(middles)
+    return framed(middles + middles[-5:])
+
+
+def test_texts_are_not_compared_with_all_holders_of_a_common_line(spark, monkeypatch):
+    store, compared = passages.store, []
+
+    def count_pairs(rows):
+        table = store(rows)
+        if "holder" in table.columns:
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(passages, "store", count_pairs)
+    monkeypatch.setattr(passages, "_OPEN_REACH", 1)
+    texts = pairs_of_lines(30)
+    found = remove_repeated_passages(frame(spark, texts.items())).collect()
+    assert removed_words(found, texts) == repeated_words(texts) != set()
+    assert compared and sum(compared) < len(texts)
+
+
+@pytest.mark.parametrize("listed", [0, 10_000])
+def test_asking_for_partners_loses_no_repeat(spark, monkeypatch, listed):
+    monkeypatch.setattr(passages, "_OPEN_REACH", 1)
+    monkeypatch.setattr(passages, "_LISTED_PARTNERS", listed)
+    # Made up for the test: junk that consists of runs of one word each.
+    draw = random.Random(5)
+    junk = [" ".join(f"w{draw.randrange(40)} " * draw.randint(12, 49) for _ in range(3)) for _ in range(150)]
+    junk += [f"{prose(number, 9)} {text}" for number, text in enumerate(junk[100:])]
+    texts = framed([*variants_behind_fragments().values(), *junk])
+    found = removed_words(remove_repeated_passages(frame(spark, texts.items())).collect(), texts)
+    variants = dict(list(texts.items())[: -len(junk)])
+    assert len(repeated_words(variants) - found) == 0
+    for copy in range(len(texts) - 50, len(texts)):
+        assert repeated_words({doc_id: texts[doc_id] for doc_id in (copy - 50, copy)}) <= found
+
+
 def test_a_verbatim_copy_goes_although_its_source_quotes_most_of_it_further_up(spark):
     quoted = [words(("quoted", number), 50 + number % 3) for number in range(20)]
     sources = [" ".join([*whole[:48], prose(("body", number), 120), *whole]) for number, whole in enumerate(quoted)]

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from weekledger.llm.arrays import GOLDEN
+from weekledger.llm.arrays import GOLDEN, cache_sized
 
 # Scattered places break ties between equal hashes, which keeps the tree of a repetitive text shallow.
 _SCATTER = np.uint32(GOLDEN >> 32)
@@ -30,20 +30,41 @@ class CompactWindows(NamedTuple):
         return np.maximum(self.left, self.centre - width + 1), np.minimum(self.centre, self.right - width) + 1
 
 
+def _local_minima(values: np.ndarray, reach: int) -> np.ndarray:
+    """The places whose value is the smallest of the ``reach`` values that start there, or of those that end there."""
+    found = np.zeros(len(values), bool)
+    for part in cache_sized(len(values) - reach + 1):
+        smallest, covered = values[part.start : part.stop + reach - 1], 1
+        while step := min(covered, reach - covered):
+            smallest, covered = np.minimum(smallest[:-step], smallest[step:]), covered + step
+        for end in (0, reach - 1):
+            found[end:][part] |= values[end:][part] == smallest
+    return np.flatnonzero(found)
+
+
+def _either_side(left: np.ndarray, centre: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.column_stack([left, centre + 1]).ravel(), np.column_stack([centre, right]).ravel()
+
+
 def compact_windows(hashes: np.ndarray, left: np.ndarray, right: np.ndarray, width: int) -> CompactWindows:
     """The nodes that span at least ``width`` tokens, in the trees of the ascending spans ``[left, right)``.
 
     Hashes compare by their upper 32 bits. All trees are built together, a level at a time from the roots.
+    So wide a node is the smallest of over half a ``width`` on one of its sides, which rules out most tokens at once.
     """
-    ranks = np.append(hashes >> np.uint64(32) << np.uint64(32), np.uint64(0))
-    ranks |= np.arange(len(ranks), dtype=np.uint32) * _SCATTER
+    values = (hashes >> np.uint64(32)).astype(np.uint32)
+    places = _local_minima(values, width // 2 + 1)
+    ranks = np.append(values[places].astype(np.uint64) << 32 | places.astype(np.uint32) * _SCATTER, np.uint64(0))
+    low, high = places.searchsorted(left), places.searchsorted(right)
+    numbers = np.empty(len(values), np.int32)
+    numbers[places] = np.arange(len(places))
     levels = [np.zeros((3, 0), np.int64)]
     while (wide := right - left >= width).any():
-        left, right = left[wide], right[wide]
-        smallest = np.minimum.reduceat(ranks[: right[-1] + 1], np.column_stack([left, right]).ravel())[::2]
+        left, right, low, high = left[wide], right[wide], low[wide], high[wide]
+        smallest = np.minimum.reduceat(ranks[: high[-1] + 1], np.column_stack([low, high]).ravel())[::2]
         centre = (smallest.astype(np.uint32) * _GATHER).astype(np.int64)
         levels.append(np.stack([left, centre, right]))
-        left, right = np.column_stack([left, centre + 1]).ravel(), np.column_stack([centre, right]).ravel()
+        (left, right), (low, high) = _either_side(left, centre, right), _either_side(low, numbers[centre], high)
     return CompactWindows(*np.hstack(levels))
 
 

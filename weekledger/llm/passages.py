@@ -8,6 +8,8 @@
 5. A first window may belong to a fragment or a variant of a passage, and so hide its true source. So all
    text that shares enough min-hashes with any other documents is searched again, by its shingles. A stretch
    that could still lose words meets the holders of its rarest ones, until it is settled or has met them all.
+6. A common line or a repeated word is too short to be a passage, so a source must also have something next
+   to it. Beyond its first few dozen holders, such a shingle is looked up together with each of those partners.
 """
 
 from __future__ import annotations
@@ -23,7 +25,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekledger.llm.arrays import depth, lists, mix, offsets_of, owners, pack, ranges, segment_sums, stretches, unpack
+from weekledger.llm.arrays import (
+    depth,
+    lists,
+    mix,
+    offsets_of,
+    owners,
+    pack,
+    ranges,
+    runs,
+    segment_sums,
+    stretches,
+    unpack,
+)
 from weekledger.llm.blocks import Blocks, add_up
 from weekledger.llm.compact_windows import compact_windows, join_intervals
 from weekledger.llm.corpus import ROW_KEY_TYPE, id_and_text, row_key
@@ -37,7 +51,7 @@ _PASSAGE_TYPE = pa.struct({"start": "int64", "end": "int64", "source_doc_id": "i
 _OUTCOME = f"row_key {ROW_KEY_TYPE}, start bigint, span {_PASSAGE}"
 _EXCERPT = f"row_key {ROW_KEY_TYPE}, start bigint, text binary, spans array<{_PASSAGE}>, octaves binary"
 _EXCERPT_KEY = ["row_key", "start"]
-_PROBES = "probes array<bigint>, probed binary"
+_PROBES = "probes array<struct<shingle: bigint, partner: bigint>>, probed binary"
 _CONTESTED = f"{_EXCERPT}, held array<struct<shingle: bigint, due: bigint>>, {_PROBES}"
 _COMPARED = f"{_EXCERPT}, {_PROBES}"
 
@@ -45,6 +59,13 @@ _COMPARED = f"{_EXCERPT}, {_PROBES}"
 _FIRST_REACH = 2
 _REACH_STEP = 4
 _STRETCHES_AT_ONCE = 16_384
+# Up to this reach a holder is met whatever else it has. Beyond it, it must also have a partner of the shingle.
+_OPEN_REACH = _FIRST_REACH + _REACH_STEP
+# A holder of more partners than this does not list them, and is met as if it had any that is asked for.
+_LISTED_PARTNERS = 64
+_ANY_PARTNER = 0
+# What a document may wish to know a shingle's holders for; the greater wish includes the lesser.
+_AS_PARTNER, _AS_PROBE = 1, 2
 
 
 @dataclass(frozen=True)
@@ -77,6 +98,11 @@ class Repeats:
         """How many shingles two similar stretches have in common."""
         return math.ceil(2 * self.width * self.percent / (100 + self.percent))
 
+    @property
+    def widest_step(self) -> int:
+        """How far apart two successive shared shingles of a passage can be."""
+        return 2 * (self.width - self.least_shared) + 1
+
 
 class _Windows:
     """A block's compact windows under all hash functions.
@@ -238,7 +264,7 @@ def _ask_holders(repeats: Repeats, rows: pa.RecordBatch) -> tuple[np.ndarray, np
 
 def _standing(rows: pa.RecordBatch, words: Words, repeats: Repeats) -> np.ndarray:
     """Per word of these excerpts: whether its shingle has a word outside their ``spans``."""
-    bounds, places = unpack(rows["text"], np.uint8)[1], np.arange(len(words.codes))
+    bounds, places = unpack(rows["text"], np.uint8)[1], np.arange(len(words))
     positions = np.repeat(bounds[:-1], words.counts) + words.byte_spans(places, places + 1)[0]
     spans, row = rows["spans"].flatten(), owners(offsets_of(rows["spans"].value_lengths().to_numpy()))
     edges = np.stack([spans.field(edge).to_numpy() for edge in ("start", "end")]) - rows["start"].to_numpy()[row]
@@ -254,8 +280,16 @@ def _unsettled(side: _Side, standing: np.ndarray, seen: np.ndarray, repeats: Rep
     return np.flatnonzero(possible & (_sums_ahead(at_stake, repeats.width) > 0))
 
 
+def _near(marked: np.ndarray, words: Words, distance: int) -> np.ndarray:
+    """Per word: whether a ``marked`` one of its text is at most this far away."""
+    places = np.flatnonzero(marked)
+    row = words.text_of(places)
+    first = np.maximum(places - distance, words.offsets[row])
+    return depth(first, np.minimum(places + distance + 1, words.offsets[row + 1]), len(marked)) > 0
+
+
 def _with_octaves(repeats: Repeats, rows: pa.RecordBatch, replies: np.ndarray) -> pa.Table:
-    """Add per word whether its shingle is ``wanted`` by an unsettled stretch, and the shingle's octave.
+    """Add per word what its shingle is ``wanted`` as by the unsettled stretches, and the shingle's octave.
 
     That is the binary logarithm of its count, rounded up; or 0 if no earlier document has it.
     """
@@ -268,12 +302,22 @@ def _with_octaves(repeats: Repeats, rows: pa.RecordBatch, replies: np.ndarray) -
     standing = _standing(rows, side.words, repeats)
     starts = _unsettled(side, standing, octaves > 0, repeats)
     wanted = standing & (octaves > 0) & (depth(starts, starts + repeats.width, len(octaves)) > 0)
+    nearby = _near(wanted & (octaves > _OPEN_REACH), side.words, repeats.width + repeats.widest_step)
+    wanted = np.select([wanted, nearby & (octaves > 0)], [_AS_PROBE, _AS_PARTNER]).astype(np.uint8)
     rows = rows.drop_columns("kind").append_column("octaves", pack(octaves, side.words.offsets))
     return pa.table(rows.append_column("wanted", pack(wanted, side.words.offsets)))
 
 
+def _greatest(shingles: np.ndarray, wishes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles, the greatest wish for each, and every shingle's place."""
+    distinct, same = np.unique(shingles, return_inverse=True)
+    greatest = np.zeros(len(distinct), np.int64)
+    np.maximum.at(greatest, same, wishes[:, 0].astype(np.int64))
+    return distinct, greatest[:, None], same
+
+
 def _wishes(rows: pa.RecordBatch, side: _Side) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return add_up(side.shingles[side.starts_shingle], unpack(rows["wanted"], bool)[0][side.starts_shingle, None])
+    return _greatest(side.shingles[side.starts_shingle], unpack(rows["wanted"], np.uint8)[0][side.starts_shingle, None])
 
 
 def _ask_wishes(repeats: Repeats, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -281,7 +325,7 @@ def _ask_wishes(repeats: Repeats, rows: pa.RecordBatch) -> tuple[np.ndarray, np.
 
 
 def _around_wanted(repeats: Repeats, rows: pa.RecordBatch, replies: np.ndarray) -> pa.Table:
-    """The text within two stretches of each shingle that any document wants, and those shingles as ``held``.
+    """The text within two stretches of each shingle that may become a probe, and its wanted shingles as ``held``.
 
     A shingle's first holder is ``due`` at once. The others are drawn by id, twice as many for each step in
     reach, so that all are due when the reach is the shingle's octave.
@@ -289,12 +333,10 @@ def _around_wanted(repeats: Repeats, rows: pa.RecordBatch, replies: np.ndarray)
     side = _Side(rows["text"], repeats)
     words, octaves = side.words, unpack(rows["octaves"], np.uint8)[0]
     _, own, same = _wishes(rows, side)
-    places = np.flatnonzero(side.starts_shingle)[(own[:, 0] + replies)[same] > 0]
+    wishes = np.zeros(len(words), np.uint8)
+    wishes[side.starts_shingle] = (own[:, 0] + replies)[same]
+    places = np.flatnonzero(wishes == _AS_PROBE)
     row = words.text_of(places)
-    lots = mix(rows["row_key"].field("doc_id").to_numpy().view(np.uint64))[row]
-    due = octaves[places].astype(np.int64) - np.bitwise_count(~lots & (lots - np.uint64(1)))
-    held = pa.StructArray.from_arrays([side.shingles[places].view(np.int64), due], ["shingle", "due"])
-
     first = np.maximum(places - 2 * repeats.width, words.offsets[row])
     stop = np.minimum(places + 2 * repeats.width + repeats.shingle_words, words.offsets[row + 1])
     first, stop, _ = _joined(words, first, stop)
@@ -302,17 +344,51 @@ def _around_wanted(repeats: Repeats, rows: pa.RecordBatch, replies: np.ndarray)
     excerpts["start"] += rows["start"].to_numpy()[row]
     excerpts["spans"] = rows["spans"].take(row)
     excerpts["octaves"] = pack(octaves[ranges(first, stop - first)], offsets_of(stop - first))
+
+    places = np.flatnonzero((wishes > 0) & (depth(first, stop, len(words)) > 0))
     excerpt = first.searchsorted(places, side="right").view(np.uint64)
-    once = np.sort(np.unique(side.shingles[places] + excerpt, return_index=True)[1])
-    excerpts["held"] = lists(held.take(once), np.append(places[once].searchsorted(first), len(once)))
-    return pa.table(_with_probes(pa.record_batch(excerpts), repeats))
+    places = places[np.sort(np.unique(side.shingles[places] + excerpt, return_index=True)[1])]
+    lots = mix(rows["row_key"].field("doc_id").to_numpy().view(np.uint64))[words.text_of(places)]
+    due = octaves[places].astype(np.int64) - np.bitwise_count(~lots & (lots - np.uint64(1)))
+    due = np.where(wishes[places] == _AS_PROBE, due, due.clip(_OPEN_REACH + 1))
+    held = pa.StructArray.from_arrays([side.shingles[places].view(np.int64), due], ["shingle", "due"])
+    excerpts["held"] = lists(held, np.append(places.searchsorted(first), len(places)))
+    return pa.table(_with_probes(pa.record_batch(excerpts), repeats, _FIRST_REACH))
+
 
+def _partnered(side: _Side, octaves: np.ndarray, places: np.ndarray, repeats: Repeats, reach: int) -> pa.ListArray:
+    """Per excerpt, the shingles at these places, each with the partners of which its source must have one.
 
-def _with_probes(rows: pa.RecordBatch, repeats: Repeats) -> pa.RecordBatch:
+    Take the run of equal octaves around a shingle. If it is shorter than a stretch, any passage through the
+    shingle shares another within a step of the run's ends. A shingle that needs no other is its own partner.
+    """
+    row, shingles = owners(side.words.offsets), side.shingles.view(np.int64)
+    borders = runs(octaves, row)
+    run = borders.searchsorted(places, side="right")
+    first, stop = borders[run - 1], borders[run]
+    needy = (stop - first < repeats.width) & (octaves[places] > _OPEN_REACH) & (reach > _OPEN_REACH)
+    steps = np.arange(repeats.widest_step)
+    others = np.hstack([first[needy, None] - 1 - steps, stop[needy, None] + steps]).ravel()
+    probes, inside = np.repeat(places[needy], 2 * len(steps)), (others >= 0) & (others < len(row))
+    probes, others = probes[inside], others[inside]
+    possible = np.flatnonzero(side.similar(octaves > 0))
+    shareable = (octaves > 0) & (depth(possible, possible + repeats.width, len(row)) > 0)
+    fitting = shareable[others] & (row[others] == row[probes])
+    probes = np.append(places, probes[fitting])
+    partners = np.append(np.where(needy, _ANY_PARTNER, shingles[places]), shingles[others[fitting]])
+    keys = np.stack([partners, shingles[probes], row[probes]])
+    keys = keys[:, np.lexsort(keys)]
+    partners, shingles, row = keys.take(runs(*keys)[:-1], axis=1)
+    pairs = pa.StructArray.from_arrays([shingles, partners], ["shingle", "partner"])
+    return lists(pairs, row.searchsorted(np.arange(len(side.words.offsets))))
+
+
+def _with_probes(rows: pa.RecordBatch, repeats: Repeats, reach: int) -> pa.RecordBatch:
     """Add ``probes``, of which a source must have one to cut any more.
 
     An unsettled stretch gives its rarest standing shingles, one more than a source may lack. It keeps back
     the commoner of those if no passage is possible without the rarer. ``probed`` marks the probes' words.
+    Beyond the open reach, the rare shingles near a common probe go first even if their own words are cut.
     """
     side, octaves = _Side(rows["text"], repeats), unpack(rows["octaves"], np.uint8)[0]
     standing, seen = _standing(rows, side.words, repeats), octaves > 0
@@ -323,11 +399,13 @@ def _with_probes(rows: pa.RecordBatch, repeats: Repeats) -> pa.RecordBatch:
         first = starts[done : done + _STRETCHES_AT_ONCE, None]
         chosen[first + ranks[first + np.arange(repeats.width)].argpartition(may_lack)[:, : may_lack + 1]] = True
     chosen, probed = chosen & standing & seen, np.zeros_like(chosen)
+    if reach > _OPEN_REACH:
+        rare = seen & (octaves <= reach - _REACH_STEP)
+        chosen |= rare & _near(chosen & (octaves > reach), side.words, repeats.width)
     for octave in np.unique(octaves[chosen]):
         probed |= chosen & (octaves == octave) & (depth(starts, starts + repeats.width, len(seen)) > 0)
         starts = _unsettled(side, standing, seen & ~probed, repeats)
-    places = np.flatnonzero(probed)
-    probes = lists(side.shingles[places].view(np.int64), places.searchsorted(side.words.offsets))
+    probes = _partnered(side, octaves, np.flatnonzero(probed), repeats, reach)
     return rows.append_column("probes", probes).append_column("probed", pack(probed, side.words.offsets))
 
 
@@ -351,7 +429,8 @@ def _settle(repeats: Repeats, reach: int, batches: Iterable[pa.RecordBatch]) ->
         excerpts = chunk.select([*_EXCERPT_KEY, "text"]).append_column("spans", spans)
         octaves, offsets = unpack(chunk["octaves"], np.uint8)
         exhausted = unpack(chunk["probed"], bool)[0] & (octaves <= reach)
-        yield _with_probes(excerpts.append_column("octaves", pack(octaves * ~exhausted, offsets)), repeats)
+        excerpts = excerpts.append_column("octaves", pack(octaves * ~exhausted, offsets))
+        yield _with_probes(excerpts, repeats, reach + _REACH_STEP)
 
 
 def _contested(corpus: Blocks, excerpts: DataFrame, spans: DataFrame, repeats: Repeats) -> DataFrame:
@@ -362,11 +441,33 @@ def _contested(corpus: Blocks, excerpts: DataFrame, spans: DataFrame, repeats: R
         blocks = corpus.derived(excerpts)
         holders = blocks.exchange(partial(_ask_holders, repeats), _first_and_count)
         blocks = corpus.derived(blocks.revisit(partial(_with_octaves, repeats), f"{_EXCERPT}, wanted binary", holders))
-        wishes = blocks.exchange(partial(_ask_wishes, repeats), add_up)
+        wishes = blocks.exchange(partial(_ask_wishes, repeats), _greatest)
         contested = blocks.revisit(partial(_around_wanted, repeats), _CONTESTED, wishes)
         return keep(contested.dropDuplicates(_EXCERPT_KEY))
 
 
+def _offers(holders: DataFrame, probes: DataFrame, reach: int) -> DataFrame:
+    """Each holder under the pairs of ``shingle`` and ``partner`` by which it is to be met at this reach."""
+    if reach <= _OPEN_REACH:
+        return holders.where(F.col("due") <= reach).selectExpr("holder", "shingle", "shingle AS partner")
+    roles = (
+        probes.selectExpr("posexplode(array_distinct(array(shingle, partner))) AS (role, shingle)")
+        .groupBy("shingle")
+        .agg(F.expr("min(role) = 0 AS is_probe"), F.expr("max(role) = 1 AS is_partner"))
+    )
+    return (
+        holders.join(roles, "shingle")
+        .groupBy("holder")
+        .agg(
+            F.expr(f"collect_list(shingle) FILTER (WHERE is_probe AND due <= {reach}) AS probes"),
+            F.expr("collect_list(shingle) FILTER (WHERE is_partner) AS partners"),
+        )
+        .withColumn("partners", F.expr(f"if(size(partners) > {_LISTED_PARTNERS}, array({_ANY_PARTNER}L), partners)"))
+        .selectExpr("holder", "partners", "explode(probes) AS shingle")
+        .selectExpr("holder", "shingle", "explode(array_union(partners, array(shingle))) AS partner")
+    )
+
+
 def _further_spans(excerpts: DataFrame, repeats: Repeats) -> Iterator[DataFrame]:
     """Compare unsettled excerpts with ever more holders of their probes, and yield their ``spans`` each time.
 
@@ -377,8 +478,8 @@ def _further_spans(excerpts: DataFrame, repeats: Repeats) -> Iterator[DataFrame]
     sources = excerpts.selectExpr(holder, "row_key.doc_id AS source", "text AS source_text")
     waiting, reach = excerpts.where("size(probes) > 0").drop("held"), _FIRST_REACH
     while not waiting.isEmpty():
-        probes = waiting.selectExpr(*_EXCERPT_KEY, "explode(array_distinct(probes)) AS shingle")
-        pairs = probes.join(holders.where(F.col("due") <= reach).hint("merge"), "shingle")
+        probes = waiting.selectExpr(*_EXCERPT_KEY, "inline(probes)")
+        pairs = probes.join(_offers(holders, probes, reach).hint("merge"), ["shingle", "partner"])
         pairs = store(pairs.where("holder.row_key.doc_id < row_key.doc_id").select(*_EXCERPT_KEY, "holder").distinct())
         ours = pairs.join(waiting.select(*_EXCERPT_KEY, "text").hint("merge"), _EXCERPT_KEY)
         both = shuffled_lookup(ours, sources, "holder", hot_keys=HotKeys(pairs, "holder"))
