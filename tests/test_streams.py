@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward import awkward_rows
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.warehouse import TABLES_BY_KEYWORD, add_file, correction, customer, fact, write_warehouse
+from weekledger.operators import joins
 from weekledger.sinks.tables import StoredTable, read_table
 from weekledger.sources.feed import parse_messages
 from weekledger.sources.tables import CORRECTIONS, FACTS, FEED
@@ -81,6 +82,18 @@ def test_an_alert_is_raised_once_and_counts_a_whole_load(spark, tmp_path):
     assert alerts() == [(80, 1, 90), (100, 7, 100)]
 
 
+def test_a_large_batch_of_spend_gets_more_tasks_instead_of_larger_ones(spark, tmp_path, monkeypatch, plans_run):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
+    facts = [fact(None, campaign_id=n % 5, loaded_at=f"2018-{n % 9 + 1:02d}-01") for n in range(45)]
+    campaigns = [{"campaign_id": n, "budget": 100 + 90 * n} for n in range(5)]
+    source = write_warehouse(tmp_path, facts=facts, campaigns=campaigns)
+    add_file(source, FACTS, facts)
+    statement = sql_of(stream_budget_alerts)
+    plans = "\n".join(plans_run(lambda: assert_matches_sql(stream_budget_alerts(spark, source), statement, source)))
+    shuffles = re.findall(r"Exchange \w+\(.*\b(loaded_at|block)#.*, (\d+)\)", plans)
+    assert set(shuffles) == {("loaded_at", "9"), ("block", "9")}
+
+
 def test_a_correction_that_runs_ahead_is_matched_when_its_facts_come(spark, tmp_path):
     source = write_warehouse(tmp_path / "in", corrections=[correction(1, "2018-03-31", fact("2018-01-01", 5))])
     output = tmp_path / "out"

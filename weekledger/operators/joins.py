@@ -7,6 +7,7 @@ their hot keys are spread over many tasks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 HOT_KEYS = 200
 HOT_KEY_SAMPLE = 0.01
 
+# Narrow rows that one task sorts or groups in about a hundred megabytes.
+ROWS_PER_TASK = 500_000
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are turned off."""
@@ -30,6 +34,18 @@ def fits_in_broadcast(table: DataFrame) -> bool:
     return size <= broadcast_limit(table.sparkSession)
 
 
+def spread(rows: DataFrame, count: int, *keys: str, by_range: bool = False) -> DataFrame:
+    """Prepare about ``count`` rows for a step by ``keys``, so that its tasks grow in number instead of in size.
+
+    Left to itself, Spark has a fixed number of partitions and merges them by their compressed bytes,
+    which for narrow rows are a small part of what sorting or grouping them takes.
+    """
+    if count <= ROWS_PER_TASK:
+        return rows
+    tasks = max(math.ceil(count / ROWS_PER_TASK), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionByRange(tasks, *keys) if by_range else rows.repartition(tasks, *keys)
+
+
 def _columns(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
@@ -95,16 +111,17 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     hot_keys: HotKeys | None = None,
+    count: int = 0,
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for a table with few rows per key; ``how`` is inner or a left join.
 
     If the table is too large to broadcast, the hot keys of ``rows`` are salted. Finding them takes
     a pass over the key columns. Give ``hot_keys`` to share that pass among several lookups, or to
-    make it over a cheaper input that ``rows`` stems from.
+    make it over a cheaper input that ``rows`` stems from. Give their ``count`` to :func:`spread` them.
     """
     if fits_in_broadcast(table):
         return rows.join(F.broadcast(table), _columns(on), how)
-    return _salted_join(rows, table, _columns(on), how, hot_keys)
+    return _salted_join(rows, table, _columns(on), how, hot_keys, count)
 
 
 def shuffled_lookup(
@@ -117,12 +134,14 @@ def shuffled_lookup(
     return _salted_join(rows, table.hint("merge"), _columns(on), how, hot_keys)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot_keys: HotKeys | None) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot_keys: HotKeys | None, count: int = 0
+) -> DataFrame:
     is_hot = (hot_keys or HotKeys(rows, keys)).test(keys)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.expr(f"if({is_hot}, int(pmod({_row_hash(rows)}, {salts})), 0)"))
     copies = table.withColumn("_salt", F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))"))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return spread(salted, count, *keys, "_salt").join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def _row_hash(rows: DataFrame) -> str:

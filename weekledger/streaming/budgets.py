@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekledger.functions.money import AMOUNT_TYPE, AMOUNTS, ROW_GROSS, TOTAL_TYPE, as_total, in_cents
-from weekledger.operators.joins import HotKeys, lookup
+from weekledger.operators.joins import HotKeys, lookup, spread
 from weekledger.sinks.tables import StoredTable
 from weekledger.sources.tables import CAMPAIGNS, FACTS, Source
 from weekledger.storage import materialize, materialize_with, output_folder
@@ -51,13 +51,15 @@ def stream_budget_alerts(
             return
         cents = F.expr("sum(cents) AS cents")
         added, span = materialize_with(
-            batch.groupBy("campaign_id").agg(cents, F.expr("min(loaded_at) AS since")),
+            batch.groupBy("campaign_id").agg(cents, F.expr("min(loaded_at) AS since"), F.expr("count(*) AS facts")),
+            F.expr("sum(facts) AS facts"),
             *map(F.expr, ("min(since) AS since", "min(campaign_id) AS lowest", "max(campaign_id) AS highest")),
         )
         if span["since"] is None:
             return
+        added, count = added.drop("facts"), span["facts"]
         if lacks(loads, batch_id):
-            loads.append(batch.groupBy("campaign_id", "loaded_at").agg(cents), batch_id)
+            loads.append(_per_load(batch, count), batch_id)
         if lacks(balances, batch_id):
             touched = balances.partitions_of(added)
             entries = added.drop("since").unionByName(balances.read(touched))
@@ -67,14 +69,26 @@ def stream_budget_alerts(
         recent = loads.read(loads.partitions_between(span["since"].date())).where(among_moved)
         recent = recent.where(f"loaded_at >= TIMESTAMP_NTZ'{span['since']}'")
         if loads.version > 1:
-            recent = materialize(lookup(recent, moved, "campaign_id").where("loaded_at >= since").drop("since"))
+            recent = lookup(recent, moved, "campaign_id", count=recent.count())
+            recent = materialize(recent.where("loaded_at >= since").drop("since"))
+            count = recent.count()
         accounts = balances.read(balances.partitions_of(added)).join(budgets.where(among_moved), "campaign_id")
         former = alerts.read(alerts.partitions_of(added)).join(moved, "campaign_id")
-        _revise(alerts, former, _over_thresholds(recent, accounts), batch_id)
+        _revise(alerts, former, _over_thresholds(recent, count, accounts), batch_id)
 
     return pace.run(spend, add_spend, alerts)
 
 
+def _per_load(batch: DataFrame, count: int) -> DataFrame:
+    """The spend of ``count`` facts per campaign and load, in shares that keep one huge load from filling a task.
+
+    Tasks take ranges of time, so that each writes to few partitions of the table.
+    """
+    key = ["loaded_at", "campaign_id", "share"]
+    shares = spread(batch.withColumn("share", F.spark_partition_id()), count, *key, by_range=True)
+    return shares.groupBy(key).agg(F.expr("sum(cents) AS cents")).select("campaign_id", "loaded_at", "cents")
+
+
 def _revise(alerts: StoredTable, former: DataFrame, reached: DataFrame, batch_id: int) -> None:
     """Append the new alerts. A partition is rewritten only if one of its ``former`` alerts no longer holds."""
     key = ["campaign_id", "threshold_pct"]
@@ -88,8 +102,8 @@ def _revise(alerts: StoredTable, former: DataFrame, reached: DataFrame, batch_id
     alerts.replace(touched, alerts.read(touched).join(changes, key, "left_anti").unionByName(raised), batch_id)
 
 
-def _over_thresholds(recent: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Loads among the newest ones at which a campaign's spend stood at a threshold or above it.
+def _over_thresholds(recent: DataFrame, count: int, accounts: DataFrame) -> DataFrame:
+    """Loads among the ``count`` newest ones at which a campaign's spend stood at a threshold or above it.
 
     Counting back from the present balance gives the spend at the start of each block of time. Only a
     block that starts below a threshold and holds enough to reach it is gone through load by load.
@@ -98,9 +112,10 @@ def _over_thresholds(recent: DataFrame, accounts: DataFrame) -> DataFrame:
     is_busy = HotKeys(recent, "campaign_id").test("campaign_id")
     loads = recent.selectExpr("*", f"if({is_busy}, {_SHORT_BLOCK}, {_LONG_BLOCK}) AS block")
     in_reach = "pct * budget > opening AND pct * budget <= opening + charged"
+    sums = map(F.expr, ("sum(cents) AS added", "sum(greatest(cents, 0)) AS charged"))
+    loads = spread(loads, count, "campaign_id", "block")
     crossings = (
-        loads.groupBy("campaign_id", "block")
-        .agg(F.expr("sum(cents) AS added"), F.expr("sum(greatest(cents, 0)) AS charged"))
+        spread(loads.groupBy("campaign_id", "block").agg(*sums), count, "campaign_id")
         .join(accounts, "campaign_id")
         .selectExpr("*", "cents - sum(added) OVER (PARTITION BY campaign_id ORDER BY block DESC) AS opening")
         .selectExpr("*", f"filter(array{THRESHOLD_PERCENTAGES}, pct -> {in_reach}) AS thresholds")
